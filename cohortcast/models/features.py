@@ -1,0 +1,50 @@
+"""What a model may know about a user at a cutoff: their attributes and their payments until then."""
+
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cohortcast.rules import RULES, Rules
+
+# Attribute values are hashed, which bounds a model's size and needs no list of known values.
+ATTRIBUTE_SLOTS = 64
+# A day's weight in the recent figures falls by a factor of e over this part of the lookback.
+RECENT_PART = 1 / 3
+
+
+def activity(days_ago: Column, lookback_days: int) -> dict[str, Column]:
+    """Measures for `per_user` over the days before a cutoff; `days_ago` is 0 on its last day.
+
+    Nothing after the cutoff enters them, so a model built on them cannot look ahead.
+    """
+    seen = days_ago >= 0
+    charged = seen & (F.col("n_charges") > 0)
+    fade = F.exp(-days_ago / (lookback_days * RECENT_PART))
+    sums = {
+        "seen_usd": F.when(seen, F.col("amount")),
+        "recent_usd": F.when(seen, F.col("amount") * fade),
+        "paying_days": F.when(charged, 1),
+        "recent_days": F.when(charged, fade),
+    }
+    # Decimal sums come out the same in any order of the rows.
+    measures = {
+        name: F.greatest(F.sum(term.cast("decimal(28,6)")).cast("double"), F.lit(0.0))
+        for name, term in sums.items()
+    }
+    return measures | {"recency": F.coalesce(F.max(F.when(charged, fade)), F.lit(0.0))}
+
+
+def with_features(users: DataFrame, rules: Rules = RULES, **more: Column) -> DataFrame:
+    """Add the vector `features`, from the `activity` measures, the attributes and `more`."""
+    numbers = {
+        "has_paid": (F.col("paying_days") > 0).cast("double"),
+        "log_seen_usd": F.log1p("seen_usd"),
+        "log_paying_days": F.log1p("paying_days"),
+        "log_recent_days": F.log1p("recent_days"),
+        **more,
+    }
+    hasher = FeatureHasher(
+        inputCols=list(rules.attributes), outputCol="slots", numFeatures=ATTRIBUTE_SLOTS
+    )
+    assembler = VectorAssembler(inputCols=[*numbers, "recency", "slots"], outputCol="features")
+    return assembler.transform(hasher.transform(users.withColumns(numbers))).drop(*numbers, "slots")
