@@ -3,10 +3,13 @@
 A purchase is a day with positive revenue. Purchases follow the modified beta-geometric / negative
 binomial model of Batislam, Denizel and Filiztekin (2007): a user buys at a gamma-distributed
 rate, and leaves for good with a beta-distributed chance at registration and after each purchase.
+Two things are added: the registration day sells more than any other, and those who stay slow
+down with age. Both only change the clock that the model runs on.
 """
 
+import math
 from datetime import date, timedelta
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pandas as pd
@@ -27,14 +30,29 @@ from cohortcast.workspace import checkpoint
 GROUPS_PER_DOUBLING = 5
 HISTORY = ("purchases", "last_purchase", "observed_days")
 
+Days = TypeVar("Days", Column, pd.Series)
+
 
 class PurchaseModel(NamedTuple):
-    """Daily rates are Gamma(`shape`, `days`), and chances of leaving are Beta(`leave`, `stay`)."""
+    """Daily rates are Gamma(`shape`, `days`), and chances of leaving are Beta(`leave`, `stay`).
+
+    The registration day is worth `welcome` days, and after it the rate halves every `half_life`.
+    """
 
     shape: float
     days: float
     leave: float
     stay: float
+    welcome: float
+    half_life: float
+
+    def pace(self, age_days: Days) -> Days:
+        """The part of their first rate that a user still has at an age."""
+        return 0.5 ** (age_days / self.half_life)
+
+    def exposure(self, age_days: Days) -> Days:
+        """The rate parameter of a user's gamma posterior at an age: `days` plus the model's clock."""
+        return self.days + self.welcome + (1 - self.pace(age_days)) * self.half_life / math.log(2)
 
 
 class BasketModel(NamedTuple):
@@ -53,11 +71,14 @@ def purchase_histories(
     since_registration = F.col("day_offset") >= 0
     is_purchase = since_registration & (F.col("amount") > 0)
     basket = F.when(is_purchase, F.col("amount").cast("double"))
+    age = F.when(is_purchase, F.col("day_offset")).otherwise(0)
     measures = {
         "paid_usd": total_where(since_registration),
         "purchases": F.count(basket),
-        "last_purchase": F.max(F.when(is_purchase, F.col("day_offset") + 0.5).otherwise(0.0)),
-        "observed_days": day_offset(F.lit(before)),
+        "last_purchase": F.max(age),
+        "age_sum": F.sum(age),
+        "bought_at_once": F.count_if(is_purchase & (age == 0)),
+        "observed_days": day_offset(F.lit(last_day)),
         "basket_sum": F.coalesce(F.sum(basket), F.lit(0.0)),
         "log_mean": F.avg(F.ln(basket)),
         "log_variance": F.var_samp(F.ln(basket)),
@@ -71,14 +92,16 @@ def _log_likelihoods(model: PurchaseModel, groups: pd.DataFrame) -> np.ndarray:
     steps = np.arange(purchases.max())
     per_purchase = (model.shape + steps) * (model.stay + steps) / (model.leave + model.stay + steps)
     rate_shape = model.shape + purchases
-    stayed = np.log(model.stay + purchases) - rate_shape * np.log(model.days + groups.observed_days)
-    left = np.log(model.leave) - rate_shape * np.log(model.days + groups.last_purchase)
+    stayed = np.log(model.stay + purchases) - rate_shape * np.log(model.exposure(groups.observed_days))
+    left = np.log(model.leave) - rate_shape * np.log(model.exposure(groups.last_purchase))
     return (
         np.append(0, np.cumsum(np.log(per_purchase)))[purchases]
         + model.shape * np.log(model.days)
         - np.log(model.leave + model.stay + purchases)
-        + np.logaddexp(stayed, left).to_numpy()
-    )
+        + groups.bought_at_once * np.log(model.welcome)
+        - groups.age_sum * math.log(2) / model.half_life
+        + np.logaddexp(stayed, left)
+    ).to_numpy()
 
 
 def fit_purchases(histories: DataFrame, max_steps: int = 200) -> PurchaseModel:
@@ -87,10 +110,11 @@ def fit_purchases(histories: DataFrame, max_steps: int = 200) -> PurchaseModel:
     A weak prior on the logarithms of the parameters keeps them finite for degenerate data.
     """
     bands = [F.floor(F.log2(1 + F.col(name)) * GROUPS_PER_DOUBLING) for name in HISTORY]
-    means = [F.avg(name).alias(name) for name in HISTORY]
+    means = [F.avg(name).alias(name) for name in (*HISTORY, "age_sum", "bought_at_once")]
     pooled = histories.groupBy(*bands).agg(F.count("*").alias("n_users"), *means)
-    groups = pooled.select("n_users", *HISTORY).toArrow().to_pandas().sort_values(list(HISTORY))
-    start = np.log([1.0, 10.0, 1.0, 3.0])
+    groups = pooled.toArrow().to_pandas().sort_values(list(HISTORY))
+    start = np.log(PurchaseModel(shape=1, days=10, leave=1, stay=3, welcome=1, half_life=365))
+    identity = np.eye(len(start))
     if groups.empty:
         return PurchaseModel(*np.exp(start).tolist())
     n_users = groups.n_users.to_numpy()
@@ -103,9 +127,9 @@ def fit_purchases(histories: DataFrame, max_steps: int = 200) -> PurchaseModel:
 
     logs = start
     for _ in range(max_steps):
-        slopes = np.array([each(logs + nudge) - each(logs - nudge) for nudge in np.eye(4) * 1e-5])
+        slopes = np.array([each(logs + nudge) - each(logs - nudge) for nudge in identity * 1e-5])
         slopes /= 2e-5
-        information = (slopes * n_users) @ slopes.T + np.eye(4)
+        information = (slopes * n_users) @ slopes.T + identity
         step = np.linalg.solve(information, slopes @ n_users - (logs - start))
         step /= max(1.0, np.abs(step).max())
         best = max((logs + step * share for share in (0, 1, 0.5, 0.1)), key=posterior)
@@ -135,19 +159,20 @@ def _future_purchases(model: PurchaseModel, horizon_days: int) -> Column:
     There are at least k purchases if time allows for k, which is negative binomial, and the user
     stays through the first k - 1, which is beta-geometric. A day has at most one.
     """
-    shape, days, leave, stay = model
+    shape, leave, stay = model.shape, model.leave, model.stay
 
     @F.pandas_udf("any double, mean double, square double")
-    def moments(purchases: pd.Series, observed_days: pd.Series) -> pd.DataFrame:
+    def moments(purchases: pd.Series, future_share: pd.Series) -> pd.DataFrame:
         past, k = purchases.to_numpy()[:, None], np.arange(horizon_days)
-        odds = horizon_days / (days + observed_days.to_numpy()[:, None] + horizon_days)
+        odds = future_share.to_numpy()[:, None]
         steps = np.log((shape + past + k) / (k + 1) * odds)
         exactly = np.exp((shape + past) * np.log1p(-odds) + np.cumsum(steps, axis=1) - steps)
         stays = (stay + past + 1 + k) / (leave + stay + past + 1 + k)
         more = np.clip(1 - np.cumsum(exactly, axis=1), 1e-12, 1) * np.cumprod(stays, axis=1) / stays
         return pd.DataFrame({"any": more[:, 0], "mean": more.sum(axis=1), "square": more @ (2 * k + 1)})
 
-    return moments("purchases", "observed_days")
+    age = F.col("observed_days")
+    return moments("purchases", 1 - model.exposure(age) / model.exposure(age + horizon_days))
 
 
 def _quantile(share: float, chance: Column, mean: Column, square: Column) -> Column:
@@ -180,11 +205,11 @@ def lifetime_values(
     outlooks = histories.select(keys).distinct().withColumn("future", _future_purchases(model, horizon_days))
 
     purchases = F.col("purchases")
-    rate_shape, exposure = model.shape + purchases, model.days + F.col("observed_days")
-    silence = F.pow(exposure / (model.days + F.col("last_purchase")), rate_shape)
+    rate_shape, exposure = model.shape + purchases, model.exposure(F.col("observed_days"))
+    silence = F.pow(exposure / model.exposure(F.col("last_purchase")), rate_shape)
     prior_baskets = baskets.within / baskets.between
     fitted = {
-        "purchase_rate": rate_shape / exposure,
+        "purchase_rate": rate_shape / exposure * model.pace(F.col("observed_days")),
         "active_probability": 1 / (1 + model.leave / (model.stay + purchases) * silence),
         "basket_usd": (F.col("basket_sum") + prior_baskets * baskets.mean_usd)
         / (purchases + prior_baskets),
