@@ -45,9 +45,11 @@ def replay_gate(
         .groupBy("run_at")
         .agg(*[F.sum(name).alias(name) for name in counters], F.max("calc_dt").alias("calc_dt"))
     )
+    # One row per hour of the period, whatever the size of the feed.
     so_far = Window.orderBy("run_at")
     age = hours_between(F.col("newest_calc_dt"), F.col("run_at"))
     is_clean = F.greatest(*value_faults(limits)) == 0
+    is_large_enough = F.col("batch_users") >= limits.min_rows
     return (
         per_run.fillna(0)
         .select(
@@ -56,7 +58,7 @@ def replay_gate(
             F.max("calc_dt").over(so_far).alias("newest_calc_dt"),
         )
         .withColumn("is_stale", (age > limits.stale_hours).eqNullSafe(True))
-        .withColumn("passed", (F.col("batch_users") >= limits.min_rows) & ~F.col("is_stale") & is_clean)
+        .withColumn("passed", is_large_enough & is_clean & ~F.col("is_stale"))
     )
 
 
@@ -85,7 +87,9 @@ def outages(
         .withColumn("is_stale", F.col("gap_hours") > limits.stale_hours)
     )
     # The calendar bounds the gaps: a feed has at most one for every `min_hours`.
-    resumed = log.withColumnRenamed("calc_dt", "gap_end").join(F.broadcast(gaps), ["feed", "gap_end"])
+    resumed = log.withColumnRenamed("calc_dt", "gap_end").join(
+        F.broadcast(gaps), ["feed", "gap_end"]
+    )
     users = F.count_distinct("user_id").alias("users_at_resume")
     return stack([resumed, gaps]).groupBy(gaps.columns).agg(users)
 

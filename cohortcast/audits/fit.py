@@ -145,13 +145,17 @@ def rule_impact(
     `late_payers_kept` also those who first pay after the first month, and `elapsed_time` counts
     days of 24 hours from the moment of registration instead of calendar dates.
     """
+    users = users.select("user_id", "registered_at")
     cohort = mature_cohort(users, kpi_dt, rules)
     in_cohort = _in_cohort(kpi_dt, rules)
     events = completed(payments, rules)
     counted = checkpoint(one_per_id(events, (*PRECEDENCE, "created_at")))
+    since, before = cohort_window(kpi_dt, rules)
+    in_reach = F.col("pay_date").between(since, before + timedelta(days=rules.target_day))
     elapsed = seconds_between(F.col("registered_at"), F.col("created_at"))
+    with_duplicates = per_user(cohort, events.where(in_reach), horizons(rules))
     by_elapsed_time = (
-        user_payments(cohort, counted)
+        user_payments(cohort, counted.where(in_reach))
         .withColumn("day_offset", F.floor(elapsed.cast("double") / SECONDS_PER_DAY))
         .groupBy("user_id")
         .agg(*[revenue.alias(name) for name, revenue in horizons(rules).items()])
@@ -163,7 +167,7 @@ def rule_impact(
             no_cohort=is_buyer(),
             late_payers_kept=in_cohort & (is_buyer() | (F.col("rev_3m") > 0)),
         ),
-        _variant_totals(per_user(cohort, events, horizons(rules)), duplicates_kept=is_buyer()),
+        _variant_totals(with_duplicates, duplicates_kept=is_buyer()),
         _variant_totals(by_elapsed_time, elapsed_time=is_buyer()),
     ]
     return stack(variants).withColumn("coeff_1m_to_3m", growth_coefficient())

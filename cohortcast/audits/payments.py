@@ -88,7 +88,8 @@ def double_charges(payments: DataFrame, gap_seconds: int = 60, rules: Rules = RU
     )
     day = F.col("last_at").cast("date")
     gap = F.make_dt_interval(secs=F.lit(gap_seconds))
-    inside_day = (F.col("first.created_at") - gap).cast("date") == (F.col("last_at") + gap).cast("date")
+    reach_back, reach_on = F.col("first.created_at") - gap, F.col("last_at") + gap
+    inside_day = reach_back.cast("date") == reach_on.cast("date")
     repeated = F.col("n_payments") > 1
     daily = _join_bursts(slots, day, gap_seconds).where(repeated | ~inside_day)
     bursts = _join_bursts(daily, F.when(inside_day, day), gap_seconds).where(repeated)

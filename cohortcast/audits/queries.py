@@ -11,7 +11,9 @@ from cohortcast.periods import AS_OF, KPI_MONTH, month_of
 from cohortcast.sources.folder import DataFolder
 
 
-def reconcile_coefficients(spark: SparkSession, data_dir: str, kpi_dt: date = KPI_MONTH) -> DataFrame:
+def reconcile_coefficients(
+    spark: SparkSession, data_dir: str, kpi_dt: date = KPI_MONTH
+) -> DataFrame:
     """A fresh fit beside the stored figures, segment by segment, for finance to sign off."""
     data = DataFolder(spark, data_dir)
     stored = data.coefficients.where(F.col("kpi_dt") == month_of(kpi_dt))

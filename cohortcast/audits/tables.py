@@ -41,20 +41,22 @@ def unknown_users(users: DataFrame, tables: Mapping[str, DataFrame]) -> DataFram
     return unknown.join(repairs, _plain_id() == F.col("plain_id"), "left").drop("plain_id")
 
 
-def projection_findings(projections: DataFrame, users: DataFrame, revisions: DataFrame) -> DataFrame:
+def projection_findings(
+    projections: DataFrame, users: DataFrame, revisions: DataFrame
+) -> DataFrame:
     """One row per published projection and `finding` that casts doubt on it."""
     accounts = users.select("user_id", F.lit(True).alias("is_account"))
     feed = revisions.groupBy("user_id").agg(
         F.count("*").alias("n_revisions"), F.max("calc_dt").alias("newest_calc_dt")
     )
     published = F.col("forecast_3m_usd")
-    can_recompute = published.isNotNull() & exact_forecast().isNotNull() & F.isnotnull("coeff_1m_to_3m")
+    has_inputs = exact_forecast().isNotNull() & F.isnotnull("coeff_1m_to_3m")
     findings = {
         "unknown_user": F.isnull("is_account"),
         "left_feed": F.isnull("n_revisions"),
         "outdated": F.col("newest_calc_dt") > utc_wall_clock(F.col("updated_at")),
         "null_projection": published.isNull(),
-        "arithmetic": can_recompute & ~published.eqNullSafe(projection()),
+        "arithmetic": published.isNotNull() & has_inputs & ~published.eqNullSafe(projection()),
         "below_input": published < to_cents(exact_forecast()),
     }
     found = F.explode(F.array(*[F.when(applies, name) for name, applies in findings.items()]))

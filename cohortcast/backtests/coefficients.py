@@ -1,14 +1,20 @@
-"""Backtests of the coefficients alone: the first month is taken as it really was."""
+"""Backtests of the coefficients alone: the first month is taken as it really was.
 
-from collections.abc import Sequence
+Each of `months` is fitted as it would have been then, and tested on the buyers who registered in
+it. A tuning tries several values of one rule at once, on a single pass over the payments.
+"""
+
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import date
+from itertools import permutations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.frames import listed, stack
 from cohortcast.functions.money import grown, total, total_where
+from cohortcast.functions.segments import priority
 from cohortcast.operators.coefficients import buyer_cells, monthly_coefficients
 from cohortcast.operators.matching import with_matches
 from cohortcast.operators.revenue import buyers_between
@@ -17,36 +23,34 @@ from cohortcast.rules import RULES, Rules
 from cohortcast.workspace import checkpoint
 
 
+def _cells_and_tested(
+    users: DataFrame, payments: DataFrame, months: Sequence[date], rules: Rules
+) -> tuple[DataFrame, DataFrame]:
+    """The `buyer_cells` to fit `months` on, and the buyers to test those fits on."""
+    since, _ = cohort_window(min(months), rules)
+    buyers = checkpoint(buyers_between(users, payments, since, shift_month(max(months), 1), rules))
+    cells = buyer_cells(buyers, ["reg_month", *rules.attributes])
+    return cells, buyers.where(F.col("reg_month").isin(*months))
+
+
+def _best_where(condition: Column) -> Column:
+    return F.max(F.when(condition, F.col("segment")))
+
+
 def _predictions(
-    users: DataFrame,
-    payments: DataFrame,
-    months: Sequence[date],
-    thresholds: Sequence[int],
-    rules: Rules,
+    tested: DataFrame, fitted: DataFrame, trials: Mapping[object, Column], rules: Rules
 ) -> DataFrame:
-    """Each buyer of `months` once per `min_buyers`, with the `segment`, `predicted` and `error`.
+    """Each buyer once per `trial`, with the `segment`, what it `predicted` and the `error`.
 
-    One pass over the payments gives both the buyers to fit on and the buyers to test on.
+    `trials` gives each trial the aggregate that picks its winner among a buyer's segments.
     """
-    since, _ = cohort_window(min(months), rules)
-    buyers = checkpoint(buyers_between(users, payments, since, shift_month(max(months), 1), rules))
-    cells = buyer_cells(buyers, ["reg_month", *rules.attributes])
     winners = [
-        F.struct(
-            F.lit(least).alias("min_buyers"),
-            F.max(F.when(F.col("segment.buyers") >= least, F.col("segment"))).alias("segment"),
-        )
-        for least in thresholds
+        F.struct(F.lit(trial).alias("trial"), winner.alias("segment"))
+        for trial, winner in trials.items()
     ]
-    matched = with_matches(
-        buyers.where(F.col("reg_month").isin(*months)),
-        monthly_coefficients(cells, months, rules),
-        F.array(*winners).alias("winners"),
-        replace(rules, min_buyers=min(thresholds)),
-        how="left",
-    )
     return (
-        matched.select("reg_month", "rev_1m", "rev_3m", F.inline_outer("winners"))
+        with_matches(tested, fitted, F.array(*winners).alias("winners"), rules, how="left")
+        .select("reg_month", "rev_1m", "rev_3m", F.inline_outer("winners"))
         .withColumn("predicted", grown(F.col("rev_1m"), "segment.coeff_1m_to_3m"))
         .withColumn("error", F.col("predicted") - F.col("rev_3m"))
     )
@@ -60,11 +64,30 @@ def _money_totals() -> list[Column]:
     ]
 
 
+def _compare(
+    tested: DataFrame, fitted: DataFrame, name: str, trials: Mapping[object, Column], rules: Rules
+) -> DataFrame:
+    """One row per trial, in the column `name`, with its coverage and errors over all months."""
+    scored = _predictions(tested, fitted, trials, rules).dropna(subset="segment")
+    return (
+        stack([scored, listed(tested.sparkSession, "trial", trials)])
+        .groupBy(F.col("trial").alias(name))
+        .agg(
+            F.count("segment").alias("n_scored"),
+            F.count_if(F.col("segment.specificity") == len(rules.attributes)).alias("n_full_match"),
+            *_money_totals(),
+            F.sqrt(F.avg(F.pow("error", 2))).alias("rmse"),
+        )
+    )
+
+
 def by_month(
     users: DataFrame, payments: DataFrame, months: Sequence[date], rules: Rules = RULES
 ) -> DataFrame:
     """How well each month's fit predicted the three-month revenue of that month's buyers."""
-    predictions = _predictions(users, payments, months, [rules.min_buyers], rules)
+    cells, tested = _cells_and_tested(users, payments, months, rules)
+    fitted = monthly_coefficients(cells, months, rules)
+    predictions = _predictions(tested, fitted, {"as scored": F.max("segment")}, rules)
     return predictions.groupBy(F.col("reg_month").alias("kpi_dt")).agg(
         F.count("*").alias("buyers"), F.count("segment").alias("n_scored"), *_money_totals()
     )
@@ -77,15 +100,44 @@ def by_threshold(
     thresholds: Sequence[int],
     rules: Rules = RULES,
 ) -> DataFrame:
-    """The same test pooled over `months`, for each candidate value of `min_buyers`."""
-    predictions = _predictions(users, payments, months, thresholds, rules).dropna(subset="segment")
-    return (
-        stack([predictions, listed(users.sparkSession, "min_buyers", thresholds)])
-        .groupBy("min_buyers")
-        .agg(
-            F.count("segment").alias("n_scored"),
-            F.count_if(F.col("segment.specificity") == len(rules.attributes)).alias("n_full_match"),
-            *_money_totals(),
-            F.sqrt(F.avg(F.pow("error", 2))).alias("rmse"),
-        )
+    """The errors for each candidate value of `min_buyers`."""
+    rules = replace(rules, min_buyers=min(thresholds))
+    cells, tested = _cells_and_tested(users, payments, months, rules)
+    trials = {least: _best_where(F.col("segment.buyers") >= least) for least in thresholds}
+    return _compare(tested, monthly_coefficients(cells, months, rules), "min_buyers", trials, rules)
+
+
+def by_attribute_order(
+    users: DataFrame, payments: DataFrame, months: Sequence[date], rules: Rules = RULES
+) -> DataFrame:
+    """The errors for each `attribute_order` that could decide between equally specific segments."""
+    cells, tested = _cells_and_tested(users, payments, months, rules)
+    trials = {}
+    for order in permutations(rules.attributes):
+        rank = F.struct("segment.specificity", priority([f"segment.{name}" for name in order]))
+        trials[" > ".join(order)] = F.max_by("segment", rank)
+    fitted = monthly_coefficients(cells, months, rules)
+    return _compare(tested, fitted, "attribute_order", trials, rules)
+
+
+def by_cohort_length(
+    users: DataFrame,
+    payments: DataFrame,
+    months: Sequence[date],
+    lengths: Sequence[int],
+    rules: Rules = RULES,
+) -> DataFrame:
+    """The errors for cohorts of each number of `cohort_months`, all ending at the same time.
+
+    A longer cohort makes more segments reliable, but its users are further in the past.
+    """
+    newest = rules.cohort_months[1]
+    variants = {n: replace(rules, cohort_months=(newest + n, newest)) for n in lengths}
+    cells, tested = _cells_and_tested(users, payments, months, variants[max(lengths)])
+    cells = checkpoint(cells)
+    fitted = stack(
+        monthly_coefficients(cells, months, variant).withColumn("length", F.lit(length))
+        for length, variant in variants.items()
     )
+    trials = {length: _best_where(F.col("segment.length") == length) for length in lengths}
+    return _compare(tested, fitted, "cohort_months", trials, rules)

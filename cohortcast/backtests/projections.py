@@ -68,8 +68,9 @@ def accuracy_by_age(
     limits: Limits = LIMITS,
     rules: Rules = RULES,
 ) -> DataFrame:
-    """The error of the one-month forecast in force on each of `ages`, in days since registration."""
-    actuals = with_actuals(registered(users, before=before), payments, before, rules)
+    """The error of the one-month forecast in force at each of `ages`, in days from registration."""
+    cohort = registered(users, before=before).select("user_id", "reg_date")
+    actuals = with_actuals(cohort, payments, before, rules)
     dated = revisions.where(is_sound(limits)).withColumn("day", F.col("calc_dt").cast("date"))
     # One revision per user and day is enough here, and keeps the join balanced.
     daily = current_revisions(dated, ["day"]).join(actuals, "user_id")

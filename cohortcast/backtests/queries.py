@@ -42,6 +42,28 @@ def tune_min_buyers(
     return coefficients.by_threshold(data.users, data.payments, months, thresholds)
 
 
+def tune_fallback_order(
+    spark: SparkSession, data_dir: str, last_day: date = LAST_DAY, n_months: int = 5
+) -> DataFrame:
+    """The backtest under every order of the attributes, to choose which to give up first."""
+    data = DataFolder(spark, data_dir)
+    months = _matured_months(last_day, n_months)
+    return coefficients.by_attribute_order(data.users, data.payments, months)
+
+
+def tune_cohort_length(
+    spark: SparkSession,
+    data_dir: str,
+    last_day: date = LAST_DAY,
+    n_months: int = 3,
+    lengths: Sequence[int] = (1, 2, 3),
+) -> DataFrame:
+    """The backtest with shorter and longer cohorts, to weigh fresher users against more buyers."""
+    data = DataFolder(spark, data_dir)
+    months = _matured_months(last_day, n_months)
+    return coefficients.by_cohort_length(data.users, data.payments, months, lengths)
+
+
 def projection_backtest(spark: SparkSession, data_dir: str, last_day: date = LAST_DAY) -> DataFrame:
     """Projections against actual revenue, with the error split between model and coefficient."""
     return projections.error_split(_matured_projections(DataFolder(spark, data_dir), last_day))

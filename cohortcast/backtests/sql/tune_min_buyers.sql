@@ -8,10 +8,6 @@ predictions AS (
     WHERE rev_1m > 0 AND kpi_dt BETWEEN '2025-11-01' AND '2026-03-01'
     QUALIFY row_number() OVER (PARTITION BY min_buyers, user_id ORDER BY fallback_level) = 1
 )
-SELECT min_buyers, count(predicted) AS n_scored, count(*) FILTER (fallback_level = 1) AS n_full_match,
-    coalesce(sum(predicted), 0)::DECIMAL(28, 2) AS predicted_usd,
-    coalesce(sum(rev_3m), 0)::DECIMAL(28, 2) AS actual_usd,
-    coalesce(sum(abs(predicted - rev_3m)), 0)::DECIMAL(28, 2) AS abs_error_usd,
-    sqrt(avg(pow(predicted - rev_3m, 2))) AS rmse
+SELECT min_buyers, {trial_errors}
 FROM thresholds LEFT JOIN predictions USING (min_buyers)
 GROUP BY ALL

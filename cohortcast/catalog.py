@@ -5,6 +5,7 @@ import re
 from collections.abc import Callable
 from importlib import import_module
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -25,19 +26,21 @@ QUERY_MODULES = (
 SQL_FRAGMENTS = Path(__file__).parent / "sql"
 
 
-def named_queries() -> dict[str, Query]:
-    """Every function of `(spark, data_dir)` in the query modules, by its name."""
-    modules = [import_module(f"cohortcast.{name}") for name in QUERY_MODULES]
+def public_functions(module: ModuleType) -> dict[str, Callable]:
+    """The functions that `module` itself defines for others to call, by name."""
     return {
         name: value
-        for module in modules
         for name, value in vars(module).items()
-        if inspect.isfunction(value)
-        and not name.startswith("_")
-        and list(inspect.signature(value).parameters)[:2] == ["spark", "data_dir"]
+        if inspect.isfunction(value) and value.__module__ == module.__name__ and name[0] != "_"
     }
 
 
+def named_queries() -> dict[str, Query]:
+    """Every query, by name. Each takes a session, a folder of tables and optional parameters."""
+    modules = [import_module(f"cohortcast.{name}") for name in QUERY_MODULES]
+    return {name: query for module in modules for name, query in public_functions(module).items()}
+
+
 def plain_sql(query: Query) -> str | None:
     """DuckDB SQL for what `query` returns with its defaults; None if SQL cannot say it.
 

@@ -58,7 +58,8 @@ def _fit_in_memory(
         step = np.divide(wanted, reached, out=np.ones(len(values)), where=reached != 0)
         factors *= step
         mass *= step[cell_slots]
-    return from_values(cells.sparkSession, [(*key, factors[at]) for key, at in slot.items()], FACTORS)
+    fitted = [(*value, factors[at]) for value, at in slot.items()]
+    return from_values(cells.sparkSession, fitted, FACTORS)
 
 
 def _fit_distributed(
@@ -100,11 +101,8 @@ def rake(
     """
     attributes = rules.attributes
     revenue = ["rev_1m", "rev_3m"]
-    cells = checkpoint(
-        cohort.groupBy(*attributes).agg(
-            F.count("*").alias("mass"), *[total_where(is_buyer(), name).alias(name) for name in revenue]
-        )
-    )
+    buyer_revenue = [total_where(is_buyer(), name).alias(name) for name in revenue]
+    cells = checkpoint(cohort.groupBy(*attributes).agg(F.count("*").alias("mass"), *buyer_revenue))
     targets = _margins(target_users.groupBy(*attributes).count(), attributes, target="count")
     factors = fit_factors(cells, targets, attributes, sweeps)
     weighted = checkpoint(_with_weight(cells, factors, attributes))

@@ -5,9 +5,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortcast.backtests.projections import matured
 from cohortcast.estimates import horizons, margins, robust, uncertainty
 from cohortcast.operators.cohorts import mature_cohort, registered
 from cohortcast.operators.revenue import buyers_between, with_actuals
+from cohortcast.operators.scoring import scored_users, usable
 from cohortcast.periods import (
     KPI_MONTH,
     LAST_DAY,
@@ -59,6 +61,17 @@ def approx_revenue_quantiles(
     return uncertainty.revenue_quantiles(buyers_between(data.users, data.payments, None, before))
 
 
+def projection_ranges(
+    spark: SparkSession, data_dir: str, last_day: date = LAST_DAY, confidence: float = 0.8
+) -> DataFrame:
+    """A range around each projection that has not matured, from how similar ones turned out."""
+    data = DataFolder(spark, data_dir)
+    since = matured_before(last_day, RULES.target_day)
+    scored = scored_users(data.revisions, data.users, data.coefficients)
+    young = registered(usable(scored), since).select("user_id", "reg_date", "forecast_3m_usd")
+    return uncertainty.with_ranges(young, matured(scored, data.payments, since), confidence)
+
+
 def buyer_influence(spark: SparkSession, data_dir: str, kpi_dt: date = KPI_MONTH) -> DataFrame:
     """The one buyer who moves each reliable coefficient most."""
     return robust.most_influential(first_month_buyers(spark, data_dir, kpi_dt))

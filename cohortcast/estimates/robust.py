@@ -66,7 +66,8 @@ def trimmed(buyers: DataFrame, keep_percent: int = 99, rules: Rules = RULES) ->
     """
     attributes = list(rules.attributes)
     magnitude = F.floor(F.log2(1 + F.abs("rev_3m")) * BANDS_PER_DOUBLING)
-    banded = _kept_once(buyers, rules).withColumn("band", (F.signum("rev_3m") * magnitude).cast("int"))
+    band = (F.signum("rev_3m") * magnitude).cast("int")
+    banded = _kept_once(buyers, rules).withColumn("band", band)
     segment = Window.partitionBy(*attributes)
 
     histogram = segment_totals(banded, attributes, ["band"]).select(
@@ -112,17 +113,21 @@ def shrunk(buyers: DataFrame, prior_buyers: int = 100, rules: Rules = RULES) ->
     attributes = list(rules.attributes)
     totals = segment_totals(buyers, attributes)
     segments = checkpoint(totals.select(*attributes, "buyers", growth().alias("raw_coeff")))
-    masks = sorted(fallback_order(attributes))
+    # A parent's priority is lower than its children's, so this order runs from the top down.
+    masks, bits = sorted(fallback_order(attributes)), weights(attributes).values()
     figures = F.struct("buyers", "raw_coeff")
+    ancestors = [
+        F.max(F.when(F.col("priority") == mask, figures)).alias(f"raw_{mask}") for mask in masks
+    ]
     family = (
         in_segments(segments.select(*attributes, F.struct("*").alias("own")), attributes)
         .join(segments, attributes)
         .groupBy("own")
-        .agg(*[F.max(F.when(F.col("priority") == mask, figures)).alias(f"raw_{mask}") for mask in masks])
+        .agg(*ancestors)
         .withColumn("shrunk_0", F.col("raw_0.raw_coeff"))
     )
     for mask in masks[1:]:
-        parents = [F.col(f"shrunk_{mask ^ bit}") for bit in weights(attributes).values() if mask & bit]
+        parents = [F.col(f"shrunk_{mask ^ bit}") for bit in bits if mask & bit]
         prior = reduce(add, parents) / len(parents)
         raw = F.col(f"raw_{mask}")
         blend = (raw.buyers * raw.raw_coeff + prior_buyers * prior) / (raw.buyers + prior_buyers)

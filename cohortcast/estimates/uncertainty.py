@@ -1,40 +1,37 @@
-"""The sampling error of coefficients. `buyers` is one row per buyer with `rev_1m` and `rev_3m`."""
+"""How far coefficients and projections can be trusted.
+
+`buyers` is one row per buyer with `rev_1m` and `rev_3m`.
+"""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date
-from itertools import accumulate
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from cohortcast.frames import listed, stack
 from cohortcast.functions.money import cents, growth, growth_coefficient, or_zero
+from cohortcast.functions.segments import labels
 from cohortcast.operators.coefficients import TOTALS, buyer_cells, reliable, segment_totals
 from cohortcast.operators.cohorts import in_fitted_months
 from cohortcast.operators.cube import cube, roll_up
-from cohortcast.operators.joins import shuffle_partitions
 from cohortcast.operators.revenue import cohort_buyers
 from cohortcast.rules import RULES, Rules
+from cohortcast.schemas import TEXT, schema
 from cohortcast.workspace import checkpoint
 
 HASH_RANGE = 1 << 40
-# The chances that a Poisson count with mean 1 is at most 0, 1, 2 and so on, up to 1 - 1e-11.
-POISSON_CDF = tuple(accumulate(1 / (math.e * math.factorial(count)) for count in range(14)))
 # A quantile's rank is off by at most the segment's size divided by this.
-QUANTILE_ACCURACY = 10_000
-
+QUANTILE_ACCURACY = 4_000
 
-def _uniform(*columns: Column | str) -> Column:
-    """A number in [0, 1) that depends only on `columns`, so a retried task draws it again."""
-    return F.pmod(F.xxhash64(*columns), F.lit(HASH_RANGE)) / HASH_RANGE
 
-
-def _poisson(uniform: Column) -> Column:
-    count = F.when(uniform < POISSON_CDF[0], 0)
-    for value, chance in enumerate(POISSON_CDF[1:], start=1):
-        count = count.when(uniform < chance, value)
-    return count.otherwise(len(POISSON_CDF))
+def _uniform(column: str) -> Column:
+    """A number in [0, 1) that depends only on `column`, so a retried task draws it again."""
+    return F.pmod(F.xxhash64(column), F.lit(HASH_RANGE)) / HASH_RANGE
 
 
 def standard_errors(buyers: DataFrame, min_buyers: int = 30, rules: Rules = RULES) -> DataFrame:
@@ -55,31 +52,61 @@ def standard_errors(buyers: DataFrame, min_buyers: int = 30, rules: Rules = RULE
     )
 
 
+def _resampled_cells(buyers: DataFrame, attributes: list[str], resamples: int) -> DataFrame:
+    """Partial sums of both revenues per `resample` and combination of attribute values.
+
+    A buyer's Poisson weights come from hashing their id, 16 bits for each, so a resample is one
+    matrix product per Arrow batch and is never stored. The sums are of whole cents, which keeps
+    them independent of row order.
+    """
+    chance_up_to = np.cumsum([1 / (math.e * math.factorial(count)) for count in range(12)])
+    weight_of_draw = np.searchsorted(chance_up_to, (np.arange(2**16) + 0.5) / 2**16).astype(float)
+    streams = np.arange(math.ceil(resamples / 4), dtype=np.uint64)
+
+    def weights(seeds: np.ndarray) -> np.ndarray:
+        draws = pd.util.hash_array((seeds[:, None] + streams).ravel()).view(np.uint16)
+        return weight_of_draw[draws.reshape(len(seeds), -1)[:, :resamples]]
+
+    def weighted_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            cells, seeds = batch[attributes].to_numpy(), batch.seed.to_numpy().astype(np.uint64)
+            amounts = batch[["rev_1m", "rev_3m"]].to_numpy()
+            borders = np.flatnonzero((cells[1:] != cells[:-1]).any(axis=1)) + 1
+            yield pd.DataFrame(
+                (*cells[members[0]], *(amounts[members].T @ weights(seeds[members])))
+                for members in np.split(np.arange(len(batch)), borders)
+            )
+
+    revenue = {name: ArrayType(DoubleType()) for name in ("rev_1m", "rev_3m")}
+    seeded = buyers.select(
+        *labels(attributes),
+        F.xxhash64("user_id").alias("seed"),
+        *[cents(name).alias(name) for name in revenue],
+    )
+    # Ranges keep a small cell in one batch and still split a large one over many tasks.
+    return (
+        seeded.repartitionByRange(*attributes, "seed")
+        .sortWithinPartitions(*attributes)
+        .mapInPandas(weighted_sums, schema(**dict.fromkeys(attributes, TEXT), **revenue))
+        .select(*attributes, F.posexplode(F.arrays_zip(*revenue)).alias("resample", "sums"))
+        .select(*attributes, "resample", "sums.*")
+    )
+
+
 def bootstrap_intervals(
     buyers: DataFrame, resamples: int = 500, confidence: float = 0.9, rules: Rules = RULES
 ) -> DataFrame:
     """An interval from `lower_coeff` to `upper_coeff` around each reliable coefficient.
 
-    This is the Poisson bootstrap: in each resample a buyer gets an independent weight, drawn
-    from a hash of their id, so resamples are summed where the buyers lie and never stored.
-    Sums are of whole cents, which keeps them independent of row order.
+    This is the Poisson bootstrap: in each resample every buyer gets an independent weight with
+    mean 1, so no task needs to know the other buyers of a segment.
     """
     attributes = list(rules.attributes)
-    # The work per row is large, so spread the rows even if they would fit in one partition.
-    buyers = checkpoint(buyers.repartition(shuffle_partitions(buyers), "user_id"))
-    revenue = ["rev_1m", "rev_3m"]
-    cells = (
-        buyers.withColumns({"seed": F.xxhash64("user_id"), **{name: cents(name) for name in revenue}})
-        .withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
-        .withColumn("draw", _uniform("seed", "resample"))
-        .withColumn("weight", _poisson(F.col("draw")))
-        .where(F.col("weight") > 0)
-        .groupBy("resample", *attributes)
-        .agg(*[F.sum(F.col("weight") * F.col(name)).alias(name) for name in revenue])
-    )
+    buyers = checkpoint(buyers.select("user_id", *attributes, "rev_1m", "rev_3m"))
+    cells = _resampled_cells(buyers, attributes, resamples)
     tail = (1 - confidence) / 2
     intervals = (
-        roll_up(cells, revenue, attributes, ["resample"])
+        roll_up(cells, ["rev_1m", "rev_3m"], attributes, ["resample"])
         .groupBy(*attributes)
         .agg(F.percentile(growth(), [tail, 1 - tail]).alias("ends"))
     )
@@ -125,8 +152,35 @@ def revenue_quantiles(
     """Percentiles of three-month revenue in every segment, from mergeable rank sketches."""
     shares = [percent / 100 for percent in percents]
     sketch = F.percentile_approx("rev_3m", shares, QUANTILE_ACCURACY)
+    # The sketch holds doubles; converting here does it once instead of once per roll-up.
+    buyers = buyers.withColumn("rev_3m", F.col("rev_3m").cast("double"))
     segments = cube(buyers, [F.count("*").alias("buyers"), sketch.alias("usd")], rules.attributes)
     quantiles = [
         or_zero(F.col("usd")[at]).alias(f"p{percent}_usd") for at, percent in enumerate(percents)
     ]
     return segments.select(*rules.attributes, "buyers", *quantiles)
+
+
+def with_ranges(
+    projections: DataFrame, matured: DataFrame, confidence: float = 0.8, min_users: int = 100
+) -> DataFrame:
+    """Add `lower_usd` and `upper_usd`, between which a user's three-month revenue should fall.
+
+    They are percentiles of how `matured` projections of a similar size turned out, so they hold
+    even if the upstream model is biased. A size with under `min_users` matured users takes the
+    percentiles of all. Both are null if nobody has matured.
+    """
+    size = F.greatest(F.col("forecast_3m_usd").cast("double"), F.lit(0.0)) + 1
+    band, tail = F.floor(F.log2(size)), (1 - confidence) / 2
+    turnout = F.percentile_approx(F.col("rev_3m") / size, [tail, 1 - tail], QUANTILE_ACCURACY)
+    # A money column has 54 doublings, and the roll-up adds one more row.
+    bands = (
+        matured.withColumn("band", band)
+        .rollup("band")
+        .agg(F.count("*").alias("n_users"), turnout.alias("ends"))
+        .where(F.isnull("band") | (F.col("n_users") >= min_users))
+    )
+    ends_of = {row.band: row.ends for row in bands.collect()}
+    overall = F.lit(ends_of.pop(None, None)).cast("array<double>")
+    ends = F.coalesce(*[F.when(band == key, F.lit(own)) for key, own in ends_of.items()], overall)
+    return projections.withColumns({"lower_usd": ends[0] * size, "upper_usd": ends[1] * size})

@@ -27,6 +27,7 @@ class Files:
         return (entry.getPath().getName() for entry in reversed(sorted_entries))
 
     def read_text(self, path: str) -> str:
+        """The content of a small file."""
         stream = self._system.open(self._path(path))
         try:
             return bytes(stream.readAllBytes()).decode()

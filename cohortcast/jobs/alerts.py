@@ -1,18 +1,21 @@
 """Failure reports that name the job, the step and the run.
 
 Every failure goes to the `cohortcast.alerts` logger at level ERROR, with `job`, `step` and
-`run_at` as fields of the record. Attach a logging handler to send them to a chat or a pager.
+`run_at` as fields of the record. Attach a `WebhookHandler` to it to have them posted in a chat.
 """
 
+import json
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from datetime import UTC, datetime
+from datetime import datetime
+from urllib import request
 
-from cohortcast.periods import as_utc
+from cohortcast.periods import as_utc, now
 
 LOGGER = logging.getLogger("cohortcast.alerts")
+WEBHOOK_TIMEOUT_SECONDS = 10
 
 
 @dataclass(frozen=True)
@@ -20,7 +23,7 @@ class Run:
     """One run of a job."""
 
     job: str
-    run_at: datetime = field(default_factory=lambda: datetime.now(UTC))
+    run_at: datetime = field(default_factory=now)
 
     def report(self, step: str, problem: object) -> str:
         """Send an alert and return its text."""
@@ -47,3 +50,22 @@ class JobFailed(RuntimeError):
         super().__init__(text)
         self.run = run
         self.step = step
+
+
+class WebhookHandler(logging.Handler):
+    """Posts each alert as `{"text": ...}`, which the incoming webhooks of most chat tools take.
+
+    A webhook that is down is noted on standard error and never fails the job.
+    """
+
+    def __init__(self, url: str):
+        super().__init__(logging.ERROR)
+        self._url = url
+
+    def emit(self, record: logging.LogRecord) -> None:
+        body = json.dumps({"text": self.format(record)}).encode()
+        try:
+            post = request.Request(self._url, body, {"Content-Type": "application/json"})
+            request.urlopen(post, timeout=WEBHOOK_TIMEOUT_SECONDS).close()
+        except Exception:
+            self.handleError(record)

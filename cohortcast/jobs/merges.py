@@ -11,7 +11,7 @@ from cohortcast.functions.times import month_start
 from cohortcast.jobs.alerts import Run
 from cohortcast.jobs.imports import FeedStore
 from cohortcast.operators.changes import changed_rows
-from cohortcast.operators.joins import join_null_safe
+from cohortcast.operators.joins import broadcast_if_small, join_null_safe
 from cohortcast.operators.payments import PRECEDENCE, counted_payments, payment_rank
 from cohortcast.operators.scoring import fit_and_score_month
 from cohortcast.rules import RULES, Rules
@@ -35,14 +35,16 @@ PROFILE = [name for name in schemas.USERS.names if name != "user_id"]
 def last_delivered(accepted: DataFrame) -> DataFrame:
     """Each account as its last delivered line describes it."""
     last = F.max(F.struct("load_no", "line_id", *PROFILE)).alias("last")
-    return accepted.groupBy("user_id").agg(last).select("user_id", "last.*").drop("load_no", "line_id")
+    profile = [f"last.{name}" for name in PROFILE]
+    return accepted.groupBy("user_id").agg(last).select("user_id", *profile)
 
 
 def merge_users(store: FeedStore, users: Table) -> DataFrame:
     """Upsert the accounts loaded since the last merge. Returns the changes with their `outcome`."""
     with Run("user_merge").step("upsert"):
         accepted, progress = store.unmerged(users)
-        changes = checkpoint(changed_rows(last_delivered(accepted), users.read(), ["user_id"], PROFILE))
+        delivered = last_delivered(accepted)
+        changes = checkpoint(changed_rows(delivered, users.read(), ["user_id"], PROFILE))
         if changes.isEmpty():
             users.note(progress)
         else:
@@ -50,26 +52,37 @@ def merge_users(store: FeedStore, users: Table) -> DataFrame:
     return changes
 
 
+def _months_touched(changes: DataFrame) -> list[date | None]:
+    """The months that gain a payment or lose one to a row of another month."""
+    former_date = F.when(F.isnull("old"), F.col("pay_date")).otherwise(F.col("old.pay_date"))
+    months = F.explode(F.array(month_start("pay_date"), month_start(former_date)))
+    return [month for (month,) in changes.select(months).distinct().collect()]
+
+
 def merge_payments(store: FeedStore, counted: Table, rules: Rules = RULES) -> DataFrame:
     """Merge the payments loaded since the last merge into a table of counted payments.
 
     A delivered row replaces a stored one only if it takes precedence, so the table ends up as if
-    it had been built from both sources at once. Only the months that gain or lose a payment are
-    rewritten. Returns the changes with their `outcome`.
+    it had been built from both sources at once. A small delivery is looked up without shuffling
+    the table, and only the months that gain or lose a payment are rewritten.
+
+    Returns the changes with their `outcome`.
     """
-    columns = schemas.COUNTED_PAYMENTS.names
+    columns, key = schemas.COUNTED_PAYMENTS.names, ["payment_id"]
+    precedes = payment_rank() < payment_rank([f"old.{name}" for name in PRECEDENCE])
     with Run("payment_merge").step("merge"):
         accepted, progress = store.unmerged(counted)
-        delivered = counted_payments(accepted, rules)
-        precedes = payment_rank() < payment_rank([f"old.{name}" for name in PRECEDENCE])
-        changes = changed_rows(delivered, counted.read().select(columns), ["payment_id"], PRECEDENCE)
-        changes = checkpoint(changes.where(F.isnull("old") | precedes))
-
-        former_date = F.when(F.isnull("old"), F.col("pay_date")).otherwise(F.col("old.pay_date"))
-        touched = changes.select(F.explode(F.array(month_start("pay_date"), month_start(former_date))))
-        months = [month for (month,) in touched.distinct().collect()]
-        kept = join_null_safe(counted.read(months), changes, ["payment_id"], "left_anti")
-        counted.replace_partitions(kept.select(columns).union(changes.select(columns)), months, progress)
+        delivered = checkpoint(counted_payments(accepted, rules))
+        delivered_ids = broadcast_if_small(delivered.select(key))
+        resent = join_null_safe(counted.read().select(columns), delivered_ids, key, "left_semi")
+        different = changed_rows(delivered, resent, key, PRECEDENCE)
+        changes = checkpoint(different.where(F.isnull("old") | precedes))
+
+        months = _months_touched(changes)
+        displaced_ids = broadcast_if_small(changes.where(F.isnotnull("old")).select(key))
+        kept = join_null_safe(counted.read(months), displaced_ids, key, "left_anti")
+        merged = kept.select(columns).union(changes.select(columns))
+        counted.replace_partitions(merged, months, progress)
     return changes
 
 

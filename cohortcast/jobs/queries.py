@@ -14,12 +14,12 @@ from cohortcast import schemas
 from cohortcast.frames import stack
 from cohortcast.jobs import hourly, incremental, merges, monthly, run_log, snapshots
 from cohortcast.jobs.imports import FeedStore
-from cohortcast.jobs.tables import Outputs
+from cohortcast.jobs.tables import Outputs, load_if_clean
 from cohortcast.operators.changes import with_outcome
 from cohortcast.operators.cohorts import registered
 from cohortcast.operators.payments import counted_payments
 from cohortcast.operators.scoring import score, stamped
-from cohortcast.periods import AS_OF, KPI_MONTH, month_end, trailing_months
+from cohortcast.periods import AS_OF, KPI_MONTH, month_ends
 from cohortcast.sinks.constraints import violations
 from cohortcast.sinks.table import Table
 from cohortcast.sources.folder import DataFolder
@@ -97,7 +97,7 @@ def scheduled_refreshes(
 def monthly_then_hourly(
     spark: SparkSession, data_dir: str, kpi_dt: date = KPI_MONTH, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """The projections after a first setup: publish a month, then refresh from the stored history."""
+    """The projections after a first setup: publish a month, then refresh from what is stored."""
     data = DataFolder(spark, data_dir)
     history = working_copy(data.coefficients, schemas.HISTORY_TABLE)
     outputs = Outputs(history, _new_table(spark, schemas.PROJECTION_TABLE))
@@ -145,7 +145,7 @@ def month_end_projections(
 ) -> DataFrame:
     """Every user's projection as it stood at each of the last month ends."""
     data = DataFolder(spark, data_dir)
-    closes = [month_end(month) for month in trailing_months(last_month, n_months)]
+    closes = month_ends(last_month, n_months)
     target = _new_table(spark, snapshots.CLOSE_TABLE)
     snapshots.close_months(data.revisions, data.users, data.coefficients, closes, target)
     return target.read()
@@ -195,9 +195,10 @@ def key_violations(
     key: Sequence[str] = ("user_id", "calc_dt"),
     required: Sequence[str] = ("forecast_1m_usd",),
 ) -> DataFrame:
-    """The keys that would make a table with this key refuse the candidate feed."""
-    staged = DataFolder(spark, data_dir).staged_revisions
-    return violations(staged, key, required, short_names={"forecast_1m_usd": "forecast"})
+    """The keys for which a table with this key refuses a load of the candidate feed."""
+    target = _new_table(spark, schemas.TableSpec(schemas.REVISIONS, tuple(key), tuple(required)))
+    refused = load_if_clean(DataFolder(spark, data_dir).staged_revisions, target)
+    return refused.replace("null_forecast_1m_usd", "null_forecast", "violation")
 
 
 def key_constraints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,6 +52,7 @@ class RunLog:
         self.failures = Table(spark, f"{folder}/failures", TableSpec(FAILURES))
 
     def has(self, run_at: datetime) -> bool:
+        """Whether the run at this time is done."""
         return as_utc(run_at).isoformat() in self.runs.current().parts
 
     def record(self, run_at: datetime, verdict: Verdict, target: Table) -> None:

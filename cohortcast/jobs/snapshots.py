@@ -4,12 +4,11 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortcast.jobs.alerts import Run
-from cohortcast.operators.revisions import current_revisions, revisions_in_force
-from cohortcast.operators.scoring import served_users, with_projection
+from cohortcast.operators.revisions import current_revisions
+from cohortcast.operators.scoring import scored_at_closes
 from cohortcast.rules import RULES, Rules
 from cohortcast.schemas import DATE, SCORES, WALL_CLOCK, TableSpec, schema
 from cohortcast.sinks.table import Table
@@ -39,8 +38,6 @@ def close_months(
 
     Each close is a partition of `target`, so one can be redone without touching the others.
     """
-    known = {day: F.col("calc_dt").cast("date") <= day for day in closes}
     with Run("month_close").step("score_and_replace"):
-        in_force = revisions_in_force(revisions, ["user_id"], "closed_on", known)
-        served = served_users(users, coefficients, rules)
-        target.replace_partitions(with_projection(in_force.join(served, "user_id")), closes)
+        scored = scored_at_closes(revisions, users, coefficients, closes, rules)
+        target.replace_partitions(scored, closes)

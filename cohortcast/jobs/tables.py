@@ -1,18 +1,21 @@
-"""The two tables that the monthly and the hourly job maintain."""
+"""Setting up tables: the two that the jobs maintain, and a first load of any other."""
 
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cohortcast.schemas import HISTORY_TABLE, PROJECTION_TABLE
+from cohortcast.sinks.constraints import violations
 from cohortcast.sinks.table import Table
+from cohortcast.sinks.target import Target
+from cohortcast.workspace import checkpoint
 
 
 class Outputs(NamedTuple):
     """The coefficient history and the published projections."""
 
-    history: Table
-    projections: Table
+    history: Target
+    projections: Target
 
     @classmethod
     def under(cls, spark: SparkSession, folder: str) -> "Outputs":
@@ -25,3 +28,14 @@ class Outputs(NamedTuple):
     def ensure(self) -> dict[str, bool]:
         """Create whichever is absent and leave existing data alone; tells which were created."""
         return {name: table.create_if_absent() for name, table in self._asdict().items()}
+
+
+def load_if_clean(rows: DataFrame, table: Table) -> DataFrame:
+    """Replace the content of `table` unless `rows` break its constraints; returns all violations.
+
+    Every write refuses such rows, but its error can only name a few of them.
+    """
+    found = checkpoint(violations(rows, table.spec.key, table.spec.required))
+    if found.isEmpty():
+        table.overwrite(rows)
+    return found

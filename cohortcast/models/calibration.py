@@ -29,8 +29,9 @@ def calibrate(
     all earlier users. Equal forecasts are pooled first, and tasks then pool their own ranges, so
     only the steps of the function are brought together.
     """
-    sound = current_revisions(revisions).where(is_sound(limits)).select("user_id", "forecast_1m_usd")
-    matured = sound.join(registered(users, before=since), "user_id")
+    current = current_revisions(revisions).select("user_id", "forecast_1m_usd")
+    sound = current.where(is_sound(limits))
+    matured = sound.join(registered(users, before=since).select("user_id", "reg_date"), "user_id")
     points = checkpoint(
         with_actuals(matured, payments, since, rules)
         .groupBy("forecast_1m_usd")

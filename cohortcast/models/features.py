@@ -1,4 +1,4 @@
-"""What a model may know about a user at a cutoff: their attributes and their payments until then."""
+"""What a model may know about a user at a cutoff: attributes, and the payments until then."""
 
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -26,10 +26,9 @@ def activity(days_ago: Column, lookback_days: int) -> dict[str, Column]:
         "paying_days": F.when(charged, 1),
         "recent_days": F.when(charged, fade),
     }
-    # Decimal sums come out the same in any order of the rows.
+    # Sums of whole millionths come out the same in any order of the rows.
     measures = {
-        name: F.greatest(F.sum(term.cast("decimal(28,6)")).cast("double"), F.lit(0.0))
-        for name, term in sums.items()
+        name: F.greatest(F.sum(F.rint(term * 1e6)) / 1e6, F.lit(0.0)) for name, term in sums.items()
     }
     return measures | {"recency": F.coalesce(F.max(F.when(charged, fade)), F.lit(0.0))}
 

@@ -35,7 +35,8 @@ def value_clusters(buyers: DataFrame, n_clusters: int = 5) -> DataFrame:
     centres = [np.array(row.point) for row in points.take(n_clusters + 1)]
     if len(centres) > n_clusters:
         means = KMeans(k=n_clusters, weightCol="count", maxIter=100, tol=1e-3, seed=SEED)
-        centres = means.fit(points.withColumn("features", array_to_vector("point"))).clusterCenters()
+        vectors = points.withColumn("features", array_to_vector("point"))
+        centres = means.fit(vectors).clusterCenters()
     distances = F.array(
         *[
             F.hypot(F.col("point")[0] - float(early), F.col("point")[1] - float(late))

@@ -1,23 +1,17 @@
 """Lifetime revenue from each user's purchase rate, chance of having left, and basket size.
 
-A purchase is a day with positive revenue. Purchases follow the modified beta-geometric / negative
-binomial model of Batislam, Denizel and Filiztekin (2007): a user buys at a gamma-distributed
-rate, and leaves for good with a beta-distributed chance at registration and after each purchase.
-Two things are added: the registration day sells more than any other, and those who stay slow
-down with age. Both only change the clock that the model runs on.
+A purchase is a day with positive revenue, and its basket is that revenue.
 """
 
-import math
 from datetime import date, timedelta
-from typing import NamedTuple, TypeVar
+from typing import NamedTuple
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.functions.money import total_where
 from cohortcast.functions.times import day_offset
+from cohortcast.models.purchases import fit_purchases, future_purchases
 from cohortcast.operators.cohorts import registered
 from cohortcast.operators.joins import join_lookup
 from cohortcast.operators.payments import counted_payments
@@ -25,35 +19,6 @@ from cohortcast.operators.revenue import per_user
 from cohortcast.rules import RULES, Rules
 from cohortcast.workspace import checkpoint
 
-# The fit pools histories whose figures agree within about 15%. Even a century of data then has
-# under 100,000 groups, whatever the number of users.
-GROUPS_PER_DOUBLING = 5
-HISTORY = ("purchases", "last_purchase", "observed_days")
-
-Days = TypeVar("Days", Column, pd.Series)
-
-
-class PurchaseModel(NamedTuple):
-    """Daily rates are Gamma(`shape`, `days`), and chances of leaving are Beta(`leave`, `stay`).
-
-    The registration day is worth `welcome` days, and after it the rate halves every `half_life`.
-    """
-
-    shape: float
-    days: float
-    leave: float
-    stay: float
-    welcome: float
-    half_life: float
-
-    def pace(self, age_days: Days) -> Days:
-        """The part of their first rate that a user still has at an age."""
-        return 0.5 ** (age_days / self.half_life)
-
-    def exposure(self, age_days: Days) -> Days:
-        """The rate parameter of a user's gamma posterior at an age: `days` plus the model's clock."""
-        return self.days + self.welcome + (1 - self.pace(age_days)) * self.half_life / math.log(2)
-
 
 class BasketModel(NamedTuple):
     """The mean basket, and the variances of its logarithm within and between users."""
@@ -62,6 +27,24 @@ class BasketModel(NamedTuple):
     within: float
     between: float
 
+    @property
+    def prior_baskets(self) -> float:
+        """How many of a user's own baskets weigh as much as everybody's mean."""
+        return self.within / self.between
+
+    def basket(self) -> Column:
+        """A user's mean basket, shrunk towards everybody's."""
+        evidence = F.col("purchases") + self.prior_baskets
+        return (F.col("basket_sum") + self.prior_baskets * self.mean_usd) / evidence
+
+    def revenue_moments(self, future: Column) -> tuple[Column, Column]:
+        """The mean and mean square of the revenue from `future_purchases`, if there are any."""
+        basket = self.basket()
+        doubt_about_mean = F.exp(self.within / (F.col("purchases") + self.prior_baskets))
+        scatter = future.square + future.mean * F.expm1(F.lit(self.within))
+        square = basket * basket * doubt_about_mean * scatter
+        return basket * future.mean / future.any, square / future.any
+
 
 def purchase_histories(
     users: DataFrame, payments: DataFrame, last_day: date, rules: Rules = RULES
@@ -83,60 +66,8 @@ def purchase_histories(
         "log_mean": F.avg(F.ln(basket)),
         "log_variance": F.var_samp(F.ln(basket)),
     }
-    counted = counted_payments(payments, rules, before=before)
-    return per_user(registered(users, before=before), counted, measures, how="left")
-
-
-def _log_likelihoods(model: PurchaseModel, groups: pd.DataFrame) -> np.ndarray:
-    purchases = groups.purchases.round().to_numpy(dtype=int)
-    steps = np.arange(purchases.max())
-    per_purchase = (model.shape + steps) * (model.stay + steps) / (model.leave + model.stay + steps)
-    rate_shape = model.shape + purchases
-    stayed = np.log(model.stay + purchases) - rate_shape * np.log(model.exposure(groups.observed_days))
-    left = np.log(model.leave) - rate_shape * np.log(model.exposure(groups.last_purchase))
-    return (
-        np.append(0, np.cumsum(np.log(per_purchase)))[purchases]
-        + model.shape * np.log(model.days)
-        - np.log(model.leave + model.stay + purchases)
-        + groups.bought_at_once * np.log(model.welcome)
-        - groups.age_sum * math.log(2) / model.half_life
-        + np.logaddexp(stayed, left)
-    ).to_numpy()
-
-
-def fit_purchases(histories: DataFrame, max_steps: int = 200) -> PurchaseModel:
-    """The most likely `PurchaseModel`, by the scoring method of Berndt, Hall, Hall and Hausman.
-
-    A weak prior on the logarithms of the parameters keeps them finite for degenerate data.
-    """
-    bands = [F.floor(F.log2(1 + F.col(name)) * GROUPS_PER_DOUBLING) for name in HISTORY]
-    means = [F.avg(name).alias(name) for name in (*HISTORY, "age_sum", "bought_at_once")]
-    pooled = histories.groupBy(*bands).agg(F.count("*").alias("n_users"), *means)
-    groups = pooled.toArrow().to_pandas().sort_values(list(HISTORY))
-    start = np.log(PurchaseModel(shape=1, days=10, leave=1, stay=3, welcome=1, half_life=365))
-    identity = np.eye(len(start))
-    if groups.empty:
-        return PurchaseModel(*np.exp(start).tolist())
-    n_users = groups.n_users.to_numpy()
-
-    def each(logs: np.ndarray) -> np.ndarray:
-        return _log_likelihoods(PurchaseModel(*np.exp(logs)), groups)
-
-    def posterior(logs: np.ndarray) -> float:
-        return n_users @ each(logs) - ((logs - start) ** 2).sum() / 2
-
-    logs = start
-    for _ in range(max_steps):
-        slopes = np.array([each(logs + nudge) - each(logs - nudge) for nudge in identity * 1e-5])
-        slopes /= 2e-5
-        information = (slopes * n_users) @ slopes.T + identity
-        step = np.linalg.solve(information, slopes @ n_users - (logs - start))
-        step /= max(1.0, np.abs(step).max())
-        best = max((logs + step * share for share in (0, 1, 0.5, 0.1)), key=posterior)
-        if np.abs(best - logs).max() < 1e-5:
-            break
-        logs = best
-    return PurchaseModel(*np.exp(logs).tolist())
+    cohort = registered(users, before=before).select("user_id", "reg_date")
+    return per_user(cohort, counted_payments(payments, rules, before=before), measures, how="left")
 
 
 def fit_baskets(histories: DataFrame, least_variance: float = 0.01) -> BasketModel:
@@ -153,28 +84,6 @@ def fit_baskets(histories: DataFrame, least_variance: float = 0.01) -> BasketMod
     return BasketModel(mean_usd, max(within, least_variance), max(between, least_variance))
 
 
-def _future_purchases(model: PurchaseModel, horizon_days: int) -> Column:
-    """For a user who has not left: the chance of `any` purchase, and the `mean` and `square`.
-
-    There are at least k purchases if time allows for k, which is negative binomial, and the user
-    stays through the first k - 1, which is beta-geometric. A day has at most one.
-    """
-    shape, leave, stay = model.shape, model.leave, model.stay
-
-    @F.pandas_udf("any double, mean double, square double")
-    def moments(purchases: pd.Series, future_share: pd.Series) -> pd.DataFrame:
-        past, k = purchases.to_numpy()[:, None], np.arange(horizon_days)
-        odds = future_share.to_numpy()[:, None]
-        steps = np.log((shape + past + k) / (k + 1) * odds)
-        exactly = np.exp((shape + past) * np.log1p(-odds) + np.cumsum(steps, axis=1) - steps)
-        stays = (stay + past + 1 + k) / (leave + stay + past + 1 + k)
-        more = np.clip(1 - np.cumsum(exactly, axis=1), 1e-12, 1) * np.cumprod(stays, axis=1) / stays
-        return pd.DataFrame({"any": more[:, 0], "mean": more.sum(axis=1), "square": more @ (2 * k + 1)})
-
-    age = F.col("observed_days")
-    return moments("purchases", 1 - model.exposure(age) / model.exposure(age + horizon_days))
-
-
 def _quantile(share: float, chance: Column, mean: Column, square: Column) -> Column:
     """A quantile of revenue that is 0 or, with `chance`, log-normal with these two moments."""
     rest = (share - (1 - chance)) / chance
@@ -195,32 +104,24 @@ def lifetime_values(
 ) -> DataFrame:
     """Each user's `lifetime_usd`: what they have paid plus what the next `horizon_days` should add.
 
-    It lies between `lower_usd` and `upper_usd` with about the given confidence. For a user who
-    has very likely left, that range is just what they have paid. `purchase_rate` is per day while
-    active, and `basket_usd` is the user's own mean shrunk towards everybody's.
+    The true figure lies between `lower_usd` and `upper_usd` with about the given confidence. For
+    a user who has very likely left, that range is just what they have paid. `purchase_rate` is
+    per day while active, and `basket_usd` is the user's own mean shrunk towards everybody's.
     """
     histories = checkpoint(purchase_histories(users, payments, last_day, rules))
-    model, baskets = fit_purchases(histories), fit_baskets(histories)
-    keys = ["purchases", "observed_days"]
-    outlooks = histories.select(keys).distinct().withColumn("future", _future_purchases(model, horizon_days))
-
-    purchases = F.col("purchases")
-    rate_shape, exposure = model.shape + purchases, model.exposure(F.col("observed_days"))
-    silence = F.pow(exposure / model.exposure(F.col("last_purchase")), rate_shape)
-    prior_baskets = baskets.within / baskets.between
+    purchases, baskets = fit_purchases(histories), fit_baskets(histories)
     fitted = {
-        "purchase_rate": rate_shape / exposure * model.pace(F.col("observed_days")),
-        "active_probability": 1 / (1 + model.leave / (model.stay + purchases) * silence),
-        "basket_usd": (F.col("basket_sum") + prior_baskets * baskets.mean_usd)
-        / (purchases + prior_baskets),
+        "purchase_rate": purchases.purchase_rate(),
+        "active_probability": purchases.active_probability(),
+        "basket_usd": baskets.basket(),
     }
+    # The outlook needs Python, so it is worked out once per distinct history, not per user.
+    keys = ["purchases", "observed_days"]
+    outlook = future_purchases(purchases, horizon_days)
+    outlooks = histories.select(keys).distinct().withColumn("future", outlook)
 
-    # The first two moments of future revenue, given that there is any.
-    basket, future = F.col("basket_usd"), F.col("future")
-    mean = basket * future.mean / future.any
-    basket_square = basket * basket * F.exp(baskets.within / (purchases + prior_baskets))
-    square = basket_square * (future.square + future.mean * float(np.expm1(baskets.within))) / future.any
-    chance = F.col("active_probability") * future.any
+    chance = F.col("active_probability") * F.col("future.any")
+    mean, square = baskets.revenue_moments(F.col("future"))
     paid, tail = F.col("paid_usd"), (1 - confidence) / 2
     return (
         join_lookup(histories, outlooks, keys)

@@ -64,7 +64,7 @@ def learn_next_quarter_revenue(
     """What users of any age will spend in a quarter, from nothing but what came before it."""
     data = DataFolder(spark, data_dir)
     predicted = spending.next_period_revenue(data.users, data.payments, quarter_start)
-    return predicted.withColumnsRenamed({"last_usd": "last_quarter_usd", "future_usd": "actual_usd"})
+    return predicted.toDF("user_id", "last_quarter_usd", "predicted_usd", "actual_usd")
 
 
 def calibrate_staged_forecasts(
@@ -84,7 +84,9 @@ def spend_state_projection(
     return spend_states.project_states(data.users, data.payments, last_day)
 
 
-def buyer_value_clusters(spark: SparkSession, data_dir: str, last_day: date = LAST_DAY) -> DataFrame:
+def buyer_value_clusters(
+    spark: SparkSession, data_dir: str, last_day: date = LAST_DAY
+) -> DataFrame:
     """Matured buyers in five behavioural groups, by how much they spend early and later."""
     data = DataFolder(spark, data_dir)
     before = matured_before(last_day, RULES.target_day)

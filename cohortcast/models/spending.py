@@ -20,7 +20,7 @@ from cohortcast.operators.revenue import (
     per_user,
     revenue_through,
 )
-from cohortcast.periods import shift_month
+from cohortcast.periods import month_of, shift_month
 from cohortcast.rules import LIMITS, RULES, Limits, Rules
 from cohortcast.workspace import checkpoint
 
@@ -136,6 +136,16 @@ def later_payment_chance(
     return new_users.select("user_id", "reg_date", chance.alias("pay_probability"), "paid_later")
 
 
+def _snapshot(start: date, n_months: int) -> Column:
+    """A user's `activity` and `age_days` on the eve of a period, and its `future_usd`."""
+    eve, end = F.lit(start - timedelta(days=1)), shift_month(start, n_months)
+    measures = activity(F.datediff(eve, "pay_date"), 30 * n_months) | {
+        "future_usd": total_where((F.col("pay_date") >= start) & (F.col("pay_date") < end)),
+        "age_days": day_offset(eve),
+    }
+    return F.struct(*[measure.alias(name) for name, measure in measures.items()])
+
+
 def next_period_revenue(
     users: DataFrame, payments: DataFrame, start: date, n_months: int = 3, rules: Rules = RULES
 ) -> DataFrame:
@@ -144,16 +154,13 @@ def next_period_revenue(
     The model is trained one period back: on the users as they were then, and on what they have
     paid since. `last_usd` is that revenue, and `future_usd` what they really paid afterwards.
     """
-    cutoffs = {"then": shift_month(start, -n_months), "now": shift_month(start, 0)}
-    snapshots = {}
-    for name, cutoff in cutoffs.items():
-        last_seen, end = cutoff - timedelta(days=1), shift_month(cutoff, n_months)
-        measures = activity(F.datediff(F.lit(last_seen), "pay_date"), 30 * n_months)
-        measures["future_usd"] = total_where((F.col("pay_date") >= cutoff) & (F.col("pay_date") < end))
-        measures["age_days"] = day_offset(F.lit(last_seen))
-        snapshots[name] = F.struct(*[value.alias(key) for key, value in measures.items()])
+    start = month_of(start)
+    snapshots = {
+        "then": _snapshot(shift_month(start, -n_months), n_months),
+        "now": _snapshot(start, n_months),
+    }
     counted = counted_payments(payments, rules, before=shift_month(start, n_months))
-    both = checkpoint(per_user(registered(users, before=cutoffs["now"]), counted, snapshots, "left"))
+    both = checkpoint(per_user(registered(users, before=start), counted, snapshots, "left"))
 
     def as_of(name: str) -> DataFrame:
         last_usd = F.col("then.future_usd").alias("last_usd")

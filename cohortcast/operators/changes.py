@@ -9,9 +9,9 @@ from cohortcast.operators.joins import join_null_safe
 
 
 def with_stored(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add `old`: the other columns of the stored row with the same key, or null if there is none."""
-    values = [name for name in stored.columns if name not in keys]
-    return join_null_safe(incoming, stored.select(*keys, F.struct(*values).alias("old")), keys, "left")
+    """Add `old`: the other columns of the stored row with the same key, or null without one."""
+    old = F.struct(*[name for name in stored.columns if name not in keys])
+    return join_null_safe(incoming, stored.select(*keys, old.alias("old")), keys, "left")
 
 
 def changed_rows(
@@ -23,7 +23,8 @@ def changed_rows(
     """
     same = F.struct(*compared) == F.struct(*[f"old.{name}" for name in compared])
     outcome = F.when(F.isnull("old"), "inserted").when(~same, "updated")
-    return with_stored(incoming, stored, keys).withColumn("outcome", outcome).dropna(subset="outcome")
+    compared_rows = with_stored(incoming, stored, keys).withColumn("outcome", outcome)
+    return compared_rows.dropna(subset="outcome")
 
 
 def with_outcome(table: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

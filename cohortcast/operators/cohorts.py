@@ -23,7 +23,9 @@ def with_signup_time(users: DataFrame) -> DataFrame:
     return users.withColumns({"weekday": F.weekday("registered_at"), "day_quarter": quarter})
 
 
-def registered(users: DataFrame, since: date | None = None, before: date | None = None) -> DataFrame:
+def registered(
+    users: DataFrame, since: date | None = None, before: date | None = None
+) -> DataFrame:
     """The users known to have registered in `[since, before)`, with `reg_date` and `reg_month`."""
     users = users.where(F.col("registered_at").isNotNull())
     if since:

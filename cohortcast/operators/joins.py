@@ -14,16 +14,16 @@ ROWS_PER_SALT = 5_000
 MAX_SALTED_KEYS = 10_000
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The session's number of shuffle partitions."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def size_in_bytes(rows: DataFrame) -> int:
     """A generous measure of the memory that `rows` take: their length as JSON."""
     return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Measure stored `rows` and mark them for broadcast if they fit; else the join shuffles."""
+    return F.broadcast(rows) if size_in_bytes(rows) <= MAX_BROADCAST_BYTES else rows
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -52,7 +52,8 @@ def join_salted(
     that misses the list holds under `1 / MAX_SALTED_KEYS` of the rows and is joined unsalted.
     """
     keys = list(keys)
-    salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(4 * shuffle_partitions(rows)))
+    most_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(most_salts))
     heavy = F.broadcast(
         rows.groupBy(*keys)
         .count()

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortcast.functions.forecasts import is_above_ceiling, is_negative
@@ -47,6 +47,22 @@ class RowCheck(NamedTuple):
         return f"n_{self.name}_{self.subject}"
 
 
+class Failure(NamedTuple):
+    """A failed check, with the columns of the quality report."""
+
+    check_order: int
+    check_name: str
+    subject: str
+    n_bad: int
+    sample: list[str]
+    message: str
+
+    def describe(self) -> str:
+        """One line for an alert."""
+        examples = f", among them {', '.join(self.sample)}" if self.sample else ""
+        return f"[{self.check_name}] {self.message}{examples}"
+
+
 class BatchRejected(Exception):
     """The gate found failures. The message lists all of them."""
 
@@ -56,15 +72,17 @@ class Verdict:
     """What the gate made of a batch: its size and its failures, in check order."""
 
     batch_size: int
-    failures: tuple[Row, ...]
+    failures: tuple[Failure, ...]
 
     @property
     def passed(self) -> bool:
+        """Whether the batch may be published."""
         return not self.failures
 
     def describe(self) -> str:
-        lines = [f"{len(self.failures)} failures in a batch of {self.batch_size} users"]
-        return "\n".join(lines + [f"[{row.check_name}] {row.message}" for row in self.failures])
+        """A headline, and a line for each failure."""
+        headline = f"{len(self.failures)} failures in a batch of {self.batch_size} users"
+        return "\n".join([headline, *(failure.describe() for failure in self.failures)])
 
     def require_pass(self) -> int:
         """The batch size, or one `BatchRejected` error for all failures."""
@@ -196,14 +214,13 @@ def _month_findings(name: str) -> Column:
 
 
 def _findings(
-    batch: DataFrame, coefficients: DataFrame, as_of: datetime, limits: Limits, rules: Rules
+    batch: DataFrame, stored: DataFrame, checks: Sequence[RowCheck], as_of: datetime, limits: Limits
 ) -> DataFrame:
     """Every finding, passes included, with its `place` in the report and the batch size."""
-    checks = row_checks(limits, rules)
     months = (
         batch_months(batch, checks)
         .withColumnRenamed("reg_month", "kpi_dt")
-        .join(stored_months(coefficients, rules), "kpi_dt", "left")
+        .join(stored, "kpi_dt", "left")
     )
     month = F.struct("kpi_dt", "batch_users", coverage().alias("coverage"))
     summary = batch_summary(
@@ -216,14 +233,26 @@ def _findings(
         F.array(_freshness_finding(as_of, limits)),
         *map(_month_findings, FAILING_COVERAGE),
     )
+    places = summary.select("users_to_forecast", F.posexplode(findings).alias("place", "finding"))
+    return places.select("users_to_forecast", "place", "finding.*")
+
+
+def _report(findings: DataFrame, batch: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
+    """`findings` in report order, each with its example users."""
     return (
-        summary.select("users_to_forecast", F.posexplode(findings).alias("place", "finding"))
-        .select("users_to_forecast", "place", "finding.*")
-        .join(offender_samples(batch, checks), ["check_name", "subject"], "left")
+        findings.join(offender_samples(batch, checks), ["check_name", "subject"], "left")
         .withColumn("sample", F.coalesce("sample", F.array()))
+        .orderBy("place")
+        .select(FINDINGS.names)
     )
 
 
+def _is_reported(limits: Limits) -> Column:
+    """A batch that is too small says nothing about the feed, so that failure hides the others."""
+    large_enough = F.col("users_to_forecast") >= limits.min_rows
+    return (F.col("n_bad") > 0) & (large_enough | (F.col("check_name") == "batch_size"))
+
+
 def run_checks(
     batch: DataFrame,
     coefficients: DataFrame,
@@ -232,14 +261,9 @@ def run_checks(
     rules: Rules = RULES,
 ) -> DataFrame:
     """One row per check and subject, in report order; `n_bad` is 0 for a pass."""
-    findings = _findings(batch, coefficients, as_of, limits, rules)
-    return findings.orderBy("place").select(FINDINGS.names)
-
-
-def _is_reported(limits: Limits) -> Column:
-    """A batch that is too small says nothing about the feed, so that failure hides the others."""
-    large_enough = F.col("users_to_forecast") >= limits.min_rows
-    return (F.col("n_bad") > 0) & (large_enough | (F.col("check_name") == "batch_size"))
+    checks = row_checks(limits, rules)
+    findings = _findings(batch, stored_months(coefficients, rules), checks, as_of, limits)
+    return _report(findings, batch, checks)
 
 
 def failures(
@@ -250,8 +274,9 @@ def failures(
     rules: Rules = RULES,
 ) -> DataFrame:
     """The failed checks of a batch, in check order and with months ascending."""
-    findings = _findings(batch, coefficients, as_of, limits, rules)
-    return findings.where(_is_reported(limits)).orderBy("place").select(FINDINGS.names)
+    checks = row_checks(limits, rules)
+    findings = _findings(batch, stored_months(coefficients, rules), checks, as_of, limits)
+    return _report(findings.where(_is_reported(limits)), batch, checks)
 
 
 def inspect(
@@ -261,14 +286,23 @@ def inspect(
     limits: Limits = LIMITS,
     rules: Rules = RULES,
 ) -> Verdict:
-    """Run the gate now. Only the findings are fetched: a dozen rows and two per month."""
-    findings = _findings(batch, coefficients, as_of, limits, rules).select(
-        "place",
-        "users_to_forecast",
-        F.when(_is_reported(limits), F.struct(*FINDINGS.names)).alias("failure"),
-    )
-    rows = sorted(findings.collect(), key=lambda row: row.place)
-    return Verdict(rows[0].users_to_forecast, tuple(row.failure for row in rows if row.failure))
+    """Run the gate now. Only the findings are fetched: a dozen rows and two per month.
+
+    A sound batch is read once; example users are looked up only for the checks that failed.
+    """
+    checks = row_checks(limits, rules)
+    findings = _findings(batch, stored_months(coefficients, rules), checks, as_of, limits)
+    rows = findings.withColumn("failed", _is_reported(limits)).collect()
+    failed = {(row.check_name, row.subject): row for row in rows if row.failed}
+    samples = {}
+    if broken := [check for check in checks if (check.name, check.subject) in failed]:
+        found = offender_samples(batch, broken).collect()
+        samples = {(row.check_name, row.subject): row.sample for row in found}
+    reported = [
+        Failure(row.check_order, *key, row.n_bad, samples.get(key, []), row.message)
+        for key, row in sorted(failed.items(), key=lambda entry: entry[1].place)
+    ]
+    return Verdict(rows[0].users_to_forecast, tuple(reported))
 
 
 def with_first_failure(

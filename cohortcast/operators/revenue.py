@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortcast.functions.money import or_zero
@@ -78,6 +78,19 @@ def is_buyer() -> Column:
     return F.coalesce(F.col("rev_1m") > 0, F.lit(False))
 
 
+def buyer_days(cohort: DataFrame, payments: DataFrame, rules: Rules = RULES) -> DataFrame:
+    """The `user_days` of buyers within their three months; `is_first_day` marks one per buyer."""
+    of_user = Window.partitionBy("user_id")
+    rev_1m = F.sum(F.when(in_horizon(rules.base_day), F.col("amount"))).over(of_user)
+    is_first_day = F.col("day_offset") == F.min("day_offset").over(of_user)
+    return (
+        user_days(cohort, payments)
+        .where(in_horizon(rules.target_day))
+        .withColumns({"rev_1m": rev_1m, "is_first_day": is_first_day})
+        .where(is_buyer())
+    )
+
+
 def horizon_payments(
     payments: DataFrame, since: date | None, before: date, rules: Rules = RULES
 ) -> DataFrame:

@@ -1,8 +1,10 @@
 """Three-month projections from one-month forecasts and the coefficient history."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cohortcast.functions.forecasts import is_sound
 from cohortcast.functions.money import projection
@@ -10,7 +12,7 @@ from cohortcast.functions.times import instant
 from cohortcast.operators.coefficients import fit
 from cohortcast.operators.cohorts import registered
 from cohortcast.operators.matching import with_best_segment
-from cohortcast.operators.revisions import current_revisions
+from cohortcast.operators.revisions import current_revisions, revisions_in_force
 from cohortcast.periods import month_of, shift_month
 from cohortcast.rules import LIMITS, RULES, Limits, Rules
 from cohortcast.schemas import SCORES
@@ -50,6 +52,19 @@ def score_batch(batch: DataFrame, coefficients: DataFrame, rules: Rules = RULES)
     return with_projection(with_best_segment(batch, coefficients, rules)).select(SCORES.names)
 
 
+def scored_at_closes(
+    revisions: DataFrame,
+    users: DataFrame,
+    coefficients: DataFrame,
+    closes: Sequence[date],
+    rules: Rules = RULES,
+) -> DataFrame:
+    """The `scored_users` as they stood at the end of each day of `closes`, by `closed_on`."""
+    known = {day: F.col("calc_dt").cast("date") <= day for day in closes}
+    in_force = revisions_in_force(revisions, ["user_id"], "closed_on", known)
+    return with_projection(in_force.join(served_users(users, coefficients, rules), "user_id"))
+
+
 def fit_and_score_month(
     users: DataFrame, payments: DataFrame, revisions: DataFrame, kpi_dt: date, rules: Rules = RULES
 ) -> DataFrame:

@@ -29,9 +29,9 @@ def trailing_months(last: date, count: int) -> list[date]:
     return month_range(shift_month(last, 1 - count), last)
 
 
-def month_end(day: date) -> date:
-    """The last day of the month that `day` falls in."""
-    return shift_month(day, 1) - timedelta(days=1)
+def month_ends(last: date, count: int) -> list[date]:
+    """The last days of the `count` months that end with the month of `last`, oldest first."""
+    return [shift_month(month, 1) - timedelta(days=1) for month in trailing_months(last, count)]
 
 
 def cohort_window(kpi_dt: date, rules: Rules = RULES) -> tuple[date, date]:
@@ -52,6 +52,11 @@ def as_utc(moment: date) -> datetime:
     return moment.replace(tzinfo=UTC) if moment.tzinfo is None else moment.astimezone(UTC)
 
 
+def now() -> datetime:
+    """The current time in UTC."""
+    return datetime.now(UTC)
+
+
 # The named queries report on the close of June 2026 unless they are given another period.
 AS_OF = datetime(2026, 7, 1, tzinfo=UTC)
 LAST_DAY = date(2026, 6, 30)

@@ -77,7 +77,9 @@ def days_since_registration(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.select("user_id", "pay_date", "day_offset", "n_payments", "amount")
 
 
-def payment_horizon_flags(spark: SparkSession, data_dir: str, kpi_dt: date = KPI_MONTH) -> DataFrame:
+def payment_horizon_flags(
+    spark: SparkSession, data_dir: str, kpi_dt: date = KPI_MONTH
+) -> DataFrame:
     """Whether each payment of the mature cohort falls in the first month and the first three."""
     return cohort_payments(spark, data_dir, kpi_dt).select(
         "payment_id",

@@ -19,7 +19,9 @@ def source_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         "payments": data.payments.select("created_at"),
         "forecast_1m": data.revisions.select("calc_dt"),
     }
-    events = stack(rows.toDF("at").withColumn("source", F.lit(name)) for name, rows in sources.items())
+    events = stack(
+        rows.toDF("at").withColumn("source", F.lit(name)) for name, rows in sources.items()
+    )
     return events.groupBy("source", times.month_start("at").alias("month")).agg(
         F.count("*").alias("n_rows"), F.min("at").alias("first_at"), F.max("at").alias("last_at")
     )

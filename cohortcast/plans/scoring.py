@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortcast.functions.money import exact_forecast, to_cents
 from cohortcast.operators import matching, scoring
@@ -43,7 +42,7 @@ def custom_segment_forecasts(
 
 
 def score_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Project each user's three-month revenue from their current forecast and the stored history."""
+    """Each user's three-month projection from their current forecast and the stored history."""
     data = DataFolder(spark, data_dir)
     return scoring.score(data.revisions, data.users, data.coefficients)
 

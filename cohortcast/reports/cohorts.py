@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortcast.functions.money import growth_coefficient, or_zero, total_where
-from cohortcast.functions.times import in_horizon, month_start, wall_clock
+from cohortcast.functions.times import day_offset, in_horizon, month_start, wall_clock
 from cohortcast.operators.coefficients import reliable
 from cohortcast.operators.cohorts import mature_cohort, registered
 from cohortcast.operators.cube import roll_up
 from cohortcast.operators.payments import completed, counted_payments
 from cohortcast.operators.revenue import (
+    buyer_days,
     daily_totals,
     horizon_payments,
     is_buyer,
@@ -28,14 +29,8 @@ def daily_segment_revenue(
 ) -> DataFrame:
     """Per reliable segment: its `buyers`, and `daily_usd`, their revenue on each day from day 0."""
     counted = horizon_payments(payments, *cohort_window(kpi_dt, rules), rules)
-    of_user = Window.partitionBy("user_id")
-    rev_1m = F.sum(F.when(in_horizon(rules.base_day), F.col("amount"))).over(of_user)
-    is_first_day = F.col("day_offset") == F.min("day_offset").over(of_user)
     cells = (
-        user_days(mature_cohort(users, kpi_dt, rules), counted)
-        .where(in_horizon(rules.target_day))
-        .withColumns({"rev_1m": rev_1m, "is_first_day": is_first_day})
-        .where(is_buyer())
+        buyer_days(mature_cohort(users, kpi_dt, rules), counted, rules)
         .groupBy("day_offset", *rules.attributes)
         .agg(F.count_if("is_first_day").alias("buyers"), F.sum("amount").alias("amount"))
     )
@@ -130,9 +125,10 @@ def time_to_first_payment(
     is_charge = in_horizon(rules.target_day) & (F.col("n_charges") > 0)
     first_day = {"first_day": F.min(F.when(is_charge, F.col("day_offset")))}
     counted = counted_payments(payments, rules, before=before)
-    exit_day = F.least("first_day", F.datediff(F.lit(last_day), "reg_date"), F.lit(rules.target_day))
+    cohort = registered(users, before=before).select("user_id", "reg_date", by)
+    exit_day = F.least("first_day", day_offset(F.lit(last_day)), F.lit(rules.target_day))
     exits = (
-        per_user(registered(users, before=before), counted, first_day, how="left")
+        per_user(cohort, counted, first_day, how="left")
         .groupBy(by, exit_day.alias("exit_day"))
         .agg(F.count("*").alias("n_users"), F.count("first_day").alias("n_paid"))
     )

@@ -13,7 +13,7 @@ from cohortcast.operators.cohorts import registered
 from cohortcast.operators.cube import roll_up
 from cohortcast.operators.joins import join_null_safe, join_salted
 from cohortcast.operators.matching import with_best_segment
-from cohortcast.operators.ordering import with_next_time, with_previous
+from cohortcast.operators.ordering import as_intervals
 from cohortcast.operators.payments import counted_payments
 from cohortcast.operators.revenue import per_user, revenue_through
 from cohortcast.operators.revisions import timeline
@@ -102,14 +102,35 @@ def history(
     """
     served = served_users(users, coefficients, rules).select("user_id", "coeff_1m_to_3m")
     steps = join_salted(timeline(revisions), served, ["user_id"], "left", spread_by="calc_dt")
-    is_repeat = F.col("forecast_1m_usd").eqNullSafe(F.col("previous.forecast_1m_usd"))
-    changes = (
-        with_previous(steps, ["user_id"], "calc_dt", "forecast_1m_usd")
-        .where(F.isnull("previous") | ~is_repeat)
-        .withColumnRenamed("calc_dt", "valid_from")
+    intervals = with_projection(as_intervals(steps, ["user_id"], "calc_dt", "forecast_1m_usd"))
+    return intervals.select(
+        "user_id", F.col("calc_dt").alias("valid_from"), "valid_to", *SCORES.names[1:]
+    )
+
+
+def bridge(closes: DataFrame) -> DataFrame:
+    """How the projected total got from one close to the next, per registration month.
+
+    `closes` has each user's projection at each `closed_on`. The opening total plus what `new`,
+    `raised` and `lowered` projections added is the closing total; a null projection counts as 0.
+    """
+    of_user = Window.partitionBy("user_id").orderBy("closed_on")
+    moves = (
+        closes.withColumn("closing", or_zero("forecast_3m_usd"))
+        .withColumn("opening", F.lag("closing").over(of_user))
+        .withColumn("change", F.col("closing") - or_zero("opening"))
+    )
+    kinds = {
+        "new": F.isnull("opening"),
+        "raised": F.col("closing") > F.col("opening"),
+        "lowered": F.col("closing") < F.col("opening"),
+    }
+    return moves.groupBy("closed_on", "reg_month").agg(
+        total("opening").alias("opening_usd"),
+        *[total_where(applies, "change").alias(f"{kind}_usd") for kind, applies in kinds.items()],
+        total("closing").alias("closing_usd"),
+        *[F.count_if(applies).alias(f"n_{kind}") for kind, applies in kinds.items()],
     )
-    intervals = with_projection(with_next_time(changes, ["user_id"], "valid_from", "valid_to"))
-    return intervals.select("user_id", "valid_from", "valid_to", *SCORES.names[1:])
 
 
 def pacing(
@@ -139,16 +160,15 @@ def compare_feeds(live: DataFrame, staged: DataFrame, limits: Limits = LIMITS) -
 
     Revenue is compared only over the users for whom both have a usable projection.
     """
-    sides = [
-        usable(scored, limits).select(
-            "user_id", F.col("reg_month").alias(f"{name}_month"), F.col("forecast_3m_usd").alias(name)
-        )
-        for name, scored in {"live": live, "staged": staged}.items()
-    ]
+
+    def side(scored: DataFrame, name: str) -> DataFrame:
+        figures = usable(scored, limits).select("user_id", "reg_month", "forecast_3m_usd")
+        return figures.toDF("user_id", f"{name}_month", name)
+
     in_both = F.isnotnull("live") & F.isnotnull("staged")
     return (
-        sides[0]
-        .join(sides[1], "user_id", "full")
+        side(live, "live")
+        .join(side(staged, "staged"), "user_id", "full")
         .groupBy(F.coalesce("live_month", "staged_month").alias("reg_month"))
         .agg(
             F.count_if(F.isnull("staged")).alias("only_live"),

@@ -4,9 +4,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortcast.operators.scoring import scored_users
-from cohortcast.periods import AS_OF, KPI_MONTH, LAST_DAY, matured_before, trailing_months
-from cohortcast.reports import cohorts, projections, trends
+from cohortcast.operators.scoring import scored_at_closes, scored_users
+from cohortcast.periods import (
+    AS_OF,
+    KPI_MONTH,
+    LAST_DAY,
+    matured_before,
+    month_ends,
+    trailing_months,
+)
+from cohortcast.reports import cohorts, outlook, projections, trends
 from cohortcast.rules import RULES
 from cohortcast.sources.folder import DataFolder
 
@@ -108,12 +115,33 @@ def projection_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return projections.history(data.revisions, data.users, data.coefficients)
 
 
+def projection_bridge(
+    spark: SparkSession, data_dir: str, last_month: date = KPI_MONTH, n_months: int = 6
+) -> DataFrame:
+    """The move of the projected total between month ends: new users, raises and cuts."""
+    data = DataFolder(spark, data_dir)
+    inputs = data.revisions, data.users, data.coefficients
+    return projections.bridge(scored_at_closes(*inputs, month_ends(last_month, n_months)))
+
+
 def revenue_pacing(spark: SparkSession, data_dir: str, last_day: date = LAST_DAY) -> DataFrame:
     """Revenue so far against the projection, for users still inside their first three months."""
     data = DataFolder(spark, data_dir)
     return projections.pacing(_scored(data), data.payments, last_day)
 
 
+def revenue_phasing(spark: SparkSession, data_dir: str, last_day: date = LAST_DAY) -> DataFrame:
+    """The projected revenue that is still due, by the calendar month in which to expect it."""
+    data = DataFolder(spark, data_dir)
+    return outlook.phasing(_scored(data), data.users, data.payments, last_day)
+
+
+def growth_nowcast(spark: SparkSession, data_dir: str, last_day: date = LAST_DAY) -> DataFrame:
+    """The coefficient that each month's own buyers are heading for, long before they are fitted."""
+    data = DataFolder(spark, data_dir)
+    return outlook.nowcast(data.users, data.payments, last_day)
+
+
 def compare_forecast_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candidate model against the one in use, by coverage and projected revenue."""
     data = DataFolder(spark, data_dir)

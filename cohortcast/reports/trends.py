@@ -64,9 +64,11 @@ def change_attribution(
         for figure in ("share", "growth")
         for side in ("old", "new")
     ]
-    both_have_buyers = F.least(*[F.count(f"{side}_share").over(in_month) for side in ("old", "new")]) > 0
     old_share, new_share = F.col("old_share"), F.col("new_share")
-    old_growth, new_growth = F.coalesce("old_growth", "new_growth"), F.coalesce("new_growth", "old_growth")
+    has_old, has_new = (F.count(side).over(in_month) > 0 for side in (old_share, new_share))
+    # A value that one month lacks takes the growth that it has in the other.
+    old_growth = F.coalesce("old_growth", "new_growth")
+    new_growth = F.coalesce("new_growth", "old_growth")
     effects = {
         "old_growth": old_growth,
         "new_growth": new_growth,
@@ -78,7 +80,7 @@ def change_attribution(
         .where(F.col("kpi_dt").isin(*months))
         .groupBy("kpi_dt", by)
         .agg(*side_figures)
-        .withColumn("comparable", both_have_buyers)
+        .withColumn("comparable", has_old & has_new)
         .where("comparable")
         .drop("comparable")
         .fillna(0.0, ["old_share", "new_share"])

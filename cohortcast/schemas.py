@@ -82,7 +82,7 @@ PROJECTION_TABLE = TableSpec(
     PROJECTIONS,
     key=("user_id",),
     required=("updated_at",),
-    defaults={"updated_at": "current_timestamp()"},
+    defaults={"updated_at": "CURRENT_TIMESTAMP"},
 )
 SCORE_TABLE = TableSpec(SCORES, key=("user_id",))
 USER_TABLE = TableSpec(USERS, key=("user_id",))

@@ -1,6 +1,6 @@
 """Primary-key and not-null checks, which Parquet does not make by itself."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,23 +14,14 @@ class ConstraintViolation(ValueError):
     """A write was refused because its rows break the table's key or required columns."""
 
 
-def violations(
-    rows: DataFrame,
-    key: Sequence[str],
-    required: Sequence[str] = (),
-    short_names: Mapping[str, str] | None = None,
-) -> DataFrame:
+def violations(rows: DataFrame, key: Sequence[str], required: Sequence[str] = ()) -> DataFrame:
     """One row per key and `violation`, with the `n_rows` that commit it.
 
     A violation is `repeated_key`, for a complete key with several rows, or `null_<column>` for
-    a key or required column. `short_names` renames columns in the latter.
+    a key or required column.
     """
-    short_names = short_names or {}
-    null_counts = {
-        f"null_{short_names.get(name, name)}": F.count_if(F.isnull(name))
-        for name in [*key, *required]
-    }
-    rows_of_complete_key = F.call_function("count", *key)
+    null_counts = {f"null_{name}": F.count_if(F.isnull(name)) for name in [*key, *required]}
+    rows_of_complete_key = F.call_function("count", *key) if key else F.lit(0)
     counts = {"repeated_key": F.when(rows_of_complete_key > 1, rows_of_complete_key), **null_counts}
     return (
         rows.groupBy(*key)

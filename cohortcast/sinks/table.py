@@ -53,13 +53,14 @@ class Table:
         return Version(**json.loads(self._files.read_text(f"{self._versions}/{newest}")))
 
     def exists(self) -> bool:
+        """Whether the table has been created or written."""
         return self.current().number > 0
 
     def create_if_absent(self) -> bool:
         """Create the table empty, leaving an existing one alone. True if it was created."""
         absent = not self.exists()
         if absent:
-            self._publish(Version())
+            self._publish(self._base_version())
         return absent
 
     def read(self, labels: Iterable[object] | None = None) -> DataFrame:
@@ -120,13 +121,31 @@ class Table:
 
     def note(self, notes: dict) -> None:
         """Record progress that changed no row."""
-        if notes.items() - self.current().notes.items():
-            with self._next_version(notes):
-                pass
+        version = self._base_version()
+        if notes.items() - version.notes.items():
+            version.notes.update(notes)
+            self._publish(version)
+
+    def superseded(self) -> list[str]:
+        """The folders that the newest version does not use, left by earlier or stopped writes.
+
+        Nothing here removes them, since a reader may still hold an older version. They are for
+        a retention job to clear while no write is in progress.
+        """
+        in_use = {folder.split("/")[1] for folder in self.current().parts.values()}
+        stored = self._files.names_descending(f"{self.path}/data")
+        return [f"{self.path}/data/{name}" for name in stored if name not in in_use]
+
+    def _base_version(self) -> Version:
+        """The version that a write builds on. A new table must not hide somebody else's files."""
+        version = self.current()
+        if version.number == 0 and set(self._files.names_descending(self.path)) - {"data"}:
+            raise FileExistsError(f"{self.path} holds other files; copy them into a new table")
+        return version
 
     @contextmanager
     def _next_version(self, notes: dict | None = None) -> Iterator[Version]:
-        version = self.current()
+        version = self._base_version()
         yield version
         version.notes.update(notes or {})
         self._publish(version)

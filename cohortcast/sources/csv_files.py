@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cohortcast.schemas import LINES
 
 FILE_PATH = "_metadata.file_path"
+LINE_IDS_PER_FILE = 10**12
 
 
 def read_lines(
@@ -17,9 +18,10 @@ def read_lines(
 ) -> DataFrame:
     """The lines of all files under `folder`; `file_name` is the full path.
 
-    `line_id` is the line's number in its file. With `numbered`, it is instead the sequence
-    number that the sender put, followed by a tab, in front of each line. Lines end with LF, CR
-    or CRLF unless `line_end` says otherwise.
+    `line_id` rises through the files in the order of their names, and its last twelve digits
+    are the line's number in its file. With `numbered`, it is instead the sequence number that
+    the sender put, followed by a tab, in front of each line. Lines end with LF, CR or CRLF
+    unless `line_end` says otherwise.
     """
     text = spark.read.text(folder, lineSep=line_end, recursiveFileLookup=True)
     if not numbered:
@@ -36,15 +38,14 @@ def _number_within_files(text: DataFrame) -> DataFrame:
         F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("line"),
     )
-    lines_so_far = F.sum("count").over(Window.partitionBy("file_name").orderBy("block"))
-    blocks = (
-        lines.groupBy("file_name", "block")
-        .count()
-        .select("file_name", "block", (lines_so_far - F.col("count")).alias("lines_before"))
-    )
+    # One row per block of the delivery, which is few enough to order in one place.
+    file_no = F.dense_rank().over(Window.orderBy("file_name")) - 1
+    through_block = F.sum("count").over(Window.partitionBy("file_name").orderBy("block"))
+    id_before = file_no * LINE_IDS_PER_FILE + through_block - F.col("count")
+    blocks = lines.groupBy("file_name", "block").count().withColumn("id_before", id_before)
     in_block = F.row_number().over(Window.partitionBy("file_name", "block").orderBy("serial"))
     return lines.join(blocks, ["file_name", "block"]).select(
-        (F.col("lines_before") + in_block).alias("line_id"), "file_name", "line"
+        (F.col("id_before") + in_block).alias("line_id"), "file_name", "line"
     )
 
 

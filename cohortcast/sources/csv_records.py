@@ -61,7 +61,8 @@ def _reject_reason(schema: StructType) -> Column:
     reason = F.when(F.col("skipped"), None).when(~F.col("well_formed"), "shape")
     for kind, written in FORMATS.items():
         for name in [column.name for column in schema if column.dataType == kind]:
-            reason = reason.when(F.isnotnull(f"text.{name}") & F.isnull(name), written.reject_reason)
+            is_malformed = F.isnotnull(f"text.{name}") & F.isnull(name)
+            reason = reason.when(is_malformed, written.reject_reason)
     return reason
 
 

@@ -1,7 +1,7 @@
 """Projections that follow a stream of forecast revisions, behind the quality gate."""
 
 from collections.abc import Callable
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
@@ -9,6 +9,7 @@ from cohortcast.frames import conform
 from cohortcast.jobs import hourly
 from cohortcast.jobs.run_log import FAILURES, failure_rows
 from cohortcast.operators.revisions import current_revisions
+from cohortcast.periods import now
 from cohortcast.rules import LIMITS, RULES, Limits, Rules
 from cohortcast.schemas import REVISIONS, TableSpec
 from cohortcast.sinks.table import Table
@@ -34,7 +35,7 @@ class ProjectionRefresh(StreamingJob):
         read_coefficients: Callable[[], DataFrame],
         target: Table,
         folder: str,
-        clock: Callable[[], datetime] = lambda: datetime.now(UTC),
+        clock: Callable[[], datetime] = now,
         limits: Limits = LIMITS,
         rules: Rules = RULES,
     ):
