@@ -2,15 +2,12 @@
 
 from datetime import date, timedelta
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.functions.money import or_zero, ratio, total_where
 from cohortcast.functions.times import day_offset, in_horizon
-from cohortcast.models.features import activity, with_features
+from cohortcast.models.regression import activity, exposure, with_prediction, with_signals
 from cohortcast.operators.cohorts import registered
 from cohortcast.operators.payments import counted_payments
 from cohortcast.operators.revenue import (
@@ -24,30 +21,24 @@ from cohortcast.periods import month_of, shift_month
 from cohortcast.rules import LIMITS, RULES, Limits, Rules
 from cohortcast.workspace import checkpoint
 
-# Stands in for the recent spending of a user who has not paid yet.
-BASE_EXPOSURE_USD = 2.0
-# No account weighs more in training than one that recently spent this much.
-MAX_WEIGHT_USD = 500.0
-RIDGE = 0.01
+# No account pulls more in training than one that has spent this much and then grew this far.
+MAX_WEIGHT_USD = 100.0
+MAX_MULTIPLE = 1000.0
 
 
-def _with_future_usd(training: DataFrame, users: DataFrame) -> DataFrame:
+def _with_expected_usd(users: DataFrame, training: DataFrame, rules: Rules) -> DataFrame:
     """Add `expected_usd` to `users`, learned from the `future_usd` of `training`.
 
-    The model predicts a multiple of a user's recent spending, so it carries over to accounts far
-    larger than any that it saw. Weighting by that spending makes it a ratio of sums, like the
-    coefficients, and so unbiased in total. Weighted least squares needs one pass over the users.
+    A Poisson regression predicts a multiple of what a user has spent, which makes it a ratio of
+    sums, like the coefficients. It knows only how typical users fade, so an account that keeps
+    spending at a steady rate, such as a reseller, is underestimated.
     """
-    if training.isEmpty():
-        return users.withColumn("expected_usd", F.lit(0.0))
-    exposure = F.col("recent_usd") + BASE_EXPOSURE_USD
     targets = {
-        "label": F.col("future_usd") / exposure,
-        "weight": F.least(exposure, F.lit(MAX_WEIGHT_USD)),
+        "label": F.least(F.greatest("future_usd", F.lit(0)) / exposure(), F.lit(MAX_MULTIPLE)),
+        "weight": F.least(exposure(), F.lit(MAX_WEIGHT_USD)),
     }
-    regression = LinearRegression(weightCol="weight", regParam=RIDGE, solver="normal")
-    predicted = regression.fit(training.withColumns(targets)).transform(users)
-    return predicted.withColumn("expected_usd", F.greatest("prediction", F.lit(0.0)) * exposure)
+    predicted = with_prediction(users, training.withColumns(targets), "poisson", rules)
+    return predicted.withColumn("expected_usd", F.col("prediction") * exposure())
 
 
 def _at_age(
@@ -62,7 +53,7 @@ def _at_age(
     measures = activity(cutoff_day - F.col("day_offset"), cutoff_day + 1) | outcomes
     counted = horizon_payments(payments, None, before, rules)
     observed = per_user(registered(users, before=before), counted, measures, how="left")
-    return with_features(checkpoint(observed), rules)
+    return with_signals(checkpoint(observed))
 
 
 def first_month_revenue(
@@ -85,7 +76,7 @@ def first_month_revenue(
     }
     rows = _at_age(users, payments, before, cutoff_day, outcomes, rules)
     is_new = F.col("reg_date") >= since
-    predicted = _with_future_usd(rows.where(~is_new), rows.where(is_new))
+    predicted = _with_expected_usd(rows.where(is_new), rows.where(~is_new), rules)
     forecast = F.least(F.col("seen_usd") + F.col("expected_usd"), F.lit(float(limits.max_usd)))
     return predicted.select("user_id", "reg_date", forecast.alias("forecast_1m_usd"), "rev_1m")
 
@@ -104,7 +95,7 @@ def three_month_revenue(
     is_new = F.col("reg_date") >= since
     training = buyers.where(~is_new)
     multiple = training.agg(ratio(F.sum("rev_3m"), F.sum("rev_1m"))).first()[0]
-    return _with_future_usd(training, buyers.where(is_new)).select(
+    return _with_expected_usd(buyers.where(is_new), training, rules).select(
         "user_id",
         "reg_date",
         "rev_1m",
@@ -126,14 +117,11 @@ def later_payment_chance(
     outcomes = {"paid_later": F.count_if(is_later_charge) > 0}
     rows = _at_age(users, payments, before, rules.base_day, outcomes, rules)
     is_new = F.col("reg_date") >= since
-    training = rows.where(~is_new).withColumn("label", F.col("paid_later").cast("double"))
-    new_users, chance = rows.where(is_new), F.lit(0.5)
-    if not training.isEmpty():
-        model = LogisticRegression(family="binomial", regParam=1e-3, maxIter=25, tol=1e-4).fit(
-            training.withMetadata("label", {"ml_attr": {"type": "binary"}})
-        )
-        new_users, chance = model.transform(new_users), vector_to_array("probability")[1]
-    return new_users.select("user_id", "reg_date", chance.alias("pay_probability"), "paid_later")
+    targets = {"label": F.col("paid_later").cast("double"), "weight": F.lit(1.0)}
+    training = rows.where(~is_new).withColumns(targets)
+    return with_prediction(rows.where(is_new), training, "binomial", rules).select(
+        "user_id", "reg_date", F.col("prediction").alias("pay_probability"), "paid_later"
+    )
 
 
 def _snapshot(start: date, n_months: int) -> Column:
@@ -165,8 +153,9 @@ def next_period_revenue(
     def as_of(name: str) -> DataFrame:
         last_usd = F.col("then.future_usd").alias("last_usd")
         rows = both.select("user_id", *rules.attributes, last_usd, f"{name}.*")
-        return with_features(rows.where(F.col("age_days") >= 0), rules, log_age=F.log1p("age_days"))
+        age_months = F.col("age_days") / 30
+        return with_signals(rows.where(age_months >= 0), youth=1 / (1 + age_months))
 
-    return _with_future_usd(as_of("then"), as_of("now")).select(
+    return _with_expected_usd(as_of("now"), as_of("then"), rules).select(
         "user_id", "last_usd", F.col("expected_usd").alias("predicted_usd"), "future_usd"
     )
