@@ -14,14 +14,13 @@ from cohortcast import schemas
 from cohortcast.frames import stack
 from cohortcast.jobs import hourly, incremental, merges, monthly, run_log, snapshots
 from cohortcast.jobs.imports import FeedStore
-from cohortcast.jobs.tables import Outputs, load_if_clean
+from cohortcast.jobs.tables import Outputs, load_if_clean, scratch_table, working_copy
 from cohortcast.operators.changes import with_outcome
 from cohortcast.operators.cohorts import registered
 from cohortcast.operators.payments import counted_payments
 from cohortcast.operators.scoring import score, stamped
 from cohortcast.periods import AS_OF, KPI_MONTH, month_ends
 from cohortcast.sinks.constraints import violations
-from cohortcast.sinks.table import Table
 from cohortcast.sources.folder import DataFolder
 from cohortcast.workspace import scratch_folder
 
@@ -36,17 +35,6 @@ INCIDENT_RUNS = (
 )
 
 
-def _new_table(spark: SparkSession, spec: schemas.TableSpec) -> Table:
-    return Table(spark, scratch_folder(spark).path, spec)
-
-
-def working_copy(rows: DataFrame, spec: schemas.TableSpec) -> Table:
-    """A new table in the shared folder that starts out with `rows`."""
-    table = _new_table(rows.sparkSession, spec)
-    table.overwrite(rows)
-    return table
-
-
 def _loaded(spark: SparkSession, data: DataFolder, feed: str) -> FeedStore:
     store = FeedStore(spark, scratch_folder(spark).path, *merges.FEEDS[feed])
     return store.load(data.delivered_lines(feed))
@@ -88,7 +76,7 @@ def scheduled_refreshes(
 ) -> DataFrame:
     """The log of a series of hourly runs that starts without a target."""
     data = DataFolder(spark, data_dir)
-    target = _new_table(spark, schemas.PROJECTION_TABLE)
+    target = scratch_table(spark, schemas.PROJECTION_TABLE)
     log = run_log.RunLog(spark, scratch_folder(spark).path)
     run_log.catch_up(data.revisions, data.users, data.coefficients, target, log, run_times)
     return log.runs.read().orderBy("run_at")
@@ -100,7 +88,7 @@ def monthly_then_hourly(
     """The projections after a first setup: publish a month, then refresh from what is stored."""
     data = DataFolder(spark, data_dir)
     history = working_copy(data.coefficients, schemas.HISTORY_TABLE)
-    outputs = Outputs(history, _new_table(spark, schemas.PROJECTION_TABLE))
+    outputs = Outputs(history, scratch_table(spark, schemas.PROJECTION_TABLE))
     outputs.ensure()
     monthly.publish_month(data.users, data.payments, kpi_dt, history)
     hourly.refresh(data.revisions, data.users, history.read(), outputs.projections, as_of)
@@ -111,7 +99,7 @@ def quarantine_refresh(spark: SparkSession, data_dir: str, as_of: datetime = AS_
     """What becomes of each user when only the sound part of the candidate feed is published."""
     data = DataFolder(spark, data_dir)
     target = working_copy(data.projections, schemas.PROJECTION_TABLE)
-    quarantine = _new_table(spark, hourly.QUARANTINE_TABLE)
+    quarantine = scratch_table(spark, hourly.QUARANTINE_TABLE)
     inputs = data.staged_revisions, data.users, data.coefficients
     batch = hourly.refresh_sound_users(*inputs, target, quarantine, as_of)
     outcome = F.when(F.isnull("reason"), "published").otherwise("quarantined")
@@ -128,14 +116,14 @@ def incremental_refresh(
     """The projections that change when only the revisions since `last_run` are taken in."""
     data = DataFolder(spark, data_dir)
     inputs = data.revisions, data.users, data.coefficients
-    target = _new_table(spark, schemas.SCORE_TABLE)
+    target = scratch_table(spark, schemas.SCORE_TABLE)
     incremental.refresh_changed(*inputs, target, until=last_run)
     return incremental.refresh_changed(*inputs, target)
 
 
 def latest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revision log compacted to each user's current forecast."""
-    target = _new_table(spark, schemas.CURRENT_REVISION_TABLE)
+    target = scratch_table(spark, schemas.CURRENT_REVISION_TABLE)
     snapshots.compact_revisions(DataFolder(spark, data_dir).revisions, target)
     return target.read()
 
@@ -146,7 +134,7 @@ def month_end_projections(
     """Every user's projection as it stood at each of the last month ends."""
     data = DataFolder(spark, data_dir)
     closes = month_ends(last_month, n_months)
-    target = _new_table(spark, snapshots.CLOSE_TABLE)
+    target = scratch_table(spark, snapshots.CLOSE_TABLE)
     snapshots.close_months(data.revisions, data.users, data.coefficients, closes, target)
     return target.read()
 
@@ -175,7 +163,7 @@ def late_payment_restatement(
 ) -> DataFrame:
     """The segments whose coefficient or buyer count the delivered payments change."""
     data = DataFolder(spark, data_dir)
-    history = _new_table(spark, schemas.HISTORY_TABLE)
+    history = scratch_table(spark, schemas.HISTORY_TABLE)
     monthly.backfill(data.users, data.payments, first_month, last_month, history)
     payments = data.payments.unionByName(_loaded(spark, data, "payments").records())
     return monthly.restate(data.users, payments, first_month, last_month, history)
@@ -196,7 +184,8 @@ def key_violations(
     required: Sequence[str] = ("forecast_1m_usd",),
 ) -> DataFrame:
     """The keys for which a table with this key refuses a load of the candidate feed."""
-    target = _new_table(spark, schemas.TableSpec(schemas.REVISIONS, tuple(key), tuple(required)))
+    spec = schemas.TableSpec(schemas.REVISIONS, tuple(key), tuple(required))
+    target = scratch_table(spark, spec)
     refused = load_if_clean(DataFolder(spark, data_dir).staged_revisions, target)
     return refused.replace("null_forecast_1m_usd", "null_forecast", "violation")
 
@@ -224,7 +213,7 @@ def key_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 def ensure_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Setup where only the projections exist: the history is created, and their rows are kept."""
     published = working_copy(DataFolder(spark, data_dir).projections, schemas.PROJECTION_TABLE)
-    outputs = Outputs(_new_table(spark, schemas.HISTORY_TABLE), published)
+    outputs = Outputs(scratch_table(spark, schemas.HISTORY_TABLE), published)
     created = outputs.ensure()
     return stack(
         table.read().agg(

@@ -11,6 +11,7 @@ from cohortcast.frames import from_values
 from cohortcast.functions.money import total
 from cohortcast.functions.times import instant, wall_clock
 from cohortcast.jobs import hourly
+from cohortcast.jobs.alerts import Run
 from cohortcast.operators.quality import Verdict
 from cohortcast.periods import as_utc
 from cohortcast.rules import LIMITS, RULES, Limits, Rules
@@ -25,6 +26,7 @@ from cohortcast.schemas import (
     schema,
 )
 from cohortcast.sinks.table import Table
+from cohortcast.sinks.target import Target
 
 RUNS = schema(
     run_at=INSTANT,
@@ -55,11 +57,9 @@ class RunLog:
         """Whether the run at this time is done."""
         return as_utc(run_at).isoformat() in self.runs.current().parts
 
-    def record(self, run_at: datetime, verdict: Verdict, target: Table) -> None:
+    def record(self, run_at: datetime, verdict: Verdict, target: Target) -> None:
         """Log a run once. Its row in `runs` is written last and marks it as done."""
         label = as_utc(run_at).isoformat()
-        if not verdict.passed:
-            self.failures.append(failure_rows(target.spark, verdict, run_at), label)
         run = target.read().agg(
             instant(run_at),
             F.lit(verdict.batch_size),
@@ -69,14 +69,17 @@ class RunLog:
             total("forecast_3m_usd"),
             F.max("updated_at"),
         )
-        self.runs.append(run.toDF(*RUNS.names), label)
+        with Run(hourly.JOB, run_at).step("log"):
+            if not verdict.passed:
+                self.failures.append(failure_rows(self.runs.spark, verdict, run_at), label)
+            self.runs.append(run.toDF(*RUNS.names), label)
 
 
 def catch_up(
     revisions: DataFrame,
     users: DataFrame,
     coefficients: DataFrame,
-    target: Table,
+    target: Target,
     log: RunLog,
     run_times: Iterable[datetime],
     limits: Limits = LIMITS,

@@ -1,14 +1,14 @@
-"""Setting up tables: the two that the jobs maintain, and a first load of any other."""
+"""Setting up tables: the two that the jobs maintain, first loads, and copies for trial runs."""
 
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortcast.schemas import HISTORY_TABLE, PROJECTION_TABLE
+from cohortcast.schemas import HISTORY_TABLE, PROJECTION_TABLE, TableSpec
 from cohortcast.sinks.constraints import violations
 from cohortcast.sinks.table import Table
 from cohortcast.sinks.target import Target
-from cohortcast.workspace import checkpoint
+from cohortcast.workspace import checkpoint, scratch_folder
 
 
 class Outputs(NamedTuple):
@@ -39,3 +39,15 @@ def load_if_clean(rows: DataFrame, table: Table) -> DataFrame:
     if found.isEmpty():
         table.overwrite(rows)
     return found
+
+
+def scratch_table(spark: SparkSession, spec: TableSpec) -> Table:
+    """A table in the shared folder that does not exist yet."""
+    return Table(spark, scratch_folder(spark).path, spec)
+
+
+def working_copy(rows: DataFrame, spec: TableSpec) -> Table:
+    """A new table in the shared folder that starts out with `rows`."""
+    table = scratch_table(rows.sparkSession, spec)
+    table.overwrite(rows)
+    return table

@@ -26,7 +26,7 @@ def is_completed(rules: Rules = RULES) -> Column:
 
 def completed(payments: DataFrame, rules: Rules = RULES) -> DataFrame:
     """The completed events with their `pay_date`. Other statuses are dropped, not subtracted."""
-    return with_pay_date(payments.where(is_completed(rules)))
+    return with_pay_date(payments.where(F.col("status") == rules.status))
 
 
 def payment_rank(order: Sequence[str] = PRECEDENCE) -> Column:

@@ -5,16 +5,22 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+
+from cohortcast.catalog import with_fragments
 
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
-    """The result of `sql` with each table of `data_dir` as a view."""
+    """The result of `sql`, which may use the shared fragments, over the tables of `data_dir`."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for table in Path(data_dir).glob("*.parquet"):
             connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
-        return connection.sql(sql).to_arrow_table()
+        return connection.sql(with_fragments(sql)).to_arrow_table()
+
+
+def fitting_rows(select: str, data_dir: str | Path) -> list[dict]:
+    """The rows of a statement over the relations of the `fitting` fragment."""
+    return run_sql("WITH {fitting} " + select, data_dir).to_pylist()
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
@@ -31,9 +37,9 @@ def _same(left: object, right: object) -> bool:
     return left == right
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> int:
-    """Require the same column names, types and rows, in any order. Returns the row count."""
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
+def assert_matches_sql(actual: pa.Table, sql: str, data_dir: str | Path) -> None:
+    """Require the same column names, types and rows, in any order."""
+    expected = run_sql(sql, data_dir)
     assert actual.schema.names == expected.schema.names
     assert [str(kind).split("<")[0] for kind in actual.schema.types] == [
         str(kind).split("<")[0] for kind in expected.schema.types
@@ -41,4 +47,3 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> int
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
         assert all(map(_same, got, wanted)), f"{got} != {wanted}"
-    return actual.num_rows
