@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortcast.frames import listed, stack
+from cohortcast.frames import listed, stack, tagged
 from cohortcast.functions.forecasts import is_sound, value_faults
 from cohortcast.functions.times import hour_start, hours_between, slot_number, wall_clock
 from cohortcast.operators.ordering import with_previous
@@ -71,8 +71,7 @@ def outages(
     time are put in order.
     """
     now = wall_clock(as_of)
-    log = stack(rows.withColumn("feed", F.lit(name)) for name, rows in feeds.items())
-    log = log.where(F.col("calc_dt") <= now)
+    log = tagged("feed", feeds).where(F.col("calc_dt") <= now)
     ends = listed(log.sparkSession, "feed", feeds).withColumn("calc_dt", now)
     slots = (
         stack([log, ends])

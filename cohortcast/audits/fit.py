@@ -155,7 +155,7 @@ def rule_impact(
     elapsed = seconds_between(F.col("registered_at"), F.col("created_at"))
     with_duplicates = per_user(cohort, events.where(in_reach), horizons(rules))
     by_elapsed_time = (
-        user_payments(cohort, counted.where(in_reach))
+        user_payments(cohort, counted.where(in_reach), events)
         .withColumn("day_offset", F.floor(elapsed.cast("double") / SECONDS_PER_DAY))
         .groupBy("user_id")
         .agg(*[revenue.alias(name) for name, revenue in horizons(rules).items()])

@@ -7,13 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from cohortcast.frames import stack
+from cohortcast.frames import listed, stack, tagged
 from cohortcast.functions.money import exact_forecast, projection, to_cents
 from cohortcast.functions.times import utc_wall_clock
 from cohortcast.schemas import TEXT
 
 # 2**14 registers give a distinct count a standard error of 0.8%.
 SKETCH_BITS = 14
+TASKS_PER_MERGE = 1000
 
 
 def _plain_id() -> Column:
@@ -27,11 +28,9 @@ def unknown_users(users: DataFrame, tables: Mapping[str, DataFrame]) -> DataFram
     Each key of `tables` names the column that counts an id's rows there. `likely_user_id` is an
     account whose id differs only in case and surrounding spaces.
     """
-    mentions = stack(
-        rows.select("user_id", F.lit(name).alias("table")) for name, rows in tables.items()
-    )
     unknown = (
-        mentions.dropna()
+        tagged("table", tables)
+        .where(F.isnotnull("user_id"))
         .groupBy("user_id")
         .agg(*[F.count_if(F.col("table") == name).alias(name) for name in tables])
         .join(users, "user_id", "left_anti")
@@ -68,24 +67,36 @@ def projection_findings(
     )
 
 
-def _column_profile(table_name: str, field: StructField) -> Column:
+def _partial_profile(field: StructField) -> Column:
     value = F.col(field.name)
     is_blank = F.trim(value) == "" if field.dataType == TEXT else F.lit(False)
-    sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_BITS)
     return F.struct(
-        F.lit(table_name).alias("table_name"),
         F.lit(field.name).alias("column_name"),
         F.count("*").alias("n_rows"),
         F.count_if(value.isNull()).alias("n_null"),
         F.count_if(is_blank).alias("n_blank"),
-        F.hll_sketch_estimate(sketch).alias("approx_distinct"),
+        F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_BITS).alias("sketch"),
     )
 
 
+def _partial_profiles(rows: DataFrame) -> DataFrame:
+    """One row per column and group of scan tasks, and an empty one in case there are no rows."""
+    groups = rows.withColumn("tasks", F.floor(F.spark_partition_id() / TASKS_PER_MERGE))
+    partial = groups.groupBy("tasks").agg(F.array(*map(_partial_profile, rows.schema)).alias("all"))
+    every_column = listed(rows.sparkSession, "column_name", rows.columns)
+    return stack([partial.select(F.inline("all")), every_column]).fillna(0)
+
+
 def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows, nulls, blanks and estimated distinct values of every column, in one scan per table."""
-    profiles = (
-        rows.agg(F.array(*[_column_profile(name, field) for field in rows.schema]).alias("columns"))
-        for name, rows in tables.items()
+    """Rows, nulls, blanks and estimated distinct values of every column, in one scan per table.
+
+    Sketches are merged in two steps, so that no task receives those of all the others.
+    """
+    return (
+        tagged("table_name", {name: _partial_profiles(rows) for name, rows in tables.items()})
+        .groupBy("table_name", "column_name")
+        .agg(
+            *[F.sum(name).alias(name) for name in ("n_rows", "n_null", "n_blank")],
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct"),
+        )
     )
-    return stack(profiles).select(F.inline("columns"))

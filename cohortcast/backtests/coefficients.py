@@ -12,7 +12,7 @@ from itertools import permutations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.frames import listed, stack
+from cohortcast.frames import listed, stack, tagged
 from cohortcast.functions.money import grown, total, total_where
 from cohortcast.functions.segments import priority
 from cohortcast.operators.coefficients import buyer_cells, monthly_coefficients
@@ -135,9 +135,6 @@ def by_cohort_length(
     variants = {n: replace(rules, cohort_months=(newest + n, newest)) for n in lengths}
     cells, tested = _cells_and_tested(users, payments, months, variants[max(lengths)])
     cells = checkpoint(cells)
-    fitted = stack(
-        monthly_coefficients(cells, months, variant).withColumn("length", F.lit(length))
-        for length, variant in variants.items()
-    )
+    fits = {length: monthly_coefficients(cells, months, variants[length]) for length in lengths}
     trials = {length: _best_where(F.col("segment.length") == length) for length in lengths}
-    return _compare(tested, fitted, "cohort_months", trials, rules)
+    return _compare(tested, tagged("length", fits), "cohort_months", trials, rules)

@@ -29,11 +29,29 @@ from cohortcast.streaming.refresh import ProjectionRefresh
 from cohortcast.streaming.revenue import DailyCohortRevenue, LiveCoefficients
 
 Feed = Literal["users", "payments", "forecast_1m"]
+# The raw events in `data_dir`, or the counted payments that `merge` keeps in `tables_dir`.
+PaymentSource = Literal["events", "counted"]
 
 # JDBC properties, and the environment variables that they are read from.
 CREDENTIALS = {"user": "COHORTCAST_DB_USER", "password": "COHORTCAST_DB_PASSWORD"}
 
 
+def _counted_table(spark: SparkSession, tables_dir: str) -> Table:
+    return Table(spark, f"{tables_dir}/counted_payments", merges.COUNTED_TABLE)
+
+
+def _fitting_inputs(
+    spark: SparkSession, data_dir: str, tables_dir: str, payments: PaymentSource
+) -> tuple[DataFrame, ...]:
+    """The users and the payments."""
+    data, counted = DataFolder(spark, data_dir), _counted_table(spark, tables_dir)
+    if payments == "events":
+        return data.users, data.payments
+    if not counted.exists():
+        raise FileNotFoundError(f"{counted.path} does not exist; merge the payments feed first")
+    return data.users, counted.read()
+
+
 def _scoring_inputs(spark: SparkSession, data_dir: str, tables_dir: str) -> tuple[DataFrame, ...]:
     """The revisions, the users and the stored coefficient history."""
     data = DataFolder(spark, data_dir)
@@ -60,11 +78,13 @@ def publish(
     data_dir: str,
     tables_dir: str,
     kpi_dt: date | None = None,
+    payments: PaymentSource = "events",
     rules: Rules = RULES,
 ) -> None:
     """The monthly job: fit the month of `kpi_dt` and replace it in the coefficient history."""
-    data, history = DataFolder(spark, data_dir), Outputs.under(spark, tables_dir).history
-    monthly.publish_month(data.users, data.payments, kpi_dt or now(), history, rules)
+    history = Outputs.under(spark, tables_dir).history
+    inputs = _fitting_inputs(spark, data_dir, tables_dir, payments)
+    monthly.publish_month(*inputs, kpi_dt or now(), history, rules)
 
 
 def backfill(
@@ -73,11 +93,13 @@ def backfill(
     tables_dir: str,
     first_month: date,
     last_month: date,
+    payments: PaymentSource = "events",
     rules: Rules = RULES,
 ) -> None:
     """Rebuild a range of months of the coefficient history."""
-    data, history = DataFolder(spark, data_dir), Outputs.under(spark, tables_dir).history
-    monthly.backfill(data.users, data.payments, first_month, last_month, history, rules)
+    history = Outputs.under(spark, tables_dir).history
+    inputs = _fitting_inputs(spark, data_dir, tables_dir, payments)
+    monthly.backfill(*inputs, first_month, last_month, history, rules)
 
 
 def restate(
@@ -86,11 +108,13 @@ def restate(
     tables_dir: str,
     first_month: date,
     last_month: date,
+    payments: PaymentSource = "events",
     rules: Rules = RULES,
 ) -> DataFrame:
     """Refit a range of months, replace those that late payments changed, and list the changes."""
-    data, history = DataFolder(spark, data_dir), Outputs.under(spark, tables_dir).history
-    return monthly.restate(data.users, data.payments, first_month, last_month, history, rules)
+    history = Outputs.under(spark, tables_dir).history
+    inputs = _fitting_inputs(spark, data_dir, tables_dir, payments)
+    return monthly.restate(*inputs, first_month, last_month, history, rules)
 
 
 def refresh(
@@ -191,7 +215,7 @@ def merge(
         if not users.exists():
             users.overwrite(data.users)
         return merges.merge_users(store, users).drop("old")
-    counted = Table(spark, f"{tables_dir}/counted_payments", merges.COUNTED_TABLE)
+    counted = _counted_table(spark, tables_dir)
     if not counted.exists():
         counted.overwrite(counted_payments(data.payments, rules))
     return merges.merge_payments(store, counted, rules).drop("old")

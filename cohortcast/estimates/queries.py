@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortcast.backtests.projections import matured
-from cohortcast.estimates import horizons, margins, robust, uncertainty
+from cohortcast.estimates import horizons, margins, percentiles, robust, uncertainty
 from cohortcast.operators.cohorts import mature_cohort, registered
 from cohortcast.operators.revenue import buyers_between, with_actuals
 from cohortcast.operators.scoring import scored_users, usable
@@ -58,7 +58,7 @@ def approx_revenue_quantiles(
     """The median and upper tail of matured buyers' three-month revenue in every segment."""
     data = DataFolder(spark, data_dir)
     before = matured_before(last_day, RULES.target_day)
-    return uncertainty.revenue_quantiles(buyers_between(data.users, data.payments, None, before))
+    return percentiles.revenue_percentiles(buyers_between(data.users, data.payments, None, before))
 
 
 def projection_ranges(

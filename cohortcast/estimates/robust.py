@@ -6,31 +6,26 @@
 from functools import reduce
 from operator import add
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortcast.estimates.percentiles import cutoffs
 from cohortcast.functions.money import cents, growth, growth_coefficient
 from cohortcast.functions.segments import fallback_order, priority, weights
-from cohortcast.operators.coefficients import TOTALS, buyer_cells, reliable, segment_totals
+from cohortcast.operators.coefficients import reliable, segment_totals
 from cohortcast.operators.cube import in_segments
 from cohortcast.operators.joins import join_lookup
 from cohortcast.rules import RULES, Rules
 from cohortcast.schemas import MONEY
 from cohortcast.workspace import checkpoint
 
-BANDS_PER_DOUBLING = 16
-
-
-def _kept_once(buyers: DataFrame, rules: Rules) -> DataFrame:
-    return checkpoint(buyers.select("user_id", *rules.attributes, "rev_1m", "rev_3m"))
-
 
 def most_influential(buyers: DataFrame, rules: Rules = RULES) -> DataFrame:
     """Per reliable segment, the buyer whose removal moves the coefficient most.
 
     The coefficient without a buyer follows from the segment's totals, so nothing is refitted.
     """
-    buyers = _kept_once(buyers, rules)
+    buyers = checkpoint(buyers.select("user_id", *rules.attributes, "rev_1m", "rev_3m"))
     totals = reliable(segment_totals(buyers, rules.attributes), rules).select(
         *rules.attributes, F.col("rev_1m").alias("all_1m"), F.col("rev_3m").alias("all_3m")
     )
@@ -59,49 +54,15 @@ def most_influential(buyers: DataFrame, rules: Rules = RULES) -> DataFrame:
 
 
 def trimmed(buyers: DataFrame, keep_percent: int = 99, rules: Rules = RULES) -> DataFrame:
-    """Each reliable coefficient without the segment's buyers above an exact revenue percentile.
-
-    No segment is sorted. A histogram over narrow bands of revenue finds the band that holds the
-    cutoff and the totals below it; then only the distinct amounts in that band are put in order.
-    """
-    attributes = list(rules.attributes)
-    magnitude = F.floor(F.log2(1 + F.abs("rev_3m")) * BANDS_PER_DOUBLING)
-    band = (F.signum("rev_3m") * magnitude).cast("int")
-    banded = _kept_once(buyers, rules).withColumn("band", band)
-    segment = Window.partitionBy(*attributes)
-
-    histogram = segment_totals(banded, attributes, ["band"]).select(
-        *attributes,
-        "band",
-        F.col("buyers").alias("in_band"),
-        F.sum("buyers").over(segment).alias("size"),
-        *[
-            (F.sum(name).over(segment.orderBy("band")) - F.col(name)).alias(f"{name}_below")
-            for name in TOTALS
-        ],
-    )
-    position = F.expr(f"(size * {int(keep_percent)} + 99) div 100")
-    cut_bands = histogram.where(
-        (F.col("size") >= rules.min_buyers)
-        & (position - F.col("buyers_below")).between(1, F.col("in_band"))
-    )
-
-    near_cutoff = join_lookup(in_segments(banded, attributes), cut_bands, [*attributes, "band"])
-    amounts = buyer_cells(
-        near_cutoff.withColumn("cutoff_usd", F.col("rev_3m")), [*cut_bands.columns, "cutoff_usd"]
-    )
-    upwards = segment.orderBy("cutoff_usd")
-    kept = amounts.withColumns(
-        {f"kept_{name}": F.col(f"{name}_below") + F.sum(name).over(upwards) for name in TOTALS}
-    )
-    holds_position = (F.col("kept_buyers") - position).between(0, F.col("buyers") - 1)
-    return kept.where(holds_position).select(
-        *attributes,
+    """Each reliable coefficient without the segment's buyers above an exact revenue percentile."""
+    segments = cutoffs(buyers, [keep_percent], rules).select(
+        *rules.attributes,
         F.col("size").alias("buyers"),
         F.col("cutoff_usd").try_cast(MONEY),
         "kept_buyers",
         growth_coefficient("kept_rev_3m", "kept_rev_1m").alias("trimmed_coeff"),
     )
+    return reliable(segments, rules)
 
 
 def shrunk(buyers: DataFrame, prior_buyers: int = 100, rules: Rules = RULES) -> DataFrame:

@@ -14,19 +14,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from cohortcast.frames import listed, stack
-from cohortcast.functions.money import cents, growth, growth_coefficient, or_zero
+from cohortcast.functions.money import cents, growth, growth_coefficient
 from cohortcast.functions.segments import labels
 from cohortcast.operators.coefficients import TOTALS, buyer_cells, reliable, segment_totals
 from cohortcast.operators.cohorts import in_fitted_months
-from cohortcast.operators.cube import cube, roll_up
+from cohortcast.operators.cube import roll_up
 from cohortcast.operators.revenue import cohort_buyers
 from cohortcast.rules import RULES, Rules
 from cohortcast.schemas import TEXT, schema
 from cohortcast.workspace import checkpoint
 
 HASH_RANGE = 1 << 40
-# A quantile's rank is off by at most the segment's size divided by this.
-QUANTILE_ACCURACY = 4_000
+# The rank of an end of a range is off by at most the number of users divided by this.
+QUANTILE_ACCURACY = 500
 
 
 def _uniform(column: str) -> Column:
@@ -146,21 +146,6 @@ def sampled_growth(
     return totals.select("kpi_dt", "sampled_buyers", growth().alias("approx_coeff"))
 
 
-def revenue_quantiles(
-    buyers: DataFrame, percents: Sequence[int] = (50, 90, 99), rules: Rules = RULES
-) -> DataFrame:
-    """Percentiles of three-month revenue in every segment, from mergeable rank sketches."""
-    shares = [percent / 100 for percent in percents]
-    sketch = F.percentile_approx("rev_3m", shares, QUANTILE_ACCURACY)
-    # The sketch holds doubles; converting here does it once instead of once per roll-up.
-    buyers = buyers.withColumn("rev_3m", F.col("rev_3m").cast("double"))
-    segments = cube(buyers, [F.count("*").alias("buyers"), sketch.alias("usd")], rules.attributes)
-    quantiles = [
-        or_zero(F.col("usd")[at]).alias(f"p{percent}_usd") for at, percent in enumerate(percents)
-    ]
-    return segments.select(*rules.attributes, "buyers", *quantiles)
-
-
 def with_ranges(
     projections: DataFrame, matured: DataFrame, confidence: float = 0.8, min_users: int = 100
 ) -> DataFrame:

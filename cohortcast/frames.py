@@ -55,3 +55,8 @@ def listed(spark: SparkSession, name: str, values: Iterable) -> DataFrame:
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all `frames`; a column that a frame lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+
+
+def tagged(column: str, frames: Mapping[object, DataFrame]) -> DataFrame:
+    """All rows of all `frames`, with the key of the frame that each came from in `column`."""
+    return stack(rows.withColumn(column, F.lit(key)) for key, rows in frames.items())

@@ -7,16 +7,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast import schemas
+from cohortcast.frames import stack
 from cohortcast.functions.times import month_start
 from cohortcast.jobs.alerts import Run
 from cohortcast.jobs.imports import FeedStore
 from cohortcast.operators.changes import changed_rows
-from cohortcast.operators.joins import broadcast_if_small, join_null_safe
+from cohortcast.operators.joins import join_null_safe
 from cohortcast.operators.payments import PRECEDENCE, counted_payments, payment_rank
 from cohortcast.operators.scoring import fit_and_score_month
 from cohortcast.rules import RULES, Rules
 from cohortcast.sinks.table import Table
-from cohortcast.workspace import checkpoint
+from cohortcast.workspace import checkpoint, frozen
 
 COUNTED_TABLE = schemas.TableSpec(
     schemas.extended(schemas.COUNTED_PAYMENTS, pay_month=schemas.DATE),
@@ -29,6 +30,7 @@ FEEDS = {
     "payments": (schemas.PAYMENTS, None),
     "forecast_1m": (schemas.REVISIONS, None),
 }
+PAYMENT_KEY = ["payment_id"]
 PROFILE = [name for name in schemas.USERS.names if name != "user_id"]
 
 
@@ -52,6 +54,14 @@ def merge_users(store: FeedStore, users: Table) -> DataFrame:
     return changes
 
 
+def _displacing(delivered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The `changed_rows` among delivered payments that are new or precede the stored row."""
+    resent = join_null_safe(stored.drop("pay_month"), delivered, PAYMENT_KEY, "left_semi")
+    precedes = payment_rank() < payment_rank([f"old.{name}" for name in PRECEDENCE])
+    different = changed_rows(delivered, resent, PAYMENT_KEY, PRECEDENCE)
+    return different.where(F.isnull("old") | precedes)
+
+
 def _months_touched(changes: DataFrame) -> list[date | None]:
     """The months that gain a payment or lose one to a row of another month."""
     former_date = F.when(F.isnull("old"), F.col("pay_date")).otherwise(F.col("old.pay_date"))
@@ -63,26 +73,21 @@ def merge_payments(store: FeedStore, counted: Table, rules: Rules = RULES) -> Da
     """Merge the payments loaded since the last merge into a table of counted payments.
 
     A delivered row replaces a stored one only if it takes precedence, so the table ends up as if
-    it had been built from both sources at once. A small delivery is looked up without shuffling
-    the table, and only the months that gain or lose a payment are rewritten.
+    it had been built from both sources at once. Only the months that gain or lose a payment are
+    rewritten. What is joined with the table is stored first, so that Spark knows its size and
+    need not shuffle the table for a small delivery.
 
     Returns the changes with their `outcome`.
     """
-    columns, key = schemas.COUNTED_PAYMENTS.names, ["payment_id"]
-    precedes = payment_rank() < payment_rank([f"old.{name}" for name in PRECEDENCE])
     with Run("payment_merge").step("merge"):
         accepted, progress = store.unmerged(counted)
-        delivered = checkpoint(counted_payments(accepted, rules))
-        delivered_ids = broadcast_if_small(delivered.select(key))
-        resent = join_null_safe(counted.read().select(columns), delivered_ids, key, "left_semi")
-        different = changed_rows(delivered, resent, key, PRECEDENCE)
-        changes = checkpoint(different.where(F.isnull("old") | precedes))
-
+        with frozen(counted_payments(accepted, rules)) as delivered:
+            changes = checkpoint(_displacing(delivered, counted.read()))
         months = _months_touched(changes)
-        displaced_ids = broadcast_if_small(changes.where(F.isnotnull("old")).select(key))
-        kept = join_null_safe(counted.read(months), displaced_ids, key, "left_anti")
-        merged = kept.select(columns).union(changes.select(columns))
-        counted.replace_partitions(merged, months, progress)
+        with frozen(changes.where(F.isnotnull("old")).select(PAYMENT_KEY)) as displaced:
+            kept = join_null_safe(counted.read(months), displaced, PAYMENT_KEY, "left_anti")
+            merged = stack([kept, changes]).select(schemas.COUNTED_PAYMENTS.names)
+            counted.replace_partitions(merged, months, progress)
     return changes
 
 

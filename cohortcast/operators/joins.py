@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from cohortcast.workspace import checkpoint
 
 MAX_BROADCAST_BYTES = 64 << 20
-ROWS_PER_SALT = 5_000
-MAX_SALTED_KEYS = 10_000
+SLICES_PER_PARTITION = 8
 
 
 def size_in_bytes(rows: DataFrame) -> int:
@@ -19,11 +18,6 @@ def size_in_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Measure stored `rows` and mark them for broadcast if they fit; else the join shuffles."""
-    return F.broadcast(rows) if size_in_bytes(rows) <= MAX_BROADCAST_BYTES else rows
-
-
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -39,29 +33,32 @@ def join_lookup(
     lookup = checkpoint(lookup)
     if size_in_bytes(lookup) <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return join_salted(rows, lookup, keys, how, spread_by)
+    return join_salted(rows, lookup, heavy_keys(rows, keys), how, spread_by)
+
+
+def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that hold more than one slice of `rows`, with their number of slices as `salts`.
+
+    Each shuffle partition gets a few slices. There cannot be more heavy keys than slices, so the
+    result is safe to broadcast.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = rows.where(reduce(and_, map(F.isnotnull, keys))).groupBy(*keys).count()
+    slice_size = sizes.select(F.sum("count") / (SLICES_PER_PARTITION * partitions)).scalar()
+    salted = sizes.select(*keys, F.ceil(F.col("count") / slice_size).alias("salts"))
+    return F.broadcast(salted.where(F.col("salts") > 1))
 
 
 def join_salted(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, spread_by: str
+    rows: DataFrame, lookup: DataFrame, heavy: DataFrame, how: str, spread_by: str
 ) -> DataFrame:
-    """A shuffle join that spreads each heavy key of `rows` over many tasks.
+    """A shuffle join on the key columns of `heavy` that spreads each such key over many tasks.
 
-    Rows of a heavy key get a salt from the hash of `spread_by`, and that key's rows in `lookup`
-    are repeated for every salt. The list of heavy keys is broadcast and therefore bounded. A key
-    that misses the list holds under `1 / MAX_SALTED_KEYS` of the rows and is joined unsalted.
+    Its rows take a salt from the hash of `spread_by`, and its rows in `lookup` are repeated for
+    every salt. The result is the same for any `heavy_keys`, so they may be counted on the table
+    that `rows` derive from.
     """
-    keys = list(keys)
-    most_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(most_salts))
-    heavy = F.broadcast(
-        rows.groupBy(*keys)
-        .count()
-        .where(F.col("count") > ROWS_PER_SALT)
-        .orderBy(F.desc("count"), *keys)
-        .limit(MAX_SALTED_KEYS)
-        .select(*keys, salts.alias("salts"))
-    )
+    keys = heavy.drop("salts").columns
     n_salts = F.coalesce("salts", F.lit(1))
     spread = rows.join(heavy, keys, "left").withColumn(
         "salt", F.pmod(F.xxhash64(spread_by), n_salts)

@@ -60,8 +60,15 @@ def counted_payments(
 
     The earliest row of an id counts. Rows from `before` on can therefore be skipped in the scan,
     but rows before `since` must be read, as one of them may displace a row inside the range.
+
+    Payments that are counted already, as in the table that the payment merge keeps, have a
+    `pay_date` and no `status`. They are only filtered, which spares a job its largest shuffle.
     """
-    if before:
-        payments = payments.where(F.col("created_at") < wall_clock(before))
-    counted = one_per_id(completed(payments, rules)).select(COUNTED_PAYMENTS.names)
-    return counted.where(F.col("pay_date") >= since) if since else counted
+    if "pay_date" in payments.columns and "status" not in payments.columns:
+        counted = payments.where(F.col("pay_date") < before) if before else payments
+    else:
+        events = payments.where(F.col("created_at") < wall_clock(before)) if before else payments
+        counted = one_per_id(completed(events, rules))
+    if since:
+        counted = counted.where(F.col("pay_date") >= since)
+    return counted.select(COUNTED_PAYMENTS.names)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cohortcast.functions.money import or_zero
 from cohortcast.functions.times import day_offset, in_horizon
 from cohortcast.operators.cohorts import registered
-from cohortcast.operators.joins import join_salted
+from cohortcast.operators.joins import heavy_keys, join_salted
 from cohortcast.operators.payments import counted_payments
 from cohortcast.periods import cohort_window
 from cohortcast.rules import RULES, Rules
@@ -40,9 +40,13 @@ def user_days(
     return days.withColumn("day_offset", day_offset())
 
 
-def user_payments(cohort: DataFrame, payments: DataFrame) -> DataFrame:
-    """Like `user_days`, for the rare result that needs every single payment."""
-    joined = join_salted(payments, cohort, ["user_id"], "inner", spread_by="payment_id")
+def user_payments(cohort: DataFrame, payments: DataFrame, events: DataFrame) -> DataFrame:
+    """Like `user_days`, for the rare result that needs every single payment.
+
+    `events` are the raw rows behind `payments`, in which busy accounts are cheaper to find.
+    """
+    busy = heavy_keys(events, ["user_id"])
+    joined = join_salted(payments, cohort, busy, "inner", spread_by="payment_id")
     return joined.withColumn("day_offset", day_offset())
 
 

@@ -66,8 +66,8 @@ def bind_kpi_month(
 
 def cohort_payments(spark: SparkSession, data_dir: str, kpi_dt: date = KPI_MONTH) -> DataFrame:
     """Every counted payment of the mature cohort, with its payer's attributes and age in days."""
-    counted = clean_payments(spark, data_dir)
-    return revenue.user_payments(mature_cohort(spark, data_dir, kpi_dt), counted)
+    cohort, events = mature_cohort(spark, data_dir, kpi_dt), DataFolder(spark, data_dir).payments
+    return revenue.user_payments(cohort, payments.counted_payments(events), events)
 
 
 def days_since_registration(spark: SparkSession, data_dir: str) -> DataFrame:

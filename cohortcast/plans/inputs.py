@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortcast.frames import stack
+from cohortcast.frames import tagged
 from cohortcast.functions import times
 from cohortcast.operators.cohorts import with_registration
 from cohortcast.schemas import USERS
@@ -19,9 +19,7 @@ def source_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         "payments": data.payments.select("created_at"),
         "forecast_1m": data.revisions.select("calc_dt"),
     }
-    events = stack(
-        rows.toDF("at").withColumn("source", F.lit(name)) for name, rows in sources.items()
-    )
+    events = tagged("source", {name: rows.toDF("at") for name, rows in sources.items()})
     return events.groupBy("source", times.month_start("at").alias("month")).agg(
         F.count("*").alias("n_rows"), F.min("at").alias("first_at"), F.max("at").alias("last_at")
     )

@@ -5,18 +5,19 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortcast.frames import tagged
 from cohortcast.functions.money import exact_forecast, or_zero, ratio, total, total_where
 from cohortcast.functions.segments import fallback_level, fallback_order
 from cohortcast.functions.times import day_offset
 from cohortcast.operators.coefficients import reliable
 from cohortcast.operators.cohorts import registered
 from cohortcast.operators.cube import roll_up
-from cohortcast.operators.joins import join_null_safe, join_salted
+from cohortcast.operators.joins import heavy_keys, join_null_safe, join_salted
 from cohortcast.operators.matching import with_best_segment
 from cohortcast.operators.ordering import as_intervals
 from cohortcast.operators.payments import counted_payments
 from cohortcast.operators.revenue import per_user, revenue_through
-from cohortcast.operators.revisions import timeline
+from cohortcast.operators.revisions import revisions_in_force, timeline
 from cohortcast.operators.scoring import served_users, usable, with_projection
 from cohortcast.rules import LIMITS, RULES, Limits, Rules
 from cohortcast.schemas import COEFFICIENT, SCORES
@@ -101,7 +102,8 @@ def history(
     A revision that repeats the forecast before it opens no new interval.
     """
     served = served_users(users, coefficients, rules).select("user_id", "coeff_1m_to_3m")
-    steps = join_salted(timeline(revisions), served, ["user_id"], "left", spread_by="calc_dt")
+    busy = heavy_keys(revisions, ["user_id"])
+    steps = join_salted(timeline(revisions), served, busy, "left", spread_by="calc_dt")
     intervals = with_projection(as_intervals(steps, ["user_id"], "calc_dt", "forecast_1m_usd"))
     return intervals.select(
         "user_id", F.col("calc_dt").alias("valid_from"), "valid_to", *SCORES.names[1:]
@@ -155,21 +157,30 @@ def pacing(
     )
 
 
-def compare_feeds(live: DataFrame, staged: DataFrame, limits: Limits = LIMITS) -> DataFrame:
-    """Coverage and projected revenue of two scored feeds, per registration month.
+def compare_feeds(
+    live: DataFrame,
+    staged: DataFrame,
+    users: DataFrame,
+    coefficients: DataFrame,
+    limits: Limits = LIMITS,
+    rules: Rules = RULES,
+) -> DataFrame:
+    """Coverage and projected revenue of two revision logs, per registration month.
 
-    Revenue is compared only over the users for whom both have a usable projection.
+    Both are scored in one pass. Revenue is compared only over the users for whom both have a
+    usable projection.
     """
-
-    def side(scored: DataFrame, name: str) -> DataFrame:
-        figures = usable(scored, limits).select("user_id", "reg_month", "forecast_3m_usd")
-        return figures.toDF("user_id", f"{name}_month", name)
-
+    logs = {"live": live, "staged": staged}
+    of_feed = {name: F.col("feed") == name for name in logs}
+    current = revisions_in_force(tagged("feed", logs), ["user_id"], "feed", of_feed)
+    scored = with_projection(current.join(served_users(users, coefficients, rules), "user_id"))
+    sides = [F.max(F.when(of_feed[name], F.col("forecast_3m_usd"))).alias(name) for name in logs]
     in_both = F.isnotnull("live") & F.isnotnull("staged")
     return (
-        side(live, "live")
-        .join(side(staged, "staged"), "user_id", "full")
-        .groupBy(F.coalesce("live_month", "staged_month").alias("reg_month"))
+        usable(scored, limits)
+        .groupBy("user_id", "reg_month")
+        .agg(*sides)
+        .groupBy("reg_month")
         .agg(
             F.count_if(F.isnull("staged")).alias("only_live"),
             F.count_if(F.isnull("live")).alias("only_staged"),

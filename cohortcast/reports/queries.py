@@ -145,8 +145,8 @@ def growth_nowcast(spark: SparkSession, data_dir: str, last_day: date = LAST_DAY
 def compare_forecast_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candidate model against the one in use, by coverage and projected revenue."""
     data = DataFolder(spark, data_dir)
-    staged = scored_users(data.staged_revisions, data.users, data.coefficients)
-    return projections.compare_feeds(_scored(data), staged)
+    feeds = data.revisions, data.staged_revisions
+    return projections.compare_feeds(*feeds, data.users, data.coefficients)
 
 
 def refresh_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from cohortcast.files import Files
@@ -20,6 +20,7 @@ from cohortcast.schemas import TableSpec
 from cohortcast.sinks.constraints import enforce
 
 NULL_PARTITION = "null"
+SLICES_PER_PARTITION = 32
 
 
 @dataclass
@@ -35,6 +36,18 @@ def _label(value: object) -> str:
     return NULL_PARTITION if value is None else str(value)
 
 
+def _writer(rows: DataFrame, partition_by: str | None) -> DataFrameWriter:
+    """A writer that gathers a small partition into one file and spreads a large one over tasks."""
+    if not partition_by:
+        return rows.write
+    layout = {
+        "part": F.coalesce(F.col(partition_by).cast("string"), F.lit(NULL_PARTITION)),
+        "slice": F.pmod(F.hash(*rows.columns), F.lit(SLICES_PER_PARTITION)),
+    }
+    balanced = rows.withColumns(layout).hint("rebalance", *layout).drop("slice")
+    return balanced.write.partitionBy("part")
+
+
 class Table:
     """The table described by `spec` and stored under `path`."""
 
@@ -164,12 +177,7 @@ class Table:
     def _write(self, rows: DataFrame, check: bool = True) -> str:
         """Store `rows` where no reader looks yet, check them there, and return the folder."""
         rows = conform(rows, self.spec.schema, self.spec.defaults)
-        writer = rows.write
-        if self.spec.partition_by:
-            label = F.coalesce(F.col(self.spec.partition_by).cast("string"), F.lit(NULL_PARTITION))
-            # Rebalancing gathers a small partition into one file and splits a large one.
-            writer = rows.withColumn("part", label).hint("rebalance", "part").write
-            writer = writer.partitionBy("part")
+        writer = _writer(rows, self.spec.partition_by)
         draft = self._files.new_folder(f"{self.path}/data")
         folder = draft.path.removeprefix(f"{self.path}/")
         try:

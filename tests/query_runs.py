@@ -16,7 +16,6 @@ FOLDERS = ("sample_dir", "odd_dir", "empty_dir")
 
 class QueryRun(NamedTuple):
     rows: pa.Table
-    dtypes: list[tuple[str, str]]
     plan: str
     data_dir: str
 
@@ -36,7 +35,7 @@ def run_selected(
 
     def run(name: str, data_dir: str) -> QueryRun:
         result = queries[name](spark, data_dir)
-        return QueryRun(result.toArrow(), result.dtypes, plan_of(result), data_dir)
+        return QueryRun(result.toArrow(), plan_of(result), data_dir)
 
     pool = ThreadPoolExecutor(THREADS)
     yield {

@@ -131,6 +131,8 @@ def test_delivered_files_are_scored_and_can_then_be_merged(spark, job, tmp_path,
     assert job("merge --feed users") == job("merge --feed payments") == 0
     assert capsys.readouterr().out.count("inserted") == 2
     assert DataFolder(spark, tmp_path).users.count() == len(USERS) + 1
+    assert job("publish --kpi-dt 2026-06-01 --payments counted") == 0
+    assert values(DataFolder(spark, tmp_path).coefficients)[0][-2:] == ("0.4000", 3)
     assert cli.main(["superseded", "--table-dir", f"{tmp_path}/users.parquet"]) == 0
     assert Path(capsys.readouterr().out.strip()).is_dir()
 

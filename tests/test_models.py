@@ -11,13 +11,37 @@ from cohortcast.models import groups, lifetime, purchases, queries, spending
 from cohortcast.schemas import MONEY_TOTAL, TEXT, schema
 from cohortcast.sources.folder import DataFolder
 from tests.rows import values
-from tests.sql_check import fitting_rows, run_sql
+from tests.sql_check import assert_matches_sql, fitting_rows, run_sql
 
 MARCH, APRIL, MAY, JUNE = (date(2026, month, 1) for month in (3, 4, 5, 6))
 BUYERS = schema(
     **dict.fromkeys(["user_id", "country", "age_group", "gender"], TEXT),
     **dict.fromkeys(["rev_1m", "rev_3m"], MONEY_TOTAL),
 )
+KNOWN_COLUMNS = {
+    queries.learn_first_month_forecast: """
+        SELECT user_id, if(reg_month = '2026-05-01', rev_1m, NULL) AS actual_1m_usd
+        FROM actuals WHERE reg_date BETWEEN '2026-05-01' AND '2026-06-24'""",
+    queries.learn_three_month_revenue: """
+        SELECT user_id, rev_1m, if(reg_month = '2026-03-01', rev_3m, NULL) AS actual_3m_usd,
+            rev_1m * (SELECT sum(rev_3m) / sum(rev_1m) FROM revenue
+                WHERE rev_1m > 0 AND reg_date < '2026-03-01') AS baseline_usd
+        FROM revenue WHERE rev_1m > 0 AND reg_date BETWEEN '2026-03-01' AND '2026-05-31'""",
+    queries.learn_later_payment: """
+        SELECT user_id, CASE WHEN reg_month = '2026-03-01' THEN user_id IN (
+            SELECT user_id FROM paid WHERE amount > 0 AND day_offset BETWEEN 31 AND 89
+        ) END AS paid_later
+        FROM accounts WHERE reg_date BETWEEN '2026-03-01' AND '2026-05-31'""",
+    queries.learn_next_quarter_revenue: """
+        SELECT user_id,
+            coalesce(sum(amount) FILTER (date_trunc('quarter', pay_date) = '2026-01-01'), 0)
+                ::DECIMAL(28, 2) AS last_quarter_usd,
+            coalesce(sum(amount) FILTER (date_trunc('quarter', pay_date) = '2026-04-01'), 0)
+                ::DECIMAL(28, 2) AS actual_usd
+        FROM accounts LEFT JOIN counted USING (user_id) WHERE reg_date < '2026-04-01' GROUP BY 1""",
+    queries.buyer_value_clusters: """
+        SELECT user_id, rev_1m, rev_3m FROM revenue WHERE rev_1m > 0 AND reg_date < '2026-04-01'""",
+}
 
 
 def columns(rows, *names) -> np.ndarray:
@@ -86,6 +110,13 @@ def test_predictions_on_odd_rows_are_sound_and_blind_to_later_payments(
     assert dict(values(with_windfalls, "user_id", output)) == pytest.approx(predictions)
 
 
+@pytest.mark.parametrize("query", KNOWN_COLUMNS)
+def test_each_model_covers_its_users_and_states_their_true_figures(spark, odd_dir, query):
+    sql = "WITH {fitting} " + KNOWN_COLUMNS[query]
+    known = query(spark, odd_dir).select(run_sql(sql, odd_dir).column_names)
+    assert_matches_sql(known.toArrow(), sql, odd_dir)
+
+
 def test_calibration_equals_pooling_adjacent_violators(spark, odd_dir):
     sql = """WITH {staged} SELECT user_id, forecast_1m_usd, rev_1m::DOUBLE AS actual, reg_month
         FROM latest JOIN actuals USING (user_id)

@@ -15,6 +15,7 @@ from cohortcast import fit, score, workspace
 from cohortcast.jobs import hourly, monthly
 from cohortcast.jobs.tables import Outputs
 from cohortcast.operators import joins, ordering
+from cohortcast.operators.payments import counted_payments
 from cohortcast.plans.fitting import fit_coefficients
 from tests.example import HALF_IN_JUNE, JUNE, PAYMENTS, REVISIONS, RULES, RUN_AT, SCORES, USERS
 from tests.query_runs import plan_of
@@ -68,6 +69,14 @@ def test_one_account_or_payment_with_all_rows_is_shrunk_before_it_is_gathered(
     assert 0 < shuffled_rows(fitted) < most_shuffled
 
 
+def test_counted_payments_are_fitted_without_a_shuffle_by_id(make):
+    users, payments = make.users(*USERS), make.payments(*PAYMENTS)
+    with workspace.frozen(counted_payments(payments)) as counted:
+        fitted = fit(users, counted, JUNE)
+        assert values(fitted) == values(fit(users, payments, JUNE))
+    assert "payment_id" not in plan_of(fitted)
+
+
 def test_revisions_of_one_account_are_shrunk_before_they_are_gathered(spark, make):
     revisions = spark.range(N_ROWS).selectExpr(
         "'ann' AS user_id", "double(id) AS forecast_1m_usd", "timestamp_ntz'2026-06-01' AS calc_dt"
@@ -81,7 +90,6 @@ def test_a_lookup_that_is_too_large_is_joined_with_salt(spark, setting, monkeypa
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1_000)
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 200)
     rows = spark.range(N_ROWS).selectExpr("id", "IF(id % 2 = 0, 0, nullif(id % 1000, 1)) AS key")
     lookup = spark.range(900).selectExpr("id AS key", "id * 2 AS found")
 
