@@ -8,11 +8,21 @@ from pyspark.sql import functions as F
 
 from cohortcast.frames import listed, stack, tagged
 from cohortcast.functions.forecasts import is_sound, value_faults
-from cohortcast.functions.times import hour_start, hours_between, slot_number, wall_clock
+from cohortcast.functions.money import total_where
+from cohortcast.functions.times import (
+    hour_start,
+    hours_between,
+    in_horizon,
+    slot_number,
+    wall_clock,
+)
+from cohortcast.operators.cohorts import registered
 from cohortcast.operators.ordering import with_previous
+from cohortcast.operators.payments import counted_payments
+from cohortcast.operators.revenue import is_buyer, per_user, revenue_through
 from cohortcast.operators.revisions import current_revisions, timeline
 from cohortcast.periods import as_utc
-from cohortcast.rules import LIMITS, Limits
+from cohortcast.rules import LIMITS, RULES, Limits, Rules
 from cohortcast.workspace import checkpoint
 
 
@@ -107,3 +117,42 @@ def jumps(revisions: DataFrame, factor: float = 2, limits: Limits = LIMITS) -> D
         direction.alias("direction"),
     )
     return compared.dropna(subset="direction")
+
+
+def coverage(
+    revisions: DataFrame,
+    users: DataFrame,
+    payments: DataFrame,
+    by: str = "country",
+    rules: Rules = RULES,
+) -> DataFrame:
+    """How much of each registration month and `by` the feed leaves out or has lost track of.
+
+    The gate sees only the users in the feed, and only the age of its newest revision. So it
+    misses both the buyers without any forecast, whose first-month revenue is `unforecast_usd`,
+    and those in `n_behind`, charged in their first month on a day after their last revision.
+    """
+    is_charge = in_horizon(rules.base_day) & (F.col("n_charges") > 0)
+    measures = {
+        "rev_1m": revenue_through(rules.base_day),
+        "last_charge": F.max(F.when(is_charge, F.col("pay_date"))),
+    }
+    cohort = registered(users).select("user_id", "reg_date", "reg_month", by)
+    forecast = revisions.groupBy("user_id").agg(
+        F.count("*").alias("n_revisions"), F.max("calc_dt").cast("date").alias("last_revision")
+    )
+    is_unforecast = is_buyer() & F.isnull("n_revisions")
+    return (
+        per_user(cohort, counted_payments(payments, rules), measures, how="left")
+        .join(forecast, "user_id", "left")
+        .groupBy("reg_month", by)
+        .agg(
+            F.count("*").alias("n_users"),
+            F.count("n_revisions").alias("n_forecast"),
+            F.count_if(F.col("last_charge") > F.col("last_revision")).alias("n_behind"),
+            F.count_if(is_buyer()).alias("buyers"),
+            F.count_if(is_unforecast).alias("unforecast_buyers"),
+            total_where(is_buyer(), "rev_1m").alias("buyer_usd"),
+            total_where(is_unforecast, "rev_1m").alias("unforecast_usd"),
+        )
+    )

@@ -74,6 +74,12 @@ def feed_outages(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) ->
     return feeds.outages({"live": data.revisions, "staged": data.staged_revisions}, as_of)
 
 
+def feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The buyers and revenue that the live feed leaves out or has stopped revising."""
+    data = DataFolder(spark, data_dir)
+    return feeds.coverage(data.revisions, data.users, data.payments)
+
+
 def revision_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revisions that pass the range checks but more than double or halve a forecast."""
     return feeds.jumps(DataFolder(spark, data_dir).revisions)

@@ -6,7 +6,7 @@ A command's options are the parameters of its function, so the two cannot drift
 import inspect
 import logging
 import os
-from argparse import ArgumentParser
+from argparse import ArgumentParser, RawDescriptionHelpFormatter
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import is_dataclass
@@ -43,17 +43,17 @@ def _parsing(kind: object) -> dict:
     return {"type": kind.fromisoformat if kind in (date, datetime) else kind}
 
 
-def _add_options(parser: ArgumentParser, function: Callable) -> None:
-    """One option per parameter. `Rules` and `Limits` give one for each of their fields."""
+def _add_options(add_argument: Callable, function: Callable) -> None:
+    """One option for each plain parameter of a function or field of a dataclass."""
     for parameter in _parameters(function):
         if is_dataclass(parameter.annotation):
-            _add_options(parser, parameter.annotation)
             continue
-        presence = {"default": parameter.default, "help": "default: %(default)s"}
         if parameter.default is parameter.empty:
             presence = {"required": True}
+        else:
+            presence = {"default": parameter.default, "help": "default: %(default)s"}
         flag = "--" + parameter.name.replace("_", "-")
-        parser.add_argument(flag, **presence, **_parsing(parameter.annotation))
+        add_argument(flag, **presence, **_parsing(parameter.annotation))
 
 
 def _arguments(function: Callable, options: dict) -> dict:
@@ -67,9 +67,18 @@ def _arguments(function: Callable, options: dict) -> dict:
 
 def _add_command(add_parser: Callable[..., ArgumentParser], name: str, function: Callable) -> None:
     text = inspect.getdoc(function)
-    parser = add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
+    parser = add_parser(
+        name,
+        help=text.splitlines()[0].replace("%", "%%"),
+        description=text,
+        formatter_class=RawDescriptionHelpFormatter,
+    )
     parser.set_defaults(function=function)
-    _add_options(parser, function)
+    _add_options(parser.add_argument, function)
+    for parameter in _parameters(function):
+        if is_dataclass(settings := parameter.annotation):
+            group = parser.add_argument_group(parameter.name, inspect.getdoc(settings))
+            _add_options(group.add_argument, settings)
     if inspect.signature(function).return_annotation is DataFrame:
         parser.add_argument("--out", help="write all rows to this new folder, not a preview")
         parser.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet")
@@ -77,7 +86,7 @@ def _add_command(add_parser: Callable[..., ArgumentParser], name: str, function:
 
 def build_parser() -> ArgumentParser:
     """The parser for all commands and queries."""
-    parser = ArgumentParser(prog="cohortcast", description="Revenue projections on Apache Spark.")
+    parser = ArgumentParser(prog="cohortcast", description=commands.__doc__)
     jobs = parser.add_subparsers(metavar="COMMAND", required=True)
     for name, command in public_functions(commands).items():
         _add_command(jobs.add_parser, name.replace("_", "-"), command)

@@ -62,6 +62,18 @@ def _store(spark: SparkSession, folder: str, feed: Feed) -> FeedStore:
     return FeedStore(spark, f"{folder}/{feed}", *merges.FEEDS[feed])
 
 
+def _any_table(spark: SparkSession, table_dir: str) -> Table:
+    return Table(spark, table_dir, schemas.TableSpec(schemas.schema()))
+
+
+def _new_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return watch_table(spark, f"{data_dir}/payments.parquet", schemas.PAYMENTS)
+
+
+def _new_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return watch_table(spark, f"{data_dir}/forecast_1m.parquet", schemas.REVISIONS)
+
+
 def setup(spark: SparkSession, tables_dir: str, seed_dir: str | None = None) -> None:
     """Create the output tables that are absent: empty, or as copies of those in `seed_dir`."""
     outputs = Outputs.under(spark, tables_dir)
@@ -193,7 +205,10 @@ def compact(spark: SparkSession, data_dir: str, tables_dir: str) -> None:
 
 
 def load(spark: SparkSession, feed: Feed, files_dir: str, tables_dir: str) -> DataFrame:
-    """Load a feed's new CSV files, quarantine malformed lines, and show the ledger of files."""
+    """Load a feed's new CSV files, quarantine malformed lines, and show the ledger of files.
+
+    Every file in `files_dir` is read. For a folder that keeps growing, use `stream-load`.
+    """
     store = _store(spark, f"{tables_dir}/deliveries", feed)
     return store.load(read_lines(spark, files_dir)).files()
 
@@ -253,9 +268,17 @@ def sync(
     return f"published {verdict.require_pass()} users"
 
 
+def show(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Show or export any kept table, such as the projections, a quarantine or the run log."""
+    folders = _any_table(spark, table_dir).folders()
+    if not folders:
+        raise FileNotFoundError(f"{table_dir} is not a kept table, or has never had rows")
+    return spark.read.parquet(*folders)
+
+
 def superseded(spark: SparkSession, table_dir: str) -> str:
-    """List the folders of a kept table that its newest version no longer uses."""
-    return "\n".join(Table(spark, table_dir, schemas.TableSpec(schemas.schema())).superseded())
+    """List the files and folders of a kept table that its newest version no longer uses."""
+    return "\n".join(_any_table(spark, table_dir).superseded())
 
 
 def stream_refresh(
@@ -345,11 +368,3 @@ def stream_load(
     store = _store(spark, f"{tables_dir}/streams/deliveries", feed)
     FileImport(store).start(watch_lines(spark, files_dir), every).awaitTermination()
     return store.files()
-
-
-def _new_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return watch_table(spark, f"{data_dir}/payments.parquet", schemas.PAYMENTS)
-
-
-def _new_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return watch_table(spark, f"{data_dir}/forecast_1m.parquet", schemas.REVISIONS)

@@ -7,18 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortcast.backtests.projections import matured
 from cohortcast.estimates import horizons, margins, percentiles, robust, uncertainty
-from cohortcast.operators.cohorts import mature_cohort, registered
+from cohortcast.operators.cohorts import mature_cohort, newcomers, registered
 from cohortcast.operators.revenue import buyers_between, with_actuals
 from cohortcast.operators.scoring import scored_users, usable
-from cohortcast.periods import (
-    KPI_MONTH,
-    LAST_DAY,
-    cohort_window,
-    matured_before,
-    month_of,
-    shift_month,
-    trailing_months,
-)
+from cohortcast.periods import KPI_MONTH, LAST_DAY, cohort_window, matured_before, trailing_months
 from cohortcast.plans.fitting import first_month_buyers
 from cohortcast.reports.cohorts import daily_segment_revenue
 from cohortcast.rules import RULES
@@ -94,7 +86,7 @@ def raked_coefficient(spark: SparkSession, data_dir: str, kpi_dt: date = KPI_MON
     data = DataFolder(spark, data_dir)
     _, before = cohort_window(kpi_dt)
     cohort = with_actuals(mature_cohort(data.users, kpi_dt), data.payments, before)
-    return margins.rake(cohort, registered(data.users, month_of(kpi_dt), shift_month(kpi_dt, 1)))
+    return margins.rake(cohort, newcomers(data.users, kpi_dt))
 
 
 def growth_factor_model(spark: SparkSession, data_dir: str, kpi_dt: date = KPI_MONTH) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -23,11 +23,13 @@ def conform(
     """
     defaults = defaults or {}
     found = {column.name: column.dataType for column in rows.schema}
+    if list(found.items()) == [(column.name, column.dataType) for column in schema]:
+        return rows
     missing = [name for name in schema.names if name not in found and name not in defaults]
     if missing:
         raise ValueError(f"missing columns {missing}; found {list(found)}")
 
-    def typed(name: str, kind: T.DataType):
+    def typed(name: str, kind: T.DataType) -> Column | str:
         if found.get(name) == kind:
             return name
         column = F.col(name) if name in found else F.expr(defaults[name])

@@ -64,6 +64,8 @@ class FeedStore:
             known = self.files().select("file_name", F.lit(True).alias("known"))
             marked = join_lookup(lines, known, ["file_name"], "left", spread_by="line_id")
             lines = marked.where(F.isnull("known"))
+            if lines.isEmpty():
+                return self
         self.record(lines, load_no)
         return self
 

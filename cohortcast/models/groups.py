@@ -8,9 +8,10 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortcast.frames import stack
 from cohortcast.functions.money import growth, growth_coefficient
 from cohortcast.functions.segments import labels
 from cohortcast.operators.coefficients import TOTALS, buyer_cells
@@ -47,54 +48,68 @@ def value_clusters(buyers: DataFrame, n_clusters: int = 5) -> DataFrame:
     return buyers.withColumn("cluster_no", nearest).drop("point")
 
 
-def _with_value_growth(cells: DataFrame, rules: Rules) -> DataFrame:
-    """Add `features`: for each attribute, how far the growth of the cell's value is from the mean.
+def _totals() -> list[Column]:
+    return [F.sum(name).alias(name) for name in TOTALS]
+
+
+def _with_value_growth(cells: DataFrame, overall: float, rules: Rules) -> DataFrame:
+    """Add `features`: for each attribute, how far the growth of the cell's value is from `overall`.
 
     A tree that splits on these numbers pools values of similar growth, however many there are.
-    The figure of a value with few buyers is shrunk towards the mean.
+    The figure of a value with few buyers is shrunk towards 0, which is also that of one with none.
     """
-    overall = cells.agg(*[F.sum(name).alias(name) for name in TOTALS]).select(growth()).first()[0]
-    trust = F.col("buyers") / (F.col("buyers") + rules.min_buyers)
+    trust = F.try_divide("buyers", F.col("buyers") + rules.min_buyers)
+    lift = F.coalesce(trust * (growth() - overall), F.lit(0.0))
     encoded = cells
     for name in rules.attributes:
-        values = cells.groupBy(name).agg(*[F.sum(figure).alias(figure) for figure in TOTALS])
-        lift = (trust * (growth() - overall)).alias(f"{name}_lift")
-        encoded = encoded.join(values.select(name, lift), name)
+        values = cells.groupBy(name).agg(*_totals())
+        encoded = encoded.join(values.select(name, lift.alias(f"{name}_lift")), name)
     lifts = [f"{name}_lift" for name in rules.attributes]
     return VectorAssembler(inputCols=lifts, outputCol="features").transform(encoded)
 
 
-def segment_pools(buyers: DataFrame, max_depth: int = 4, rules: Rules = RULES) -> DataFrame:
+def _with_leaf(cells: DataFrame, buyers: DataFrame, max_depth: int, rules: Rules) -> DataFrame:
+    """Add each cell's `leaf` in a regression tree on the growth of `buyers`."""
+    overall = cells.agg(*_totals()).select(growth()).first()[0]
+    if overall is None:
+        return cells.withColumn("leaf", F.lit(0.0))
+    cells = checkpoint(_with_value_growth(cells, overall, rules))
+    described = join_lookup(buyers, cells.select(*rules.attributes, "features"), rules.attributes)
+    training = described.select("features", growth().alias("label"), F.col("rev_1m").cast("double"))
+    tree = DecisionTreeRegressor(
+        weightCol="rev_1m",
+        leafCol="leaf",
+        minInstancesPerNode=max(rules.min_buyers, 1),
+        maxDepth=max_depth,
+        maxBins=64,
+        seed=SEED,
+    )
+    return tree.fit(training).transform(cells)
+
+
+def segment_pools(
+    buyers: DataFrame, newcomers: DataFrame, max_depth: int = 4, rules: Rules = RULES
+) -> DataFrame:
     """Assign every combination of attribute values to a pool of buyers with similar growth.
 
+    The combinations of `newcomers` get a pool too, even if no buyer shares any of their values,
+    so that one join scores them all. The empty label here stands for a missing value, not for a
+    roll-up.
+
     Pools are the leaves of a regression tree on buyers' growth, weighted by first-month revenue,
     so a leaf's mean is a ratio of sums like any coefficient. Every pool has `rules.min_buyers`
-    unless there are fewer in all. Pools are numbered from 1 by growth. In the result, the empty
-    label stands for a missing value, not for a roll-up.
+    unless there are fewer in all. Pools are numbered from 1 by growth.
     """
     attributes = list(rules.attributes)
     buyers = checkpoint(buyers.select("user_id", *labels(attributes), "rev_1m", "rev_3m"))
-    cells = checkpoint(buyer_cells(buyers, attributes))
-    leaf = F.lit(0.0)
-    if not cells.isEmpty():
-        cells = checkpoint(_with_value_growth(cells, rules))
-        training = join_lookup(buyers, cells.select(*attributes, "features"), attributes).select(
-            "features", growth().alias("label"), F.col("rev_1m").cast("double")
-        )
-        tree = DecisionTreeRegressor(
-            weightCol="rev_1m",
-            leafCol="leaf",
-            minInstancesPerNode=max(rules.min_buyers, 1),
-            maxDepth=max_depth,
-            maxBins=64,
-            seed=SEED,
-        )
-        cells, leaf = tree.fit(training).transform(cells), F.col("leaf")
-    cells = cells.select(*attributes, *TOTALS, leaf.alias("leaf"))
+    to_serve = newcomers.select(*labels(attributes), F.lit(0).alias("buyers"))
+    both = stack([buyer_cells(buyers, attributes), to_serve])
+    cells = checkpoint(both.groupBy(attributes).agg(*_totals()))
+    cells = _with_leaf(cells, buyers, max_depth, rules).select(*attributes, *TOTALS, "leaf")
 
     # At most 2 ** max_depth rows.
-    pools = cells.groupBy("leaf").agg(*[F.sum(name).alias(name) for name in TOTALS])
-    pools = pools.select(
+    leaves = cells.groupBy("leaf").agg(*_totals())
+    pools = leaves.select(
         "leaf",
         F.row_number().over(Window.orderBy(growth(), "leaf")).alias("pool_no"),
         F.col("buyers").alias("pool_buyers"),

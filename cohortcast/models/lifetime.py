@@ -104,9 +104,10 @@ def lifetime_values(
 ) -> DataFrame:
     """Each user's `lifetime_usd`: what they have paid plus what the next `horizon_days` should add.
 
-    The true figure lies between `lower_usd` and `upper_usd` with about the given confidence. For
-    a user who has very likely left, that range is just what they have paid. `purchase_rate` is
-    per day while active, and `basket_usd` is the user's own mean shrunk towards everybody's.
+    The true figure lies between `lower_usd` and `upper_usd` with about the given confidence. The
+    range always includes the estimate, even for a user who will very likely not buy again.
+    `purchase_rate` is per day while active, and `basket_usd` is the user's own mean shrunk
+    towards everybody's.
     """
     histories = checkpoint(purchase_histories(users, payments, last_day, rules))
     purchases, baskets = fit_purchases(histories), fit_baskets(histories)
@@ -122,7 +123,8 @@ def lifetime_values(
 
     chance = F.col("active_probability") * F.col("future.any")
     mean, square = baskets.revenue_moments(F.col("future"))
-    paid, tail = F.col("paid_usd"), (1 - confidence) / 2
+    paid, expected, tail = F.col("paid_usd"), chance * mean, (1 - confidence) / 2
+    low, high = (_quantile(share, chance, mean, square) for share in (tail, 1 - tail))
     return (
         join_lookup(histories, outlooks, keys)
         .withColumns(fitted)
@@ -130,8 +132,8 @@ def lifetime_values(
             "user_id",
             "paid_usd",
             *fitted,
-            (paid + chance * mean).alias("lifetime_usd"),
-            (paid + _quantile(tail, chance, mean, square)).alias("lower_usd"),
-            (paid + _quantile(1 - tail, chance, mean, square)).alias("upper_usd"),
+            (paid + expected).alias("lifetime_usd"),
+            (paid + F.least(low, expected)).alias("lower_usd"),
+            (paid + F.greatest(high, expected)).alias("upper_usd"),
         )
     )

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortcast.models import calibration, groups, lifetime, spend_states, spending
+from cohortcast.operators.cohorts import newcomers
 from cohortcast.operators.revenue import buyers_between
 from cohortcast.periods import KPI_MONTH, LAST_DAY, matured_before, shift_month
 from cohortcast.plans.fitting import first_month_buyers
@@ -95,7 +96,8 @@ def buyer_value_clusters(
 
 def learn_segment_pools(spark: SparkSession, data_dir: str, kpi_dt: date = KPI_MONTH) -> DataFrame:
     """Which countries, ages and genders to pool so that each pool is reliable and grows alike."""
-    return groups.segment_pools(first_month_buyers(spark, data_dir, kpi_dt))
+    to_serve = newcomers(DataFolder(spark, data_dir).users, kpi_dt)
+    return groups.segment_pools(first_month_buyers(spark, data_dir, kpi_dt), to_serve)
 
 
 def learn_lifetime_value(

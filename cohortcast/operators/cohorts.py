@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.functions.times import month_start, wall_clock
-from cohortcast.periods import cohort_window
+from cohortcast.periods import cohort_window, month_of, shift_month
 from cohortcast.rules import RULES, Rules
 
 
@@ -40,6 +40,11 @@ def mature_cohort(users: DataFrame, kpi_dt: date, rules: Rules = RULES) -> DataF
     return registered(users, *cohort_window(kpi_dt, rules))
 
 
+def newcomers(users: DataFrame, kpi_dt: date) -> DataFrame:
+    """The users that the coefficients of the month of `kpi_dt` serve."""
+    return registered(users, month_of(kpi_dt), shift_month(kpi_dt, 1))
+
+
 def cohort_lags(rules: Rules = RULES) -> range:
     """How many months after their registration month a user feeds a fit: four and five."""
     oldest, newest = rules.cohort_months

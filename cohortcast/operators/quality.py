@@ -81,7 +81,7 @@ class Verdict:
 
     def describe(self) -> str:
         """A headline, and a line for each failure."""
-        headline = f"{len(self.failures)} failures in a batch of {self.batch_size} users"
+        headline = f"batch of {self.batch_size} users, failed checks: {len(self.failures)}"
         return "\n".join([headline, *(failure.describe() for failure in self.failures)])
 
     def require_pass(self) -> int:

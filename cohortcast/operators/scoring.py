@@ -10,10 +10,9 @@ from cohortcast.functions.forecasts import is_sound
 from cohortcast.functions.money import projection
 from cohortcast.functions.times import instant
 from cohortcast.operators.coefficients import fit
-from cohortcast.operators.cohorts import registered
+from cohortcast.operators.cohorts import newcomers, registered
 from cohortcast.operators.matching import with_best_segment
 from cohortcast.operators.revisions import current_revisions, revisions_in_force
-from cohortcast.periods import month_of, shift_month
 from cohortcast.rules import LIMITS, RULES, Limits, Rules
 from cohortcast.schemas import SCORES
 
@@ -69,8 +68,8 @@ def fit_and_score_month(
     users: DataFrame, payments: DataFrame, revisions: DataFrame, kpi_dt: date, rules: Rules = RULES
 ) -> DataFrame:
     """The `scored_users` who registered in the month of `kpi_dt`, from a fresh fit of it."""
-    newcomers = registered(users, month_of(kpi_dt), shift_month(kpi_dt, 1))
-    return scored_users(revisions, newcomers, fit(users, payments, kpi_dt, rules), rules)
+    coefficients = fit(users, payments, kpi_dt, rules)
+    return scored_users(revisions, newcomers(users, kpi_dt), coefficients, rules)
 
 
 def usable(scores: DataFrame, limits: Limits = LIMITS) -> DataFrame:

@@ -16,7 +16,8 @@ class Rules:
             but not including, the second number of months before it.
         base_day: Last day of a user's first month; the registration day is day 0.
         target_day: Last day of a user's first three months.
-        attributes: The user columns that segments are made of, most important first.
+        attributes: The user columns that segments are made of, most important first. Score
+            with the same ones that the coefficients were fitted with, in any order.
         min_buyers: Buyers that a segment needs before its coefficient is trusted.
     """
 

@@ -76,6 +76,10 @@ class Table:
             self._publish(self._base_version())
         return absent
 
+    def folders(self) -> list[str]:
+        """The Parquet folders that make up the table now, for readers that lack its `spec`."""
+        return [f"{self.path}/{folder}" for folder in self.current().parts.values()]
+
     def read(self, labels: Iterable[object] | None = None) -> DataFrame:
         """All rows, or only those of the given partition values or appended labels."""
         parts = self.current().parts
@@ -140,14 +144,18 @@ class Table:
             self._publish(version)
 
     def superseded(self) -> list[str]:
-        """The folders that the newest version does not use, left by earlier or stopped writes.
+        """The older versions, and the folders that only they or stopped writes have used.
 
         Nothing here removes them, since a reader may still hold an older version. They are for
         a retention job to clear while no write is in progress.
         """
         in_use = {folder.split("/")[1] for folder in self.current().parts.values()}
         stored = self._files.names_descending(f"{self.path}/data")
-        return [f"{self.path}/data/{name}" for name in stored if name not in in_use]
+        older = list(self._files.names_descending(self._versions))[1:]
+        return [
+            *[f"{self.path}/data/{name}" for name in stored if name not in in_use],
+            *[f"{self._versions}/{name}" for name in older],
+        ]
 
     def _base_version(self) -> Version:
         """The version that a write builds on. A new table must not hide somebody else's files."""

@@ -69,6 +69,8 @@ def test_the_refresh_is_blocked_until_the_month_is_published(spark, job, posted,
     assert published == [(*row, "2026-06-03 12:00") for row in SCORES]
     (alert,) = posted
     assert "hourly_refresh" in alert and "month_coverage" in alert
+    assert cli.main(["show", "--table-dir", f"{tmp_path}/run_log/failures"]) == 0
+    assert "month_coverage" in capsys.readouterr().out
 
 
 def test_a_missing_input_is_an_alert_too(spark, posted, tmp_path):
@@ -134,7 +136,7 @@ def test_delivered_files_are_scored_and_can_then_be_merged(spark, job, tmp_path,
     assert job("publish --kpi-dt 2026-06-01 --payments counted") == 0
     assert values(DataFolder(spark, tmp_path).coefficients)[0][-2:] == ("0.4000", 3)
     assert cli.main(["superseded", "--table-dir", f"{tmp_path}/users.parquet"]) == 0
-    assert Path(capsys.readouterr().out.strip()).is_dir()
+    assert [Path(line).suffix for line in capsys.readouterr().out.splitlines()] == ["", ".json"]
 
 
 def test_the_readme_names_every_query_and_its_commands_parse():

@@ -81,6 +81,7 @@ def test_each_file_is_loaded_once_across_reruns_and_stops(spark, landing, stop_b
     for _ in range(2):
         store.load(read_lines(spark, str(landing)))
 
+    assert store.n_loads() == 2
     assert values(store.records(), "payment_id") == [("p1",), ("p1",), ("p3",)]
     ((line_id, file_name, line, reason),) = values(store.quarantine.read())
     assert (line_id, file_name.split("/")[-1], line, reason) == (4, "a.csv", "p2,ann,4.99", "shape")

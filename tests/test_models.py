@@ -164,7 +164,9 @@ def test_small_countries_are_pooled_with_those_that_grow_alike(make):
         for country, usd in three_months.items()
         for number in range(60)
     ]
-    pools = groups.segment_pools(make.frame(BUYERS, *rows))
+    pools = groups.segment_pools(make.frame(BUYERS, *rows), make.similar_users("2026-06-01", "new"))
+    assert values(pools.where("country = 'US'"), "buyers", "pool_buyers") == [(0, 120)]
+    pools = pools.where("buyers > 0")
     assert set(values(pools, "country", "pool_no", "pool_buyers", "pool_coeff")) == {
         ("slow", 1, 120, "0.1000"),
         ("slow too", 1, 120, "0.1000"),
@@ -205,7 +207,7 @@ def test_lifetime_values_of_odd_rows_are_complete_and_ordered(spark, odd_dir):
     assert len(paid) == len(fitting_rows("FROM accounts WHERE reg_date < '2026-07-01'", odd_dir))
     assert np.isfinite([rate, basket, expected, upper]).all()
     assert ((0 <= active) & (active <= 1) & (rate >= 0) & (basket > 0)).all()
-    assert ((paid <= lower) & (lower <= upper) & (paid <= expected)).all()
+    assert ((paid <= lower) & (lower <= expected) & (expected <= upper)).all()
 
 
 def test_future_purchases_agree_with_drawing_them(spark):

@@ -106,7 +106,7 @@ def test_report_and_verdict_agree_and_one_error_lists_everything(make):
     inputs = make.frame(schemas.BATCH, *rows), make.coefficients(*HISTORY), AS_OF
     verdict = quality.inspect(*inputs)
     assert in_order(quality.failures(*inputs)) == list(verdict.failures)
-    with pytest.raises(quality.BatchRejected, match=r"(?s)2 failures.*negative.*low.*2026-05-01"):
+    with pytest.raises(quality.BatchRejected, match=r"(?s)checks: 2.*negative.*low.*2026-05-01"):
         verdict.require_pass()
 
 

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from cohortcast import schemas
 from cohortcast.files import Files
@@ -81,6 +82,14 @@ def test_writes_that_break_a_constraint_change_nothing(new_target, make):
     assert values(table.read(), "user_id") == [("ann",)]
 
 
+def test_a_database_table_is_read_in_equal_ranges_of_its_key(database, make):
+    table = DatabaseTable(database, "target", schemas.PROJECTION_TABLE)
+    ids = [f"o'{number}" for number in range(9)]
+    table.upsert(make.projections(*[(user_id, *ANN[1:]) for user_id in ids]))
+    by_task = values(table.read().select("user_id", F.spark_partition_id()))
+    assert by_task == [(user_id, at // 3) for at, user_id in enumerate(ids)]
+
+
 def test_a_failed_insert_rolls_the_delete_back(database, make):
     table = DatabaseTable(database, "target", schemas.HISTORY_TABLE)
     table.replace_partitions(make.coefficients(JUNE_ROW), [JUNE])
@@ -135,10 +144,9 @@ def test_rows_outside_the_replaced_months_are_refused(history, make):
 def test_a_folder_is_superseded_once_no_month_uses_it(history, make):
     (first,) = Path(history.path, "data").iterdir()
     history.replace_partitions(make.coefficients(NEW_JUNE_ROW), [JUNE])
-    assert history.superseded() == []
+    assert [Path(path).name for path in history.superseded()] == ["000000000001.json"]
     history.replace_partitions(make.coefficients(MAY_ROW), [MAY])
-    assert history.superseded() == [str(first)]
-    assert first.exists()
+    assert [path for path in map(Path, history.superseded()) if path.is_dir()] == [first]
 
 
 def test_a_log_takes_each_label_once(spark, make, tmp_path):
