@@ -17,10 +17,10 @@ from cohortcast.functions.times import (
     wall_clock,
 )
 from cohortcast.operators.cohorts import registered
-from cohortcast.operators.ordering import with_previous
 from cohortcast.operators.payments import counted_payments
 from cohortcast.operators.revenue import is_buyer, per_user, revenue_through
-from cohortcast.operators.revisions import current_revisions, timeline
+from cohortcast.operators.revisions import current_revisions
+from cohortcast.operators.timelines import timeline, with_previous
 from cohortcast.periods import as_utc
 from cohortcast.rules import LIMITS, RULES, Limits, Rules
 from cohortcast.workspace import checkpoint
@@ -108,7 +108,7 @@ def jumps(revisions: DataFrame, factor: float = 2, limits: Limits = LIMITS) -> D
     sound = timeline(revisions.where(is_sound(limits)))
     forecast, before = F.col("forecast_1m_usd"), F.col("previous.forecast_1m_usd")
     direction = F.when(forecast > before * factor, "up").when(forecast * factor < before, "down")
-    compared = with_previous(sound, ["user_id"], "calc_dt", "forecast_1m_usd").select(
+    compared = with_previous(sound).select(
         "user_id",
         "calc_dt",
         "forecast_1m_usd",

@@ -7,14 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from cohortcast.frames import listed, stack, tagged
+from cohortcast.frames import by_task_group, listed, stack, tagged
 from cohortcast.functions.money import exact_forecast, projection, to_cents
 from cohortcast.functions.times import utc_wall_clock
 from cohortcast.schemas import TEXT
 
 # 2**14 registers give a distinct count a standard error of 0.8%.
 SKETCH_BITS = 14
-TASKS_PER_MERGE = 1000
 
 
 def _plain_id() -> Column:
@@ -81,17 +80,13 @@ def _partial_profile(field: StructField) -> Column:
 
 def _partial_profiles(rows: DataFrame) -> DataFrame:
     """One row per column and group of scan tasks, and an empty one in case there are no rows."""
-    groups = rows.withColumn("tasks", F.floor(F.spark_partition_id() / TASKS_PER_MERGE))
-    partial = groups.groupBy("tasks").agg(F.array(*map(_partial_profile, rows.schema)).alias("all"))
+    partial = by_task_group(rows).agg(F.array(*map(_partial_profile, rows.schema)).alias("all"))
     every_column = listed(rows.sparkSession, "column_name", rows.columns)
     return stack([partial.select(F.inline("all")), every_column]).fillna(0)
 
 
 def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows, nulls, blanks and estimated distinct values of every column, in one scan per table.
-
-    Sketches are merged in two steps, so that no task receives those of all the others.
-    """
+    """Rows, nulls, blanks and estimated distinct values of every column, in one scan per table."""
     return (
         tagged("table_name", {name: _partial_profiles(rows) for name, rows in tables.items()})
         .groupBy("table_name", "column_name")

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -12,6 +12,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from cohortcast.functions.times import utc_wall_clock
 from cohortcast.schemas import INSTANT, WALL_CLOCK
 
+SLICES_PER_TASK = 8
+TASKS_PER_GROUP = 500
+
 
 def conform(
     rows: DataFrame, schema: T.StructType, defaults: Mapping[str, str] | None = None
@@ -62,3 +65,17 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 def tagged(column: str, frames: Mapping[object, DataFrame]) -> DataFrame:
     """All rows of all `frames`, with the key of the frame that each came from in `column`."""
     return stack(rows.withColumn(column, F.lit(key)) for key, rows in frames.items())
+
+
+def n_slices(rows: DataFrame) -> int:
+    """How many equal parts to cut `rows` into for a shuffle to come out even: a few per task."""
+    return SLICES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def by_task_group(rows: DataFrame) -> GroupedData:
+    """Group `rows` by which few hundred tasks read them, as the first step in merging sketches.
+
+    A global aggregate would send the sketch of every task to a single one.
+    """
+    tasks = F.floor(F.spark_partition_id() / TASKS_PER_GROUP)
+    return rows.withColumn("tasks", tasks).groupBy("tasks")

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from cohortcast.periods import as_utc
 
+EPOCH = date(1970, 1, 1)
+
 
 def wall_clock(moment: date) -> Column:
     """`moment` as a zone-less UTC literal, comparable with the time columns of the inputs."""
@@ -20,7 +22,7 @@ def instant(moment: date) -> Column:
 
 def utc_wall_clock(moment: Column) -> Column:
     """What a clock in UTC shows at the instant `moment`."""
-    return wall_clock(date(1970, 1, 1)) + F.unix_micros(moment) * F.expr("INTERVAL 1 MICROSECOND")
+    return wall_clock(EPOCH) + F.unix_micros(moment) * F.expr("INTERVAL 1 MICROSECOND")
 
 
 def month_start(moment: Column | str) -> Column:
@@ -43,6 +45,11 @@ def hours_between(earlier: Column, later: Column) -> Column:
     return seconds_between(earlier, later).cast("double") / 3600
 
 
+def epoch_seconds(moment: Column) -> Column:
+    """A wall-clock time as fractional seconds since 1970."""
+    return seconds_between(wall_clock(EPOCH), moment).cast("double")
+
+
 def slot_number(moment: Column, seconds: int) -> Column:
     """Numbers the stretches of `seconds` that time is cut into, for grouping nearby times."""
     return F.floor((moment - wall_clock(date.min)).cast("long") / seconds)

@@ -7,10 +7,10 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortcast.frames import n_slices
 from cohortcast.workspace import checkpoint
 
 MAX_BROADCAST_BYTES = 64 << 20
-SLICES_PER_PARTITION = 8
 
 
 def size_in_bytes(rows: DataFrame) -> int:
@@ -39,12 +39,10 @@ def join_lookup(
 def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that hold more than one slice of `rows`, with their number of slices as `salts`.
 
-    Each shuffle partition gets a few slices. There cannot be more heavy keys than slices, so the
-    result is safe to broadcast.
+    There cannot be more heavy keys than slices, so the result is safe to broadcast.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sizes = rows.where(reduce(and_, map(F.isnotnull, keys))).groupBy(*keys).count()
-    slice_size = sizes.select(F.sum("count") / (SLICES_PER_PARTITION * partitions)).scalar()
+    slice_size = sizes.select(F.sum("count") / n_slices(rows)).scalar()
     salted = sizes.select(*keys, F.ceil(F.col("count") / slice_size).alias("salts"))
     return F.broadcast(salted.where(F.col("salts") > 1))
 

@@ -1,70 +1,14 @@
-"""Order-dependent steps that never sort a whole group in one task.
+"""Ranking all rows without sorting them in one task."""
 
-Steps along time first work within each hour of a group, and then across hours on only the first
-and last row of each. A task thus sees either one hour of a group or two rows for each of its
-hours. Times must be distinct and not null within a group.
-"""
-
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortcast.functions.times import hour_start
 from cohortcast.workspace import checkpoint
 
 # `monotonically_increasing_id` keeps the partition number above this many bits of row number.
 ROW_NUMBER_BITS = 33
 
 
-def _windows(keys: Sequence[str]) -> tuple[WindowSpec, WindowSpec]:
-    """The rows of one hour of a group, and the rows that begin or end any of its hours."""
-    return Window.partitionBy(*keys, "hour"), Window.partitionBy(*keys, "inner_hour")
-
-
-def with_previous(rows: DataFrame, keys: Sequence[str], time: str, *columns: str) -> DataFrame:
-    """Add `previous`: the `time` and `columns` of the group's row before, null for its first."""
-    in_hour, across_hours = (window.orderBy(time) for window in _windows(keys))
-    before = F.lag(F.struct(time, *columns))
-    is_inner = F.isnotnull("previous") & F.lead(time).over(in_hour).isNotNull()
-    return (
-        rows.withColumn("hour", hour_start(F.col(time)))
-        .withColumn("previous", before.over(in_hour))
-        .withColumn("inner_hour", F.when(is_inner, F.col("hour")))
-        .withColumn("previous", F.coalesce("previous", before.over(across_hours)))
-        .drop("hour", "inner_hour")
-    )
-
-
-def as_intervals(rows: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
-    """The rows at which a group's `value` changes, with the time of the next change as `valid_to`.
-
-    Null equals null and NaN equals NaN. A group's last interval has no end.
-    """
-    hour, hour_ends = _windows(keys)
-    in_hour, across_hours = hour.orderBy(time), hour_ends.orderBy(time)
-    later_hours = hour_ends.orderBy(F.desc(time)).rowsBetween(Window.unboundedPreceding, -1)
-    # As a struct, a null value differs from the null that stands for no previous row.
-    held = F.struct(value)
-    repeats = held.eqNullSafe(F.col("previous"))
-    is_inner = F.isnotnull("previous") & F.isnotnull("valid_to")
-    hourly = (
-        rows.withColumn("hour", hour_start(F.col(time)))
-        .withColumn("previous", F.lag(held).over(in_hour))
-        .where(~repeats)
-        .withColumn("valid_to", F.lead(time).over(in_hour))
-        .withColumn("inner_hour", F.when(is_inner, F.col("hour")))
-    )
-    # An hour that begins with a repeat first changes at its second row, if it has one.
-    change_time = F.when(repeats, F.col("valid_to")).otherwise(F.col(time))
-    return (
-        hourly.withColumn("previous", F.coalesce("previous", F.lag(held).over(across_hours)))
-        .withColumn("valid_to", F.coalesce("valid_to", F.min(change_time).over(later_hours)))
-        .where(~repeats)
-        .select(*rows.columns, "valid_to")
-    )
-
-
 def with_position(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Add each row's `position` in a total order, from 1, and `n_positions`, the row count.
 

@@ -24,13 +24,6 @@ def current_revisions(revisions: DataFrame, by: Sequence[str] = ()) -> DataFrame
     return latest.select("user_id", *by, *values, "n_revisions")
 
 
-def timeline(revisions: DataFrame) -> DataFrame:
-    """The dated revisions of named users, with one forecast per user and time: the largest."""
-    dated = revisions.where(F.isnotnull("user_id") & F.isnotnull("calc_dt"))
-    largest = F.max("forecast_1m_usd").alias("forecast_1m_usd")
-    return dated.groupBy("user_id", "calc_dt").agg(largest)
-
-
 def revisions_in_force(
     revisions: DataFrame, keys: Sequence[str], name: str, visible: Mapping[object, Column]
 ) -> DataFrame:

@@ -14,11 +14,11 @@ from cohortcast.operators.cohorts import registered
 from cohortcast.operators.cube import roll_up
 from cohortcast.operators.joins import heavy_keys, join_null_safe, join_salted
 from cohortcast.operators.matching import with_best_segment
-from cohortcast.operators.ordering import as_intervals
 from cohortcast.operators.payments import counted_payments
 from cohortcast.operators.revenue import per_user, revenue_through
-from cohortcast.operators.revisions import revisions_in_force, timeline
+from cohortcast.operators.revisions import revisions_in_force
 from cohortcast.operators.scoring import served_users, usable, with_projection
+from cohortcast.operators.timelines import as_intervals, timeline
 from cohortcast.rules import LIMITS, RULES, Limits, Rules
 from cohortcast.schemas import COEFFICIENT, SCORES
 
@@ -104,7 +104,7 @@ def history(
     served = served_users(users, coefficients, rules).select("user_id", "coeff_1m_to_3m")
     busy = heavy_keys(revisions, ["user_id"])
     steps = join_salted(timeline(revisions), served, busy, "left", spread_by="calc_dt")
-    intervals = with_projection(as_intervals(steps, ["user_id"], "calc_dt", "forecast_1m_usd"))
+    intervals = with_projection(as_intervals(steps))
     return intervals.select(
         "user_id", F.col("calc_dt").alias("valid_from"), "valid_to", *SCORES.names[1:]
     )

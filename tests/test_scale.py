@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cohortcast import fit, score, workspace
 from cohortcast.jobs import hourly, monthly
 from cohortcast.jobs.tables import Outputs
-from cohortcast.operators import joins, ordering
+from cohortcast.operators import joins, ordering, timelines
 from cohortcast.operators.payments import counted_payments
 from cohortcast.plans.fitting import fit_coefficients
 from tests.example import HALF_IN_JUNE, JUNE, PAYMENTS, REVISIONS, RULES, RUN_AT, SCORES, USERS
@@ -100,38 +100,42 @@ def test_a_lookup_that_is_too_large_is_joined_with_salt(spark, setting, monkeypa
 
 
 @pytest.fixture(scope="module")
-def timeline(make):
-    """Revisions with few distinct values, crowded into some hours and absent from others."""
+def log(make):
+    """Revisions with few distinct values, most of them of one account within one second."""
     dice = random.Random(2)
     start, rows = datetime(2026, 6, 1), []
-    for user_id, count in [("busy", 400), ("steady", 60), ("rare", 9), ("once", 1)]:
-        for minute in sorted(dice.sample(range(3000), count)):
-            forecast = dice.choice([1.0, 1.0, 1.0, 2.0, None, NAN])
-            rows.append((user_id, forecast, start + timedelta(minutes=minute)))
+    for user_id, count, reach in [("busy", 900, 10**6), ("steady", 60, 10**12), ("once", 1, 9)]:
+        for offset in dice.sample(range(reach), count):
+            forecast = dice.choice([1.0] * 9 + [2.0, None, NAN])
+            rows.append((user_id, forecast, start + timedelta(microseconds=offset)))
     return make.revisions(*rows)
 
 
-def histories(timeline):
-    rows = values(timeline, "user_id", "calc_dt", "forecast_1m_usd")
+def histories(log):
+    rows = values(log, "user_id", "calc_dt", "forecast_1m_usd")
     return [list(history) for _, history in groupby(rows, key=lambda row: row[0])]
 
 
-def test_previous_rows_are_found_across_hours(timeline):
-    found = ordering.with_previous(timeline, ["user_id"], "calc_dt")
+def test_a_crowded_history_is_cut_into_small_spans(log):
+    assert max(values(timelines.timeline(log).groupBy("span").count(), "count")) < (60,)
+
+
+def test_previous_rows_are_found_across_spans(log):
+    found = timelines.with_previous(timelines.timeline(log))
     assert values(found.select("user_id", "calc_dt", F.col("previous.calc_dt").alias("was"))) == [
         (*row[:2], history[at - 1][1] if at else None)
-        for history in histories(timeline)
+        for history in histories(log)
         for at, row in enumerate(history)
     ]
 
 
-def test_intervals_equal_a_walk_through_each_history(timeline):
+def test_intervals_equal_a_walk_through_each_history(log):
     expected = []
-    for history in histories(timeline):
+    for history in histories(log):
         changes = [next(run) for _, run in groupby(history, key=lambda row: row[2])]
         ends = [row[1] for row in changes[1:]] + [None]
         expected += [(*row, end) for row, end in zip(changes, ends, strict=True)]
-    found = ordering.as_intervals(timeline, ["user_id"], "calc_dt", "forecast_1m_usd")
+    found = timelines.as_intervals(timelines.timeline(log))
     assert values(found, "user_id", "calc_dt", "forecast_1m_usd", "valid_to") == expected
 
 
