@@ -14,14 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortcast import schemas
 from cohortcast.jobs import database, hourly, incremental, merges, monthly, run_log, snapshots
 from cohortcast.jobs.imports import FeedStore
-from cohortcast.jobs.tables import Outputs
+from cohortcast.jobs.tables import Outputs, seeded
 from cohortcast.operators.payments import counted_payments
 from cohortcast.periods import month_range, now
 from cohortcast.rules import LIMITS, RULES, Limits, Rules
 from cohortcast.sinks.table import Table
+from cohortcast.sinks.versions import Versions
 from cohortcast.sources.csv_files import read_lines, watch_lines
 from cohortcast.sources.database import Database
-from cohortcast.sources.folder import DataFolder
+from cohortcast.sources.folder import DataFolder, read_table
 from cohortcast.sources.streams import watch_table
 from cohortcast.streaming.imports import FileImport
 from cohortcast.streaming.monitors import FeedHealth, ForecastOverruns
@@ -62,10 +63,6 @@ def _store(spark: SparkSession, folder: str, feed: Feed) -> FeedStore:
     return FeedStore(spark, f"{folder}/{feed}", *merges.FEEDS[feed])
 
 
-def _any_table(spark: SparkSession, table_dir: str) -> Table:
-    return Table(spark, table_dir, schemas.TableSpec(schemas.schema()))
-
-
 def _new_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return watch_table(spark, f"{data_dir}/payments.parquet", schemas.PAYMENTS)
 
@@ -79,9 +76,8 @@ def setup(spark: SparkSession, tables_dir: str, seed_dir: str | None = None) ->
     outputs = Outputs.under(spark, tables_dir)
     if seed_dir:
         seeds = DataFolder(spark, seed_dir)
-        for table, rows in zip(outputs, [seeds.coefficients, seeds.projections], strict=True):
-            if not table.exists():
-                table.overwrite(rows)
+        seeded(outputs.history, seeds.coefficients)
+        seeded(outputs.projections, seeds.projections)
     outputs.ensure()
 
 
@@ -227,12 +223,8 @@ def merge(
     data, store = DataFolder(spark, data_dir), _store(spark, f"{tables_dir}/deliveries", feed)
     if feed == "users":
         users = Table(spark, f"{tables_dir}/users.parquet", schemas.USER_TABLE)
-        if not users.exists():
-            users.overwrite(data.users)
-        return merges.merge_users(store, users).drop("old")
-    counted = _counted_table(spark, tables_dir)
-    if not counted.exists():
-        counted.overwrite(counted_payments(data.payments, rules))
+        return merges.merge_users(store, seeded(users, data.users)).drop("old")
+    counted = seeded(_counted_table(spark, tables_dir), counted_payments(data.payments, rules))
     return merges.merge_payments(store, counted, rules).drop("old")
 
 
@@ -270,15 +262,12 @@ def sync(
 
 def show(spark: SparkSession, table_dir: str) -> DataFrame:
     """Show or export any kept table, such as the projections, a quarantine or the run log."""
-    folders = _any_table(spark, table_dir).folders()
-    if not folders:
-        raise FileNotFoundError(f"{table_dir} is not a kept table, or has never had rows")
-    return spark.read.parquet(*folders)
+    return read_table(spark, table_dir)
 
 
 def superseded(spark: SparkSession, table_dir: str) -> str:
     """List the files and folders of a kept table that its newest version no longer uses."""
-    return "\n".join(_any_table(spark, table_dir).superseded())
+    return "\n".join(Versions(spark, table_dir).superseded())
 
 
 def stream_refresh(

@@ -9,7 +9,8 @@ from cohortcast.frames import stack
 from cohortcast.functions.money import total
 from cohortcast.jobs.alerts import Run
 from cohortcast.operators.joins import join_lookup
-from cohortcast.schemas import COUNT, LINES, TEXT, TableSpec, extended, schema
+from cohortcast.schemas import COUNT, LINES, TEXT, extended, schema
+from cohortcast.sinks.log import Log
 from cohortcast.sinks.table import Table
 from cohortcast.sources.csv_records import is_accepted, parse_lines
 from cohortcast.workspace import frozen
@@ -32,7 +33,7 @@ def _per_file(entries: DataFrame) -> DataFrame:
 
 
 class FeedStore:
-    """Everything loaded from one feed: the tables `accepted`, `quarantine` and `ledger`.
+    """Everything loaded from one feed: the logs `accepted`, `quarantine` and `ledger`.
 
     Loads are numbered, and the ledger is written last. A load that was stopped halfway is
     therefore repeated under the same number, which replaces whatever it had left behind.
@@ -49,14 +50,13 @@ class FeedStore:
         self.fields = fields
         self.key = key
         typed = extended(fields, load_no=COUNT, file_name=TEXT, line_id=COUNT)
-        self.accepted = Table(spark, f"{folder}/accepted", TableSpec(typed))
-        rejected = extended(LINES, reject_reason=TEXT)
-        self.quarantine = Table(spark, f"{folder}/quarantine", TableSpec(rejected))
-        self.ledger = Table(spark, f"{folder}/ledger", TableSpec(LEDGER))
+        self.accepted = Log(spark, f"{folder}/accepted", typed)
+        self.quarantine = Log(spark, f"{folder}/quarantine", extended(LINES, reject_reason=TEXT))
+        self.ledger = Log(spark, f"{folder}/ledger", LEDGER)
 
     def n_loads(self) -> int:
         """How many loads are complete."""
-        return len(self.ledger.current().parts)
+        return len(self.ledger.labels())
 
     def load(self, lines: DataFrame) -> "FeedStore":
         """Load the files among `lines` that the ledger does not have yet."""
@@ -76,9 +76,9 @@ class FeedStore:
         parsed = parsed.withColumn("line", F.when(F.isnotnull("reject_reason"), F.col("line")))
         with Run("csv_import").step("load"), frozen(parsed) as parsed:
             accepted = parsed.where(is_accepted()).withColumn("load_no", F.lit(load_no))
-            self.accepted.replace_labels(accepted, [load_no])
-            self.quarantine.replace_labels(parsed.dropna(subset="reject_reason"), [load_no])
-            self.ledger.replace_labels(self._ledger_rows(parsed), [load_no])
+            self.accepted.put(accepted, load_no)
+            self.quarantine.put(parsed.dropna(subset="reject_reason"), load_no)
+            self.ledger.put(self._ledger_rows(parsed), load_no)
 
     def _ledger_rows(self, parsed: DataFrame) -> DataFrame:
         field_of_type = {field.dataType: F.col(field.name) for field in self.fields}
@@ -109,5 +109,5 @@ class FeedStore:
     def unmerged(self, target: Table) -> tuple[DataFrame, dict]:
         """The accepted rows that `target` has not taken in, and the note to store once it has."""
         note = f"loads_merged_from {self.folder}"
-        loads = range(target.current().notes.get(note, 0), self.n_loads())
+        loads = range(target.notes().get(note, 0), self.n_loads())
         return self.accepted.read(loads), {note: loads.stop}

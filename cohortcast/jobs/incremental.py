@@ -38,7 +38,7 @@ def refresh_changed(
     run = Run("incremental_refresh")
     calc_dt = F.col("calc_dt")
     marks = []
-    if noted := target.current().notes.get(PROGRESS_NOTE):
+    if noted := target.notes().get(PROGRESS_NOTE):
         marks.append(datetime.fromisoformat(noted))
         revisions = revisions.where(calc_dt.isNull() | (calc_dt >= wall_clock(marks[0] - lookback)))
     if until:

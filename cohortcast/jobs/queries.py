@@ -1,7 +1,8 @@
 """The jobs as named queries: each runs on working copies and returns what it then reads back.
 
 The tables in `data_dir` are never changed, so these show what a job would do. The working copies
-lie in the shared folder. To run a job for real, call it with your own tables or use its command.
+lie in the shared folder, or in `target_dir`, where a later run carries on from them. To run a job
+for real, call it with your own tables or use its command.
 """
 
 from collections.abc import Sequence
@@ -20,10 +21,12 @@ from cohortcast.operators.cohorts import registered
 from cohortcast.operators.payments import counted_payments
 from cohortcast.operators.scoring import score, stamped
 from cohortcast.periods import AS_OF, KPI_MONTH, month_ends
+from cohortcast.rules import LIMITS, Limits
 from cohortcast.sinks.constraints import violations
 from cohortcast.sources.folder import DataFolder
 from cohortcast.workspace import scratch_folder
 
+MID_JUNE = date(2026, 6, 17)
 # Before the feed began, and then around an outage and a faulty model run in May 2026.
 INCIDENT_RUNS = (
     datetime(2025, 12, 31, 12),
@@ -41,11 +44,11 @@ def _loaded(spark: SparkSession, data: DataFolder, feed: str) -> FeedStore:
 
 
 def publish_coefficients(
-    spark: SparkSession, data_dir: str, kpi_dt: date = date(2026, 6, 17)
+    spark: SparkSession, data_dir: str, kpi_dt: date = MID_JUNE, target_dir: str | None = None
 ) -> DataFrame:
     """The coefficient history after the monthly job has refitted the month of `kpi_dt`."""
     data = DataFolder(spark, data_dir)
-    history = working_copy(data.coefficients, schemas.HISTORY_TABLE)
+    history = working_copy(data.coefficients, schemas.HISTORY_TABLE, target_dir)
     monthly.publish_month(data.users, data.payments, kpi_dt, history)
     return history.read()
 
@@ -55,19 +58,26 @@ def backfill_coefficients(
     data_dir: str,
     first_month: date = date(2025, 10, 1),
     last_month: date = KPI_MONTH,
+    target_dir: str | None = None,
 ) -> DataFrame:
     """The coefficient history after a range of months has been rebuilt in one run."""
     data = DataFolder(spark, data_dir)
-    history = working_copy(data.coefficients, schemas.HISTORY_TABLE)
+    history = working_copy(data.coefficients, schemas.HISTORY_TABLE, target_dir)
     monthly.backfill(data.users, data.payments, first_month, last_month, history)
     return history.read()
 
 
-def gated_refresh(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def gated_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    target_dir: str | None = None,
+    limits: Limits = LIMITS,
+) -> DataFrame:
     """The published projections after the hourly job; unchanged if any check fails."""
     data = DataFolder(spark, data_dir)
-    target = working_copy(data.projections, schemas.PROJECTION_TABLE)
-    hourly.refresh(data.revisions, data.users, data.coefficients, target, as_of)
+    target = working_copy(data.projections, schemas.PROJECTION_TABLE, target_dir)
+    hourly.refresh(data.revisions, data.users, data.coefficients, target, as_of, limits)
     return target.read()
 
 

@@ -15,17 +15,8 @@ from cohortcast.jobs.alerts import Run
 from cohortcast.operators.quality import Verdict
 from cohortcast.periods import as_utc
 from cohortcast.rules import LIMITS, RULES, Limits, Rules
-from cohortcast.schemas import (
-    COUNT,
-    FINDINGS,
-    INSTANT,
-    MONEY_TOTAL,
-    TEXT,
-    TableSpec,
-    extended,
-    schema,
-)
-from cohortcast.sinks.table import Table
+from cohortcast.schemas import COUNT, FINDINGS, INSTANT, MONEY_TOTAL, TEXT, extended, schema
+from cohortcast.sinks.log import Log
 from cohortcast.sinks.target import Target
 
 RUNS = schema(
@@ -47,15 +38,15 @@ def failure_rows(spark: SparkSession, verdict: Verdict, run_at: datetime) -> Dat
 
 
 class RunLog:
-    """The tables `runs` and `failures` under `folder`."""
+    """The logs `runs` and `failures` under `folder`."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.runs = Table(spark, f"{folder}/runs", TableSpec(RUNS))
-        self.failures = Table(spark, f"{folder}/failures", TableSpec(FAILURES))
+        self.runs = Log(spark, f"{folder}/runs", RUNS)
+        self.failures = Log(spark, f"{folder}/failures", FAILURES)
 
     def has(self, run_at: datetime) -> bool:
         """Whether the run at this time is done."""
-        return as_utc(run_at).isoformat() in self.runs.current().parts
+        return as_utc(run_at).isoformat() in self.runs.labels()
 
     def record(self, run_at: datetime, verdict: Verdict, target: Target) -> None:
         """Log a run once. Its row in `runs` is written last and marks it as done."""
@@ -71,7 +62,7 @@ class RunLog:
         )
         with Run(hourly.JOB, run_at).step("log"):
             if not verdict.passed:
-                self.failures.append(failure_rows(self.runs.spark, verdict, run_at), label)
+                self.failures.append(failure_rows(run.sparkSession, verdict, run_at), label)
             self.runs.append(run.toDF(*RUNS.names), label)
 
 

@@ -41,13 +41,19 @@ def load_if_clean(rows: DataFrame, table: Table) -> DataFrame:
     return found
 
 
+def seeded(table: Table, rows: DataFrame) -> Table:
+    """`table`, which starts out with `rows` unless it exists already."""
+    if not table.exists():
+        table.overwrite(rows)
+    return table
+
+
 def scratch_table(spark: SparkSession, spec: TableSpec) -> Table:
     """A table in the shared folder that does not exist yet."""
     return Table(spark, scratch_folder(spark).path, spec)
 
 
-def working_copy(rows: DataFrame, spec: TableSpec) -> Table:
-    """A new table in the shared folder that starts out with `rows`."""
-    table = scratch_table(rows.sparkSession, spec)
-    table.overwrite(rows)
-    return table
+def working_copy(rows: DataFrame, spec: TableSpec, path: str | None = None) -> Table:
+    """The table at `path`, or a new one in the shared folder, `seeded` with `rows`."""
+    spark = rows.sparkSession
+    return seeded(Table(spark, path, spec) if path else scratch_table(spark, spec), rows)

@@ -1 +1 @@
-"""All-or-nothing writers for Parquet tables and the operational database."""
+"""All-or-nothing writers for Parquet tables, logs and the operational database."""

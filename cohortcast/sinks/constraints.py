@@ -33,8 +33,6 @@ def violations(rows: DataFrame, key: Sequence[str], required: Sequence[str] = ()
 
 def enforce(rows: DataFrame, spec: TableSpec) -> None:
     """Raise `ConstraintViolation`, with a few examples, unless `rows` may enter the table."""
-    if not spec.key and not spec.required:
-        return
     found = violations(rows, spec.key, spec.required)
     examples = found.orderBy("violation", *spec.key).take(EXAMPLES_IN_ERROR)
     if examples:

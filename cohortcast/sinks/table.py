@@ -1,39 +1,22 @@
-"""A Parquet table that a write changes entirely or not at all.
+"""A Parquet table whose writes are checked against its key and applied entirely or not at all."""
 
-Spark's overwrite modes delete before they add, so a stopped job could leave half a month behind.
-Here Spark always writes to a new folder, and a small numbered file then lists the folders that
-make up the table. Readers follow the newest list, so they never see a write in progress, and a
-DataFrame that was read before a write stays valid after it. A table takes one writer at a time.
-"""
-
-import json
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass, field
+from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from cohortcast.files import Files
-from cohortcast.frames import conform, from_values
+from cohortcast.frames import conform
 from cohortcast.schemas import TableSpec
 from cohortcast.sinks.constraints import enforce
+from cohortcast.sinks.versions import Versions
 
 NULL_PARTITION = "null"
 SLICES_PER_PARTITION = 32
 
 
-@dataclass
-class Version:
-    """One state of a table: its folders by label, and what its writer noted with them."""
-
-    number: int = 0
-    parts: dict[str, str] = field(default_factory=dict)
-    notes: dict = field(default_factory=dict)
-
-
-def _label(value: object) -> str:
-    return NULL_PARTITION if value is None else str(value)
+def _labels(values: Iterable[date | None]) -> set[str]:
+    return {NULL_PARTITION if value is None else str(value) for value in values}
 
 
 def _writer(rows: DataFrame, partition_by: str | None) -> DataFrameWriter:
@@ -49,72 +32,60 @@ def _writer(rows: DataFrame, partition_by: str | None) -> DataFrameWriter:
 
 
 class Table:
-    """The table described by `spec` and stored under `path`."""
+    """The table described by `spec` and stored under `path`.
+
+    A write can carry `notes`, which are stored in the same step, to record a job's progress.
+    """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
         self.spark = spark
-        self.path = str(path).rstrip("/")
+        self.path = str(path)
         self.spec = spec
-        self._files = Files(spark, self.path)
-        self._versions = f"{self.path}/_versions"
-
-    def current(self) -> Version:
-        """The newest version; number 0 if the table does not exist yet."""
-        newest = next(self._files.names_descending(self._versions), None)
-        if newest is None:
-            return Version()
-        return Version(**json.loads(self._files.read_text(f"{self._versions}/{newest}")))
+        self.versions = Versions(spark, path)
 
     def exists(self) -> bool:
         """Whether the table has been created or written."""
-        return self.current().number > 0
+        return self.versions.current().number > 0
 
     def create_if_absent(self) -> bool:
         """Create the table empty, leaving an existing one alone. True if it was created."""
         absent = not self.exists()
         if absent:
-            self._publish(self._base_version())
+            with self.versions.changing() as version:
+                version.parts = {}
         return absent
 
-    def folders(self) -> list[str]:
-        """The Parquet folders that make up the table now, for readers that lack its `spec`."""
-        return [f"{self.path}/{folder}" for folder in self.current().parts.values()]
+    def read(self, values: Iterable[date | None] | None = None) -> DataFrame:
+        """All rows, or only those with the given values of the partition column."""
+        parts = self.versions.current().parts
+        wanted = parts.keys() if values is None else parts.keys() & _labels(values)
+        return self._scan(parts[label] for label in sorted(wanted))
 
-    def read(self, labels: Iterable[object] | None = None) -> DataFrame:
-        """All rows, or only those of the given partition values or appended labels."""
-        parts = self.current().parts
-        wanted = parts if labels is None else {_label(label) for label in labels}
-        return self._scan([folder for label, folder in parts.items() if label in wanted])
+    def notes(self) -> dict:
+        """Everything that writes have noted so far."""
+        return self.versions.current().notes
+
+    def note(self, notes: dict) -> None:
+        """Record progress that changed no row."""
+        if notes.items() - self.notes().items():
+            with self.versions.changing() as version:
+                version.notes.update(notes)
 
     def overwrite(self, rows: DataFrame, notes: dict | None = None) -> None:
-        """Replace all rows. `notes` are stored in the same step, to record a job's progress."""
-        with self._next_version(notes) as version:
-            if self.spec.partition_by:
-                version.parts = self._write_partitions(rows)
-            else:
-                version.parts = {"all": self._write(rows)}
-
-    def append(self, rows: DataFrame, label: object) -> None:
-        """Add `rows` to a log, unless an earlier call already added rows under `label`."""
-        if _label(label) not in self.current().parts:
-            self.replace_labels(rows, [label])
-
-    def replace_labels(self, rows: DataFrame, labels: list[object]) -> None:
-        """Put `rows`, under the last of `labels`, in the place of what was appended under them."""
-        if self.spec.key or self.spec.partition_by:
-            raise ValueError("only a table without key and partitions can be used as a log")
-        with self._next_version() as version:
-            for label in labels:
-                version.parts.pop(_label(label), None)
-            version.parts[_label(labels[-1])] = self._write(rows)
+        """Replace all rows."""
+        with self.versions.changing(notes) as version:
+            folder = self._store_checked(rows)
+            version.parts = self._partitions(folder) if self.spec.partition_by else {"all": folder}
 
     def replace_partitions(
-        self, rows: DataFrame, values: Iterable[object], notes: dict | None = None
+        self, rows: DataFrame, values: Iterable[date | None], notes: dict | None = None
     ) -> None:
         """Make `rows` the whole content of the given partitions, and leave the others as is."""
-        labels = {_label(value) for value in values}
-        with self._next_version(notes) as version:
-            written = self._write_partitions(rows)
+        if not self.spec.partition_by:
+            raise ValueError("the table has no partitions")
+        labels = _labels(values)
+        with self.versions.changing(notes) as version:
+            written = self._partitions(self._store_checked(rows))
             if strays := sorted(written.keys() - labels):
                 raise ValueError(f"rows for partitions that are not being replaced: {strays}")
             kept = {label: folder for label, folder in version.parts.items() if label not in labels}
@@ -128,76 +99,25 @@ class Table:
         """
         if not self.spec.key or self.spec.partition_by:
             raise ValueError("only a table with a key and without partitions takes upserts")
-        with self._next_version(notes) as version:
-            parts = {"upserted": self._write(rows)}
+        with self.versions.changing(notes) as version:
+            parts = {"upserted": self._store_checked(rows)}
             if version.parts:
                 stored, fresh = self._scan(version.parts.values()), self._scan(parts.values())
                 untouched = stored.join(fresh, list(self.spec.key), "left_anti")
-                parts["untouched"] = self._write(untouched, check=False)
+                parts["untouched"] = self.versions.store(untouched.write)
             version.parts = parts
 
-    def note(self, notes: dict) -> None:
-        """Record progress that changed no row."""
-        version = self._base_version()
-        if notes.items() - version.notes.items():
-            version.notes.update(notes)
-            self._publish(version)
-
-    def superseded(self) -> list[str]:
-        """The older versions, and the folders that only they or stopped writes have used.
-
-        Nothing here removes them, since a reader may still hold an older version. They are for
-        a retention job to clear while no write is in progress.
-        """
-        in_use = {folder.split("/")[1] for folder in self.current().parts.values()}
-        stored = self._files.names_descending(f"{self.path}/data")
-        older = list(self._files.names_descending(self._versions))[1:]
-        return [
-            *[f"{self.path}/data/{name}" for name in stored if name not in in_use],
-            *[f"{self._versions}/{name}" for name in older],
-        ]
-
-    def _base_version(self) -> Version:
-        """The version that a write builds on. A new table must not hide somebody else's files."""
-        version = self.current()
-        if version.number == 0 and set(self._files.names_descending(self.path)) - {"data"}:
-            raise FileExistsError(f"{self.path} holds other files; copy them into a new table")
-        return version
-
-    @contextmanager
-    def _next_version(self, notes: dict | None = None) -> Iterator[Version]:
-        version = self._base_version()
-        yield version
-        version.notes.update(notes or {})
-        self._publish(version)
-
-    def _publish(self, version: Version) -> None:
-        version.number += 1
-        name = f"{version.number:012d}.json"
-        self._files.create_text(self._versions, name, json.dumps(vars(version)))
-
     def _scan(self, folders: Iterable[str]) -> DataFrame:
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        if not paths:
-            return from_values(self.spark, [], self.spec.schema)
-        return self.spark.read.schema(self.spec.schema).parquet(*paths)
+        return self.versions.scan(folders, self.spec.schema)
 
-    def _write(self, rows: DataFrame, check: bool = True) -> str:
+    def _store_checked(self, rows: DataFrame) -> str:
         """Store `rows` where no reader looks yet, check them there, and return the folder."""
         rows = conform(rows, self.spec.schema, self.spec.defaults)
-        writer = _writer(rows, self.spec.partition_by)
-        draft = self._files.new_folder(f"{self.path}/data")
-        folder = draft.path.removeprefix(f"{self.path}/")
-        try:
-            writer.parquet(draft.path)
-            if check:
-                enforce(self._scan([folder]), self.spec)
-        except Exception:
-            draft.discard()
-            raise
+        folder = self.versions.store(_writer(rows, self.spec.partition_by))
+        if self.spec.key or self.spec.required:
+            enforce(self._scan([folder]), self.spec)
         return folder
 
-    def _write_partitions(self, rows: DataFrame) -> dict[str, str]:
-        folder = self._write(rows)
-        names = self._files.names_descending(f"{self.path}/{folder}")
+    def _partitions(self, folder: str) -> dict[str, str]:
+        names = self.versions.subfolders(folder)
         return {name.removeprefix("part="): f"{folder}/{name}" for name in names}

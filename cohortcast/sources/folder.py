@@ -7,13 +7,16 @@ from pyspark.sql.types import StructType
 
 from cohortcast import schemas
 from cohortcast.frames import conform
-from cohortcast.sinks.table import Table
+from cohortcast.sinks.versions import Versions
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Plain Parquet, or a table that one of the jobs keeps, against a declared schema."""
-    kept = Table(spark, path, schemas.TableSpec(schema))
-    return kept.read() if kept.exists() else conform(spark.read.parquet(path), schema)
+def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Plain Parquet, or a table that one of the jobs keeps, against a declared schema if any."""
+    versions = Versions(spark, path)
+    if (newest := versions.current()).number:
+        return versions.scan(newest.parts.values(), schema)
+    rows = spark.read.parquet(path)
+    return conform(rows, schema) if schema else rows
 
 
 class DataFolder:

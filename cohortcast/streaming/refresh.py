@@ -12,6 +12,7 @@ from cohortcast.operators.revisions import current_revisions
 from cohortcast.periods import now
 from cohortcast.rules import LIMITS, RULES, Limits, Rules
 from cohortcast.schemas import REVISIONS, TableSpec
+from cohortcast.sinks.log import Log
 from cohortcast.sinks.table import Table
 from cohortcast.streaming.job import StreamingJob
 
@@ -44,7 +45,7 @@ class ProjectionRefresh(StreamingJob):
         self._clock, self._limits, self._rules = clock, limits, rules
         self.target = target
         self.revisions = Table(target.spark, f"{folder}/current_revisions", TableSpec(REVISIONS))
-        self.failures = Table(target.spark, f"{folder}/failures", TableSpec(FAILURES))
+        self.failures = Log(target.spark, f"{folder}/failures", FAILURES)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         seen = self.revisions.read().union(conform(batch, REVISIONS))
@@ -60,4 +61,4 @@ class ProjectionRefresh(StreamingJob):
     def published(self) -> DataFrame:
         """The target if it reflects every revision taken in; no rows while the gate is closed."""
         rows = self.target.read()
-        return rows if self.revisions.current().notes.get("published") else rows.limit(0)
+        return rows if self.revisions.notes().get("published") else rows.limit(0)

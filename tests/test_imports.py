@@ -102,9 +102,9 @@ def test_the_last_delivered_line_of_an_account_wins(spark, make, landing):
     assert values(changes, "user_id", "outcome") == [("ann", "updated"), ("cat", "inserted")]
     assert values(users.read())[0] == ("ann", "DE", None, None, None)
     assert values(store.quarantine.read(), "line", "reject_reason") == [(",FR,,,", "key")]
-    merged = users.current()
+    merged = users.versions.current()
     assert merges.merge_users(store, users).isEmpty()
-    assert users.current() == merged
+    assert users.versions.current() == merged
 
 
 def test_a_delivered_payment_replaces_only_a_row_that_it_precedes(
@@ -116,7 +116,7 @@ def test_a_delivered_payment_replaces_only_a_row_that_it_precedes(
         (None, "ann", "5.00", "completed", None),
     )
     counted = working_copy(counted_payments(stored), merges.COUNTED_TABLE)
-    january = counted.current().parts["2026-01-01"]
+    january = counted.versions.current().parts["2026-01-01"]
     delivery = make.lines(
         "payments.csv",
         "moved,bob,6.00,completed,2026-02-28",
@@ -137,4 +137,4 @@ def test_a_delivered_payment_replaces_only_a_row_that_it_precedes(
         ("new", "bob", "8.00", "2026-02-01"),
         (None, "bob", "7.00", "2026-02-01"),
     ]
-    assert counted.current().parts["2026-01-01"] == january
+    assert counted.versions.current().parts["2026-01-01"] == january

@@ -5,13 +5,15 @@ from datetime import UTC, date, datetime, timedelta
 
 import pytest
 
-from cohortcast import schemas
+from cohortcast import Limits, schemas
 from cohortcast.jobs import alerts, hourly, incremental, monthly, run_log, snapshots
 from cohortcast.jobs.database import outputs_in, sync
+from cohortcast.jobs.queries import gated_refresh
 from cohortcast.jobs.tables import Outputs
 from cohortcast.operators import quality
 from cohortcast.sinks.database import DatabaseTable
 from cohortcast.sinks.table import Table
+from cohortcast.sources.folder import DataFolder
 from tests.example import HALF_IN_JUNE, JUNE, PAYMENTS, REVISIONS, RULES, RUN_AT, SCORES, USERS
 from tests.rows import values
 
@@ -41,11 +43,17 @@ def test_monthly_then_hourly_twice_gives_the_worked_example(outputs, make):
         assert values(outputs.projections.read()) == [(*row, "2026-06-03 12:00") for row in SCORES]
 
 
+def test_a_trial_run_carries_on_from_its_target(spark, sample_dir, tmp_path):
+    published = values(gated_refresh(spark, sample_dir, target_dir=tmp_path))
+    blocked = gated_refresh(spark, sample_dir, target_dir=tmp_path, limits=Limits(max_usd=1))
+    assert values(blocked) == published != values(DataFolder(spark, sample_dir).projections)
+
+
 def test_a_failed_check_writes_nothing_and_alerts(outputs, scoring, make, caplog):
     outputs.projections.overwrite(make.projections(DEPARTED))
     verdict = hourly.refresh(*scoring(FAULTY), outputs.projections, RUN_AT)
     assert [failure.check_name for failure in verdict.failures] == ["negative"]
-    assert outputs.projections.current().number == 1
+    assert outputs.projections.versions.current().number == 1
     (alert,) = [record for record in caplog.records if record.name == alerts.LOGGER.name]
     assert (alert.job, alert.step) == ("hourly_refresh", "validate")
     assert alert.run_at == RUN_AT.replace(tzinfo=UTC)
@@ -91,15 +99,15 @@ def test_a_crash_names_its_job_and_step(outputs, make, stop_before_commit):
 def test_a_restatement_rewrites_only_the_months_that_moved(outputs, make):
     users, months = make.users(*USERS), (date(2026, 4, 1), JUNE)
     monthly.backfill(users, make.payments(*PAYMENTS), *months, outputs.history)
-    before = outputs.history.current().parts
+    before = outputs.history.versions.current().parts
     payments = make.payments(*PAYMENTS, ("late", "bob", "25.00", "completed", "2026-05-01"))
 
     changes = monthly.restate(users, payments, *months, outputs.history)
     assert values(changes)[0] == ("2026-06-01", "", "", "", "0.2750", "0.4000", 3, 3)
-    after = outputs.history.current()
+    after = outputs.history.versions.current()
     assert [month for month in before if before[month] != after.parts[month]] == ["2026-06-01"]
     assert monthly.restate(users, payments, *months, outputs.history).isEmpty()
-    assert outputs.history.current() == after
+    assert outputs.history.versions.current() == after
 
 
 def test_catching_up_after_a_stop_logs_each_run_once(spark, outputs, scoring, stop_before_commit):
@@ -137,10 +145,10 @@ def test_an_incremental_run_writes_only_what_moved(spark, scoring, tmp_path):
         ("new2", "inserted", None, 20.0, None, "30.00"),
         ("new3", "inserted", None, 8.2, None, "12.30"),
     ]
-    stored = target.current().parts
+    stored = target.versions.current().parts
     same_value = ("new1", 40.0, "2026-06-04")
     assert incremental.refresh_changed(*scoring(same_value), target).isEmpty()
-    assert target.current().parts == stored
+    assert target.versions.current().parts == stored
 
 
 def test_an_incremental_run_sees_late_revisions_within_its_lookback(spark, scoring, make, tmp_path):

@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from cohortcast import fit, schemas
 from cohortcast.jobs.imports import FeedStore
+from cohortcast.sinks.log import Log
 from cohortcast.sinks.table import Table
 from cohortcast.sources.csv_files import watch_lines
 from cohortcast.sources.streams import watch_table
@@ -162,5 +163,4 @@ def test_folding_old_batches_changes_no_answer(spark, make, tmp_path, monkeypatc
         event = make.payments(("p", "ann", "1.00", "completed", f"2026-06-0{day}"))
         changes = counted.advance(batch_id, event)
     assert values(changes, "pay_date", "sign") == [("2026-06-05", 1), ("2026-06-07", -1)]
-    journal = Table(spark, tmp_path, schemas.TableSpec(counted.ENTRIES))
-    assert len(journal.current().parts) == 2
+    assert sorted(Log(spark, tmp_path, counted.ENTRIES).labels()) == ["2", "3"]

@@ -12,6 +12,7 @@ from cohortcast.files import Files
 from cohortcast.jobs.tables import load_if_clean
 from cohortcast.sinks.constraints import ConstraintViolation
 from cohortcast.sinks.database import DatabaseTable
+from cohortcast.sinks.log import Log
 from cohortcast.sinks.table import Table
 from cohortcast.sources.folder import read_table
 from tests.example import JUNE
@@ -144,13 +145,13 @@ def test_rows_outside_the_replaced_months_are_refused(history, make):
 def test_a_folder_is_superseded_once_no_month_uses_it(history, make):
     (first,) = Path(history.path, "data").iterdir()
     history.replace_partitions(make.coefficients(NEW_JUNE_ROW), [JUNE])
-    assert [Path(path).name for path in history.superseded()] == ["000000000001.json"]
+    assert [Path(path).name for path in history.versions.superseded()] == ["000000000001.json"]
     history.replace_partitions(make.coefficients(MAY_ROW), [MAY])
-    assert [path for path in map(Path, history.superseded()) if path.is_dir()] == [first]
+    assert [path for path in map(Path, history.versions.superseded()) if path.is_dir()] == [first]
 
 
 def test_a_log_takes_each_label_once(spark, make, tmp_path):
-    log = Table(spark, tmp_path / "log", schemas.TableSpec(schemas.PROJECTIONS))
+    log = Log(spark, tmp_path / "log", schemas.PROJECTIONS)
     for label, row in [(0, ANN), (0, BOB), (1, ANN)]:
         log.append(make.projections(row), label)
     assert values(log.read(), "user_id") == [("ann",), ("ann",)]
