@@ -16,7 +16,7 @@ from cohortcast.functions.times import (
     slot_number,
     wall_clock,
 )
-from cohortcast.operators.cohorts import registered
+from cohortcast.operators.cohorts import essentials, registered
 from cohortcast.operators.payments import counted_payments
 from cohortcast.operators.revenue import is_buyer, per_user, revenue_through
 from cohortcast.operators.revisions import current_revisions
@@ -137,7 +137,7 @@ def coverage(
         "rev_1m": revenue_through(rules.base_day),
         "last_charge": F.max(F.when(is_charge, F.col("pay_date"))),
     }
-    cohort = registered(users).select("user_id", "reg_date", "reg_month", by)
+    cohort = essentials(registered(users), [by])
     forecast = revisions.groupBy("user_id").agg(
         F.count("*").alias("n_revisions"), F.max("calc_dt").cast("date").alias("last_revision")
     )

@@ -9,7 +9,7 @@ from cohortcast.frames import listed, stack
 from cohortcast.functions.money import growth_coefficient, or_zero, total, total_where
 from cohortcast.functions.times import day_offset, in_horizon, seconds_between, wall_clock
 from cohortcast.operators.coefficients import buyer_cells, cell_coefficients, differs, side_by_side
-from cohortcast.operators.cohorts import mature_cohort, registered, with_registration
+from cohortcast.operators.cohorts import essentials, mature_cohort, registered, with_registration
 from cohortcast.operators.payments import (
     PRECEDENCE,
     by_payment_id,
@@ -194,7 +194,8 @@ def refund_impact(
     counted = ids.where(F.col("kept.pay_date") >= since).select(
         "kept.*", F.explode(counts_in).alias("fit")
     )
-    revenue = per_user(mature_cohort(users, kpi_dt, rules), counted, horizons(rules), by=["fit"])
+    cohort = essentials(mature_cohort(users, kpi_dt, rules), rules.attributes)
+    revenue = per_user(cohort, counted, horizons(rules), by=["fit"])
     cells = buyer_cells(revenue.where(is_buyer()), ["fit", *rules.attributes])
     figures = [
         F.max(F.when(F.col("fit") == fit, F.col(column))).alias(f"{fit}_{figure}")

@@ -15,6 +15,7 @@ from types import UnionType
 from typing import Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cohortcast import commands
 from cohortcast.catalog import named_queries, public_functions
@@ -97,12 +98,22 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
+def _export(rows: DataFrame, folder: str, file_format: str) -> None:
+    """Write all rows. In CSV, lists become JSON and text keeps its surrounding spaces."""
+    if file_format != "csv":
+        rows.write.save(folder, file_format)
+        return
+    lists = {name: F.to_json(name) for name, kind in rows.dtypes if kind.startswith("array")}
+    untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    rows.withColumns(lists).write.csv(folder, header=True, escape='"', **untrimmed)
+
+
 def _deliver(result: DataFrame | str | None, options: dict) -> None:
     if not isinstance(result, DataFrame):
         if result:
             print(result)
     elif options["out"]:
-        result.write.save(options["out"], options["format"], header=True)
+        _export(result, options["out"], options["format"])
     else:
         result.show(truncate=60)
 

@@ -17,6 +17,12 @@ from cohortcast.workspace import checkpoint
 PROGRESS_NOTE = "revisions_taken_until"
 
 
+def _newest_time(revisions: DataFrame, run_at: datetime) -> datetime | None:
+    """The newest time that has passed. A misdated revision must not move the mark beyond today."""
+    past = revisions.where(F.col("calc_dt") <= wall_clock(run_at))
+    return past.agg(F.max("calc_dt")).first()[0]
+
+
 def refresh_changed(
     revisions: DataFrame,
     users: DataFrame,
@@ -45,7 +51,7 @@ def refresh_changed(
         revisions = revisions.where(calc_dt < wall_clock(until))
 
     with run.step("score"):
-        if reached := until or revisions.agg(F.max(calc_dt)).first()[0]:
+        if reached := until or _newest_time(revisions, run.run_at):
             marks.append(as_utc(reached))
         scores = score(revisions, users, coefficients, rules)
         changes = checkpoint(changed_rows(scores, target.read(), ["user_id"], ["forecast_1m_usd"]))

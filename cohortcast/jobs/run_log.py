@@ -44,12 +44,12 @@ class RunLog:
         self.runs = Log(spark, f"{folder}/runs", RUNS)
         self.failures = Log(spark, f"{folder}/failures", FAILURES)
 
-    def has(self, run_at: datetime) -> bool:
-        """Whether the run at this time is done."""
-        return as_utc(run_at).isoformat() in self.runs.labels()
+    def run_times(self) -> set[datetime]:
+        """The times of the runs that are done."""
+        return set(map(datetime.fromisoformat, self.runs.labels()))
 
     def record(self, run_at: datetime, verdict: Verdict, target: Target) -> None:
-        """Log a run once. Its row in `runs` is written last and marks it as done."""
+        """Log a run's latest outcome. Its row in `runs` is written last and marks it as done."""
         label = as_utc(run_at).isoformat()
         run = target.read().agg(
             instant(run_at),
@@ -62,8 +62,8 @@ class RunLog:
         )
         with Run(hourly.JOB, run_at).step("log"):
             if not verdict.passed:
-                self.failures.append(failure_rows(run.sparkSession, verdict, run_at), label)
-            self.runs.append(run.toDF(*RUNS.names), label)
+                self.failures.put(failure_rows(run.sparkSession, verdict, run_at), label)
+            self.runs.put(run.toDF(*RUNS.names), label)
 
 
 def catch_up(
@@ -80,11 +80,14 @@ def catch_up(
 
     A run sees the revisions made by its time and those without one. A blocked run does not stop
     later ones. A run that was stopped before it was logged is simply made again.
+    A run that lies before a logged one is refused, as it would publish outdated projections.
     """
+    done = log.run_times()
+    missed = sorted(set(map(as_utc, run_times)) - done)
+    if missed and done and missed[0] < max(done):
+        raise ValueError(f"the run at {missed[0]} lies before the logged one at {max(done)}")
     verdicts = []
-    for run_at in sorted(map(as_utc, run_times)):
-        if log.has(run_at):
-            continue
+    for run_at in missed:
         known = revisions.where(F.isnull("calc_dt") | (F.col("calc_dt") <= wall_clock(run_at)))
         verdicts.append(hourly.refresh(known, users, coefficients, target, run_at, limits, rules))
         log.record(run_at, verdicts[-1], target)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortcast.functions.money import or_zero, ratio, total_where
 from cohortcast.functions.times import day_offset, in_horizon
 from cohortcast.models.regression import activity, exposure, with_prediction, with_signals
-from cohortcast.operators.cohorts import registered
+from cohortcast.operators.cohorts import essentials, registered
 from cohortcast.operators.payments import counted_payments
 from cohortcast.operators.revenue import (
     horizon_payments,
@@ -52,8 +52,8 @@ def _at_age(
     """The users registered before `before` as they were on their `cutoff_day`, with `outcomes`."""
     measures = activity(cutoff_day - F.col("day_offset"), cutoff_day + 1) | outcomes
     counted = horizon_payments(payments, None, before, rules)
-    observed = per_user(registered(users, before=before), counted, measures, how="left")
-    return with_signals(checkpoint(observed))
+    cohort = essentials(registered(users, before=before), rules.attributes)
+    return with_signals(checkpoint(per_user(cohort, counted, measures, how="left")))
 
 
 def first_month_revenue(
@@ -148,7 +148,8 @@ def next_period_revenue(
         "now": _snapshot(start, n_months),
     }
     counted = counted_payments(payments, rules, before=shift_month(start, n_months))
-    both = checkpoint(per_user(registered(users, before=start), counted, snapshots, "left"))
+    cohort = essentials(registered(users, before=start), rules.attributes)
+    both = checkpoint(per_user(cohort, counted, snapshots, how="left"))
 
     def as_of(name: str) -> DataFrame:
         last_usd = F.col("then.future_usd").alias("last_usd")

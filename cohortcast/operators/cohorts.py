@@ -45,6 +45,11 @@ def newcomers(users: DataFrame, kpi_dt: date) -> DataFrame:
     return registered(users, month_of(kpi_dt), shift_month(kpi_dt, 1))
 
 
+def essentials(cohort: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """Only the id, the registration date and month, and the given `attributes` of each user."""
+    return cohort.select("user_id", *attributes, "reg_date", "reg_month")
+
+
 def cohort_lags(rules: Rules = RULES) -> range:
     """How many months after their registration month a user feeds a fit: four and five."""
     oldest, newest = rules.cohort_months

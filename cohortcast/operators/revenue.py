@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortcast.functions.money import or_zero
 from cohortcast.functions.times import day_offset, in_horizon
-from cohortcast.operators.cohorts import registered
+from cohortcast.operators.cohorts import essentials, registered
 from cohortcast.operators.joins import heavy_keys, join_salted
 from cohortcast.operators.payments import counted_payments
 from cohortcast.periods import cohort_window
@@ -70,7 +70,8 @@ def per_user(
     """The rows of `cohort` with `measures` aggregated over each user's days.
 
     `by` names columns of `payments` that split a user into several rows. The aggregate keeps
-    the partitioning of the join, so it adds no shuffle.
+    the partitioning of the join, so it adds no shuffle. It groups by all columns of `cohort`,
+    which Spark then cannot prune, so pass only those that are needed.
     """
     days = user_days(cohort, payments, how, by)
     aggregates = [measure.alias(name) for name, measure in measures.items()]
@@ -115,7 +116,8 @@ def buyers_between(
 ) -> DataFrame:
     """The first-month buyers who registered in `[since, before)`, with `rev_1m` and `rev_3m`."""
     counted = horizon_payments(payments, since, before, rules)
-    return per_user(registered(users, since, before), counted, horizons(rules)).where(is_buyer())
+    cohort = essentials(registered(users, since, before), rules.attributes)
+    return per_user(cohort, counted, horizons(rules)).where(is_buyer())
 
 
 def cohort_buyers(

@@ -20,7 +20,8 @@ MAX_SPANS = 4096
 def _span_borders(dated: DataFrame) -> list[float]:
     """Ascending values of `seconds` with about equally many rows between each two."""
     n_spans = min(n_slices(dated), MAX_SPANS)
-    quantiles = F.percentile_approx("seconds", [n / n_spans for n in range(n_spans)], 4 * n_spans)
+    shares = ", ".join(f"{n} / {n_spans}" for n in range(n_spans))
+    quantiles = F.expr(f"percentile_approx(seconds, array({shares}), {4 * n_spans})")
     partial = by_task_group(dated).agg(quantiles.alias("cuts"))
     cuts = partial.select(F.explode("cuts").alias("seconds")).agg(quantiles).first()[0]
     return [-math.inf, *sorted(set(cuts or [0.0])), math.inf]

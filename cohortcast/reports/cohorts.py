@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortcast.functions.money import growth_coefficient, or_zero, total_where
 from cohortcast.functions.times import day_offset, in_horizon, month_start, wall_clock
 from cohortcast.operators.coefficients import reliable
-from cohortcast.operators.cohorts import mature_cohort, registered
+from cohortcast.operators.cohorts import essentials, mature_cohort, registered
 from cohortcast.operators.cube import roll_up
 from cohortcast.operators.payments import completed, counted_payments
 from cohortcast.operators.revenue import (
@@ -97,7 +97,8 @@ def conversion(
     users: DataFrame, payments: DataFrame, before: date, by: str = "country", rules: Rules = RULES
 ) -> DataFrame:
     """Buyers and late first payers, whom the fit leaves out, per registration month and `by`."""
-    revenue = with_actuals(registered(users, before=before), payments, before, rules)
+    cohort = essentials(registered(users, before=before), [by])
+    revenue = with_actuals(cohort, payments, before, rules)
     is_late_payer = ~is_buyer() & (F.col("rev_3m") > 0)
     groups = revenue.groupBy("reg_month", by).agg(
         F.count("*").alias("n_users"),
@@ -125,7 +126,7 @@ def time_to_first_payment(
     is_charge = in_horizon(rules.target_day) & (F.col("n_charges") > 0)
     first_day = {"first_day": F.min(F.when(is_charge, F.col("day_offset")))}
     counted = counted_payments(payments, rules, before=before)
-    cohort = registered(users, before=before).select("user_id", "reg_date", by)
+    cohort = essentials(registered(users, before=before), [by])
     exit_day = F.least("first_day", day_offset(F.lit(last_day)), F.lit(rules.target_day))
     exits = (
         per_user(cohort, counted, first_day, how="left")

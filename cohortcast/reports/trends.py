@@ -1,6 +1,7 @@
 """How the coefficients and the mix of users move over time."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -28,6 +29,7 @@ def rolling(
 
     Buyers are summed per registration date first, and only those sums slide through the window.
     """
+    rules = replace(rules, attributes=(by,))
     youngest, oldest = rules.target_day + 1, rules.target_day + cohort_days
     since, before = first_day - timedelta(days=oldest), last_day - timedelta(days=youngest - 1)
     cells = buyer_cells(buyers_between(users, payments, since, before, rules), ["reg_date", by])
@@ -51,6 +53,7 @@ def change_attribution(
     `mix_effect` is due to a value's changed share of first-month revenue, and `rate_effect` to
     its changed growth. Both are weighted at the midpoint, so they add up without a remainder.
     """
+    rules = replace(rules, attributes=(by,))
     fitted = sorted({*months, *(shift_month(month, -1) for month in months)})
     buyers = in_fitted_months(cohort_buyers(users, payments, fitted, rules), fitted, rules)
     in_month = Window.partitionBy("kpi_dt")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cohortcast.functions.money import or_zero
 from cohortcast.functions.times import day_offset, in_horizon
 from cohortcast.operators.coefficients import TOTALS, monthly_coefficients
-from cohortcast.operators.cohorts import registered
+from cohortcast.operators.cohorts import essentials, registered
 from cohortcast.operators.revenue import horizons, is_buyer, per_user
 from cohortcast.periods import month_of
 from cohortcast.rules import RULES, Rules
@@ -30,7 +30,7 @@ class LiveCoefficients(StreamingJob):
     def __init__(self, users: DataFrame, months: Sequence[date], folder: str, rules: Rules = RULES):
         super().__init__(folder)
         spark = users.sparkSession
-        self._users, self._rules = registered(users), rules
+        self._users, self._rules = essentials(registered(users), rules.attributes), rules
         self._months = sorted({month_of(day) for day in months})
         cell = schema(reg_month=DATE, **dict.fromkeys(rules.attributes, TEXT))
         revenue = dict.fromkeys(["rev_1m", "rev_3m"], MONEY_TOTAL)

@@ -1,5 +1,6 @@
 """The command line, from arguments to stored tables and exit status."""
 
+import csv
 import io
 import json
 import re
@@ -25,6 +26,7 @@ def data_dir(make, tmp_path_factory):
         "users": make.users(*USERS),
         "payments": make.payments(*PAYMENTS),
         "forecast_1m": make.revisions(*REVISIONS),
+        "forecast_1m_staged": make.revisions(("new1", -1.0, "2026-07-01")),
         "coefficients": make.coefficients(HALF_IN_JUNE),
         "user_forecast_3m": make.projections(),
     }
@@ -89,6 +91,14 @@ def test_a_query_takes_its_parameters_and_writes_a_folder(data_dir, tmp_path):
     assert first == "new1,40.0,0.2750,51.00"
 
 
+def test_lists_are_exported_to_csv_as_json(data_dir, tmp_path):
+    command = f"query quality_report --data-dir {data_dir} --format csv --out {tmp_path}/out"
+    assert cli.main(command.split()) == 0
+    (file,) = (tmp_path / "out").glob("*.csv")
+    (failure,) = csv.DictReader(file.read_text().splitlines())
+    assert json.loads(failure["sample"]) == ["new1"]
+
+
 @pytest.mark.parametrize(
     ("command", "shown", "written"),
     [

@@ -126,6 +126,15 @@ def test_catching_up_after_a_stop_logs_each_run_once(spark, outputs, scoring, st
     assert failures == [("negative", "hourly_refresh", "validate", "2026-06-03 12:00")]
 
 
+def test_a_retry_replaces_its_log_row_and_no_earlier_run_may_follow(spark, outputs, scoring):
+    log = run_log.RunLog(spark, f"{outputs.history.path}_log")
+    for batch_size in (0, 3):
+        log.record(RUN_AT, quality.Verdict(batch_size, ()), outputs.projections)
+    assert values(log.runs.read(), "users_to_forecast") == [(3,)]
+    with pytest.raises(ValueError, match="lies before"):
+        run_log.catch_up(*scoring(), outputs.projections, log, [RUN_AT - timedelta(hours=1)])
+
+
 def test_quarantine_holds_users_back_until_they_are_sound(spark, outputs, scoring, tmp_path):
     held = Table(spark, tmp_path / "held", hourly.QUARANTINE_TABLE)
     hourly.refresh_sound_users(*scoring(FAULTY), outputs.projections, held, RUN_AT)
@@ -161,6 +170,14 @@ def test_an_incremental_run_sees_late_revisions_within_its_lookback(spark, scori
     assert values(changes, "user_id", "outcome") == [("new2", "inserted")]
 
 
+def test_a_revision_dated_in_the_future_hides_no_later_ones(spark, scoring, tmp_path):
+    target = Table(spark, tmp_path / "scores", schemas.SCORE_TABLE)
+    misdated = ("new1", 1.0, "2999-01-01")
+    incremental.refresh_changed(*scoring(misdated), target)
+    changes = incremental.refresh_changed(*scoring(misdated, ("new2", 2.0, "2026-06-04")), target)
+    assert values(changes, "user_id", "outcome") == [("new2", "updated")]
+
+
 def test_a_close_can_be_redone_by_itself(spark, scoring, tmp_path):
     target = Table(spark, tmp_path / "closes", snapshots.CLOSE_TABLE)
     second, third = date(2026, 6, 2), date(2026, 6, 3)

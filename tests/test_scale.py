@@ -11,7 +11,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from cohortcast import fit, score, workspace
+from cohortcast import Rules, fit, score, workspace
 from cohortcast.jobs import hourly, monthly
 from cohortcast.jobs.tables import Outputs
 from cohortcast.operators import joins, ordering, timelines
@@ -53,6 +53,14 @@ def test_the_fit_pushes_its_filters_into_both_scans(spark, sample_dir, setting):
         assert condition in " ".join(scans)
 
 
+def test_the_fit_reads_only_the_user_columns_that_it_needs(make):
+    wide = make.users(*USERS).withColumns({"platform": F.lit("web"), "biography": F.lit("long")})
+    with workspace.frozen(wide) as users:
+        fitted = fit(users, make.payments(*PAYMENTS), JUNE, Rules(attributes=("platform",)))
+        (read,) = re.findall(r"FileScan parquet \[(.*?)\]", plan_of(fitted))
+    assert re.findall(r"(\w+)#", read) == ["user_id", "registered_at", "platform"]
+
+
 @pytest.mark.parametrize(("payment_id", "most_shuffled"), [("'copy'", 100), ("id", N_ROWS + 1000)])
 def test_one_account_or_payment_with_all_rows_is_shrunk_before_it_is_gathered(
     spark, make, setting, payment_id, most_shuffled
