@@ -21,6 +21,10 @@ class Files:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self, path: str) -> str:
+        """The full address of `path`, with its scheme."""
+        return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def names_descending(self, folder: str) -> Iterator[str]:
         """The names in `folder` that are not hidden, last first; none if it does not exist."""
         sorted_entries = self._system.globStatus(self._path(f"{folder}/[^_.]*")) or []

@@ -67,9 +67,14 @@ def tagged(column: str, frames: Mapping[object, DataFrame]) -> DataFrame:
     return stack(rows.withColumn(column, F.lit(key)) for key, rows in frames.items())
 
 
+def n_tasks(rows: DataFrame) -> int:
+    """How many tasks the session deals a shuffle of `rows` to."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def n_slices(rows: DataFrame) -> int:
     """How many equal parts to cut `rows` into for a shuffle to come out even: a few per task."""
-    return SLICES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return SLICES_PER_TASK * n_tasks(rows)
 
 
 def by_task_group(rows: DataFrame) -> GroupedData:
