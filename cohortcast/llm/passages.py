@@ -149,7 +149,8 @@ def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row, block = np.repeat(np.arange(len(batch)), n_blocks), ranges(0, n_blocks).values
         edges = np.append(words.offsets[row] + block * WORDS_PER_BLOCK, len(words.values))
         packed = Ragged(words.values, edges).as_binary("=u4")
-        yield pa.record_batch({"doc_id": batch["doc_id"].take(row), "block": block, "words": packed})
+        columns = [batch["doc_id"].take(row), block, packed]
+        yield pa.record_batch(columns, ["doc_id", "block", "words"])
 
 
 def _chain(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,7 +172,8 @@ def _align(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         for chain in batch.to_pylist():
             origin, source_origin = chain["origin"], chain["source_origin"]
             runs = [Run(a - origin, b - source_origin, length) for a, b, length in chain["runs"]]
-            words = [memoryview(b"".join(chain[key])).cast("I") for key in ("words", "source_words")]
+            excerpts = chain["words"], chain["source_words"]
+            words = [memoryview(b"".join(blocks)).cast("I") for blocks in excerpts]
             for found in align(runs, *words, matching.min_identity):
                 here = origin + found.start, origin + found.end
                 there = source_origin + found.source_start, source_origin + found.source_end

@@ -39,7 +39,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return passages.find_passages(_table(spark, data_dir, "documents"))
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with its checksum."""
     tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
     pieces = packing.cut_pieces(_table(spark, data_dir, "documents"), tokenizer, PACKING_END_ID)

@@ -137,8 +137,8 @@ class Ledger:
 
     def _findings(self, texts: DataFrame) -> DataFrame:
         """Each `blob` in which its `rule_versions` find something, with those `findings`."""
-        steps = F.array_compact(F.array(*map(_steps, self._rules.values())))
-        matches = texts.select("blob", F.posexplode(F.flatten(steps))).select("blob", "pos", "col.*")
+        steps = F.flatten(F.array_compact(F.array(*map(_steps, self._rules.values()))))
+        matches = texts.select("blob", F.posexplode(steps)).select("blob", "pos", "col.*")
         end = F.sum("advance").over(Window.partitionBy("blob", "rule_version").orderBy("pos"))
         finding = F.struct("rule_version", (F.col("end") - F.col("n_chars")).alias("start"), "end")
         secrets = matches.withColumn("end", end).where("counts")

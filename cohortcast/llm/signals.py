@@ -54,8 +54,9 @@ def _suspects(keys: Column, words: Column) -> Column:
     """The few windows that share their hash with another, spelled out and sorted by spelling."""
 
     def has_twin(key: Column, number: Column) -> Column:
-        before, after = (F.get(keys, number + step).bitwiseXOR(key) for step in (-1, 1))
-        return (F.shiftright(before, POSITION_BITS) == 0) | (F.shiftright(after, POSITION_BITS) == 0)
+        differences = (F.get(keys, number + step).bitwiseXOR(key) for step in (-1, 1))
+        before, after = (F.shiftright(bits, POSITION_BITS) == 0 for bits in differences)
+        return before | after
 
     def spelled_out(key: Column) -> Column:
         position = key.bitwiseAND((1 << POSITION_BITS) - 1).cast("int")

@@ -20,7 +20,7 @@ WORDS_PER_CALL = 500
 # The byte before the last one in the UTF-8 form of every white space character beyond ASCII.
 WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 # Has each kind of place at which `_cut_words` cuts.
-PROBE = "It's 12 345, a.b,c d.\nE  f \n\n g!\r\n\th; (i) 'll é è.  j　\n数 据. k... l  "
+PROBE = "It's 12 345, a.b,c d.\nE  f \n\n g!\r\n\th; (i) 'll é è. \xa0 j\u3000\n数 据. k... l  "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -114,7 +114,8 @@ class Search:
             scores += self._queries[query, axis] * vectors[row, axis]
         changed = np.unique(query)
         query = np.append(np.repeat(changed, k), query)
-        scores, ids = np.append(self.scores[changed], scores), np.append(self.ids[changed], ids[row])
+        scores = np.append(self.scores[changed], scores)
+        ids = np.append(self.ids[changed], ids[row])
         order = np.lexsort([ids, -scores, query])
         best = order[np.searchsorted(query[order], changed)[:, None] + np.arange(k)]
         self.scores[changed], self.ids[changed] = scores[best], ids[best]
