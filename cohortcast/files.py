@@ -8,10 +8,13 @@ from pyspark.sql import SparkSession
 
 
 class OwnFolder(NamedTuple):
-    """A folder that this run named itself, which is the only kind that it may remove."""
+    """A folder that this run named itself, which is the only kind that it may remove.
+
+    `discard` removes it, or with a name just that entry of it.
+    """
 
     path: str
-    discard: Callable[[], object]
+    discard: Callable[..., object]
 
 
 class Files:
@@ -38,8 +41,8 @@ class Files:
         finally:
             stream.close()
 
-    def create_text(self, folder: str, name: str, text: str) -> None:
-        """Make a file appear with its whole content, or fail if the name is taken."""
+    def create_text(self, folder: str, name: str, text: str) -> Callable[[], object]:
+        """Make a file appear whole, or fail if the name is taken. The result removes it again."""
         draft, final = self._path(f"{folder}/_{uuid4().hex}"), self._path(f"{folder}/{name}")
         stream = self._system.create(draft, False)
         try:
@@ -49,8 +52,13 @@ class Files:
         if self._system.exists(final) or not self._system.rename(draft, final):
             self._system.delete(draft, False)
             raise FileExistsError(f"{folder}/{name} was written by another run")
+        return lambda: self._system.delete(final, False)
 
     def new_folder(self, parent: str) -> OwnFolder:
         """A folder under `parent` whose name no other run has."""
         path = f"{parent}/{uuid4().hex}"
-        return OwnFolder(path, lambda: self._system.delete(self._path(path), True))
+
+        def discard(entry: str = "") -> None:
+            self._system.delete(self._path(f"{path}/{entry}"), True)
+
+        return OwnFolder(path, discard)

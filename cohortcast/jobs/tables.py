@@ -18,13 +18,18 @@ class Outputs(NamedTuple):
     projections: Target
 
     @classmethod
-    def under(cls, spark: SparkSession, folder: str) -> "Outputs":
+    def under(cls, spark: SparkSession, folder: str, keep_versions: int | None = None) -> "Outputs":
         """The tables in `folder`, named so that a `DataFolder` there reads them."""
         return cls(
-            Table(spark, f"{folder}/coefficients.parquet", HISTORY_TABLE),
-            Table(spark, f"{folder}/user_forecast_3m.parquet", PROJECTION_TABLE),
+            Table(spark, f"{folder}/coefficients.parquet", HISTORY_TABLE, keep_versions),
+            Table(spark, f"{folder}/user_forecast_3m.parquet", PROJECTION_TABLE, keep_versions),
         )
 
+    def serve_in(self, database: str) -> None:
+        """From now on, show both Parquet tables as views in a `database` of the catalog."""
+        self.history.serve_as(f"{database}.coefficients")
+        self.projections.serve_as(f"{database}.user_forecast_3m")
+
     def ensure(self) -> dict[str, bool]:
         """Create whichever is absent and leave existing data alone; tells which were created."""
         return {name: table.create_if_absent() for name, table in self._asdict().items()}

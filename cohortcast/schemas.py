@@ -63,6 +63,8 @@ class TableSpec:
         required: Further columns that are never null.
         defaults: SQL expressions for columns that a write may leave out.
         partition_by: A date column whose values can be read and replaced one by one.
+        bucket_by: Instead of that, a column whose hash deals the rows into `n_buckets` parts, so
+            that a change to a few of its values rewrites only their parts.
     """
 
     schema: T.StructType
@@ -70,6 +72,8 @@ class TableSpec:
     required: tuple[str, ...] = ()
     defaults: Mapping[str, str] = field(default_factory=dict)
     partition_by: str | None = None
+    bucket_by: str | None = None
+    n_buckets: int = 32
 
 
 HISTORY_TABLE = TableSpec(
@@ -84,7 +88,7 @@ PROJECTION_TABLE = TableSpec(
     required=("updated_at",),
     defaults={"updated_at": "CURRENT_TIMESTAMP"},
 )
-SCORE_TABLE = TableSpec(SCORES, key=("user_id",))
-USER_TABLE = TableSpec(USERS, key=("user_id",))
+SCORE_TABLE = TableSpec(SCORES, key=("user_id",), bucket_by="user_id")
+USER_TABLE = TableSpec(USERS, key=("user_id",), bucket_by="user_id")
 # One row per user, but without a key: revisions that lack an id form a user of their own.
 CURRENT_REVISION_TABLE = TableSpec(extended(REVISIONS, n_revisions=COUNT))

@@ -1,6 +1,6 @@
 """A Parquet table that grows by labelled entries, so that repeating a step adds nothing twice."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -12,10 +12,16 @@ Label = int | str
 
 
 class Log:
-    """Rows of `schema` under `path`. A label names the load, batch or run that added them."""
+    """Rows of `schema` under `path`. A label names the load, batch or run that added them.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    `options` go to the Parquet writer.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, options: Mapping | None = None
+    ):
         self._schema = schema
+        self._options = options or {}
         self._versions = Versions(spark, path)
 
     def labels(self) -> list[str]:
@@ -38,4 +44,5 @@ class Log:
         with self._versions.changing() as version:
             for dropped in replacing:
                 del version.parts[str(dropped)]
-            version.parts[str(label)] = self._versions.store(conform(rows, self._schema).write)
+            writer = conform(rows, self._schema).write.options(**self._options)
+            version.parts[str(label)] = self._versions.store(writer)

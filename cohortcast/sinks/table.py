@@ -1,17 +1,22 @@
 """A Parquet table whose writes are checked against its key and applied entirely or not at all."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from cohortcast.frames import conform
+from cohortcast.operators.joins import join_null_safe
 from cohortcast.schemas import TableSpec
 from cohortcast.sinks.constraints import enforce
-from cohortcast.sinks.versions import Versions
+from cohortcast.sinks.versions import Version, Versions
+from cohortcast.sinks.views import point_view
+from cohortcast.workspace import frozen
 
 NULL_PARTITION = "null"
+VIEW_NOTE = "served_as"
 SLICES_PER_PARTITION = 32
 
 
@@ -19,14 +24,23 @@ def _labels(values: Iterable[date | None]) -> set[str]:
     return {NULL_PARTITION if value is None else str(value) for value in values}
 
 
-def _writer(rows: DataFrame, partition_by: str | None) -> DataFrameWriter:
-    """A writer that gathers a small partition into one file and spreads a large one over tasks."""
-    if not partition_by:
+def _part(spec: TableSpec) -> Column | None:
+    """The label of the part that a row belongs in, if the table has parts."""
+    if spec.bucket_by:
+        bucket = F.pmod(F.xxhash64(spec.bucket_by), F.lit(spec.n_buckets))
+        return F.concat(bucket.cast("string"), F.lit(f"-of-{spec.n_buckets}"))
+    if spec.partition_by:
+        return F.coalesce(F.col(spec.partition_by).cast("string"), F.lit(NULL_PARTITION))
+    return None
+
+
+def _writer(rows: DataFrame, spec: TableSpec) -> DataFrameWriter:
+    """A writer that gathers a small part into one file and spreads a large one over tasks."""
+    if (part := _part(spec)) is None:
         return rows.write
-    layout = {
-        "part": F.coalesce(F.col(partition_by).cast("string"), F.lit(NULL_PARTITION)),
-        "slice": F.pmod(F.hash(*rows.columns), F.lit(SLICES_PER_PARTITION)),
-    }
+    layout = {"part": part}
+    if spec.partition_by:
+        layout["slice"] = F.pmod(F.hash(*rows.columns), F.lit(SLICES_PER_PARTITION))
     balanced = rows.withColumns(layout).hint("rebalance", *layout).drop("slice")
     return balanced.write.partitionBy("part")
 
@@ -35,13 +49,19 @@ class Table:
     """The table described by `spec` and stored under `path`.
 
     A write can carry `notes`, which are stored in the same step, to record a job's progress.
+    With `keep_versions`, every write ends with an `expire`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
+    def __init__(
+        self, spark: SparkSession, path: str, spec: TableSpec, keep_versions: int | None = None
+    ):
+        if keep_versions is not None and keep_versions < 1:
+            raise ValueError("at least one version must be kept")
         self.spark = spark
         self.path = str(path)
         self.spec = spec
         self.versions = Versions(spark, path)
+        self._keep_versions = keep_versions
 
     def exists(self) -> bool:
         """Whether the table has been created or written."""
@@ -51,7 +71,7 @@ class Table:
         """Create the table empty, leaving an existing one alone. True if it was created."""
         absent = not self.exists()
         if absent:
-            with self.versions.changing() as version:
+            with self._changing() as version:
                 version.parts = {}
         return absent
 
@@ -61,21 +81,34 @@ class Table:
         wanted = parts.keys() if values is None else parts.keys() & _labels(values)
         return self._scan(parts[label] for label in sorted(wanted))
 
+    def read_version(self, number: int) -> DataFrame:
+        """All rows as they were in a version that has not expired."""
+        return self._scan(self.versions.at(number).parts.values())
+
+    def serve_as(self, view: str) -> None:
+        """Make the rows readable in plain SQL as `view`, which every later write moves on."""
+        self.note({VIEW_NOTE: view})
+        self._serve(self.versions.current())
+
+    def expire(self, keep: int) -> None:
+        """Free what this run has written and the `keep` newest versions do not need."""
+        self._serve(self.versions.current())
+        self.versions.expire(keep)
+
     def notes(self) -> dict:
         """Everything that writes have noted so far."""
         return self.versions.current().notes
 
     def note(self, notes: dict) -> None:
         """Record progress that changed no row."""
-        if notes.items() - self.notes().items():
-            with self.versions.changing() as version:
+        if not notes.items() <= self.notes().items():
+            with self._changing() as version:
                 version.notes.update(notes)
 
     def overwrite(self, rows: DataFrame, notes: dict | None = None) -> None:
         """Replace all rows."""
-        with self.versions.changing(notes) as version:
-            folder = self._store_checked(rows)
-            version.parts = self._partitions(folder) if self.spec.partition_by else {"all": folder}
+        with self._changing(notes) as version:
+            version.parts = self._partitions(self._store_checked(rows))
 
     def replace_partitions(
         self, rows: DataFrame, values: Iterable[date | None], notes: dict | None = None
@@ -84,7 +117,7 @@ class Table:
         if not self.spec.partition_by:
             raise ValueError("the table has no partitions")
         labels = _labels(values)
-        with self.versions.changing(notes) as version:
+        with self._changing(notes) as version:
             written = self._partitions(self._store_checked(rows))
             if strays := sorted(written.keys() - labels):
                 raise ValueError(f"rows for partitions that are not being replaced: {strays}")
@@ -95,11 +128,16 @@ class Table:
         """Insert the rows with new keys and overwrite those with known ones. Nothing is deleted.
 
         `rows` are stored first, so they are computed once and Spark knows their size when it
-        chooses how to join them with the stored rows.
+        chooses how to join them with the stored rows. A table without buckets is rewritten
+        whole, which suits a job that stamps nearly every row.
         """
         if not self.spec.key or self.spec.partition_by:
             raise ValueError("only a table with a key and without partitions takes upserts")
-        with self.versions.changing(notes) as version:
+        if self.spec.bucket_by:
+            with frozen(conform(rows, self.spec.schema, self.spec.defaults)) as fresh:
+                self.replace_keys(fresh.select(*self.spec.key), fresh, notes)
+            return
+        with self._changing(notes) as version:
             parts = {"upserted": self._store_checked(rows)}
             if version.parts:
                 stored, fresh = self._scan(version.parts.values()), self._scan(parts.values())
@@ -107,17 +145,54 @@ class Table:
                 parts["untouched"] = self.versions.store(untouched.write)
             version.parts = parts
 
+    def replace_keys(self, keys: DataFrame, rows: DataFrame, notes: dict | None = None) -> None:
+        """Make `rows` all that the table holds for `keys`, rewriting only their buckets.
+
+        A table that was stored with other buckets, or none, is rewritten whole this once.
+        """
+        if self.spec.bucket_by not in keys.columns:
+            raise ValueError("the keys must include the column that the table is bucketed by")
+        labels = {label for (label,) in keys.select(_part(self.spec)).distinct().collect()}
+        if not labels:
+            self.note(notes or {})
+            return
+        with self._changing(notes) as version:
+            parts, ending = version.parts, f"-of-{self.spec.n_buckets}"
+            replaced = [label for label in parts if label in labels or not label.endswith(ending)]
+            stored = self._scan([parts.pop(label) for label in replaced])
+            others = join_null_safe(stored, keys, keys.columns, "left_anti")
+            fresh = conform(rows, self.spec.schema, self.spec.defaults)
+            written = self._partitions(self._store_checked(others.union(fresh)))
+            if strays := sorted(written.keys() & parts.keys()):
+                raise ValueError(f"rows for keys that are not being replaced, in {strays}")
+            version.parts |= written
+
+    @contextmanager
+    def _changing(self, notes: dict | None = None) -> Iterator[Version]:
+        with self.versions.changing(notes) as version:
+            yield version
+        self._serve(version)
+        if self._keep_versions:
+            self.versions.expire(self._keep_versions)
+
+    def _serve(self, version: Version) -> None:
+        if view := version.notes.get(VIEW_NOTE):
+            folders = [f"{self.path}/{folder}" for folder in version.parts.values()]
+            point_view(self.spark, view, folders, self.spec.schema)
+
     def _scan(self, folders: Iterable[str]) -> DataFrame:
         return self.versions.scan(folders, self.spec.schema)
 
     def _store_checked(self, rows: DataFrame) -> str:
         """Store `rows` where no reader looks yet, check them there, and return the folder."""
         rows = conform(rows, self.spec.schema, self.spec.defaults)
-        folder = self.versions.store(_writer(rows, self.spec.partition_by))
+        folder = self.versions.store(_writer(rows, self.spec))
         if self.spec.key or self.spec.required:
             enforce(self._scan([folder]), self.spec)
         return folder
 
     def _partitions(self, folder: str) -> dict[str, str]:
+        if _part(self.spec) is None:
+            return {"all": folder}
         names = self.versions.subfolders(folder)
         return {name.removeprefix("part="): f"{folder}/{name}" for name in names}

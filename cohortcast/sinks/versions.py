@@ -7,14 +7,14 @@ DataFrame that was read before a write stays valid after it. A table takes one w
 """
 
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from cohortcast.files import Files
+from cohortcast.files import Files, OwnFolder
 from cohortcast.frames import from_values
 
 
@@ -35,13 +35,21 @@ class Versions:
         self._path = str(path).rstrip("/")
         self._lists = f"{self._path}/_versions"
         self._files = Files(spark, self._path)
+        self._own_lists: dict[int, Callable[[], object]] = {}
+        self._own_folders: dict[str, OwnFolder] = {}
 
     def current(self) -> Version:
         """The newest version; number 0 if the table does not exist yet."""
-        newest = next(self._files.names_descending(self._lists), None)
-        if newest is None:
-            return Version()
-        return Version(**json.loads(self._files.read_text(f"{self._lists}/{newest}")))
+        newest = next(self.numbers(), None)
+        return self.at(newest) if newest else Version()
+
+    def numbers(self) -> Iterator[int]:
+        """The numbers of the versions that can be read, newest first."""
+        return (int(name.split(".")[0]) for name in self._files.names_descending(self._lists))
+
+    def at(self, number: int) -> Version:
+        """The version with one of those numbers."""
+        return Version(**json.loads(self._files.read_text(f"{self._lists}/{_list_name(number)}")))
 
     @contextmanager
     def changing(self, notes: dict | None = None) -> Iterator[Version]:
@@ -52,14 +60,16 @@ class Versions:
         yield version
         version.number += 1
         version.notes.update(notes or {})
-        name = f"{version.number:012d}.json"
-        self._files.create_text(self._lists, name, json.dumps(vars(version)))
+        name, text = _list_name(version.number), json.dumps(vars(version))
+        self._own_lists[version.number] = self._files.create_text(self._lists, name, text)
 
     def store(self, writer: DataFrameWriter) -> str:
         """Write to a folder that no version lists yet, and return its name."""
-        draft = self._files.new_folder(f"{self._path}/data").path
-        writer.parquet(draft)
-        return draft.removeprefix(f"{self._path}/")
+        draft = self._files.new_folder(f"{self._path}/data")
+        name = draft.path.removeprefix(f"{self._path}/")
+        self._own_folders[name] = draft
+        writer.parquet(draft.path)
+        return name
 
     def subfolders(self, folder: str) -> list[str]:
         """The names in `folder`, such as the partitions that a write has made there."""
@@ -72,16 +82,53 @@ class Versions:
             return from_values(self._spark, [], schema)
         return self._spark.read.load(paths, "parquet", schema)
 
-    def superseded(self) -> list[str]:
-        """The paths of older versions, and of folders that only they or failed writes have used.
+    def superseded(self, keep: int = 1) -> list[str]:
+        """The paths of all but the `keep` newest versions, and of the folders that those spare.
 
-        Nothing here removes them, since a reader may still hold an older version. They are for
-        a retention job to clear while no write is in progress.
+        Nothing here removes them. They are for a retention job to clear, in this order, while no
+        write is in progress.
         """
-        in_use = {folder.split("/")[1] for folder in self.current().parts.values()}
-        unused = [name for name in self.subfolders("data") if name not in in_use]
-        older = list(self._files.names_descending(self._lists))[1:]
+        kept, older = self._split(keep)
+        folders = [f"data/{name}" for name in self.subfolders("data")]
         return [
-            *[f"{self._path}/data/{name}" for name in unused],
-            *[f"{self._lists}/{name}" for name in older],
+            *[f"{self._lists}/{_list_name(number)}" for number in older],
+            *["/".join([self._path, *unused]) for unused in self._unused(folders, kept)],
         ]
+
+    def expire(self, keep: int) -> None:
+        """Remove all but the `keep` newest versions, and the data that no remaining one uses.
+
+        Only what this object has written is removed. The files of earlier runs stay, and
+        `superseded` lists them. A version goes before its data, so a stopped expiry leaves every
+        remaining version whole, and calling again completes it.
+        """
+        kept, older = self._split(keep)
+        for number in sorted(self._own_lists.keys() & older):
+            self._own_lists[number]()
+            del self._own_lists[number]
+            older.remove(number)
+        for folder, *part in self._unused(list(self._own_folders), kept + older):
+            self._own_folders[folder].discard(*part)
+            if not part:
+                del self._own_folders[folder]
+
+    def _split(self, keep: int) -> tuple[list[int], list[int]]:
+        if keep < 1:
+            raise ValueError("at least one version must be kept")
+        numbers = list(self.numbers())
+        return numbers[:keep], numbers[keep:]
+
+    def _unused(self, folders: list[str], numbers: list[int]) -> Iterator[tuple[str, ...]]:
+        """Each of `folders`, or else each partition in it, that none of these versions lists."""
+        listed = {part for number in numbers for part in self.at(number).parts.values()}
+        partly_listed = {part.rpartition("/")[0] for part in listed}
+        for folder in folders:
+            if folder in partly_listed:
+                names = self.subfolders(folder)
+                yield from ((folder, name) for name in names if f"{folder}/{name}" not in listed)
+            elif folder not in listed:
+                yield (folder,)
+
+
+def _list_name(number: int) -> str:
+    return f"{number:012d}.json"

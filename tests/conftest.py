@@ -30,6 +30,7 @@ def spark(tmp_path_factory):
             "spark.default.parallelism": "2",
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+            "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
             "spark.ui.showConsoleProgress": "false",
         }
     )
@@ -41,6 +42,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """Realistic tables of 12,000 users."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -93,7 +96,7 @@ def stop_before_commit(monkeypatch):
         def commit_or_die(*arguments):
             if next(calls) == number:
                 raise OSError("stopped by the test")
-            commit(*arguments)
+            return commit(*arguments)
 
         with monkeypatch.context() as patch:
             patch.setattr(Files, "create_text", commit_or_die)

@@ -1,7 +1,9 @@
 """Writes are checked and all-or-nothing, in Parquet and in a database alike."""
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -14,6 +16,7 @@ from cohortcast.sinks.constraints import ConstraintViolation
 from cohortcast.sinks.database import DatabaseTable
 from cohortcast.sinks.log import Log
 from cohortcast.sinks.table import Table
+from cohortcast.sinks.versions import Versions
 from cohortcast.sources.folder import read_table
 from tests.example import JUNE
 from tests.rows import values
@@ -142,14 +145,84 @@ def test_rows_outside_the_replaced_months_are_refused(history, make):
     assert values(history.read()) == [MAY_ROW, JUNE_ROW]
 
 
-def test_a_folder_is_superseded_once_no_month_uses_it(history, make):
+def test_a_month_is_superseded_by_itself_and_a_folder_once_no_month_uses_it(history, make):
     (first,) = Path(history.path, "data").iterdir()
     history.replace_partitions(make.coefficients(NEW_JUNE_ROW), [JUNE])
-    assert [Path(path).name for path in history.versions.superseded()] == ["000000000001.json"]
+    names = [Path(path).name for path in history.versions.superseded()]
+    assert names == ["000000000001.json", "part=2026-06-01"]
     history.replace_partitions(make.coefficients(MAY_ROW), [MAY])
     assert [path for path in map(Path, history.versions.superseded()) if path.is_dir()] == [first]
 
 
+def stored_files(table):
+    return set(Path(table.path).rglob("*.parquet"))
+
+
+def test_expiry_frees_all_that_only_expired_versions_use(history, make):
+    stranger = Path(history.path, "data", "notes.txt")
+    stranger.touch()
+    for buyers in range(3):
+        history.replace_partitions(make.coefficients((*JUNE_ROW[:-1], buyers)), [JUNE])
+    for _ in range(2):
+        history.expire(keep=2)
+        kept = {number: history.read_version(number) for number in history.versions.numbers()}
+        assert {number: values(rows, "buyers") for number, rows in kept.items()} == {
+            4: [(100,), (2,)],
+            3: [(1,), (100,)],
+        }
+        used = {file for rows in kept.values() for file in rows.inputFiles()}
+        assert {f"file://{file}" for file in stored_files(history)} == used and stranger.exists()
+    with pytest.raises(ValueError, match="at least one"):
+        history.expire(keep=0)
+
+
+def test_a_stopped_expiry_is_completed_by_the_next(history, make, monkeypatch):
+    first = stored_files(history)
+    history.overwrite(make.coefficients(NEW_JUNE_ROW))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Versions, "_unused", Mock(side_effect=OSError("stopped by the test")))
+        history.expire(keep=1)
+    assert list(history.versions.numbers()) == [2] and first < stored_files(history)
+    history.expire(keep=1)
+    assert values(history.read()) == [NEW_JUNE_ROW] and not first & stored_files(history)
+
+
+def test_expiry_leaves_the_versions_of_earlier_runs_to_be_listed(spark, history, make):
+    later_run = Table(spark, history.path, schemas.HISTORY_TABLE, keep_versions=1)
+    for _ in range(3):
+        later_run.overwrite(make.coefficients(NEW_JUNE_ROW))
+    assert list(later_run.versions.numbers()) == [4, 1]
+    assert values(later_run.read_version(1)) == [MAY_ROW, JUNE_ROW]
+    assert len(later_run.versions.superseded()) == 2
+
+
+def test_a_view_follows_every_write_for_readers_without_the_library(
+    spark, history, make, stop_before_commit
+):
+    history.serve_as("default.served_history")
+    reader, later_run = spark.newSession(), Table(spark, history.path, schemas.HISTORY_TABLE)
+
+    def seen():
+        rows = reader.sql("SELECT * FROM served_history")
+        assert rows.schema.simpleString() == schemas.COEFFICIENTS.simpleString()
+        return values(rows)
+
+    with stop_before_commit(), pytest.raises(OSError):
+        later_run.replace_partitions(make.coefficients(NEW_JUNE_ROW), [JUNE])
+    assert seen() == [MAY_ROW, JUNE_ROW]
+    later_run.replace_partitions(make.coefficients(NEW_JUNE_ROW), [JUNE])
+    assert seen() == [MAY_ROW, NEW_JUNE_ROW]
+    later_run.overwrite(make.coefficients())
+    assert seen() == []
+
+
+def test_a_table_stored_without_buckets_gets_them_with_its_next_upsert(spark, make, tmp_path):
+    Table(spark, tmp_path, schemas.PROJECTION_TABLE).overwrite(make.projections(ANN, BOB))
+    bucketed = Table(spark, tmp_path, replace(schemas.PROJECTION_TABLE, bucket_by="user_id"))
+    bucketed.upsert(make.projections(("ann", 1.0, *ANN[2:])))
+    assert values(bucketed.read(), "user_id", "forecast_1m_usd") == [("ann", 1.0), ("bob", 20.0)]
+
+
 def test_a_log_takes_each_label_once(spark, make, tmp_path):
     log = Log(spark, tmp_path / "log", schemas.PROJECTIONS)
     for label, row in [(0, ANN), (0, BOB), (1, ANN)]:
