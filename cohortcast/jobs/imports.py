@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructType
 
 from cohortcast import schemas
 from cohortcast.frames import stack
@@ -13,7 +13,7 @@ from cohortcast.schemas import COUNT, LINES, TEXT, extended, schema
 from cohortcast.sinks.log import Log
 from cohortcast.sinks.table import Table
 from cohortcast.sources.csv_records import is_accepted, parse_lines
-from cohortcast.workspace import frozen
+from cohortcast.workspace import checkpoint, frozen
 
 LINE_COUNTS = ("n_lines", "n_skipped", "n_rejected", "n_accepted")
 LEDGER = schema(
@@ -22,6 +22,20 @@ LEDGER = schema(
     accepted_usd=schemas.MONEY_TOTAL,
     newest_at=schemas.WALL_CLOCK,
 )
+LEDGER_ENTRIES = extended(LEDGER, load_no=COUNT, fingerprint=TEXT, is_resend=BooleanType())
+
+
+class ChangedFile(ValueError):
+    """A loaded file was sent again with other content, and its feed cannot take rows back."""
+
+
+def _fingerprints(lines: DataFrame) -> DataFrame:
+    """Each `file_name` with a `fingerprint` of its lines and their order, but not their ids."""
+    text, line_id = F.coalesce("line", F.lit("")), F.col("line_id").cast("decimal(19)")
+    short_hash = F.hash(text)
+    order = F.sum(short_hash * line_id) - F.min(line_id) * F.sum(short_hash)
+    sums = F.count("*"), F.sum(F.xxhash64(text).cast("decimal(19)")), order
+    return lines.groupBy("file_name").agg(F.md5(F.concat_ws(":", *sums)).alias("fingerprint"))
 
 
 def _per_file(entries: DataFrame) -> DataFrame:
@@ -41,44 +55,68 @@ class FeedStore:
     Args:
         fields: The columns of a record, in the order of the files.
         key: A field without which a record is quarantined.
+        replaceable: Whether a file that is sent again with other content replaces its earlier
+            rows. If not, the whole delivery is refused.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, fields: StructType, key: str | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        fields: StructType,
+        key: str | None = None,
+        replaceable: bool = True,
     ):
         self.folder = str(folder)
         self.fields = fields
         self.key = key
+        self.replaceable = replaceable
         typed = extended(fields, load_no=COUNT, file_name=TEXT, line_id=COUNT)
         self.accepted = Log(spark, f"{folder}/accepted", typed)
-        self.quarantine = Log(spark, f"{folder}/quarantine", extended(LINES, reject_reason=TEXT))
-        self.ledger = Log(spark, f"{folder}/ledger", LEDGER)
+        malformed = extended(LINES, reject_reason=TEXT, load_no=COUNT)
+        self.quarantine = Log(spark, f"{folder}/quarantine", malformed)
+        self.ledger = Log(spark, f"{folder}/ledger", LEDGER_ENTRIES)
 
     def n_loads(self) -> int:
         """How many loads are complete."""
         return len(self.ledger.labels())
 
     def load(self, lines: DataFrame) -> "FeedStore":
-        """Load the files among `lines` that the ledger does not have yet."""
+        """Load the files among `lines` that are new or changed, by their name and content."""
+        last = F.max_by("fingerprint", "load_no").alias("loaded")
+        loaded = self.ledger.read().groupBy("file_name").agg(last)
+        files = checkpoint(
+            _fingerprints(lines)
+            .join(loaded, "file_name", "left")
+            .where(~F.col("fingerprint").eqNullSafe(F.col("loaded")))
+            .select("file_name", "fingerprint", F.isnotnull("loaded").alias("is_resend"))
+        )
+        if not self.replaceable and (changed := files.where("is_resend").first()):
+            raise ChangedFile(f"{changed.file_name} has changed; send corrections as a new file")
         if load_no := self.n_loads():
-            known = self.files().select("file_name", F.lit(True).alias("known"))
-            marked = join_lookup(lines, known, ["file_name"], "left", spread_by="line_id")
-            lines = marked.where(F.isnull("known"))
-            if lines.isEmpty():
+            if files.isEmpty():
                 return self
-        self.record(lines, load_no)
+            lines = join_lookup(lines, files, ["file_name"], spread_by="line_id")
+        self.record(lines, load_no, files)
         return self
 
-    def record(self, lines: DataFrame, load_no: int) -> None:
-        """Make `lines` the content of load `load_no`. Each line is parsed once."""
-        parsed = parse_lines(lines, self.fields, self.key)
+    def record(self, lines: DataFrame, load_no: int, files: DataFrame | None = None) -> None:
+        """Make `lines` the content of load `load_no`. Each line is parsed once.
+
+        `files` tells the `fingerprint` of each file, and whether it `is_resend`.
+        """
+        parsed = parse_lines(lines, self.fields, self.key).withColumn("load_no", F.lit(load_no))
         # Only the quarantine needs the raw text.
         parsed = parsed.withColumn("line", F.when(F.isnotnull("reject_reason"), F.col("line")))
         with Run("csv_import").step("load"), frozen(parsed) as parsed:
-            accepted = parsed.where(is_accepted()).withColumn("load_no", F.lit(load_no))
-            self.accepted.put(accepted, load_no)
+            self.accepted.put(parsed.where(is_accepted()), load_no)
             self.quarantine.put(parsed.dropna(subset="reject_reason"), load_no)
-            self.ledger.put(self._ledger_rows(parsed), load_no)
+            entries = self._ledger_rows(parsed).withColumn("load_no", F.lit(load_no))
+            if files is None:
+                entries = entries.selectExpr("*", "NULL AS fingerprint", "false AS is_resend")
+            else:
+                entries = entries.join(files, "file_name")
+            self.ledger.put(entries, load_no)
 
     def _ledger_rows(self, parsed: DataFrame) -> DataFrame:
         field_of_type = {field.dataType: F.col(field.name) for field in self.fields}
@@ -93,21 +131,38 @@ class FeedStore:
         )
         return _per_file(entries.toDF(*LEDGER.names))
 
+    def _standing(self, log: Log, first_load: int = 0) -> DataFrame:
+        """What the complete loads have put in `log` and no resent file has replaced."""
+        rows = log.read(range(first_load, self.n_loads()))
+        resends = self.ledger.read().where("is_resend")
+        if self.n_loads() < 2 or resends.isEmpty():
+            return rows
+        since = resends.groupBy("file_name").agg(F.max("load_no").alias("since"))
+        marked = join_lookup(rows, since, ["file_name"], "left", spread_by=rows.columns[0])
+        return marked.where(F.col("load_no") >= F.zeroifnull("since")).select(rows.columns)
+
+    def accepted_rows(self) -> DataFrame:
+        """The accepted rows that stand, with their `load_no`, `file_name` and `line_id`."""
+        return self._standing(self.accepted)
+
     def records(self) -> DataFrame:
-        """The accepted rows of all complete loads, with just the feed's own columns."""
-        return self.accepted.read(range(self.n_loads())).select(self.fields.names)
+        """The same rows with just the feed's own columns."""
+        return self.accepted_rows().select(self.fields.names)
+
+    def rejected(self) -> DataFrame:
+        """The quarantined lines of the files as last sent, each with its `reject_reason`."""
+        return self._standing(self.quarantine).drop("load_no")
 
     def files(self) -> DataFrame:
         """Per file: what became of its lines, the amount accepted and the newest time accepted."""
-        return _per_file(self.ledger.read())
+        return _per_file(self._standing(self.ledger))
 
     def line_report(self) -> DataFrame:
         """Every line that was not skipped: its `line_id`, and its fields or `reject_reason`."""
-        lines = stack([self.accepted.read(), self.quarantine.read()])
+        lines = stack([self.accepted_rows(), self.rejected()])
         return lines.select("line_id", *self.fields.names, "reject_reason")
 
     def unmerged(self, target: Table) -> tuple[DataFrame, dict]:
         """The accepted rows that `target` has not taken in, and the note to store once it has."""
         note = f"loads_merged_from {self.folder}"
-        loads = range(target.notes().get(note, 0), self.n_loads())
-        return self.accepted.read(loads), {note: loads.stop}
+        return self._standing(self.accepted, target.notes().get(note, 0)), {note: self.n_loads()}

@@ -1,22 +1,26 @@
 """Merging loaded CSV deliveries into the stored accounts and payments."""
 
 from collections.abc import Mapping
-from datetime import date
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortcast import schemas
 from cohortcast.frames import stack
 from cohortcast.functions.times import month_start
+from cohortcast.jobs import hourly
 from cohortcast.jobs.alerts import Run
 from cohortcast.jobs.imports import FeedStore
+from cohortcast.jobs.run_log import RunLog
 from cohortcast.operators.changes import changed_rows
 from cohortcast.operators.joins import join_null_safe
 from cohortcast.operators.payments import PRECEDENCE, counted_payments, payment_rank
+from cohortcast.operators.quality import Verdict
 from cohortcast.operators.scoring import fit_and_score_month
-from cohortcast.rules import RULES, Rules
+from cohortcast.rules import LIMITS, RULES, Limits, Rules
 from cohortcast.sinks.table import Table
+from cohortcast.sinks.target import Target
 from cohortcast.workspace import checkpoint, frozen
 
 COUNTED_TABLE = schemas.TableSpec(
@@ -24,16 +28,22 @@ COUNTED_TABLE = schemas.TableSpec(
     defaults={"pay_month": "trunc(pay_date, 'month')"},
     partition_by="pay_month",
 )
-# The fields of each feed, and the one that a record cannot do without.
+# The fields of each feed, the one that a record cannot do without, and whether a file can be
+# replaced. A payment cannot be taken back once it has been merged and has displaced another.
 FEEDS = {
-    "users": (schemas.USERS, "user_id"),
-    "payments": (schemas.PAYMENTS, None),
-    "forecast_1m": (schemas.REVISIONS, None),
+    "users": (schemas.USERS, "user_id", True),
+    "payments": (schemas.PAYMENTS, None, False),
+    "forecast_1m": (schemas.REVISIONS, None, True),
 }
 PAYMENT_KEY = ["payment_id"]
 PROFILE = [name for name in schemas.USERS.names if name != "user_id"]
 
 
+def feed_store(spark: SparkSession, folder: str, feed: str) -> FeedStore:
+    """The store of one of `FEEDS` among the deliveries that are kept under `folder`."""
+    return FeedStore(spark, f"{folder}/{feed}", *FEEDS[feed])
+
+
 def last_delivered(accepted: DataFrame) -> DataFrame:
     """Each account as its last delivered line describes it."""
     last = F.max(F.struct("load_no", "line_id", *PROFILE)).alias("last")
@@ -47,10 +57,7 @@ def merge_users(store: FeedStore, users: Table) -> DataFrame:
         accepted, progress = store.unmerged(users)
         delivered = last_delivered(accepted)
         changes = checkpoint(changed_rows(delivered, users.read(), ["user_id"], PROFILE))
-        if changes.isEmpty():
-            users.note(progress)
-        else:
-            users.upsert(changes, progress)
+        users.upsert(changes, progress)
     return changes
 
 
@@ -106,15 +113,45 @@ def project_delivery(
     `projections` are kept under `folder`; the three inputs themselves are not changed.
     """
     spark = users.sparkSession
-    stores = {
-        name: FeedStore(spark, f"{folder}/{name}", fields, key).load(delivery[name])
-        for name, (fields, key) in FEEDS.items()
-    }
+    stores = {feed: feed_store(spark, folder, feed).load(delivery[feed]) for feed in FEEDS}
     projections = Table(spark, f"{folder}/projections", schemas.SCORE_TABLE)
     with Run("delivery_projection").step("fit_and_score"):
-        delivered = last_delivered(stores["users"].accepted.read())
+        delivered = last_delivered(stores["users"].accepted_rows())
         users = checkpoint(users.join(delivered, "user_id", "left_anti").unionByName(delivered))
         payments = payments.unionByName(stores["payments"].records())
         revisions = revisions.unionByName(stores["forecast_1m"].records())
         projections.overwrite(fit_and_score_month(users, payments, revisions, kpi_dt, rules))
     return projections
+
+
+def with_loaded_revisions(revisions: DataFrame, folder: str) -> DataFrame:
+    """The revision log, and after it the delivered revisions that are kept under `folder`."""
+    store = feed_store(revisions.sparkSession, folder, "forecast_1m")
+    return revisions.unionByName(store.records())
+
+
+def refresh_delivery(
+    delivery: Mapping[str, DataFrame],
+    revisions: DataFrame,
+    users: Table,
+    coefficients: DataFrame,
+    target: Target,
+    log: RunLog,
+    folder: str,
+    run_at: datetime,
+    limits: Limits = LIMITS,
+    rules: Rules = RULES,
+) -> Verdict:
+    """From delivered lines through the gate: load them, merge the accounts, and refresh `target`.
+
+    `delivery` holds the lines of any of `FEEDS`, whose tables are kept under `folder`. A blocked
+    run keeps what it has loaded and logs its failures, so that a corrected resend lets the next
+    one publish.
+    """
+    for feed, lines in delivery.items():
+        feed_store(users.spark, folder, feed).load(lines)
+    merge_users(feed_store(users.spark, folder, "users"), users)
+    inputs = with_loaded_revisions(revisions, folder), users.read(), coefficients
+    verdict = hourly.refresh(*inputs, target, run_at, limits, rules)
+    log.record(run_at, verdict, target)
+    return verdict

@@ -66,6 +66,11 @@ class RunLog:
             self.runs.put(run.toDF(*RUNS.names), label)
 
 
+def known_at(revisions: DataFrame, run_at: datetime) -> DataFrame:
+    """The revisions that a run sees: those made by its time and those without one."""
+    return revisions.where(F.isnull("calc_dt") | (F.col("calc_dt") <= wall_clock(run_at)))
+
+
 def catch_up(
     revisions: DataFrame,
     users: DataFrame,
@@ -78,9 +83,8 @@ def catch_up(
 ) -> list[Verdict]:
     """Make each of the runs that `log` lacks, oldest first, and return their verdicts.
 
-    A run sees the revisions made by its time and those without one. A blocked run does not stop
-    later ones. A run that was stopped before it was logged is simply made again.
-    A run that lies before a logged one is refused, as it would publish outdated projections.
+    A blocked run does not stop later ones, and one that was stopped before it was logged is made
+    again. A run that lies before a logged one is refused, as it would publish outdated figures.
     """
     done = log.run_times()
     missed = sorted(set(map(as_utc, run_times)) - done)
@@ -88,7 +92,7 @@ def catch_up(
         raise ValueError(f"the run at {missed[0]} lies before the logged one at {max(done)}")
     verdicts = []
     for run_at in missed:
-        known = revisions.where(F.isnull("calc_dt") | (F.col("calc_dt") <= wall_clock(run_at)))
+        known = known_at(revisions, run_at)
         verdicts.append(hourly.refresh(known, users, coefficients, target, run_at, limits, rules))
         log.record(run_at, verdicts[-1], target)
     return verdicts

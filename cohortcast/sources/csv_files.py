@@ -4,19 +4,31 @@ Files are read as text, not with Spark's CSV reader, which repairs stray quotes
 refusing them. `csv_records` turns the lines into typed rows.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from urllib.parse import urlsplit
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cohortcast.files import Files
 from cohortcast.schemas import LINES
 
-FILE_PATH = "_metadata.file_path"
 LINE_IDS_PER_FILE = 10**12
 
 
+def _delivered_name(spark: SparkSession, folder: str) -> Column:
+    """A file's path below `folder`, which is the same wherever the delivery is put."""
+    depth = urlsplit(Files(spark, folder).uri(folder)).path.count("/")
+    below = rf"^[^/]*(?://[^/]*)?+(?:/[^/]+){{{depth}}}/(.*)"
+    # Without this, decoding would read a plus sign as a space.
+    address = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
+    name = F.nullif(F.regexp_extract(address, below, 1), F.lit(""))
+    return F.url_decode(F.coalesce(name, F.substring_index(address, "/", -1)))
+
+
 def read_lines(
     spark: SparkSession, folder: str, numbered: bool = False, line_end: str | None = None
 ) -> DataFrame:
-    """The lines of all files under `folder`; `file_name` is the full path.
+    """The lines of all files under `folder`; `file_name` is the path below it.
 
     `line_id` rises through the files in the order of their names, and its last twelve digits
     are the line's number in its file. With `numbered`, it is instead the sequence number that
@@ -24,16 +36,17 @@ def read_lines(
     unless `line_end` says otherwise.
     """
     text = spark.read.text(folder, lineSep=line_end, recursiveFileLookup=True)
+    name = _delivered_name(spark, folder)
     if not numbered:
-        return _number_within_files(text)
+        return _number_within_files(text, name)
     parts = F.split("value", "\t", 2)
-    return text.select(parts[0].cast("long"), FILE_PATH, parts[1]).toDF(*LINES.names)
+    return text.select(parts[0].cast("long"), name, parts[1]).toDF(*LINES.names)
 
 
-def _number_within_files(text: DataFrame) -> DataFrame:
+def _number_within_files(text: DataFrame, name: Column) -> DataFrame:
     """Number the lines within each block that a task reads, and add those of earlier blocks."""
     lines = text.select(
-        F.col(FILE_PATH).alias("file_name"),
+        name.alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("line"),
@@ -60,4 +73,5 @@ def watch_lines(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     text = reader.text(folder, lineSep=line_end, recursiveFileLookup=True)
-    return text.select(F.lit(None).cast("long"), FILE_PATH, "value").toDF(*LINES.names)
+    no_id, name = F.lit(None).cast("long"), _delivered_name(spark, folder)
+    return text.select(no_id, name, "value").toDF(*LINES.names)

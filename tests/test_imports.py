@@ -5,7 +5,7 @@ import pytest
 from cohortcast import schemas
 from cohortcast.jobs import merges
 from cohortcast.jobs.alerts import JobFailed
-from cohortcast.jobs.imports import FeedStore
+from cohortcast.jobs.imports import ChangedFile, FeedStore
 from cohortcast.jobs.tables import working_copy
 from cohortcast.operators.payments import counted_payments
 from cohortcast.sources.csv_files import LINE_IDS_PER_FILE, read_lines
@@ -83,14 +83,58 @@ def test_each_file_is_loaded_once_across_reruns_and_stops(spark, landing, stop_b
 
     assert store.n_loads() == 2
     assert values(store.records(), "payment_id") == [("p1",), ("p1",), ("p3",)]
-    ((line_id, file_name, line, reason),) = values(store.quarantine.read())
-    assert (line_id, file_name.split("/")[-1], line, reason) == (4, "a.csv", "p2,ann,4.99", "shape")
+    assert values(store.rejected()) == [(4, "a.csv", "p2,ann,4.99", "shape")]
     assert [row[1:] for row in values(store.files())] == [
         (5, 2, 1, 2, "9.98", "2026-03-05 00:00"),
         (1, 0, 0, 1, "1.00", "2026-03-06 00:00"),
     ]
 
 
+@pytest.fixture
+def deliver(spark, tmp_path_factory):
+    """Puts files in a new folder, and gives their lines."""
+
+    def lines(files):
+        folder = tmp_path_factory.mktemp("sent from here") / "a+b"
+        for name, text in files.items():
+            (folder / name).parent.mkdir(parents=True, exist_ok=True)
+            (folder / name).write_text(text)
+        return read_lines(spark, str(folder))
+
+    return lines
+
+
+def test_a_resent_file_adds_nothing_and_a_changed_one_replaces_its_rows(spark, deliver, tmp_path):
+    store, name = merges.feed_store(spark, tmp_path, "forecast_1m"), "june/é 1+1%.csv"
+    store.load(deliver({name: "ann,1,\nbob,2,\nbroken\n"}))
+    store.load(deliver({"earlier.csv": "cat,3,\n", name: "ann,1,\nbob,2,\nbroken\n"}))
+    assert values(store.records(), "user_id") == [("ann",), ("bob",), ("cat",)]
+    assert values(store.quarantine.read(), "file_name", "load_no") == [(name, 0)]
+
+    store.load(deliver({name: "ann,9,\n"}))
+    assert values(store.records()) == [("ann", 9.0, None), ("cat", 3.0, None)]
+    assert values(store.files(), "file_name", "n_lines") == [("earlier.csv", 1), (name, 1)]
+    assert store.rejected().isEmpty()
+
+
+def test_a_changed_payment_file_is_refused_even_if_only_its_order_is(spark, deliver, tmp_path):
+    store = merges.feed_store(spark, tmp_path, "payments")
+    store.load(deliver({"1.csv": "p,ann,1,,\nq,bob,2,,\n"}))
+    with pytest.raises(ChangedFile, match="1.csv"):
+        store.load(deliver({"1.csv": "q,bob,2,,\np,ann,1,,\n"}))
+    assert store.n_loads() == 1
+
+
+def test_merging_one_account_leaves_the_files_of_the_others_alone(spark, make, tmp_path):
+    many = make.similar_users("2026-01-01", *[f"u{number}" for number in range(200)])
+    users = working_copy(many, schemas.USER_TABLE)
+    before = set(users.read().inputFiles())
+    store = merges.feed_store(spark, tmp_path, "users").load(make.lines("1.csv", "u7,DE,,,"))
+    merges.merge_users(store, users)
+    assert len(before - set(users.read().inputFiles())) == 1 < len(before)
+    assert values(users.read().groupBy("country").count()) == [("DE", 1), ("US", 199)]
+
+
 def test_the_last_delivered_line_of_an_account_wins(spark, make, landing):
     users = working_copy(make.similar_users("2026-01-01", "ann", "bob"), schemas.USER_TABLE)
     (landing / "1.csv").write_text("bob,US,25-34,F,2026-01-01\n,FR,,,\nann,FR,,,\n")
