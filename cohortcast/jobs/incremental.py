@@ -1,66 +1,64 @@
-"""A refresh that reads only the end of the revision log and writes only what changed."""
+"""A refresh that reads only the revision files that are new, and writes only what changed."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
+from cohortcast.frames import conform, from_values, stack
 from cohortcast.functions.times import wall_clock
 from cohortcast.jobs.alerts import Run
 from cohortcast.operators.changes import changed_rows
+from cohortcast.operators.revisions import current_revisions
 from cohortcast.operators.scoring import score
-from cohortcast.periods import as_utc
 from cohortcast.rules import RULES, Rules
+from cohortcast.schemas import REVISIONS, TableSpec, extended
 from cohortcast.sinks.table import Table
-from cohortcast.workspace import checkpoint
+from cohortcast.workspace import checkpoint, frozen
 
-PROGRESS_NOTE = "revisions_taken_until"
-
-
-def _newest_time(revisions: DataFrame, run_at: datetime) -> datetime | None:
-    """The newest time that has passed. A misdated revision must not move the mark beyond today."""
-    past = revisions.where(F.col("calc_dt") <= wall_clock(run_at))
-    return past.agg(F.max("calc_dt")).first()[0]
+KEY = ["user_id"]
+# Each user's winning revision so far. Its notes tell which files have been taken in.
+WINNER_TABLE = TableSpec(
+    extended(REVISIONS, is_scored=BooleanType()), key=("user_id",), bucket_by="user_id"
+)
 
 
 def refresh_changed(
-    revisions: DataFrame,
+    log_path: str,
     users: DataFrame,
     coefficients: DataFrame,
     target: Table,
+    winners: Table,
     until: datetime | None = None,
-    lookback: timedelta = timedelta(0),
     rules: Rules = RULES,
 ) -> DataFrame:
-    """Take in the revisions since the last run and upsert the users whose forecast moved.
+    """Take in what has arrived in the Parquet log and upsert the users whose forecast moved.
 
-    How far the log was read is stored with the projections, in the same write. The new part of
-    the log outranks everything before it, so a user's current revision there is the current one
-    overall. A revision that is delivered late is only seen if it lies within `lookback` of that
-    mark. With `until`, revisions from that time on and those without a time wait for a later run.
+    Progress is kept by file, not by time, and a new revision is held against the user's row in
+    `winners`, so it counts however late it comes. A user whom no account or segment serves yet
+    is tried again by every run. With `until`, revisions from that time on and those without a
+    time wait for a later run. `winners` is written last, so a stopped run is simply repeated.
 
     Returns the changes: `user_id`, `outcome`, and the `old_` and `new_` forecast and projection.
     """
     run = Run("incremental_refresh")
-    calc_dt = F.col("calc_dt")
-    marks = []
-    if noted := target.notes().get(PROGRESS_NOTE):
-        marks.append(datetime.fromisoformat(noted))
-        revisions = revisions.where(calc_dt.isNull() | (calc_dt >= wall_clock(marks[0] - lookback)))
-    if until:
-        revisions = revisions.where(calc_dt < wall_clock(until))
-
     with run.step("score"):
-        if reached := until or _newest_time(revisions, run.run_at):
-            marks.append(as_utc(reached))
-        scores = score(revisions, users, coefficients, rules)
-        changes = checkpoint(changed_rows(scores, target.read(), ["user_id"], ["forecast_1m_usd"]))
+        arrived, progress = _not_taken_in(target.spark, str(log_path), winners.notes(), until)
+        stored = winners.read()
+        contenders = stack([arrived.dropna(subset=KEY), stored.where(~F.col("is_scored"))])
+        with frozen(current_revisions(contenders)) as fresh:
+            before = checkpoint(stored.join(fresh, KEY, "left_semi"))
+            after = checkpoint(current_revisions(stack([before, fresh])))
+            scores = checkpoint(score(after, users, coefficients, rules))
+            published = target.read().join(fresh, KEY, "left_semi")
+            changes = checkpoint(changed_rows(scores, published, KEY, ["forecast_1m_usd"]))
     with run.step("upsert"):
-        progress = {PROGRESS_NOTE: max(marks).isoformat()} if marks else {}
-        if changes.isEmpty():
-            target.note(progress)
-        else:
-            target.upsert(changes, progress)
+        if not changes.isEmpty():
+            target.upsert(changes)
+        scored = scores.select(*KEY, F.lit(True).alias("is_scored"))
+        after = after.join(scored, KEY, "left").fillna(False, "is_scored")
+        winners.upsert(changed_rows(after, before, KEY, before.drop(*KEY).columns), progress)
     return changes.select(
         "user_id",
         "outcome",
@@ -69,3 +67,29 @@ def refresh_changed(
         F.col("old.forecast_3m_usd").alias("old_forecast_3m_usd"),
         F.col("forecast_3m_usd").alias("new_forecast_3m_usd"),
     )
+
+
+def _not_taken_in(
+    spark: SparkSession, log_path: str, progress: dict, until: datetime | None
+) -> tuple[DataFrame, dict]:
+    """The revisions that earlier runs have left, and the progress to note once they are in.
+
+    A file whose size or modification time has changed counts as new.
+    """
+    listing = spark.read.load(log_path, "binaryFile", recursiveFileLookup=True)
+    stamp = F.concat_ws("@", "length", F.unix_millis("modificationTime"))
+    files = dict(listing.select("path", stamp).collect())
+    known = {path for path, _ in files.items() & progress.get("files", {}).items()}
+
+    def read(paths: set[str]) -> DataFrame:
+        if not paths:
+            return from_values(spark, [], REVISIONS)
+        return conform(spark.read.parquet(*paths), REVISIONS)
+
+    calc_dt, revisions = F.col("calc_dt"), read(files.keys() - known)
+    if mark := progress.get("waiting_from"):
+        waited = calc_dt.isNull() | (calc_dt >= wall_clock(datetime.fromisoformat(mark)))
+        revisions = revisions.union(read(known).where(waited))
+    if until:
+        revisions = revisions.where(calc_dt < wall_clock(until))
+    return revisions, {"files": files, "waiting_from": until and until.isoformat()}

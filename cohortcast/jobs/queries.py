@@ -7,26 +7,31 @@ for real, call it with your own tables or use its command.
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortcast import schemas
-from cohortcast.frames import stack
+from cohortcast.frames import stack, tagged
+from cohortcast.functions.money import total
+from cohortcast.functions.segments import priority
 from cohortcast.jobs import hourly, incremental, merges, monthly, run_log, snapshots
 from cohortcast.jobs.imports import FeedStore
-from cohortcast.jobs.tables import Outputs, load_if_clean, scratch_table, working_copy
+from cohortcast.jobs.tables import Outputs, load_if_clean, scratch_table, seeded, working_copy
 from cohortcast.operators.changes import with_outcome
-from cohortcast.operators.cohorts import registered
+from cohortcast.operators.cohorts import registered, with_registration
 from cohortcast.operators.payments import counted_payments
 from cohortcast.operators.scoring import score, stamped
 from cohortcast.periods import AS_OF, KPI_MONTH, month_ends
-from cohortcast.rules import LIMITS, Limits
+from cohortcast.rules import ATTRIBUTES, LIMITS, Limits
 from cohortcast.sinks.constraints import violations
+from cohortcast.sinks.table import Table
 from cohortcast.sources.folder import DataFolder
-from cohortcast.workspace import scratch_folder
+from cohortcast.workspace import checkpoint, scratch_folder
 
 MID_JUNE = date(2026, 6, 17)
+DAILY_RUNS = tuple(datetime(2026, 6, day, 12) for day in range(24, 28))
 # Before the feed began, and then around an outage and a faulty model run in May 2026.
 INCIDENT_RUNS = (
     datetime(2025, 12, 31, 12),
@@ -39,10 +44,29 @@ INCIDENT_RUNS = (
 
 
 def _loaded(spark: SparkSession, data: DataFolder, feed: str) -> FeedStore:
-    store = FeedStore(spark, scratch_folder(spark).path, *merges.FEEDS[feed])
+    store = merges.feed_store(spark, scratch_folder(spark).path, feed)
     return store.load(data.delivered_lines(feed))
 
 
+def _served_months(spark: SparkSession, database: str, users: DataFrame) -> DataFrame:
+    """Each month's segments and published users, as a SQL reader of `database` finds them."""
+    is_overall = priority(ATTRIBUTES) == 0
+    segments = spark.table(f"{database}.coefficients").withColumn("is_overall", is_overall)
+    months = with_registration(users).select("user_id", F.col("reg_month").alias("kpi_dt"))
+    published = spark.table(f"{database}.user_forecast_3m").join(months, "user_id", "left")
+    return checkpoint(
+        stack([segments, published])
+        .groupBy("kpi_dt")
+        .agg(
+            F.count("is_overall").alias("n_segments"),
+            F.max(F.when(F.col("is_overall"), F.col("coeff_1m_to_3m"))).alias("overall_coeff"),
+            F.count("user_id").alias("n_users"),
+            total("forecast_3m_usd").alias("total_3m_usd"),
+            F.max("updated_at").alias("newest_updated_at"),
+        )
+    )
+
+
 def publish_coefficients(
     spark: SparkSession, data_dir: str, kpi_dt: date = MID_JUNE, target_dir: str | None = None
 ) -> DataFrame:
@@ -105,6 +129,42 @@ def monthly_then_hourly(
     return outputs.projections.read()
 
 
+def serve_published_tables(
+    spark: SparkSession, data_dir: str, kpi_dt: date = MID_JUNE, as_of: datetime = AS_OF
+) -> DataFrame:
+    """What SQL readers find in both output tables at the start and after each of the two jobs."""
+    data, folder = DataFolder(spark, data_dir), scratch_folder(spark).path
+    outputs, database = Outputs.under(spark, folder), f"trial_{uuid4().hex}"
+    history = seeded(outputs.history, data.coefficients)
+    target = seeded(outputs.projections, data.projections)
+    spark.sql(f"CREATE DATABASE {database} LOCATION {{place}}", place=f"{folder}/database")
+    try:
+        outputs.serve_in(database)
+        stages = {"start": _served_months(spark, database, data.users)}
+        monthly.publish_month(data.users, data.payments, kpi_dt, history)
+        stages["monthly"] = _served_months(spark, database, data.users)
+        hourly.refresh(data.revisions, data.users, history.read(), target, as_of)
+        stages["hourly"] = _served_months(spark, database, data.users)
+    finally:
+        spark.sql(f"DROP DATABASE {database} CASCADE")
+    return tagged("stage", stages).select("stage", *stages["start"].columns)
+
+
+def expire_old_versions(
+    spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = DAILY_RUNS, keep: int = 2
+) -> DataFrame:
+    """The versions of the projections that are left when each refresh expires the older ones."""
+    data = DataFolder(spark, data_dir)
+    target = Table(spark, scratch_folder(spark).path, schemas.PROJECTION_TABLE, keep_versions=keep)
+    made_by = {seeded(target, data.projections).versions.current().number: 0}
+    for run_no, run_at in enumerate(run_times, 1):
+        known = run_log.known_at(data.revisions, run_at)
+        hourly.refresh(known, data.users, data.coefficients, target, run_at)
+        made_by.setdefault(target.versions.current().number, run_no)
+    left = {made_by[number]: target.read_version(number) for number in target.versions.numbers()}
+    return tagged("run_no", left).select("run_no", *schemas.PROJECTIONS.names)
+
+
 def quarantine_refresh(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """What becomes of each user when only the sound part of the candidate feed is published."""
     data = DataFolder(spark, data_dir)
@@ -125,10 +185,11 @@ def incremental_refresh(
 ) -> DataFrame:
     """The projections that change when only the revisions since `last_run` are taken in."""
     data = DataFolder(spark, data_dir)
-    inputs = data.revisions, data.users, data.coefficients
+    inputs = f"{data_dir}/forecast_1m.parquet", data.users, data.coefficients
     target = scratch_table(spark, schemas.SCORE_TABLE)
-    incremental.refresh_changed(*inputs, target, until=last_run)
-    return incremental.refresh_changed(*inputs, target)
+    winners = scratch_table(spark, incremental.WINNER_TABLE)
+    incremental.refresh_changed(*inputs, target, winners, until=last_run)
+    return incremental.refresh_changed(*inputs, target, winners)
 
 
 def latest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

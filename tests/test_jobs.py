@@ -5,7 +5,7 @@ from datetime import UTC, date, datetime, timedelta
 
 import pytest
 
-from cohortcast import Limits, schemas
+from cohortcast import Limits, schemas, score
 from cohortcast.jobs import alerts, hourly, incremental, monthly, run_log, snapshots
 from cohortcast.jobs.database import outputs_in, sync
 from cohortcast.jobs.queries import gated_refresh
@@ -146,35 +146,60 @@ def test_quarantine_holds_users_back_until_they_are_sound(spark, outputs, scorin
     assert outputs.projections.read().count() == 3
 
 
-def test_an_incremental_run_writes_only_what_moved(spark, scoring, tmp_path):
-    target = Table(spark, tmp_path / "scores", schemas.SCORE_TABLE)
-    incremental.refresh_changed(*scoring(), target, until=datetime(2026, 6, 3))
-    assert values(incremental.refresh_changed(*scoring(), target)) == [
+@pytest.fixture
+def scores(spark, tmp_path):
+    return Table(spark, tmp_path / "scores", schemas.SCORE_TABLE)
+
+
+@pytest.fixture
+def take_in(spark, make, scores, tmp_path):
+    """Adds a file of revisions, if any are given, to a log, and makes an incremental run."""
+    log, history = str(tmp_path / "the log"), make.coefficients(HALF_IN_JUNE)
+    winners = Table(spark, tmp_path / "winners", incremental.WINNER_TABLE)
+
+    def run(*revisions, users=USERS, until=None):
+        if revisions:
+            make.revisions(*revisions).write.parquet(log, mode="append")
+        return incremental.refresh_changed(log, make.users(*users), history, scores, winners, until)
+
+    return run
+
+
+def test_an_incremental_run_writes_only_what_moved(take_in, scores):
+    take_in(*REVISIONS, until=datetime(2026, 6, 3))
+    assert values(take_in()) == [
         ("new1", "updated", 90.0, 40.0, "135.00", "60.00"),
         ("new2", "inserted", None, 20.0, None, "30.00"),
         ("new3", "inserted", None, 8.2, None, "12.30"),
     ]
-    stored = target.versions.current().parts
+    stored = scores.versions.current().parts
     same_value = ("new1", 40.0, "2026-06-04")
-    assert incremental.refresh_changed(*scoring(same_value), target).isEmpty()
-    assert target.versions.current().parts == stored
+    assert take_in(same_value).isEmpty()
+    assert scores.versions.current().parts == stored
 
+    behind_same_value = ("new1", 7.0, "2026-06-03 23:00")
+    assert values(take_in(behind_same_value, ("new2", 1.0, "2026-06-04")), "user_id") == [("new2",)]
+    assert len(stored.items() - scores.versions.current().parts.items()) == 1 < len(stored)
 
-def test_an_incremental_run_sees_late_revisions_within_its_lookback(spark, scoring, make, tmp_path):
-    target = Table(spark, tmp_path / "scores", schemas.SCORE_TABLE)
-    _, *others = scoring()
-    on_time = ("new1", 40.0, "2026-06-05")
-    incremental.refresh_changed(make.revisions(on_time), *others, target)
-    with_late = make.revisions(on_time, ("new1", 7.0, "2026-06-04"), ("new2", 2.0, "2026-06-04"))
-    changes = incremental.refresh_changed(with_late, *others, target, lookback=timedelta(days=1))
-    assert values(changes, "user_id", "outcome") == [("new2", "inserted")]
 
-
-def test_a_revision_dated_in_the_future_hides_no_later_ones(spark, scoring, tmp_path):
-    target = Table(spark, tmp_path / "scores", schemas.SCORE_TABLE)
-    misdated = ("new1", 1.0, "2999-01-01")
-    incremental.refresh_changed(*scoring(misdated), target)
-    changes = incremental.refresh_changed(*scoring(misdated, ("new2", 2.0, "2026-06-04")), target)
+def test_an_incremental_run_loses_no_late_revision_or_account(
+    take_in, scores, make, stop_before_commit
+):
+    on_time = ("new1", 40.0, "2026-06-28"), ("new3", 1.0, "2026-06-02"), ("new4", 4.0, "2026-06-03")
+    late = ("new1", 7.0, "2026-06-04"), ("new2", 2.0, "2026-06-04"), ("new3", 3.0, "2026-06-05")
+    users = [*USERS, ("new4", "US", "25-34", "F", "2026-06-02")]
+    take_in(*on_time)
+    with stop_before_commit(2), pytest.raises(alerts.JobFailed):
+        take_in(*late)
+    take_in(users=users)
+    whole = make.revisions(*on_time, *late), make.users(*users), make.coefficients(HALF_IN_JUNE)
+    assert values(scores.read()) == values(score(*whole))
+    assert scores.read().count() == 4
+
+
+def test_a_revision_dated_in_the_future_hides_no_later_ones(take_in):
+    take_in(*REVISIONS, ("new1", 1.0, "2999-01-01"))
+    changes = take_in(("new2", 2.0, "2026-06-04"))
     assert values(changes, "user_id", "outcome") == [("new2", "updated")]
 
 
