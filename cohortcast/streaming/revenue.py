@@ -1,22 +1,44 @@
-"""Coefficients and daily revenue that follow a stream of payment events."""
+"""Coefficients and revenue that follow a stream of payment events.
 
-from collections.abc import Sequence
+A payment that arrives before its account is held until a later batch finds the account.
+"""
+
+from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortcast.functions.money import or_zero
+from cohortcast.frames import conform, stack
+from cohortcast.functions.money import or_zero, total_where
 from cohortcast.functions.times import day_offset, in_horizon
 from cohortcast.operators.coefficients import TOTALS, monthly_coefficients
-from cohortcast.operators.cohorts import essentials, registered
-from cohortcast.operators.revenue import horizons, is_buyer, per_user
+from cohortcast.operators.cohorts import registered
+from cohortcast.operators.revenue import horizons, is_buyer
 from cohortcast.periods import month_of
 from cohortcast.rules import RULES, Rules
-from cohortcast.schemas import COUNT, DATE, HISTORY_TABLE, MONEY_TOTAL, TEXT, extended, schema
+from cohortcast.schemas import (
+    COUNT,
+    DATE,
+    HISTORY_TABLE,
+    MONEY_TOTAL,
+    PAYMENTS,
+    TEXT,
+    USERS,
+    TableSpec,
+    schema,
+)
 from cohortcast.sinks.table import Table
 from cohortcast.streaming.job import StreamingJob
-from cohortcast.streaming.state import CountedPayments, RunningTotals, UserSums, signed, summed
+from cohortcast.streaming.state import (
+    AccountDays,
+    CountedPayments,
+    Journal,
+    RunningTotals,
+    UserSums,
+    net_days,
+    signed,
+)
 
 
 class LiveCoefficients(StreamingJob):
@@ -27,23 +49,34 @@ class LiveCoefficients(StreamingJob):
     whose cohort is not mature yet are provisional.
     """
 
-    def __init__(self, users: DataFrame, months: Sequence[date], folder: str, rules: Rules = RULES):
+    def __init__(
+        self,
+        read_users: Callable[[], DataFrame],
+        months: Sequence[date],
+        folder: str,
+        rules: Rules = RULES,
+    ):
         super().__init__(folder)
-        spark = users.sparkSession
-        self._users, self._rules = essentials(registered(users), rules.attributes), rules
-        self._months = sorted({month_of(day) for day in months})
-        cell = schema(reg_month=DATE, **dict.fromkeys(rules.attributes, TEXT))
+        self._rules, self._months = rules, sorted({month_of(day) for day in months})
+        self._days = AccountDays(read_users, folder, rules)
+        spark = self._days.spark
+        cell = {"reg_month": DATE, **dict.fromkeys(rules.attributes, TEXT)}
         revenue = dict.fromkeys(["rev_1m", "rev_3m"], MONEY_TOTAL)
-        self._payments = CountedPayments(spark, f"{folder}/counted_payments", rules)
         self._revenue = UserSums(
-            spark, f"{folder}/user_revenue", extended(cell, user_id=TEXT), schema(**revenue)
+            spark, f"{folder}/user_revenue", schema(user_id=TEXT, **cell), schema(**revenue)
+        )
+        self._cells = RunningTotals(
+            spark, f"{folder}/cells", schema(**cell), schema(buyers=COUNT, **revenue)
         )
-        self._cells = RunningTotals(spark, f"{folder}/cells", cell, schema(buyers=COUNT, **revenue))
         self.history = Table(spark, f"{folder}/coefficients", HISTORY_TABLE)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        payments = signed(self._payments.advance(batch_id, batch), "amount")
-        increments = per_user(self._users, payments, horizons(self._rules)).dropna(subset="rev_3m")
+        increments = (
+            self._days.advance(batch_id, batch)
+            .groupBy("user_id", "reg_month", *self._rules.attributes)
+            .agg(*[revenue.alias(name) for name, revenue in horizons(self._rules).items()])
+            .dropna(subset="rev_3m")
+        )
         buyers = self._revenue.advance(batch_id, increments).where(is_buyer())
         self._cells.add(batch_id, signed(buyers.withColumn("buyers", F.lit(1)), *TOTALS))
         self.history.overwrite(monthly_coefficients(self._cells.read(), self._months, self._rules))
@@ -56,35 +89,91 @@ class DailyCohortRevenue(StreamingJob):
     Payments dated before registration are left out.
     """
 
-    DAY = schema(pay_date=DATE, reg_month=DATE)
+    DAY = {"pay_date": DATE, "reg_month": DATE}
     PARTS = dict.fromkeys(["first_month_usd", "later_usd", "beyond_usd"], MONEY_TOTAL)
     FIGURES = schema(n_payments=COUNT, payers=COUNT, **PARTS)
 
-    def __init__(self, users: DataFrame, folder: str, rules: Rules = RULES):
+    def __init__(self, read_users: Callable[[], DataFrame], folder: str, rules: Rules = RULES):
         super().__init__(folder)
-        spark = users.sparkSession
-        self._users, self._rules = registered(users), rules
-        self._payments = CountedPayments(spark, f"{folder}/counted_payments", rules)
+        self._rules = rules
+        self._days = AccountDays(read_users, folder, rules)
+        spark = self._days.spark
         self._user_days = UserSums(
             spark,
             f"{folder}/user_days",
-            extended(self.DAY, user_id=TEXT),
+            schema(user_id=TEXT, **self.DAY),
             schema(n_payments=COUNT, **self.PARTS),
         )
-        self.daily = RunningTotals(spark, f"{folder}/daily", self.DAY, self.FIGURES)
+        self.daily = RunningTotals(spark, f"{folder}/daily", schema(**self.DAY), self.FIGURES)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        payments = signed(self._payments.advance(batch_id, batch), "amount")
-        payments = payments.withColumnRenamed("sign", "n_payments")
         first_month, three_months = map(in_horizon, (self._rules.base_day, self._rules.target_day))
         ages = [first_month, three_months & ~first_month, ~three_months]
         parts = [or_zero(F.when(age, F.col("amount"))) for age in ages]
         increments = (
-            summed(payments, ["user_id", "pay_date"], ["n_payments", "amount"])
-            .join(self._users, "user_id")
-            .withColumn("day_offset", day_offset())
+            self._days.advance(batch_id, batch)
             .where(F.col("day_offset") >= 0)
             .withColumns(dict(zip(self.PARTS, parts, strict=True)))
         )
         payers = self._user_days.advance(batch_id, increments).where(F.col("n_payments") > 0)
         self.daily.add(batch_id, signed(payers.withColumn("payers", F.lit(1)), *self.FIGURES.names))
+
+
+class AccountRevenue(StreamingJob):
+    """Keeps `revenue` per payer from the `events` of two streams, payments and accounts.
+
+    Until a payer's account has arrived with a registration time, their amounts are `held_usd`.
+    A batch works out anew only the payers that either stream touches, from their daily totals.
+    An account that is sent with several registration times has the earliest.
+    """
+
+    TABLE = TableSpec(
+        schema(
+            user_id=TEXT,
+            reg_date=DATE,
+            n_payments=COUNT,
+            **dict.fromkeys(["rev_1m", "rev_3m", "held_usd"], MONEY_TOTAL),
+        ),
+        bucket_by="user_id",
+    )
+    FACTS = schema(user_id=TEXT, pay_date=DATE, n_payments=COUNT, amount=MONEY_TOTAL, reg_date=DATE)
+
+    def __init__(self, spark: SparkSession, folder: str, rules: Rules = RULES):
+        super().__init__(folder)
+        self._rules = rules
+        self._payments = CountedPayments(spark, f"{folder}/counted_payments", rules)
+        self._facts = Journal(spark, f"{folder}/user_facts", self.FACTS, ["user_id"], self._fold)
+        self.revenue = Table(spark, f"{folder}/revenue", self.TABLE)
+
+    @staticmethod
+    def events(payments: DataFrame, users: DataFrame) -> DataFrame:
+        """Both streams as one, so that a single checkpoint tells how far each was read."""
+        accounts = registered(conform(users, USERS)).select("user_id", "reg_date")
+        return stack([conform(payments, PAYMENTS), accounts])
+
+    @staticmethod
+    def _fold(facts: DataFrame) -> DataFrame:
+        return facts.groupBy("user_id", "pay_date").agg(
+            F.sum("n_payments").alias("n_payments"),
+            F.sum("amount").alias("amount"),
+            F.min("reg_date").alias("reg_date"),
+        )
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        paid = net_days(self._payments.advance(batch_id, batch))
+        accounts = batch.select("user_id", "reg_date").dropna()
+        news = self._facts.record(batch_id, self._fold(stack([paid, accounts])))
+        touched = news.select("user_id").distinct()
+        payers = (
+            self._facts.earlier(batch_id, touched)
+            .union(news)
+            .withColumn("reg_date", F.min("reg_date").over(Window.partitionBy("user_id")))
+            .withColumn("day_offset", day_offset())
+            .groupBy("user_id", "reg_date")
+            .agg(
+                F.sum("n_payments").alias("n_payments"),
+                *[or_zero(revenue).alias(name) for name, revenue in horizons(self._rules).items()],
+                total_where(F.isnull("reg_date")).alias("held_usd"),
+            )
+        )
+        self.revenue.replace_keys(touched, payers.where(F.col("n_payments") > 0))

@@ -1,5 +1,6 @@
 """Running many named queries side by side, since a small one spends its time on a single core."""
 
+import threading
 from collections.abc import Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from typing import NamedTuple
@@ -25,21 +26,54 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def metric_total(result: DataFrame, operator: str, metric: str) -> int:
+    """Compute `result` and add up one metric of all its operators of one kind."""
+
+    def below(node):
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply(metric).value() if name.startswith(operator) else 0
+        return own + sum(below(node.children().apply(at)) for at in range(node.children().size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan())
+
+
 def run_selected(
     request: pytest.FixtureRequest, queries: Mapping[str, Query]
 ) -> Iterator[dict[tuple[str, str], Future[QueryRun]]]:
-    """Start each `name` on each `folder` that the module's selected tests are parametrized with."""
+    """Start each `name` on each `folder` that the module's selected tests are parametrized with.
+
+    A run's `plan` also holds the plans of all that the query has checkpointed or written.
+    """
     spark = request.getfixturevalue("spark")
     tests = [item for item in request.session.items if item.module is request.module]
     cases = [test.callspec.params for test in tests if hasattr(test, "callspec")]
+    frame, current = type(spark.range(0)), threading.local()
+
+    def recording(method):
+        def record(rows, *arguments):
+            if getattr(current, "plans", None) is not None:
+                current.plans.append(plan_of(rows))
+            return method(rows, *arguments)
+
+        return record
 
-    def run(name: str, data_dir: str) -> QueryRun:
+    def run(name: str, folder: str, data_dir: str) -> QueryRun:
+        current.plans = [] if folder == "sample_dir" else None
         result = queries[name](spark, data_dir)
-        return QueryRun(result.toArrow(), plan_of(result), data_dir)
+        rows = result.toArrow()
+        return QueryRun(rows, "".join([*(current.plans or []), plan_of(result)]), data_dir)
 
     pool = ThreadPoolExecutor(THREADS)
-    yield {
-        (name, folder): pool.submit(run, name, request.getfixturevalue(folder))
-        for name, folder in dict.fromkeys((case["name"], case["folder"]) for case in cases)
-    }
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "checkpoint", recording(frame.checkpoint))
+        patch.setattr(frame, "write", property(recording(frame.write.fget)))
+        yield {
+            (name, folder): pool.submit(run, name, folder, request.getfixturevalue(folder))
+            for name, folder in dict.fromkeys((case["name"], case["folder"]) for case in cases)
+        }
+        pool.shutdown(cancel_futures=True)

@@ -15,8 +15,9 @@ from cohortcast.streaming import state
 from cohortcast.streaming.imports import FileImport
 from cohortcast.streaming.monitors import FeedHealth, ForecastOverruns
 from cohortcast.streaming.refresh import ProjectionRefresh
-from cohortcast.streaming.revenue import DailyCohortRevenue, LiveCoefficients
+from cohortcast.streaming.revenue import AccountRevenue, DailyCohortRevenue, LiveCoefficients
 from tests.example import HALF_IN_JUNE, JUNE, PAYMENTS, REVISIONS, RUN_AT, USERS
+from tests.query_runs import metric_total
 from tests.rows import NAN, values
 
 
@@ -78,11 +79,11 @@ def test_projections_wait_for_a_correction_and_ignore_older_revisions(
 
 def test_coefficients_follow_a_payment_that_moves_to_another_user(make, payments, run, tmp_path):
     users, months = make.users(*USERS), [date(2026, 1, 1), date(2026, 5, 1), JUNE]
-    job = LiveCoefficients(users, months, tmp_path)
+    job = LiveCoefficients(lambda: users, months, tmp_path)
     # This takes bob's only payment away and makes a buyer of the late payer.
     moved = ("p7", "late", "3.00", "completed", "2026-01-20")
     run(job, payments.deliver(*PAYMENTS))
-    run(job, payments.deliver(moved, PAYMENTS[0]), crashes=[2, 2, 2])
+    run(job, payments.deliver(moved, PAYMENTS[0]), crashes=[2, 3, 2, 2])
 
     everything = make.payments(*PAYMENTS, moved)
     assert values(job.history.read()) == values(fit(users, everything, months))
@@ -90,7 +91,7 @@ def test_coefficients_follow_a_payment_that_moves_to_another_user(make, payments
 
 
 def test_daily_revenue_withdraws_a_displaced_payment(make, payments, run, tmp_path):
-    job = DailyCohortRevenue(make.similar_users("2026-01-01", "ann", "bob"), tmp_path)
+    job = DailyCohortRevenue(lambda: make.similar_users("2026-01-01", "ann", "bob"), tmp_path)
     first = [
         ("p1", "ann", "1.00", "completed", "2026-01-31"),
         ("p2", "ann", "2.00", "completed", "2026-02-01"),
@@ -110,10 +111,57 @@ def test_daily_revenue_withdraws_a_displaced_payment(make, payments, run, tmp_pa
     ]
 
 
+def test_a_payment_that_precedes_its_account_counts_as_in_a_batch(make, payments, run, tmp_path):
+    users = [USERS[0]]
+    job = LiveCoefficients(lambda: make.users(*users), [JUNE], tmp_path)
+    run(job, payments.deliver(*PAYMENTS))
+    users += USERS[1:]
+    # This withdraws one of the payments that were held.
+    moved = ("p10", "bob", "3.00", "completed", "2026-02-28")
+    run(job, payments.deliver(moved), crashes=[3])
+    in_one_go = fit(make.users(*USERS), make.payments(*PAYMENTS, moved), JUNE)
+    assert values(job.history.read()) == values(in_one_go)
+
+
+def test_held_payments_are_released_or_withdrawn(spark, make, payments, run, tmp_path):
+    accounts = Landing(make, tmp_path / "accounts", schemas.USERS)
+    job = AccountRevenue(spark, tmp_path)
+    events = job.events(payments.stream, accounts.stream)
+    payments.deliver(
+        ("p1", "ann", "1.00", "completed", "2026-01-31"),
+        ("p2", "ann", "2.00", "completed", "2026-02-01"),
+        ("p3", "ghost", "4.00", "completed", "2026-02-01"),
+        ("p4", None, "8.00", "completed", None),
+    )
+    run(job, events)
+    held = [("ann", "3.00"), ("ghost", "4.00"), (None, "8.00")]
+    assert values(job.revenue.read(), "user_id", "held_usd") == held
+
+    accounts.deliver(USERS[0], USERS[0], USERS[1])
+    payments.deliver(("p3", None, "16.00", "completed", "2026-01-01"))
+    run(job, events, crashes=[3])
+    assert values(job.revenue.read()) == [
+        ("ann", "2026-01-01", 2, "1.00", "3.00", "0.00"),
+        (None, None, 2, "0.00", "0.00", "24.00"),
+    ]
+
+
+def test_a_small_batch_reads_no_more_of_a_larger_state(spark, tmp_path):
+    def rows_read(n_keys):
+        entries = schemas.schema(user_id=schemas.TEXT)
+        journal = state.Journal(spark, tmp_path / str(n_keys), entries, ["user_id"], lambda x: x)
+        journal.record(0, spark.range(n_keys, numPartitions=1).selectExpr("string(id) AS user_id"))
+        found = journal.earlier(1, spark.range(12).selectExpr("string(id * 99) AS user_id"))
+        assert found.count() == 12
+        return metric_total(found, "Scan parquet", "numOutputRows")
+
+    assert all(12 <= rows_read(n_keys) <= 13_000 for n_keys in (50_000, 500_000))
+
+
 def test_feed_health_counts_every_row_once_even_if_its_batch_is_repeated(
     make, revisions, run, tmp_path
 ):
-    job = FeedHealth(make.similar_users("2026-01-01", "ann"), tmp_path)
+    job = FeedHealth(lambda: make.similar_users("2026-01-01", "ann"), tmp_path)
     first = [("ann", 10.0, "2026-06-01 10:00"), ("ann", NAN, "2026-06-01 10:59"), (None,) * 3]
     second = [first[0], ("ghost", 40.0, "2026-06-01 10:30"), ("ann", -1.0, "2026-05-01 00:00")]
     run(job, revisions.deliver(*first))
@@ -128,7 +176,7 @@ def test_feed_health_counts_every_row_once_even_if_its_batch_is_repeated(
 
 def test_either_stream_can_withdraw_an_overrun(make, payments, revisions, run, tmp_path):
     ids = ["raised", "displaced", "stays", "exact"]
-    job = ForecastOverruns(make.similar_users("2026-06-01", *ids), tmp_path)
+    job = ForecastOverruns(lambda: make.similar_users("2026-06-01", *ids), tmp_path)
     events = job.events(payments.stream, revisions.stream)
     payments.deliver(*[(name, name, "10.00", "completed", "2026-06-02") for name in ids])
     revisions.deliver(*[(name, 10.0 if name == "exact" else 9.99, "2026-06-02") for name in ids])
