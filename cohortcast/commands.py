@@ -1,19 +1,21 @@
 """The jobs as commands, which name their inputs and outputs by folder.
 
 `data_dir` holds the input tables, and `tables_dir` everything that the jobs keep. A month or run
-time that is left out means now. Every command is safe to run again after a stop.
+time that is left out means now. Every command is safe to run again after a stop. With
+`keep_versions`, a command frees the older versions of the projections that it has itself written.
 """
 
 import os
 from collections.abc import Sequence
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortcast import schemas
+from cohortcast.files import Files
 from cohortcast.jobs import database, hourly, incremental, merges, monthly, run_log, snapshots
-from cohortcast.jobs.imports import FeedStore
 from cohortcast.jobs.tables import Outputs, seeded
 from cohortcast.operators.payments import counted_payments
 from cohortcast.periods import month_range, now
@@ -27,7 +29,7 @@ from cohortcast.sources.streams import watch_table
 from cohortcast.streaming.imports import FileImport
 from cohortcast.streaming.monitors import FeedHealth, ForecastOverruns
 from cohortcast.streaming.refresh import ProjectionRefresh
-from cohortcast.streaming.revenue import DailyCohortRevenue, LiveCoefficients
+from cohortcast.streaming.revenue import AccountRevenue, DailyCohortRevenue, LiveCoefficients
 
 Feed = Literal["users", "payments", "forecast_1m"]
 # The raw events in `data_dir`, or the counted payments that `merge` keeps in `tables_dir`.
@@ -41,26 +43,40 @@ def _counted_table(spark: SparkSession, tables_dir: str) -> Table:
     return Table(spark, f"{tables_dir}/counted_payments", merges.COUNTED_TABLE)
 
 
+def _user_table(spark: SparkSession, tables_dir: str) -> Table:
+    return Table(spark, f"{tables_dir}/users.parquet", schemas.USER_TABLE)
+
+
+def _users(spark: SparkSession, data_dir: str, tables_dir: str) -> DataFrame:
+    """The accounts that `merge` keeps, if any, and those that only `data_dir` has."""
+    given, kept = DataFolder(spark, data_dir).users, _user_table(spark, tables_dir)
+    if not kept.exists():
+        return given
+    return given.join(kept.read(), "user_id", "left_anti").unionByName(kept.read())
+
+
+def _revisions(spark: SparkSession, data_dir: str, tables_dir: str) -> DataFrame:
+    """The log in `data_dir` and the revisions that `load` has taken in."""
+    given = DataFolder(spark, data_dir).revisions
+    return merges.with_loaded_revisions(given, f"{tables_dir}/deliveries")
+
+
 def _fitting_inputs(
     spark: SparkSession, data_dir: str, tables_dir: str, payments: PaymentSource
 ) -> tuple[DataFrame, ...]:
     """The users and the payments."""
-    data, counted = DataFolder(spark, data_dir), _counted_table(spark, tables_dir)
+    users, counted = _users(spark, data_dir, tables_dir), _counted_table(spark, tables_dir)
     if payments == "events":
-        return data.users, data.payments
+        return users, DataFolder(spark, data_dir).payments
     if not counted.exists():
         raise FileNotFoundError(f"{counted.path} does not exist; merge the payments feed first")
-    return data.users, counted.read()
+    return users, counted.read()
 
 
 def _scoring_inputs(spark: SparkSession, data_dir: str, tables_dir: str) -> tuple[DataFrame, ...]:
     """The revisions, the users and the stored coefficient history."""
-    data = DataFolder(spark, data_dir)
-    return data.revisions, data.users, Outputs.under(spark, tables_dir).history.read()
-
-
-def _store(spark: SparkSession, folder: str, feed: Feed) -> FeedStore:
-    return FeedStore(spark, f"{folder}/{feed}", *merges.FEEDS[feed])
+    folders = spark, data_dir, tables_dir
+    return _revisions(*folders), _users(*folders), Outputs.under(spark, tables_dir).history.read()
 
 
 def _new_payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +97,11 @@ def setup(spark: SparkSession, tables_dir: str, seed_dir: str | None = None) ->
     outputs.ensure()
 
 
+def serve(spark: SparkSession, tables_dir: str, database: str = "default") -> None:
+    """Show both output tables to SQL readers as views, which every later write keeps current."""
+    Outputs.under(spark, tables_dir).serve_in(database)
+
+
 def publish(
     spark: SparkSession,
     data_dir: str,
@@ -141,16 +162,41 @@ def refresh(
     return f"published {verdict.require_pass()} users"
 
 
+def refresh_delivered(
+    spark: SparkSession,
+    data_dir: str,
+    files_dir: str,
+    tables_dir: str,
+    run_at: datetime | None = None,
+    limits: Limits = LIMITS,
+    rules: Rules = RULES,
+) -> str:
+    """Load the CSV files in `files_dir/<feed>`, merge the accounts, and run the hourly job."""
+    data, (history, target) = DataFolder(spark, data_dir), Outputs.under(spark, tables_dir)
+    feeds = merges.FEEDS.keys() & Files(spark, files_dir).names_descending(files_dir)
+    if not feeds:
+        raise FileNotFoundError(f"{files_dir} has a folder for none of {list(merges.FEEDS)}")
+    delivery = {feed: read_lines(spark, f"{files_dir}/{feed}") for feed in feeds}
+    users = _user_table(spark, tables_dir)
+    users.upsert(data.users.join(users.read(), "user_id", "left_anti"))
+    kept = target, run_log.RunLog(spark, f"{tables_dir}/run_log"), f"{tables_dir}/deliveries"
+    verdict = merges.refresh_delivery(
+        delivery, data.revisions, users, history.read(), *kept, run_at or now(), limits, rules
+    )
+    return f"published {verdict.require_pass()} users"
+
+
 def catch_up(
     spark: SparkSession,
     data_dir: str,
     tables_dir: str,
     run_times: Sequence[datetime],
+    keep_versions: int | None = None,
     limits: Limits = LIMITS,
     rules: Rules = RULES,
 ) -> DataFrame:
     """Make missed hourly runs, each on the revisions known at its time, and show the run log."""
-    target = Outputs.under(spark, tables_dir).projections
+    target = Outputs.under(spark, tables_dir, keep_versions).projections
     log = run_log.RunLog(spark, f"{tables_dir}/run_log")
     inputs = _scoring_inputs(spark, data_dir, tables_dir)
     run_log.catch_up(*inputs, target, log, run_times, limits, rules)
@@ -174,16 +220,14 @@ def refresh_sound(
 
 
 def refresh_changed(
-    spark: SparkSession,
-    data_dir: str,
-    tables_dir: str,
-    lookback_hours: float = 72,
-    rules: Rules = RULES,
+    spark: SparkSession, data_dir: str, tables_dir: str, rules: Rules = RULES
 ) -> DataFrame:
-    """Update the ungated table `scores` from the newest revisions only, and list the changes."""
+    """Update the ungated table `scores` from the log's new files only, and list the changes."""
+    _, users, history = _scoring_inputs(spark, data_dir, tables_dir)
     target = Table(spark, f"{tables_dir}/scores", schemas.SCORE_TABLE)
-    inputs, lookback = _scoring_inputs(spark, data_dir, tables_dir), timedelta(hours=lookback_hours)
-    return incremental.refresh_changed(*inputs, target, lookback=lookback, rules=rules)
+    winners = Table(spark, f"{tables_dir}/scored_revisions", incremental.WINNER_TABLE)
+    log = f"{data_dir}/forecast_1m.parquet"
+    return incremental.refresh_changed(log, users, history, target, winners, rules=rules)
 
 
 def close(
@@ -197,15 +241,17 @@ def close(
 def compact(spark: SparkSession, data_dir: str, tables_dir: str) -> None:
     """Store each user's current revision in the table `current_revisions`."""
     target = Table(spark, f"{tables_dir}/current_revisions", schemas.CURRENT_REVISION_TABLE)
-    snapshots.compact_revisions(DataFolder(spark, data_dir).revisions, target)
+    snapshots.compact_revisions(_revisions(spark, data_dir, tables_dir), target)
 
 
 def load(spark: SparkSession, feed: Feed, files_dir: str, tables_dir: str) -> DataFrame:
     """Load a feed's new CSV files, quarantine malformed lines, and show the ledger of files.
 
-    Every file in `files_dir` is read. For a folder that keeps growing, use `stream-load`.
+    A file that comes again adds nothing. If it has changed, it replaces its earlier rows, or for
+    payments is refused. Loaded revisions are part of every later refresh. Every file in
+    `files_dir` is read; for a folder that keeps growing, use `stream-load`.
     """
-    store = _store(spark, f"{tables_dir}/deliveries", feed)
+    store = merges.feed_store(spark, f"{tables_dir}/deliveries", feed)
     return store.load(read_lines(spark, files_dir)).files()
 
 
@@ -220,10 +266,11 @@ def merge(
 
     The first merge starts that table from the one in `data_dir`.
     """
-    data, store = DataFolder(spark, data_dir), _store(spark, f"{tables_dir}/deliveries", feed)
+    data = DataFolder(spark, data_dir)
+    store = merges.feed_store(spark, f"{tables_dir}/deliveries", feed)
     if feed == "users":
-        users = Table(spark, f"{tables_dir}/users.parquet", schemas.USER_TABLE)
-        return merges.merge_users(store, seeded(users, data.users)).drop("old")
+        users = seeded(_user_table(spark, tables_dir), data.users)
+        return merges.merge_users(store, users).drop("old")
     counted = seeded(_counted_table(spark, tables_dir), counted_payments(data.payments, rules))
     return merges.merge_payments(store, counted, rules).drop("old")
 
@@ -265,9 +312,9 @@ def show(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_table(spark, table_dir)
 
 
-def superseded(spark: SparkSession, table_dir: str) -> str:
-    """List the files and folders of a kept table that its newest version no longer uses."""
-    return "\n".join(Versions(spark, table_dir).superseded())
+def superseded(spark: SparkSession, table_dir: str, keep_versions: int = 1) -> str:
+    """List the files and folders of a kept table that its newest versions no longer use."""
+    return "\n".join(Versions(spark, table_dir).superseded(keep_versions))
 
 
 def stream_refresh(
@@ -275,13 +322,14 @@ def stream_refresh(
     data_dir: str,
     tables_dir: str,
     every: str | None = None,
+    keep_versions: int | None = None,
     limits: Limits = LIMITS,
     rules: Rules = RULES,
 ) -> None:
     """Refresh the projections, behind the gate, whenever revision files arrive."""
-    history, target = Outputs.under(spark, tables_dir)
+    history, target = Outputs.under(spark, tables_dir, keep_versions)
     job = ProjectionRefresh(
-        lambda: DataFolder(spark, data_dir).users,
+        partial(_users, spark, data_dir, tables_dir),
         history.read,
         target,
         f"{tables_dir}/streams/refresh",
@@ -301,7 +349,8 @@ def stream_coefficients(
     rules: Rules = RULES,
 ) -> DataFrame:
     """Keep a range of months fitted, provisional ones included, as payment files arrive."""
-    users, months = DataFolder(spark, data_dir).users, month_range(first_month, last_month)
+    users = partial(_users, spark, data_dir, tables_dir)
+    months = month_range(first_month, last_month)
     job = LiveCoefficients(users, months, f"{tables_dir}/streams/coefficients", rules)
     job.start(_new_payments(spark, data_dir), every).awaitTermination()
     return job.history.read()
@@ -315,12 +364,26 @@ def stream_revenue(
     rules: Rules = RULES,
 ) -> DataFrame:
     """Keep daily revenue per registration month current as payment files arrive."""
-    users = DataFolder(spark, data_dir).users
+    users = partial(_users, spark, data_dir, tables_dir)
     job = DailyCohortRevenue(users, f"{tables_dir}/streams/revenue", rules)
     job.start(_new_payments(spark, data_dir), every).awaitTermination()
     return job.daily.read()
 
 
+def stream_accounts(
+    spark: SparkSession,
+    data_dir: str,
+    tables_dir: str,
+    every: str | None = None,
+    rules: Rules = RULES,
+) -> DataFrame:
+    """Keep each payer's revenue current as payment and account files arrive, in any order."""
+    job = AccountRevenue(spark, f"{tables_dir}/streams/accounts", rules)
+    accounts = watch_table(spark, f"{data_dir}/users.parquet", schemas.USERS)
+    job.start(job.events(_new_payments(spark, data_dir), accounts), every).awaitTermination()
+    return job.revenue.read()
+
+
 def stream_health(
     spark: SparkSession,
     data_dir: str,
@@ -329,7 +392,8 @@ def stream_health(
     limits: Limits = LIMITS,
 ) -> DataFrame:
     """Count the faults of the forecast feed by the hour as revision files arrive."""
-    job = FeedHealth(DataFolder(spark, data_dir).users, f"{tables_dir}/streams/health", limits)
+    users = partial(_users, spark, data_dir, tables_dir)
+    job = FeedHealth(users, f"{tables_dir}/streams/health", limits)
     job.start(_new_revisions(spark, data_dir), every).awaitTermination()
     return job.hourly()
 
@@ -343,7 +407,7 @@ def stream_overruns(
     rules: Rules = RULES,
 ) -> DataFrame:
     """Flag the users who outspend their forecast as payment and revision files arrive."""
-    users = DataFolder(spark, data_dir).users
+    users = partial(_users, spark, data_dir, tables_dir)
     job = ForecastOverruns(users, f"{tables_dir}/streams/overruns", limits, rules)
     events = job.events(_new_payments(spark, data_dir), _new_revisions(spark, data_dir))
     job.start(events, every).awaitTermination()
@@ -354,6 +418,6 @@ def stream_load(
     spark: SparkSession, feed: Feed, files_dir: str, tables_dir: str, every: str | None = None
 ) -> DataFrame:
     """Load a feed's CSV files as they land, each exactly once."""
-    store = _store(spark, f"{tables_dir}/streams/deliveries", feed)
+    store = merges.feed_store(spark, f"{tables_dir}/streams/deliveries", feed)
     FileImport(store).start(watch_lines(spark, files_dir), every).awaitTermination()
     return store.files()

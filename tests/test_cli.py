@@ -112,6 +112,7 @@ def test_lists_are_exported_to_csv_as_json(data_dir, tmp_path):
         ("stream-refresh --stale-hours inf", "", "user_forecast_3m.parquet/**/*002.json"),
         ("stream-coefficients --first-month 2026-06-01 --last-month 2026-06-01", "0.2750", "str*"),
         ("stream-revenue", "2026-03-05", "streams/revenue"),
+        ("stream-accounts", "160.00", "streams/accounts"),
         ("stream-health", "90.0", "streams/health"),
         ("stream-overruns", "paid_1m_usd", "streams/overruns"),
     ],
@@ -146,7 +147,25 @@ def test_delivered_files_are_scored_and_can_then_be_merged(spark, job, tmp_path,
     assert job("publish --kpi-dt 2026-06-01 --payments counted") == 0
     assert values(DataFolder(spark, tmp_path).coefficients)[0][-2:] == ("0.4000", 3)
     assert cli.main(["superseded", "--table-dir", f"{tmp_path}/users.parquet"]) == 0
-    assert [Path(line).suffix for line in capsys.readouterr().out.splitlines()] == ["", ".json"]
+    assert Path(capsys.readouterr().out.splitlines()[0]).name == "000000000001.json"
+
+
+def test_a_loaded_fault_blocks_the_refresh_until_its_file_is_corrected(
+    spark, job, seeded, tmp_path
+):
+    files, moment = tmp_path / "files", "--run-at 2026-06-03T12:00"
+    for feed in ("forecast_1m", "users"):
+        (files / feed).mkdir(parents=True)
+    (files / "forecast_1m/1.csv").write_text("new2,-1,2026-06-03 11:00:00\n")
+    load = f"load --feed forecast_1m --files-dir {files}/forecast_1m --tables-dir {tmp_path}"
+    assert cli.main(load.split()) == 0
+    assert job(f"refresh {moment}") == cli.EXIT_BLOCKED
+
+    (files / "forecast_1m/1.csv").write_text("new2,2,2026-06-03 10:30:00\nnew4,4,2026-06-03\n")
+    (files / "users/1.csv").write_text("new4,US,25-34,M,2026-06-02\n")
+    assert job(f"refresh-delivered --files-dir {files} {moment}") == job(f"refresh {moment}") == 0
+    published = values(DataFolder(spark, tmp_path).projections, "forecast_3m_usd")
+    assert published == [("12.30",), ("3.00",), ("6.00",), ("60.00",)]
 
 
 def test_the_readme_names_every_query_and_its_commands_parse():
