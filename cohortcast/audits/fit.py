@@ -15,15 +15,13 @@ from cohortcast.operators.payments import (
     by_payment_id,
     completed,
     is_completed,
-    one_per_id,
     payment_rank,
     with_pay_date,
 )
-from cohortcast.operators.revenue import horizons, is_buyer, per_user, user_payments
+from cohortcast.operators.revenue import horizons, is_buyer, per_user
 from cohortcast.periods import cohort_window
 from cohortcast.rules import RULES, Rules
 from cohortcast.schemas import COEFFICIENT
-from cohortcast.workspace import checkpoint
 
 SECONDS_PER_DAY = 86_400
 
@@ -122,18 +120,24 @@ def exclusion_waterfall(
     )
 
 
-def _variant_totals(revenue: DataFrame, **counts: Column) -> DataFrame:
-    """One row per keyword, which names a variant and gives the test for its users."""
-    totals = [
-        F.struct(
-            F.lit(variant).alias("fit_variant"),
-            F.count_if(test).alias("n_users"),
-            total_where(test, "rev_1m").alias("rev_1m"),
-            total_where(test, "rev_3m").alias("rev_3m"),
-        )
-        for variant, test in counts.items()
-    ]
-    return revenue.agg(F.array(*totals).alias("variants")).select(F.inline("variants"))
+def _kept_and_all(payments: DataFrame, in_reach: Column, rules: Rules) -> DataFrame:
+    """The counted payments, and with `is_total` each user's daily sum of all rows `in_reach`.
+
+    Every row enters one aggregate under its id and again under its user and day, so the
+    payments are read and shuffled once.
+    """
+    order = (*PRECEDENCE, "created_at")
+    is_total = F.col("is_total")
+    roles = F.when(in_reach, F.lit([False, True])).otherwise(F.lit([False]))
+    key = F.when(is_total, F.col("user_id")).otherwise(F.col("payment_id"))
+    groups = (
+        completed(payments, rules)
+        .withColumn("is_total", F.explode(roles))
+        .groupBy(F.hash(key), key, F.when(is_total, F.col("pay_date")), is_total)
+        .agg(F.min(payment_rank(order)).alias("kept"), F.sum("amount").alias("total"))
+    )
+    amount = F.when(is_total, F.col("total")).otherwise(F.col("kept.amount")).alias("amount")
+    return groups.select("kept.user_id", "kept.pay_date", "kept.created_at", is_total, amount)
 
 
 def rule_impact(
@@ -145,32 +149,45 @@ def rule_impact(
     `late_payers_kept` also those who first pay after the first month, and `elapsed_time` counts
     days of 24 hours from the moment of registration instead of calendar dates.
     """
-    users = users.select("user_id", "registered_at")
-    cohort = mature_cohort(users, kpi_dt, rules)
-    in_cohort = _in_cohort(kpi_dt, rules)
-    events = completed(payments, rules)
-    counted = checkpoint(one_per_id(events, (*PRECEDENCE, "created_at")))
     since, before = cohort_window(kpi_dt, rules)
     in_reach = F.col("pay_date").between(since, before + timedelta(days=rules.target_day))
-    elapsed = seconds_between(F.col("registered_at"), F.col("created_at"))
-    with_duplicates = per_user(cohort, events.where(in_reach), horizons(rules))
-    by_elapsed_time = (
-        user_payments(cohort, counted.where(in_reach), events)
-        .withColumn("day_offset", F.floor(elapsed.cast("double") / SECONDS_PER_DAY))
-        .groupBy("user_id")
-        .agg(*[revenue.alias(name) for name, revenue in horizons(rules).items()])
+    elapsed = seconds_between(F.col("registered_at"), F.col("created_at")).cast("double")
+    days = {
+        "kept": F.when(~F.col("is_total"), day_offset()),
+        "all": F.when(F.col("is_total"), day_offset()),
+        "elapsed": F.when(~F.col("is_total"), F.floor(elapsed / SECONDS_PER_DAY)),
+    }
+    sums = [
+        total_where(day.between(0, last_day)).alias(f"{basis}_{horizon}")
+        for basis, day in days.items()
+        for horizon, last_day in {"1m": rules.base_day, "3m": rules.target_day}.items()
+    ]
+    # Grouping by a struct does not lean on the join's partitioning, which leaves adaptive
+    # execution free to split the partition of a busy account.
+    revenue = (
+        _kept_and_all(payments, in_reach, rules)
+        .join(registered(users), "user_id")
+        .groupBy(F.struct("user_id"), _in_cohort(kpi_dt, rules).alias("in_cohort"))
+        .agg(*sums)
     )
-    variants = [
-        _variant_totals(
-            per_user(registered(users), counted, horizons(rules)),
-            baseline=in_cohort & is_buyer(),
-            no_cohort=is_buyer(),
-            late_payers_kept=in_cohort & (is_buyer() | (F.col("rev_3m") > 0)),
-        ),
-        _variant_totals(with_duplicates, duplicates_kept=is_buyer()),
-        _variant_totals(by_elapsed_time, elapsed_time=is_buyer()),
+    variants = {
+        "baseline": ("kept", "in_cohort AND kept_1m > 0"),
+        "no_cohort": ("kept", "kept_1m > 0"),
+        "late_payers_kept": ("kept", "in_cohort AND greatest(kept_1m, kept_3m) > 0"),
+        "duplicates_kept": ("all", "in_cohort AND all_1m > 0"),
+        "elapsed_time": ("elapsed", "in_cohort AND elapsed_1m > 0"),
+    }
+    totals = [
+        F.struct(
+            F.lit(variant).alias("fit_variant"),
+            F.count_if(F.expr(counts)).alias("n_users"),
+            total_where(F.expr(counts), f"{basis}_1m").alias("rev_1m"),
+            total_where(F.expr(counts), f"{basis}_3m").alias("rev_3m"),
+        )
+        for variant, (basis, counts) in variants.items()
     ]
-    return stack(variants).withColumn("coeff_1m_to_3m", growth_coefficient())
+    rows = revenue.agg(F.array(*totals).alias("variants")).select(F.inline("variants"))
+    return rows.withColumn("coeff_1m_to_3m", growth_coefficient())
 
 
 def refund_impact(

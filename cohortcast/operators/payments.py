@@ -12,6 +12,8 @@ from cohortcast.schemas import COUNTED_PAYMENTS
 
 # Where the rows of one payment disagree, the least by these columns counts.
 PRECEDENCE = ("pay_date", "user_id", "amount")
+# No 32-bit hash of an id has this value.
+NO_ID_HASH = 1 << 32
 
 
 def with_pay_date(payments: DataFrame) -> DataFrame:
@@ -53,13 +55,29 @@ def one_per_id(rows: DataFrame, order: Sequence[str] = PRECEDENCE) -> DataFrame:
     return least.select("payment_id", *[f"kept.{name}" for name in order])
 
 
+def _first_paid_since(events: DataFrame, since: date) -> DataFrame:
+    """`one_per_id` for the ids that have no row before `since`.
+
+    Both aggregates have the same keys, none of them null, so their join needs no shuffle.
+    """
+    id_key = {
+        "id_hash": F.when(F.isnotnull("payment_id"), F.hash("payment_id")).otherwise(NO_ID_HASH),
+        "id_text": F.coalesce("payment_id", F.lit("")),
+    }
+    keyed, is_old = events.withColumns(id_key), F.col("created_at") < wall_clock(since)
+    recent = keyed.where(~is_old).groupBy(*id_key).agg(F.min(payment_rank()).alias("kept"))
+    new = recent.join(keyed.where(is_old).select(*id_key).distinct(), list(id_key), "left_anti")
+    payment_id = F.when(F.col("id_hash") != NO_ID_HASH, F.col("id_text")).alias("payment_id")
+    return new.select(payment_id, *[f"kept.{name}" for name in PRECEDENCE])
+
+
 def counted_payments(
     payments: DataFrame, rules: Rules = RULES, since: date | None = None, before: date | None = None
 ) -> DataFrame:
     """The payments that revenue rests on, optionally only those dated in `[since, before)`.
 
     The earliest row of an id counts. Rows from `before` on can therefore be skipped in the scan,
-    but rows before `since` must be read, as one of them may displace a row inside the range.
+    and of the rows before `since` only the ids are read, since they rule those ids out.
 
     Payments that are counted already, as in the table that the payment merge keeps, have a
     `pay_date` and no `status`. They are only filtered, which spares a job its largest shuffle.
@@ -68,7 +86,8 @@ def counted_payments(
         counted = payments.where(F.col("pay_date") < before) if before else payments
     else:
         events = payments.where(F.col("created_at") < wall_clock(before)) if before else payments
-        counted = one_per_id(completed(events, rules))
+        events = completed(events, rules)
+        counted = _first_paid_since(events, since) if since else one_per_id(events)
     if since:
         counted = counted.where(F.col("pay_date") >= since)
     return counted.select(COUNTED_PAYMENTS.names)

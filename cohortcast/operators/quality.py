@@ -253,17 +253,22 @@ def _is_reported(limits: Limits) -> Column:
     return (F.col("n_bad") > 0) & (large_enough | (F.col("check_name") == "batch_size"))
 
 
-def run_checks(
+def run_check(
+    name: str,
     batch: DataFrame,
     coefficients: DataFrame,
     as_of: datetime,
     limits: Limits = LIMITS,
     rules: Rules = RULES,
 ) -> DataFrame:
-    """One row per check and subject, in report order; `n_bad` is 0 for a pass."""
-    checks = row_checks(limits, rules)
+    """One row per subject of one of `CHECKS`, which alone is run; `n_bad` is 0 for a pass."""
+    checks = [check for check in row_checks(limits, rules) if check.name == name]
     findings = _findings(batch, stored_months(coefficients, rules), checks, as_of, limits)
-    return _report(findings, batch, checks)
+    findings = findings.where(F.col("check_name") == name)
+    if checks:
+        return _report(findings, batch, checks)
+    no_sample = F.array().cast(FINDINGS["sample"].dataType)
+    return findings.withColumn("sample", no_sample).orderBy("place").select(FINDINGS.names)
 
 
 def failures(

@@ -15,6 +15,7 @@ from cohortcast.operators.matching import with_best_segment
 from cohortcast.operators.revisions import current_revisions, revisions_in_force
 from cohortcast.rules import LIMITS, RULES, Limits, Rules
 from cohortcast.schemas import SCORES
+from cohortcast.workspace import checkpoint
 
 
 def with_projection(rows: DataFrame) -> DataFrame:
@@ -31,8 +32,8 @@ def scored_users(
     revisions: DataFrame, users: DataFrame, coefficients: DataFrame, rules: Rules = RULES
 ) -> DataFrame:
     """The rows of `score`, together with the user, the revision and the segment behind each."""
-    served = served_users(users, coefficients, rules)
-    return with_projection(current_revisions(revisions).join(served, "user_id"))
+    batch = checkpoint(current_revisions(revisions).join(registered(users), "user_id"))
+    return with_projection(with_best_segment(batch, coefficients, rules))
 
 
 def score(
@@ -43,6 +44,7 @@ def score(
     Unknown users and users whom no segment serves get no row. Returns `user_id`,
     `forecast_1m_usd`, `coeff_1m_to_3m` and `forecast_3m_usd`.
     """
+    users = users.select("user_id", "registered_at", *rules.attributes)
     return scored_users(revisions, users, coefficients, rules).select(SCORES.names)
 
 

@@ -71,9 +71,8 @@ def offender_sample(
 def _check(
     spark: SparkSession, data_dir: str, name: str, as_of: datetime = AS_OF, limits: Limits = LIMITS
 ) -> DataFrame:
-    batch = checkpoint(validation_batch(spark, data_dir))
-    findings = quality.run_checks(batch, DataFolder(spark, data_dir).coefficients, as_of, limits)
-    return findings.where(F.col("check_name") == name)
+    stored = DataFolder(spark, data_dir).coefficients
+    return quality.run_check(name, validation_batch(spark, data_dir), stored, as_of, limits)
 
 
 def check_batch_size(

@@ -1,10 +1,8 @@
 """The inputs as the jobs see them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortcast.frames import tagged
-from cohortcast.functions import times
 from cohortcast.operators.cohorts import with_registration
 from cohortcast.schemas import USERS
 from cohortcast.sources.csv_records import is_accepted, parse_lines
@@ -12,17 +10,11 @@ from cohortcast.sources.folder import DataFolder
 
 
 def source_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows each input has per month, and from when to when, to spot a gap in a load."""
+    """Every row of the three inputs as the jobs read it, typed, with the name of its `source`."""
     data = DataFolder(spark, data_dir)
-    sources = {
-        "users": data.users.select("registered_at"),
-        "payments": data.payments.select("created_at"),
-        "forecast_1m": data.revisions.select("calc_dt"),
-    }
-    events = tagged("source", {name: rows.toDF("at") for name, rows in sources.items()})
-    return events.groupBy("source", times.month_start("at").alias("month")).agg(
-        F.count("*").alias("n_rows"), F.min("at").alias("first_at"), F.max("at").alias("last_at")
-    )
+    sources = {"users": data.users, "payments": data.payments, "forecast_1m": data.revisions}
+    rows = tagged("source", sources)
+    return rows.select("source", *rows.drop("source").columns)
 
 
 def temporal_casts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,3 @@
-SELECT source, date_trunc('month', moment)::DATE AS month,
-    count(*) AS n_rows, min(moment) AS first_at, max(moment) AS last_at
-FROM (
-    SELECT 'users' AS source, registered_at AS moment FROM users
-    UNION ALL SELECT 'payments', created_at FROM payments
-    UNION ALL SELECT 'forecast_1m', calc_dt FROM forecast_1m
-)
-GROUP BY ALL
+SELECT 'users' AS source, * FROM users
+UNION ALL BY NAME SELECT 'payments' AS source, * FROM payments
+UNION ALL BY NAME SELECT 'forecast_1m' AS source, * FROM forecast_1m

@@ -12,13 +12,14 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from cohortcast import Rules, fit, score, workspace
+from cohortcast.audits.queries import fit_rule_impact
 from cohortcast.jobs import hourly, monthly
 from cohortcast.jobs.tables import Outputs
 from cohortcast.operators import joins, ordering, timelines
 from cohortcast.operators.payments import counted_payments
 from cohortcast.plans.fitting import fit_coefficients
 from tests.example import HALF_IN_JUNE, JUNE, PAYMENTS, REVISIONS, RULES, RUN_AT, SCORES, USERS
-from tests.query_runs import plan_of
+from tests.query_runs import metric_total, plan_of
 from tests.rows import NAN, values
 
 N_ROWS = 60_000
@@ -26,26 +27,21 @@ N_ROWS = 60_000
 
 def shuffled_rows(result) -> int:
     """Compute `result` and count the rows that went through its shuffles."""
+    return metric_total(result, "Exchange", "shuffleRecordsWritten")
 
-    def below(node):
-        name = node.nodeName()
-        if name == "AdaptiveSparkPlan":
-            return below(node.executedPlan())
-        if name.endswith("QueryStage"):
-            return below(node.plan())
-        own = node.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
-        return own + sum(below(node.children().apply(at)) for at in range(node.children().size()))
 
-    result.collect()
-    return below(result._jdf.queryExecution().executedPlan())
-
-
-def test_the_fit_pushes_its_filters_into_both_scans(spark, sample_dir, setting):
+def test_the_fit_pushes_its_filters_and_reads_only_the_ids_of_old_payments(
+    spark, sample_dir, setting
+):
     setting("spark.sql.maxMetadataStringLength", "1000")
-    scans = re.findall(r"PushedFilters: \[(.*?)\]", plan_of(fit_coefficients(spark, sample_dir)))
-    assert len(scans) == 2
+    plan = plan_of(fit_coefficients(spark, sample_dir))
+    scans = re.findall(r"PushedFilters: .*", plan)
+    (old,) = [scan for scan in scans if "LessThan(created_at,2026-01-01" in scan]
+    assert len(scans) == 3 and "amount" not in old and "user_id" not in old
+    assert plan.count("hashpartitioning(id_hash") == 2
     for condition in (
         "EqualTo(status,completed)",
+        "GreaterThanOrEqual(created_at,2026-01-01",
         "LessThan(created_at,2026-05-29",
         "GreaterThanOrEqual(registered_at,2026-01-01",
         "LessThan(registered_at,2026-03-01",
@@ -53,6 +49,11 @@ def test_the_fit_pushes_its_filters_into_both_scans(spark, sample_dir, setting):
         assert condition in " ".join(scans)
 
 
+def test_the_rule_audit_scans_each_table_once_and_stores_nothing(spark, sample_dir):
+    plan = plan_of(fit_rule_impact(spark, sample_dir))
+    assert (plan.count("FileScan"), plan.count("ExistingRDD")) == (2, 0)
+
+
 def test_the_fit_reads_only_the_user_columns_that_it_needs(make):
     wide = make.users(*USERS).withColumns({"platform": F.lit("web"), "biography": F.lit("long")})
     with workspace.frozen(wide) as users:
