@@ -12,8 +12,7 @@ from cohortcast.operators.cohorts import registered
 from cohortcast.operators.cube import roll_up
 from cohortcast.operators.payments import counted_payments
 from cohortcast.operators.revenue import buyer_days, horizon_payments, user_days
-from cohortcast.operators.scoring import usable
-from cohortcast.rules import LIMITS, RULES, Limits, Rules
+from cohortcast.rules import RULES, Rules
 
 
 def _development(
@@ -80,43 +79,47 @@ def nowcast(
     )
 
 
-def _daily_shares(users: DataFrame, payments: DataFrame, before: date, rules: Rules) -> DataFrame:
-    """The `share` of three-month revenue that came on each `day_offset`, among matured users."""
+def _daily_revenue(users: DataFrame, payments: DataFrame, before: date, rules: Rules) -> DataFrame:
+    """The `usd` that matured users paid on each `day_offset` of their three months, if any."""
     counted = horizon_payments(payments, None, before, rules)
-    days = (
+    return (
         user_days(registered(users, before=before), counted)
         .where(in_horizon(rules.target_day))
         .groupBy("day_offset")
-        .agg(F.sum("amount").alias("amount"))
+        .agg(F.sum("amount").alias("usd"))
+        .where(F.col("usd") > 0)
     )
-    share = ratio(F.col("amount"), F.sum("amount").over(Window.partitionBy()))
-    return days.select("day_offset", share.alias("share"))
 
 
 def phasing(
-    scored: DataFrame,
+    paced: DataFrame,
     users: DataFrame,
     payments: DataFrame,
     last_day: date,
     by: str = "country",
-    limits: Limits = LIMITS,
     rules: Rules = RULES,
 ) -> DataFrame:
-    """The projected revenue that is due after `last_day`, by the calendar month it should come in.
+    """The `remaining_usd` of `paced` users, by the calendar month in which to expect it.
 
-    Each usable projection is spread over its user's days as matured users' revenue was.
+    Each remainder is spread over the days that its user has left, as matured users' revenue was,
+    so the months add up to the total that remains. If no such day is left, or none has brought
+    revenue, all of it falls on the last day of the user's three months.
     """
-    since = last_day - timedelta(days=rules.target_day - 1)
+    before = last_day - timedelta(days=rules.target_day - 1)
     # One row per day of the horizon.
-    shares = F.broadcast(_daily_shares(users, payments, since, rules))
+    usual = F.broadcast(_daily_revenue(users, payments, before, rules))
+    group = ["reg_date", "reg_month", "age_days", by]
+    is_last_day = F.col("day_offset") == rules.target_day
+    share = ratio(F.zeroifnull("usd"), F.sum("usd").over(Window.partitionBy(group)))
+    pay_month = month_start(F.date_add("reg_date", "day_offset"))
     return (
-        registered(usable(scored, limits), since)
-        .groupBy("reg_date", "reg_month", by)
-        .agg(F.sum("forecast_3m_usd").alias("projected_usd"))
+        paced.join(registered(users), "user_id")
+        .groupBy(group)
+        .agg(F.sum("remaining_usd").alias("remaining_usd"))
         .withColumn("day_offset", F.explode(F.sequence(F.lit(0), F.lit(rules.target_day))))
-        .withColumn("pay_date", F.date_add("reg_date", "day_offset"))
-        .where(F.col("pay_date") > last_day)
-        .join(shares, "day_offset")
-        .groupBy(month_start("pay_date").alias("pay_month"), "reg_month", by)
-        .agg(F.sum(F.col("projected_usd") * F.col("share")).alias("expected_usd"))
+        .where((F.col("day_offset") > F.col("age_days")) | is_last_day)
+        .join(usual, "day_offset", "left")
+        .withColumn("share", F.coalesce(share, is_last_day.cast("double")))
+        .groupBy(pay_month.alias("pay_month"), "reg_month", by)
+        .agg(F.sum(F.col("remaining_usd") * F.col("share")).alias("expected_usd"))
     )

@@ -133,7 +133,8 @@ def revenue_pacing(spark: SparkSession, data_dir: str, last_day: date = LAST_DAY
 def revenue_phasing(spark: SparkSession, data_dir: str, last_day: date = LAST_DAY) -> DataFrame:
     """The projected revenue that is still due, by the calendar month in which to expect it."""
     data = DataFolder(spark, data_dir)
-    return outlook.phasing(_scored(data), data.users, data.payments, last_day)
+    paced = projections.pacing(_scored(data), data.payments, last_day)
+    return outlook.phasing(paced, data.users, data.payments, last_day)
 
 
 def growth_nowcast(spark: SparkSession, data_dir: str, last_day: date = LAST_DAY) -> DataFrame:
