@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortcast.llm.binomial import upper_bound
@@ -139,7 +139,7 @@ def choose_cutoffs(signals: DataFrame, labels: DataFrame, policy: Policy = POLIC
     within_rule = Window.partitionBy("stratum", "rule").orderBy(gain.desc(), F.desc("cutoff"))
     across_rules = Window.partitionBy("stratum").orderBy(gain.desc(), "rule")
     return (
-        tests.where(gain > 0)
+        tests.where((gain > 0) & (F.col("good_rejected") < policy.risk * F.col("n_good")))
         .withColumn("risk_bound", upper_bound(F.col("good_rejected"), F.col("n_good"), error))
         .where(F.col("risk_bound") <= policy.risk)
         .withColumn("choice", F.row_number().over(within_rule))
