@@ -3,7 +3,7 @@
 Order all shingles from rare to common. Two similar sets must share a shingle among their first
 few, their prefixes; lengthen the prefixes by `m - 1` and they must share `m` (Wang, Li and Feng,
 "Can we beat the prefix filtering?", 2012). Each set picks the `m` with the least estimated cost,
-and only the pairs with that many matches are verified on their whole sets.
+and a pair is verified on its whole sets only if it has as many matches as its lesser `m` asks.
 
 A document's set holds its distinct shingles, with A to Z in lower case, as 64-bit hashes. A text
 with fewer words than a shingle has one shingle, and a null text or one without words has none
@@ -154,15 +154,13 @@ class _PrefixIndex:
         )
 
     def links_to_leaders(self) -> DataFrame:
-        """The links of each set with the sets that hold one of its prefix shingles earliest."""
+        """The links of each set with the most typical holder of each of its prefix shingles."""
         postings = _postings(self._prefixes)
-        other = _as_other(postings)
+        holder = F.struct("other_id", "other_size", "other_position", "other_n_matches")
         leaders = self._keep(
-            other.groupBy("shingle")
-            .agg(
-                F.count("*").alias("n_rows"),
-                F.min(F.struct("other_position", "other_id", "other_size")).alias("leader"),
-            )
+            _as_other(postings)
+            .groupBy("shingle")
+            .agg(F.count("*").alias("n_rows"), F.min_by(holder, "oddness").alias("leader"))
             .where(F.col("n_rows") > 1)
             .select("shingle", "n_rows", "leader.*")
         )
@@ -175,11 +173,11 @@ class _PrefixIndex:
         The holders of a shingle are summed up by component and size. A set is tested against
         these cells, and meets only the holders in cells that could link with it.
         """
-        rooted = self._prefixes.join(roots.toDF("set_id", "root"), "set_id", "left")
+        rooted = self._prefixes.drop("oddness").join(roots.toDF("set_id", "root"), "set_id", "left")
         postings = _postings(self._keep(rooted.withColumn("root", F.coalesce("root", "set_id"))))
         size = F.col("size")
         # As the smaller set of a pair, a set must share more, so less of its prefix counts.
-        reach = size - self._rule.least_overlap(size, size) + MAX_MATCHES
+        reach = size - self._rule.least_overlap(size, size) + F.col("n_matches")
         holders = _as_other(postings.where(F.col("position") < reach))
         contested = self._keep(
             postings.groupBy("shingle")
@@ -189,33 +187,37 @@ class _PrefixIndex:
         cell = ["shingle", "other_root", "other_size"]
         cells = self._keep(
             holders.groupBy(*cell)
-            .agg(F.count("*").alias("n_rows"), F.min("other_position").alias("other_position"))
+            .agg(
+                F.count("*").alias("n_rows"),
+                F.min("other_position").alias("other_position"),
+                F.max("other_n_matches").alias("other_n_matches"),
+            )
             .join(contested, "shingle", "left_semi")
         )
         probes = (
             join_salted(postings, cells, heavy_among(contested, "shingle"), "inner", "set_id")
             .where((F.col("root") != F.col("other_root")) & (size >= F.col("other_size")))
             .where(self._within_prefixes())
-            .drop("other_position")
+            .drop("other_position", "other_n_matches")
         )
         met = join_salted(holders, probes, heavy_among(cells, *cell), "inner", "other_id")
         is_larger = (size > F.col("other_size")) | (F.col("set_id") > F.col("other_id"))
         return self._verified(met.where(is_larger))
 
     def _within_prefixes(self) -> Column:
-        """Whether a match could be among the first `n_matches` of two sets that link."""
+        """Whether a match could be among the needed first ones of two sets that link."""
         size, other_size = F.col("size"), F.col("other_size")
         overlap = self._rule.least_overlap(size, other_size)
         remaining = F.least(size - F.col("position"), other_size - F.col("other_position"))
-        return (F.least(size, other_size) >= overlap) & (remaining + F.col("n_matches") > overlap)
+        return (F.least(size, other_size) >= overlap) & (remaining + _needed() > overlap)
 
     def _verified(self, matches: DataFrame) -> DataFrame:
         """The pairs that have as many prefix `matches` as they need, and do link."""
         pairs = candidates = self._keep(
             matches.where(self._within_prefixes())
-            .groupBy("set_id", "other_id", "n_matches")
+            .groupBy("set_id", "other_id", _needed().alias("needed"))
             .count()
-            .where(F.col("count") >= F.col("n_matches"))
+            .where(F.col("count") >= F.col("needed"))
             .select("set_id", "other_id")
         )
         for end, other_end in (("set_id", "other_id"), ("other_id", "set_id")):
@@ -229,34 +231,47 @@ class _PrefixIndex:
 
 
 def adaptive_prefixes(counted: DataFrame, rule: Similarity) -> DataFrame:
-    """Each set's longest `prefix`, after its `n_own` unshared shingles, and its `n_matches`.
+    """Each set's `n_matches`, and its `prefix` of that length after its `n_own` unshared shingles.
 
     `counted` has a row for each set and shared shingle, with the `n_rows` sets that hold it. A
     prefix whose shingles have `p` other holders costs `p` matches, and yields at most `p / m`
     candidates with `m` matches each. So a prefix grows over rare shingles and stops before
-    common ones.
+    common ones, both where it ends for a set of equal size and where it ends for the smallest.
+
+    `oddness` is least for the set that best stands for a crowd: the largest without rare shingles.
     """
     rare_first = F.sort_array(F.collect_list(F.struct("n_rows", "shingle")))
     sets = counted.groupBy("set_id", "size").agg(rare_first.alias("shared"))
-    size, overlap = F.col("size"), rule.least_overlap(F.col("size"))
-    spare = (F.size("shared") - overlap).cast("int")
-
-    def cost(n_matches: Column) -> Column:
-        holders = F.slice("shared.n_rows", 1, spare + n_matches)
-        matches = F.aggregate(holders, F.lit(0.0), lambda total, n_rows: total + n_rows - 1)
-        estimate = matches * (1 + VERIFICATION_COST * size / n_matches)
-        return F.struct(estimate.alias("cost"), n_matches.alias("n_matches"))
-
-    choices = F.sequence(F.lit(1), F.least(overlap.cast("int"), F.lit(MAX_MATCHES)))
-    return sets.where(spare >= 0).select(
-        "set_id",
-        "size",
-        (size - F.size("shared")).alias("n_own"),
-        F.array_min(F.transform(choices, cost))["n_matches"].alias("n_matches"),
-        F.slice("shared.shingle", 1, spare + MAX_MATCHES).alias("prefix"),
+    size, n_shared = F.col("size"), F.size("shared")
+    overlaps = [rule.least_overlap(size, other).cast("int") for other in (None, size)]
+
+    def length(overlap: Column, n_matches: Column) -> Column:
+        return F.greatest(n_shared - overlap + n_matches, F.lit(0))
+
+    def cheapest(overlap: Column) -> Column:
+        def cost(n_matches: Column) -> Column:
+            holders = F.slice("shared.n_rows", 1, length(overlap, n_matches))
+            matches = F.aggregate(holders, F.lit(0.0), lambda total, n_rows: total + n_rows - 1)
+            estimate = matches * (1 + VERIFICATION_COST * size / n_matches)
+            return F.struct(estimate.alias("cost"), n_matches.alias("n_matches"))
+
+        choices = F.sequence(F.lit(1), F.least(overlap, F.lit(MAX_MATCHES)))
+        return F.array_min(F.transform(choices, cost))["n_matches"]
+
+    rarity = -F.floor(F.log2(F.col("shared")[0]["n_rows"]))
+    return (
+        sets.where(n_shared >= overlaps[0])
+        .withColumns({"n_own": size - n_shared, "n_matches": F.least(*map(cheapest, overlaps))})
+        .withColumn("prefix", F.slice("shared.shingle", 1, length(overlaps[0], F.col("n_matches"))))
+        .withColumn("oddness", F.array("n_own", rarity, -size, "set_id"))
+        .drop("shared")
     )
 
 
+def _needed() -> Column:
+    return F.least("n_matches", "other_n_matches")
+
+
 def _postings(prefixes: DataFrame) -> DataFrame:
     """A row for each prefix `shingle`, with its `position` in the whole ordered set."""
     rows = prefixes.select("*", F.posexplode("prefix").alias("position", "shingle"))
@@ -264,8 +279,8 @@ def _postings(prefixes: DataFrame) -> DataFrame:
 
 
 def _as_other(postings: DataFrame) -> DataFrame:
-    names = {name: f"other_{name}" for name in ("size", "position", "root")}
-    return postings.drop("n_matches").withColumnsRenamed({"set_id": "other_id", **names})
+    names = {name: f"other_{name}" for name in ("size", "position", "root", "n_matches")}
+    return postings.withColumnsRenamed({"set_id": "other_id", **names})
 
 
 def _linkable_sets(rule: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
