@@ -67,3 +67,4 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         firsts = np.flatnonzero(np.diff(before // SLICE_BYTES, prepend=-1))
         for start, end in pairwise([*firsts, len(batch)]):
             yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cohortcast.frames import from_values
 from cohortcast.llm.batches import Ragged, ranges, text_slices
+from cohortcast.llm.scratch import lean_step
 from cohortcast.llm.text import whole_text
 from cohortcast.llm.tokens import ID_TYPE, encoder_of, share_tokenizer
 from cohortcast.operators.ordering import with_position
@@ -66,7 +67,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     row_id = F.monotonically_increasing_id().alias("row_id")
     numbered = pieces.select(*order[:-1], row_id, F.struct("*").alias("row"))
     folder = scratch_folder(spark).path
-    numbered.write.parquet(folder, compression="zstd")
+    with lean_step(spark):
+        numbered.write.parquet(folder, compression="zstd")
     stored = spark.read.schema(numbered.schema).parquet(folder)
 
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))

@@ -1,27 +1,35 @@
 """Steps of a long job, kept as Parquet in the shared folder until the job ends."""
 
-from contextlib import ExitStack
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cohortcast.workspace import frozen
 
-FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+LEAN_SETTINGS = {
+    # Nothing reads the shuffles of a stored step again. With them freed at once, a job needs the
+    # disk of its largest step, not of all its steps together.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch for Python is held several times over, all of them outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
+
+
+@contextmanager
+def lean_step(spark: SparkSession) -> Iterator[None]:
+    """A block that stores a result under `LEAN_SETTINGS`; the session's own return after it."""
+    with ExitStack() as undo:
+        for name, value in LEAN_SETTINGS.items():
+            undo.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
+        yield
 
 
 class Scratch(ExitStack):
     """A block whose intermediate tables survive lost executors, and are removed at its end."""
 
     def keep(self, rows: DataFrame) -> DataFrame:
-        """Compute `rows` now and return them as stored.
-
-        Nothing reads the shuffles of a stored step again, so Spark is told to free them at once.
-        A job then needs the disk of its largest step, not of all its steps together.
-        """
-        settings = rows.sparkSession.conf
-        before = settings.get(FREE_SHUFFLE_FILES)
-        settings.set(FREE_SHUFFLE_FILES, "true")
-        try:
+        """Compute `rows` now and return them as stored."""
+        with lean_step(rows.sparkSession):
             return self.enter_context(frozen(rows))
-        finally:
-            settings.set(FREE_SHUFFLE_FILES, before)
