@@ -5,26 +5,22 @@ factor for each value such that the cells' `mass`, multiplied by their factors,
 target for every value of every attribute.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
-from cohortcast.frames import from_values
+from cohortcast.frames import stack, tagged
 from cohortcast.functions.money import ratio, total_where
 from cohortcast.operators.coefficients import buyer_cells
 from cohortcast.operators.cube import by_attribute
-from cohortcast.operators.joins import join_null_safe, size_in_bytes
+from cohortcast.operators.joins import join_null_safe
 from cohortcast.operators.revenue import is_buyer
 from cohortcast.rules import RULES, Rules
-from cohortcast.schemas import TEXT, schema
-from cohortcast.workspace import checkpoint
+from cohortcast.workspace import checkpoint, frozen
 
 VALUE = ["attribute_name", "attribute_value"]
-FACTORS = schema(attribute_name=TEXT, attribute_value=TEXT, factor=DoubleType())
-MAX_IN_MEMORY_BYTES = 16 << 20
 
 
 def _margins(cells: DataFrame, attributes: Sequence[str], **sums: str) -> DataFrame:
@@ -33,63 +29,46 @@ def _margins(cells: DataFrame, attributes: Sequence[str], **sums: str) -> DataFr
     return values.groupBy(VALUE).agg(*[F.sum(column).alias(name) for name, column in sums.items()])
 
 
-def _with_weight(cells: DataFrame, factors: DataFrame, attributes: Sequence[str]) -> DataFrame:
+def _with_weight(cells: DataFrame, factors: Mapping[str, DataFrame]) -> DataFrame:
     """Add `weight`, the product of the factors of a cell's values."""
     cells = cells.withColumn("weight", F.lit(1.0))
-    for name in attributes:
-        own = factors.where(F.col("attribute_name") == name)
-        own = own.select(F.col("attribute_value").alias(name), "factor")
-        cells = join_null_safe(cells, own, [name])
+    for name, own in factors.items():
+        cells = join_null_safe(cells, own.select(name, "factor"), [name])
         cells = cells.withColumn("weight", F.col("weight") * F.col("factor")).drop("factor")
     return cells
 
 
-def _fit_in_memory(
-    cells: DataFrame, targets: DataFrame, attributes: Sequence[str], sweeps: int
-) -> DataFrame:
-    values, rows = targets.collect(), cells.collect()
-    slot = {(name, value): at for at, (name, value, _) in enumerate(values)}
-    slots = [np.array([slot[name, row[name]] for row in rows], dtype=int) for name in attributes]
-    wanted = np.array([row.target for row in values])
-    mass = np.array([row.mass for row in rows])
-    factors = np.ones(len(values))
-    for cell_slots in slots * sweeps:
-        reached = np.bincount(cell_slots, mass, len(values))
-        step = np.divide(wanted, reached, out=np.ones(len(values)), where=reached != 0)
-        factors *= step
-        mass *= step[cell_slots]
-    fitted = [(*value, factors[at]) for value, at in slot.items()]
-    return from_values(cells.sparkSession, fitted, FACTORS)
-
-
-def _fit_distributed(
-    cells: DataFrame, targets: DataFrame, attributes: Sequence[str], sweeps: int
-) -> DataFrame:
-    factors = checkpoint(targets.withColumn("factor", F.lit(1.0)))
-    step = F.coalesce(F.try_divide("target", "reached"), F.lit(1.0))
-    for name in list(attributes) * sweeps:
-        weighted = _with_weight(cells, factors, attributes)
-        weighted = weighted.withColumn("mass", F.col("mass") * F.col("weight"))
-        joined = join_null_safe(factors, _margins(weighted, [name], reached="mass"), VALUE, "left")
-        factors = checkpoint(joined.withColumn("factor", F.col("factor") * step).drop("reached"))
-    return factors.select(FACTORS.names)
+def _rescaled(cells: DataFrame, factors: Mapping[str, DataFrame], name: str) -> DataFrame:
+    """The factors of one attribute that meet its targets, given those of the others."""
+    weighted = _with_weight(cells, {other: own for other, own in factors.items() if other != name})
+    old, target, mass = F.max("factor"), F.max("target"), F.sum(F.col("mass") * F.col("weight"))
+    new = F.when(old * mass != 0, target / mass).otherwise(old)
+    values = stack([weighted, factors[name]]).groupBy(name)
+    return values.agg(target.alias("target"), new.alias("factor"))
 
 
 def fit_factors(
     cells: DataFrame, targets: DataFrame, attributes: Sequence[str], sweeps: int
-) -> DataFrame:
-    """The `factor` of each attribute value after `sweeps` passes through the attributes.
+) -> dict[str, DataFrame]:
+    """For each attribute, the `factor` of its values after `sweeps` passes through them all.
 
-    A value that `targets` lacks has target 0, and a value without mass keeps its factor. There
-    are usually a few hundred cells, and a Spark job for each step would be all overhead, so cells
-    of a measured, small size are fitted in memory. Beyond that, the same steps run as joins.
+    A value that `targets` lacks has target 0, and a value without mass keeps its factor. A step
+    is one aggregate over the cells. Its factors reach the next through Parquet, so every plan is
+    as short as the first, and Spark knows their true size when it chooses how to join them.
     """
-    cells = cells.select(*attributes, F.col("mass").cast("double"))
-    values = by_attribute(cells, [], attributes).distinct()
-    target = F.coalesce(F.col("target").cast("double"), F.lit(0.0)).alias("target")
-    targets = join_null_safe(values, targets, VALUE, "left").select(*VALUE, target)
-    is_small = size_in_bytes(cells) <= MAX_IN_MEMORY_BYTES
-    return (_fit_in_memory if is_small else _fit_distributed)(cells, targets, attributes, sweeps)
+    with ExitStack() as held:
+        cells = held.enter_context(frozen(cells.select(*attributes, F.col("mass").cast("double"))))
+        values = by_attribute(cells, [], attributes).distinct()
+        values = join_null_safe(values, targets, VALUE, "left")
+        start = {"target": F.zeroifnull(F.col("target").cast("double")), "factor": F.lit(1.0)}
+        values = held.enter_context(frozen(values.withColumns(start)))
+        factors = {
+            name: values.where(F.col(VALUE[0]) == name).select(F.col(VALUE[1]).alias(name), *start)
+            for name in attributes
+        }
+        for name in [] if cells.isEmpty() else list(attributes) * sweeps:
+            factors[name] = held.enter_context(frozen(_rescaled(cells, factors, name)))
+        return {name: checkpoint(own.select(name, "factor")) for name, own in factors.items()}
 
 
 def rake(
@@ -105,7 +84,7 @@ def rake(
     cells = checkpoint(cohort.groupBy(*attributes).agg(F.count("*").alias("mass"), *buyer_revenue))
     targets = _margins(target_users.groupBy(*attributes).count(), attributes, target="count")
     factors = fit_factors(cells, targets, attributes, sweeps)
-    weighted = checkpoint(_with_weight(cells, factors, attributes))
+    weighted = checkpoint(_with_weight(cells, factors))
     first, three = (F.sum(F.col("weight") * F.col(name)) for name in revenue)
     coefficient = weighted.agg(ratio(three, first) - 1).first()[0]
     return weighted.select(
@@ -128,7 +107,8 @@ def growth_factors(buyers: DataFrame, sweeps: int = 25, rules: Rules = RULES) ->
     base = F.lit(cells.agg(ratio(F.sum("later"), F.sum("rev_1m"))).first()[0]).cast("double")
     margins = _margins(cells, attributes, buyers="buyers", target="later")
     modelled = cells.withColumn("mass", F.col("rev_1m") * base)
-    factors = fit_factors(modelled, margins, attributes, sweeps)
+    fitted = fit_factors(modelled, margins, attributes, sweeps)
+    factors = tagged(VALUE[0], {name: own.toDF(VALUE[1], "factor") for name, own in fitted.items()})
     return join_null_safe(margins, factors, VALUE).select(
         *VALUE, "buyers", "factor", base.alias("base_coeff")
     )

@@ -5,14 +5,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortcast.backtests.projections import matured
-from cohortcast.estimates import horizons, margins, percentiles, robust, uncertainty
-from cohortcast.operators.cohorts import mature_cohort, newcomers, registered
+from cohortcast.estimates import horizons, margins, percentiles, ranges, robust, uncertainty
+from cohortcast.operators.cohorts import mature_cohort, newcomers
 from cohortcast.operators.revenue import buyers_between, with_actuals
 from cohortcast.operators.scoring import scored_users, usable
 from cohortcast.periods import KPI_MONTH, LAST_DAY, cohort_window, matured_before, trailing_months
 from cohortcast.plans.fitting import first_month_buyers
 from cohortcast.reports.cohorts import daily_segment_revenue
+from cohortcast.reports.projections import pacing
 from cohortcast.rules import RULES
 from cohortcast.sources.folder import DataFolder
 
@@ -56,12 +56,12 @@ def approx_revenue_quantiles(
 def projection_ranges(
     spark: SparkSession, data_dir: str, last_day: date = LAST_DAY, confidence: float = 0.8
 ) -> DataFrame:
-    """A range around each projection that has not matured, from how similar ones turned out."""
+    """A range for each open projection: revenue so far, plus what like users went on to pay."""
     data = DataFolder(spark, data_dir)
-    since = matured_before(last_day, RULES.target_day)
-    scored = scored_users(data.revisions, data.users, data.coefficients)
-    young = registered(usable(scored), since).select("user_id", "reg_date", "forecast_3m_usd")
-    return uncertainty.with_ranges(young, matured(scored, data.payments, since), confidence)
+    inputs = data.revisions, data.users, data.coefficients
+    young = pacing(usable(scored_users(*inputs)), data.payments, last_day)
+    past = ranges.at_each_age(*inputs, data.payments, matured_before(last_day, RULES.target_day))
+    return ranges.with_ranges(young.drop("remaining_usd", "is_ahead"), past, confidence)
 
 
 def buyer_influence(spark: SparkSession, data_dir: str, kpi_dt: date = KPI_MONTH) -> DataFrame:

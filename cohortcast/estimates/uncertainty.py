@@ -1,4 +1,4 @@
-"""How far coefficients and projections can be trusted.
+"""How far coefficients can be trusted.
 
 `buyers` is one row per buyer with `rev_1m` and `rev_3m`.
 """
@@ -25,8 +25,6 @@ from cohortcast.schemas import TEXT, schema
 from cohortcast.workspace import checkpoint
 
 HASH_RANGE = 1 << 40
-# The rank of an end of a range is off by at most the number of users divided by this.
-QUANTILE_ACCURACY = 500
 
 
 def _uniform(column: str) -> Column:
@@ -144,28 +142,3 @@ def sampled_growth(
         )
     )
     return totals.select("kpi_dt", "sampled_buyers", growth().alias("approx_coeff"))
-
-
-def with_ranges(
-    projections: DataFrame, matured: DataFrame, confidence: float = 0.8, min_users: int = 100
-) -> DataFrame:
-    """Add `lower_usd` and `upper_usd`, between which a user's three-month revenue should fall.
-
-    They are percentiles of how `matured` projections of a similar size turned out, so they hold
-    even if the upstream model is biased. A size with under `min_users` matured users takes the
-    percentiles of all. Both are null if nobody has matured.
-    """
-    size = F.greatest(F.col("forecast_3m_usd").cast("double"), F.lit(0.0)) + 1
-    band, tail = F.floor(F.log2(size)), (1 - confidence) / 2
-    turnout = F.percentile_approx(F.col("rev_3m") / size, [tail, 1 - tail], QUANTILE_ACCURACY)
-    # A money column has 54 doublings, and the roll-up adds one more row.
-    bands = (
-        matured.withColumn("band", band)
-        .rollup("band")
-        .agg(F.count("*").alias("n_users"), turnout.alias("ends"))
-        .where(F.isnull("band") | (F.col("n_users") >= min_users))
-    )
-    ends_of = {row.band: row.ends for row in bands.collect()}
-    overall = F.lit(ends_of.pop(None, None)).cast("array<double>")
-    ends = F.coalesce(*[F.when(band == key, F.lit(own)) for key, own in ends_of.items()], overall)
-    return projections.withColumns({"lower_usd": ends[0] * size, "upper_usd": ends[1] * size})

@@ -9,13 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortcast.audits.queries import approx_input_profile
-from cohortcast.backtests.projections import matured
-from cohortcast.estimates import horizons, margins, queries, uncertainty
-from cohortcast.operators.scoring import scored_users
+from cohortcast.estimates import horizons, margins, queries, ranges, uncertainty
 from cohortcast.plans.fitting import first_month_buyers
 from cohortcast.reports.queries import growth_curve
 from cohortcast.rules import ATTRIBUTES
-from cohortcast.schemas import MONEY, schema
+from cohortcast.schemas import COUNT, MONEY, schema
 from cohortcast.sources.folder import DataFolder
 from cohortcast.workspace import checkpoint
 from tests.rows import values
@@ -138,11 +136,11 @@ def test_growth_factors_equal_fitting_buyer_by_buyer(spark, odd_dir):
     }
 
 
-def test_cells_that_are_too_many_for_memory_are_fitted_by_joins(buyers, monkeypatch):
-    in_memory = values(margins.growth_factors(buyers, sweeps=2))
-    monkeypatch.setattr(margins, "MAX_IN_MEMORY_BYTES", 0)
-    by_joins = values(margins.growth_factors(buyers, sweeps=2))
-    assert by_joins == [pytest.approx(row) for row in in_memory]
+def test_factors_that_are_too_many_to_broadcast_come_out_the_same(buyers, setting):
+    broadcast = values(margins.growth_factors(buyers, sweeps=2))
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    shuffled = values(margins.growth_factors(buyers, sweeps=2))
+    assert shuffled == [pytest.approx(row) for row in broadcast]
 
 
 def test_extrapolation_recovers_a_known_curve(spark):
@@ -172,31 +170,38 @@ def test_no_time_constant_fits_a_growth_curve_better(spark, odd_dir):
         assert error <= min(rmse(curve, tau) for tau in range(5, 501)) + 1e-12
 
 
-def test_ranges_cover_the_revenue_of_a_month_that_they_never_saw(spark, sample_dir):
+def test_ranges_cover_the_revenue_of_an_unseen_month_at_every_age(spark, sample_dir):
     data = DataFolder(spark, sample_dir)
-    scored = scored_users(data.revisions, data.users, data.coefficients)
-    known = checkpoint(matured(scored, data.payments, date(2026, 4, 1)))
-    in_march = F.col("reg_month") == date(2026, 3, 1)
-    ranged = uncertainty.with_ranges(known.where(in_march), known.where(~in_march))
+    inputs = data.revisions, data.users, data.coefficients, data.payments
+    known = checkpoint(ranges.at_each_age(*inputs, date(2026, 4, 1)))
+    in_march = F.col("reg_date") >= date(2026, 3, 1)
+    ranged = ranges.with_ranges(known.where(in_march), known.where(~in_march))
     is_inside = F.col("rev_3m").between(F.col("lower_usd"), F.col("upper_usd"))
-    assert 0.75 <= ranged.agg(F.avg(is_inside.cast("int"))).first()[0] <= 0.92
-
-
-def test_a_rare_size_of_projection_borrows_the_range_of_all(make):
-    columns = schema(forecast_3m_usd=MONEY, rev_3m=MONEY)
-    past = make.frame(columns, *[("9", str(usd)) for usd in range(1, 11)], ("99", "9000"))
-    young = make.frame(columns, ("9", None), ("99", None), ("-5", None))
-    ranged = uncertainty.with_ranges(young, past, confidence=0.5, min_users=10)
-    assert values(ranged, "forecast_3m_usd", "lower_usd", "upper_usd") == [
-        ("-5.00", 0.3, 0.9),
-        ("9.00", 3.0, 8.0),
-        ("99.00", 30.0, 90.0),
+    figures = F.avg(is_inside.cast("int")), F.avg(F.col("upper_usd") - F.col("lower_usd"))
+    ages, covered, widths = zip(*sorted(values(ranged.groupBy("age_days").agg(*figures))))
+    assert ages == ranges.AGES and min(covered) >= 0.75 and covered[0] <= 0.92
+    assert widths[0] > widths[ages.index(60)] > widths[-1] == 0
+
+
+def test_a_rare_size_of_projection_borrows_the_range_of_its_age(make):
+    columns = schema(age_days=COUNT, forecast_3m_usd=MONEY, paid_usd=MONEY, rev_3m=MONEY)
+    usual = [(7, "9", "0", str(usd)) for usd in range(1, 11)]
+    past = make.frame(columns, *usual, (7, "99", "0", "9000"), *[(60, "9", "0", "0")] * 10)
+    young = [(8, "9", "0"), (8, "99", "0"), (8, "-5", "0"), (9, "9", "19"), (61, "9", "4")]
+    young = make.frame(columns, *[(*row, None) for row in young])
+    ranged = ranges.with_ranges(young, past, confidence=0.5, min_users=10)
+    assert values(ranged, "age_days", "forecast_3m_usd", "lower_usd", "upper_usd") == [
+        (61, "9.00", 4.0, 4.0),
+        (8, "-5.00", 0.3, 0.9),
+        (8, "9.00", 3.0, 8.0),
+        (8, "99.00", 30.0, 90.0),
+        (9, "9.00", 25.0, 37.0),
     ]
 
 
-def test_every_young_usable_projection_gets_a_range(spark, odd_dir):
+def test_every_open_projection_gets_a_range_that_starts_from_its_revenue(spark, odd_dir):
     sql = """WITH {live} SELECT user_id FROM usable_scores JOIN accounts USING (user_id)
-        WHERE reg_date >= '2026-04-01' ORDER BY user_id"""
-    ranges = values(queries.projection_ranges(spark, odd_dir), "user_id", "lower_usd", "upper_usd")
-    assert [user_id for user_id, *_ in ranges] == run_sql(sql, odd_dir)["user_id"].to_pylist()
-    assert all(lower <= upper for _, lower, upper in ranges)
+        WHERE DATE '2026-06-30' - reg_date BETWEEN 0 AND 89 ORDER BY user_id"""
+    found = queries.projection_ranges(spark, odd_dir).orderBy("user_id").collect()
+    assert [row.user_id for row in found] == run_sql(sql, odd_dir)["user_id"].to_pylist()
+    assert all(float(row.paid_usd) <= row.lower_usd <= row.upper_usd for row in found)
