@@ -13,22 +13,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.frames import listed, stack, tagged
-from cohortcast.functions.money import grown, total, total_where
+from cohortcast.functions.money import grown, or_zero, total, total_where
 from cohortcast.functions.segments import priority
+from cohortcast.models.pools import segment_pools
 from cohortcast.operators.coefficients import buyer_cells, monthly_coefficients
-from cohortcast.operators.matching import with_matches
+from cohortcast.operators.cohorts import in_fitted_months
+from cohortcast.operators.joins import join_lookup
+from cohortcast.operators.matching import with_best_segment, with_matches
 from cohortcast.operators.revenue import buyers_between
 from cohortcast.periods import cohort_window, shift_month
 from cohortcast.rules import RULES, Rules
 from cohortcast.workspace import checkpoint
 
 
+def _buyers(
+    users: DataFrame, payments: DataFrame, months: Sequence[date], rules: Rules
+) -> DataFrame:
+    """The buyers of the cohorts of `months`, and those who registered in them."""
+    since, _ = cohort_window(min(months), rules)
+    return checkpoint(buyers_between(users, payments, since, shift_month(max(months), 1), rules))
+
+
 def _cells_and_tested(
     users: DataFrame, payments: DataFrame, months: Sequence[date], rules: Rules
 ) -> tuple[DataFrame, DataFrame]:
     """The `buyer_cells` to fit `months` on, and the buyers to test those fits on."""
-    since, _ = cohort_window(min(months), rules)
-    buyers = checkpoint(buyers_between(users, payments, since, shift_month(max(months), 1), rules))
+    buyers = _buyers(users, payments, months, rules)
     cells = buyer_cells(buyers, ["reg_month", *rules.attributes])
     return cells, buyers.where(F.col("reg_month").isin(*months))
 
@@ -138,3 +148,36 @@ def by_cohort_length(
     fits = {length: monthly_coefficients(cells, months, variants[length]) for length in lengths}
     trials = {length: _best_where(F.col("segment.length") == length) for length in lengths}
     return _compare(tested, tagged("length", fits), "cohort_months", trials, rules)
+
+
+def by_pool(
+    users: DataFrame, payments: DataFrame, months: Sequence[date], rules: Rules = RULES
+) -> DataFrame:
+    """The errors of learned pools beside those of the fallback order, per month and combination.
+
+    Each month's pools are learned from its own cohort. A month whose cohort is not reliable even
+    as a whole is left out.
+    """
+    buyers = _buyers(users, payments, months, rules)
+    tested = buyers.where(F.col("reg_month").isin(*months)).withColumn("kpi_dt", F.col("reg_month"))
+    cell = F.struct("kpi_dt", *rules.attributes).alias("cell")
+    pools = segment_pools(in_fitted_months(buyers, months, rules), tested, rules)
+    pools = pools.where(F.col("pool_buyers") >= rules.min_buyers).withColumn("cell", cell)
+
+    cells = buyer_cells(buyers, ["reg_month", *rules.attributes])
+    fixed = with_best_segment(tested, monthly_coefficients(cells, months, rules), rules)
+    coefficients = {"fixed_error_usd": "coeff_1m_to_3m", "pooled_error_usd": "pool_coeff"}
+    errors = [
+        total(F.abs(grown(F.col("rev_1m"), coefficient) - F.col("rev_3m"))).alias(name)
+        for name, coefficient in coefficients.items()
+    ]
+    served = join_lookup(fixed.withColumn("cell", cell), pools["cell", "pool_coeff"], ["cell"])
+    by_cell = served.groupBy("cell").agg(F.count("*").alias("served_buyers"), *errors)
+    return pools.join(by_cell, "cell", "left").select(
+        "cell.*",
+        F.col("buyers").alias("cohort_buyers"),
+        F.zeroifnull("served_buyers").alias("served_buyers"),
+        F.col("pool_no").cast("long").alias("pool_id"),
+        "pool_coeff",
+        *[or_zero(name).alias(name) for name in coefficients],
+    )

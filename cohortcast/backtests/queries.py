@@ -64,6 +64,14 @@ def tune_cohort_length(
     return coefficients.by_cohort_length(data.users, data.payments, months, lengths)
 
 
+def segment_pool_backtest(
+    spark: SparkSession, data_dir: str, last_day: date = LAST_DAY, n_months: int = 5
+) -> DataFrame:
+    """Past months' buyers scored with learned pools, beside the fixed fallback order's error."""
+    data = DataFolder(spark, data_dir)
+    return coefficients.by_pool(data.users, data.payments, _matured_months(last_day, n_months))
+
+
 def projection_backtest(spark: SparkSession, data_dir: str, last_day: date = LAST_DAY) -> DataFrame:
     """Projections against actual revenue, with the error split between model and coefficient."""
     return projections.error_split(_matured_projections(DataFolder(spark, data_dir), last_day))

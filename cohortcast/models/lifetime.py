@@ -107,7 +107,7 @@ def lifetime_values(
     The true figure lies between `lower_usd` and `upper_usd` with about the given confidence. The
     range always includes the estimate, even for a user who will very likely not buy again.
     `purchase_rate` is per day while active, and `basket_usd` is the user's own mean shrunk
-    towards everybody's.
+    towards everybody's. `counted_through` is the last day that the figures cover.
     """
     histories = checkpoint(purchase_histories(users, payments, last_day, rules))
     purchases, baskets = fit_purchases(histories), fit_baskets(histories)
@@ -135,5 +135,6 @@ def lifetime_values(
             (paid + expected).alias("lifetime_usd"),
             (paid + F.least(low, expected)).alias("lower_usd"),
             (paid + F.greatest(high, expected)).alias("upper_usd"),
+            F.lit(last_day + timedelta(days=horizon_days)).alias("counted_through"),
         )
     )

@@ -7,6 +7,7 @@ any other, and those who stay slow down with age. Both only change the clock tha
 """
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple, TypeVar
 
 import numpy as np
@@ -14,11 +15,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The fit pools histories whose figures agree within about 15%. Even a century of data then has
-# under 100,000 groups, whatever the number of users.
-GROUPS_PER_DOUBLING = 5
-HISTORY = ("purchases", "last_purchase", "observed_days")
-# The change in a parameter's logarithm that slopes are measured over and that ends the fit.
+from cohortcast.workspace import checkpoint
+
+HISTORY = ("purchases", "last_purchase", "observed_days", "age_sum", "bought_at_once")
+STEP_SHARES = (2, 1, 0.5, 0.1)
+# A step that adds less than this to the log-likelihood of all users together ends the fit.
+LEAST_GAIN = 0.01
+# The change in a parameter's logarithm that slopes are measured over.
 SMALL_STEP = 1e-5
 
 Days = TypeVar("Days", Column, np.ndarray)
@@ -60,7 +63,7 @@ class PurchaseModel(NamedTuple):
 
 
 def _log_likelihoods(model: PurchaseModel, groups: np.recarray) -> np.ndarray:
-    purchases = groups.purchases.round().astype(int)
+    purchases = groups.purchases
     steps = np.arange(purchases.max())
     per_purchase = (model.shape + steps) * (model.stay + steps) / (model.leave + model.stay + steps)
     until_now, until_last = (
@@ -77,45 +80,51 @@ def _log_likelihoods(model: PurchaseModel, groups: np.recarray) -> np.ndarray:
     )
 
 
-def _pooled(histories: DataFrame) -> np.recarray:
-    """The `n_users` and mean figures of each group of similar histories."""
-    bands = [F.floor(F.log2(1 + F.col(name)) * GROUPS_PER_DOUBLING) for name in HISTORY]
-    figures = [*HISTORY, "age_sum", "bought_at_once"]
-    groups = histories.groupBy(*bands).agg(
-        F.count("*").alias("n_users"), *[F.avg(name).alias(name) for name in figures]
-    )
-    table = groups.select("n_users", *figures).toArrow().to_pandas()
-    return table.sort_values(list(HISTORY)).to_records(index=False)
+def _sums_at(groups: DataFrame, candidates: list[np.ndarray]) -> np.ndarray:
+    """For each candidate's log parameters, a matrix summed over all users in one Spark job.
+
+    Its first row is the log-likelihood and its slopes, and the rest the products of the slopes.
+    """
+    size = len(PurchaseModel()) + 1
+
+    def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows, sums = batch.to_records(index=False), np.zeros((len(candidates), size, size))
+            for logs, own in zip(candidates, sums, strict=True):
+                nudges = np.eye(len(logs)) * SMALL_STEP
+                models = np.exp([logs, *(logs + nudges), *(logs - nudges)])
+                each = np.array([_log_likelihoods(PurchaseModel(*one), rows) for one in models])
+                slopes = (each[1:size] - each[size:]) / (2 * SMALL_STEP)
+                own[0] = np.vstack([each[0], slopes]) @ rows.n_users
+                own[1:, 1:] = (slopes * rows.n_users) @ slopes.T
+            yield pd.DataFrame({"cell": np.arange(sums.size), "value": sums.ravel()})
+
+    cells = groups.mapInPandas(partial_sums, "cell long, value double").groupBy("cell").sum("value")
+    return np.array([value for _, value in sorted(cells.collect())]).reshape(-1, size, size)
 
 
 def fit_purchases(histories: DataFrame, max_steps: int = 200) -> PurchaseModel:
     """The most likely `PurchaseModel`, by the scoring method of Berndt, Hall, Hall and Hausman.
 
-    A weak prior on the logarithms of the parameters keeps them finite for degenerate data.
+    Spark sums the likelihood and its slopes over the exact histories, for several lengths of a
+    step at once. A weak prior on the log parameters keeps them finite for degenerate data.
     """
-    groups = _pooled(histories)
-    if not len(groups):
+    groups = checkpoint(histories.groupBy(*HISTORY).agg(F.count("*").alias("n_users")))
+    if groups.isEmpty():
         return PurchaseModel()
-    start = np.log(PurchaseModel())
-    identity = np.eye(len(start))
-
-    def each(logs: np.ndarray) -> np.ndarray:
-        return _log_likelihoods(PurchaseModel(*np.exp(logs)), groups)
-
-    def posterior(logs: np.ndarray) -> float:
-        return groups.n_users @ each(logs) - ((logs - start) ** 2).sum() / 2
-
-    logs = start
+    logs = start = np.log(PurchaseModel())
+    candidates, reached = [start], -math.inf
     for _ in range(max_steps):
-        rises = [each(logs + nudge) - each(logs - nudge) for nudge in identity * SMALL_STEP]
-        slopes = np.array(rises) / (2 * SMALL_STEP)
-        information = (slopes * groups.n_users) @ slopes.T + identity
-        step = np.linalg.solve(information, slopes @ groups.n_users - (logs - start))
-        step /= max(1.0, np.abs(step).max())
-        best = max((logs + step * share for share in (0, 1, 0.5, 0.1)), key=posterior)
-        if np.abs(best - logs).max() < SMALL_STEP:
+        sums = _sums_at(groups, candidates)
+        posteriors = sums[:, 0, 0] - ((candidates - start) ** 2).sum(axis=1) / 2
+        best = np.nanargmax(posteriors)
+        if posteriors[best] < reached + LEAST_GAIN:
             break
-        logs = best
+        logs, reached = candidates[best], posteriors[best]
+        information = sums[best, 1:, 1:] + np.eye(len(start))
+        step = np.linalg.solve(information, sums[best, 0, 1:] - (logs - start))
+        step /= max(1.0, np.abs(step).max())
+        candidates = [logs + step * share for share in STEP_SHARES]
     return PurchaseModel(*np.exp(logs).tolist())
 
 

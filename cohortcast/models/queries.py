@@ -10,10 +10,10 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortcast.models import calibration, groups, lifetime, spend_states, spending
+from cohortcast.models import calibration, groups, lifetime, pools, spend_states, spending
 from cohortcast.operators.cohorts import newcomers
 from cohortcast.operators.revenue import buyers_between
-from cohortcast.periods import KPI_MONTH, LAST_DAY, matured_before, shift_month
+from cohortcast.periods import KPI_MONTH, LAST_DAY, matured_before, month_of, shift_month
 from cohortcast.plans.fitting import first_month_buyers
 from cohortcast.rules import RULES
 from cohortcast.sources.folder import DataFolder
@@ -97,7 +97,8 @@ def buyer_value_clusters(
 def learn_segment_pools(spark: SparkSession, data_dir: str, kpi_dt: date = KPI_MONTH) -> DataFrame:
     """Which countries, ages and genders to pool so that each pool is reliable and grows alike."""
     to_serve = newcomers(DataFolder(spark, data_dir).users, kpi_dt)
-    return groups.segment_pools(first_month_buyers(spark, data_dir, kpi_dt), to_serve)
+    buyers, month = first_month_buyers(spark, data_dir, kpi_dt), {"kpi_dt": F.lit(month_of(kpi_dt))}
+    return pools.segment_pools(buyers.withColumns(month), to_serve.withColumns(month))
 
 
 def learn_lifetime_value(

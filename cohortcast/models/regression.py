@@ -1,6 +1,9 @@
 """Regression on what is known about a user at a cutoff: attributes, and the payments until then."""
 
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+import math
+
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,15 +11,14 @@ from pyspark.sql import functions as F
 from cohortcast.rules import RULES, Rules
 from cohortcast.workspace import checkpoint
 
-# Attribute values are hashed, which bounds a model's size and needs no list of known values.
-ATTRIBUTE_SLOTS = 128
 # A day's weight in the recent figures falls by a factor of e over this part of the lookback.
 RECENT_PART = 1 / 3
 # Stands in for the spending of a user who has not paid yet.
 BASE_EXPOSURE_USD = 2.0
 # This many paying days take a signal halfway to its maximum.
 HALFWAY_DAYS = 3
-SIGNAL_STEPS = 25
+# As do this many charges, which only an account that buys in bulk reaches.
+HALFWAY_CHARGES = 100
 RIDGE = 0.001
 
 
@@ -33,6 +35,7 @@ def activity(days_ago: Column, lookback_days: int) -> dict[str, Column]:
         "recent_usd": F.when(seen, F.col("amount") * fade),
         "paying_days": F.when(charged, 1),
         "recent_days": F.when(charged, fade),
+        "charges": F.when(seen, F.col("n_charges")),
     }
     # Sums of whole millionths come out the same in any order of the rows.
     measures = {
@@ -41,6 +44,13 @@ def activity(days_ago: Column, lookback_days: int) -> dict[str, Column]:
     return measures | {"recency": F.coalesce(F.max(F.when(charged, fade)), F.lit(0.0))}
 
 
+def recent_daily_usd(lookback_days: int) -> Column:
+    """The faded mean revenue per day, over the part of the lookback since `age_days` ago."""
+    fade = math.exp(-1 / (lookback_days * RECENT_PART))
+    n_days = F.least(F.col("age_days") + 1, F.lit(lookback_days))
+    return F.col("recent_usd") * (1 - fade) / (1 - fade**n_days)
+
+
 def exposure() -> Column:
     """The size of a user's account, which revenue is predicted as a multiple of."""
     return F.col("seen_usd") + BASE_EXPOSURE_USD
@@ -50,7 +60,7 @@ def with_signals(users: DataFrame, **more: Column) -> DataFrame:
     """Add the struct `signals`, from the `activity` measures and `more`.
 
     Every signal lies between 0 and 1, so no account is far outside what a model was trained on.
-    They are rounded to a few steps, so that similar users can be pooled.
+    `smallness` and `bulk` tell the size of an account, so large ones are learned from their like.
     """
     paying_days, recent_days = F.col("paying_days"), F.col("recent_days")
     signals = {
@@ -60,19 +70,10 @@ def with_signals(users: DataFrame, **more: Column) -> DataFrame:
         "habit": paying_days / (paying_days + HALFWAY_DAYS),
         "recent_habit": recent_days / (recent_days + HALFWAY_DAYS),
         "last_paid": F.col("recency"),
+        "bulk": 1 - 1 / (1 + (F.col("charges") / HALFWAY_CHARGES) ** 2),
         **more,
     }
-    steps = {name: F.rint(signal * SIGNAL_STEPS) / SIGNAL_STEPS for name, signal in signals.items()}
-    return users.withColumn("signals", F.struct([step.alias(name) for name, step in steps.items()]))
-
-
-def _with_features(rows: DataFrame, rules: Rules) -> DataFrame:
-    signals = rows.schema["signals"].dataType.names
-    hasher = FeatureHasher(
-        inputCols=list(rules.attributes), outputCol="slots", numFeatures=ATTRIBUTE_SLOTS
-    )
-    assembler = VectorAssembler(inputCols=[*signals, "slots"], outputCol="features")
-    return assembler.transform(hasher.transform(rows.select("*", "signals.*")))
+    return users.withColumn("signals", F.struct([one.alias(name) for name, one in signals.items()]))
 
 
 def with_prediction(
@@ -80,18 +81,25 @@ def with_prediction(
 ) -> DataFrame:
     """Add the `prediction` of a generalised linear model of `family`; 0 without training users.
 
-    `training` has `signals`, a `label` and a `weight`. Its users are pooled by attributes and
-    signals first, which loses nothing for such a model and leaves little for each iteration to do.
+    `training` has `signals`, a `label` and a `weight`. Each attribute value that it holds, null
+    included, gets a coefficient of its own, and one that it lacks gets none.
     """
-    mean_label = F.sum(F.col("label") * F.col("weight")) / F.sum("weight")
-    pools = checkpoint(
-        training.groupBy("signals", *rules.attributes).agg(
-            mean_label.alias("label"), F.sum("weight").alias("weight")
-        )
+    values, indexes, flags = (
+        [f"{name}_{stage}" for name in rules.attributes] for stage in ("value", "index", "flag")
     )
-    if pools.isEmpty():
+
+    def flattened(rows: DataFrame) -> DataFrame:
+        as_text = [F.to_json(F.array(name)) for name in rules.attributes]
+        return rows.select("*", "signals.*").withColumns(dict(zip(values, as_text, strict=True)))
+
+    signals = training.schema["signals"].dataType.names
+    training = checkpoint(flattened(training).select(*signals, *values, "label", "weight"))
+    if training.isEmpty():
         return users.withColumn("prediction", F.lit(0.0))
-    regression = GeneralizedLinearRegression(
-        family=family, weightCol="weight", regParam=RIDGE, tol=0.01
-    )
-    return regression.fit(_with_features(pools, rules)).transform(_with_features(users, rules))
+    stages = [
+        StringIndexer(inputCols=values, outputCols=indexes, handleInvalid="keep"),
+        OneHotEncoder(inputCols=indexes, outputCols=flags),
+        VectorAssembler(inputCols=[*signals, *flags], outputCol="features"),
+        GeneralizedLinearRegression(family=family, weightCol="weight", regParam=RIDGE, tol=0.01),
+    ]
+    return Pipeline(stages=stages).fit(training).transform(flattened(users))

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from cohortcast.functions.money import or_zero, ratio, total_where
 from cohortcast.functions.times import day_offset, in_horizon
-from cohortcast.models.regression import activity, exposure, with_prediction, with_signals
+from cohortcast.models.regression import (
+    activity,
+    exposure,
+    recent_daily_usd,
+    with_prediction,
+    with_signals,
+)
 from cohortcast.operators.cohorts import essentials, registered
 from cohortcast.operators.payments import counted_payments
 from cohortcast.operators.revenue import (
@@ -21,22 +27,14 @@ from cohortcast.periods import month_of, shift_month
 from cohortcast.rules import LIMITS, RULES, Limits, Rules
 from cohortcast.workspace import checkpoint
 
-# No account pulls more in training than one that has spent this much and then grew this far.
-MAX_WEIGHT_USD = 100.0
-MAX_MULTIPLE = 1000.0
-
 
 def _with_expected_usd(users: DataFrame, training: DataFrame, rules: Rules) -> DataFrame:
     """Add `expected_usd` to `users`, learned from the `future_usd` of `training`.
 
     A Poisson regression predicts a multiple of what a user has spent, which makes it a ratio of
-    sums, like the coefficients. It knows only how typical users fade, so an account that keeps
-    spending at a steady rate, such as a reseller, is underestimated.
+    sums like the coefficients: every dollar weighs the same, whoever paid it.
     """
-    targets = {
-        "label": F.least(F.greatest("future_usd", F.lit(0)) / exposure(), F.lit(MAX_MULTIPLE)),
-        "weight": F.least(exposure(), F.lit(MAX_WEIGHT_USD)),
-    }
+    targets = {"label": F.greatest("future_usd", F.lit(0)) / exposure(), "weight": exposure()}
     predicted = with_prediction(users, training.withColumns(targets), "poisson", rules)
     return predicted.withColumn("expected_usd", F.col("prediction") * exposure())
 
@@ -141,6 +139,9 @@ def next_period_revenue(
 
     The model is trained one period back: on the users as they were then, and on what they have
     paid since. `last_usd` is that revenue, and `future_usd` what they really paid afterwards.
+
+    An account that buys in bulk may have had no peer back then, but its many charges measure its
+    own pace well. The more `bulk` it is, the more that pace stands in for the model.
     """
     start = month_of(start)
     snapshots = {
@@ -157,6 +158,8 @@ def next_period_revenue(
         age_months = F.col("age_days") / 30
         return with_signals(rows.where(age_months >= 0), youth=1 / (1 + age_months))
 
+    bulk, steady = F.col("signals.bulk"), recent_daily_usd(30 * n_months) * 30 * n_months
+    predicted = (1 - bulk) * F.col("expected_usd") + bulk * steady
     return _with_expected_usd(as_of("now"), as_of("then"), rules).select(
-        "user_id", "last_usd", F.col("expected_usd").alias("predicted_usd"), "future_usd"
+        "user_id", "last_usd", predicted.alias("predicted_usd"), "future_usd"
     )

@@ -7,7 +7,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cohortcast.models import groups, lifetime, purchases, queries, spending
+from cohortcast.backtests.queries import coefficient_backtest, segment_pool_backtest
+from cohortcast.catalog import plain_sql
+from cohortcast.models import groups, lifetime, purchases, queries, regression, spending
+from cohortcast.models.pools import segment_pools
 from cohortcast.schemas import MONEY_TOTAL, TEXT, schema
 from cohortcast.sources.folder import DataFolder
 from tests.rows import values
@@ -164,14 +167,15 @@ def test_small_countries_are_pooled_with_those_that_grow_alike(make):
         for country, usd in three_months.items()
         for number in range(60)
     ]
-    pools = groups.segment_pools(make.frame(BUYERS, *rows), make.similar_users("2026-06-01", "new"))
+    both = make.frame(BUYERS, *rows), make.similar_users("2026-06-01", "new")
+    pools = segment_pools(*[users.withColumn("kpi_dt", F.lit(JUNE)) for users in both])
     assert values(pools.where("country = 'US'"), "buyers", "pool_buyers") == [(0, 120)]
     pools = pools.where("buyers > 0")
     assert set(values(pools, "country", "pool_no", "pool_buyers", "pool_coeff")) == {
         ("slow", 1, 120, "0.1000"),
         ("slow too", 1, 120, "0.1000"),
         ("fast", 2, 120, "1.0000"),
-        ("", 2, 120, "1.0000"),
+        (None, 2, 120, "1.0000"),
     }
 
 
@@ -185,6 +189,81 @@ def test_pools_of_odd_rows_hold_every_buyer_and_are_all_reliable(spark, odd_dir)
     assert sizes.total() == len(buyers)
 
 
+def test_pools_are_as_many_as_the_differences_that_held_out_buyers_confirm(spark):
+    buyers = spark.range(40 * 150).selectExpr(
+        "string(id) AS user_id",
+        "string(id % 40) AS country",
+        "'' AS age_group",
+        "'' AS gender",
+        "10.00 AS rev_1m",
+        "explode(array(date'2026-05-01', date'2026-06-01')) AS kpi_dt",
+        "IF(month(kpi_dt) = 6, 10.00 + id % 40, 10.00 + pmod(hash(id), 40)) AS rev_3m",
+    )
+    found = segment_pools(buyers, buyers).groupBy("kpi_dt").max("pool_no")
+    (_, from_noise), (_, from_differences) = values(found)
+    assert from_noise <= 4 and from_differences == 40
+
+
+def test_the_pool_backtest_ties_to_the_fixed_one_and_to_its_cohorts(spark, sample_dir):
+    cells = {row[:4]: row for row in segment_pool_backtest(spark, sample_dir).collect()}
+    pooled, errors = defaultdict(list), Counter()
+    columns = "country, age_group, gender, rev_1m, rev_3m"
+    cohorts = fitting_rows(f"SELECT kpi_dt, {columns} FROM cohort_buyers", sample_dir)
+    served = fitting_rows(f"SELECT reg_month, {columns} FROM revenue WHERE rev_1m > 0", sample_dir)
+    months = {month for month, *_ in cells}
+    for month, *profile, first, three in (row.values() for row in cohorts):
+        if month in months:
+            cell = cells[month, *profile]
+            pooled[month, cell.pool_id, cell.pool_coeff].append((first, three))
+    for (_, _, coefficient), members in pooled.items():
+        first, three = np.sum(members, axis=0)
+        assert len(members) >= 100 and abs(three / first - 1 - coefficient) <= 0.00005
+    for month, *profile, first, three in (row.values() for row in served):
+        if month in months:
+            errors[month] += abs(first * (1 + cells[month, *profile].pool_coeff) - three)
+
+    fixed = run_sql(plain_sql(coefficient_backtest), sample_dir).to_pylist()
+    assert months == {row["kpi_dt"] for row in fixed if row["n_scored"]} != set()
+    for row in (row for row in fixed if row["n_scored"]):
+        own = [cell for cell in cells.values() if cell.kpi_dt == row["kpi_dt"]]
+        assert sum(cell.served_buyers for cell in own) == row["buyers"]
+        assert sum(cell.fixed_error_usd for cell in own) == row["abs_error_usd"]
+        assert abs(sum(cell.pooled_error_usd for cell in own) / errors[row["kpi_dt"]] - 1) < 0.001
+
+
+def test_every_attribute_value_gets_a_coefficient_of_its_own(spark):
+    users = spark.range(300).selectExpr(
+        "nullif(string(id), '7') AS country",
+        "'' AS age_group",
+        "'' AS gender",
+        "struct(0.5D AS habit) AS signals",
+        "1.0D + id % 17 AS label",
+        "1.0D AS weight",
+    )
+    found = regression.with_prediction(users, users, "poisson")
+    by_label = sorted(set(values(found.select("label", F.round("prediction", 6)))))
+    assert len(by_label) == 17 and (np.diff(by_label, axis=0) > 0).all()
+
+
+def test_a_large_steady_account_is_expected_to_go_on(spark, make, sample_dir):
+    data = DataFolder(spark, sample_dir)
+    # The account is made up: it pays 25 USD every hour, for longer than the tables reach.
+    steady = spark.range(24 * 400).selectExpr(
+        "'steady' || id",
+        "'steady'",
+        "25.00",
+        "'completed'",
+        "timestamp_ntz'2025-08-01' + make_dt_interval(0, int(id))",
+    )
+    users = data.users.union(make.similar_users("2025-08-01", "steady"))
+    payments = data.payments.union(steady)
+    result = spending.next_period_revenue(users, payments, APRIL)
+    # The other is the reseller, which is too young to be among the training users.
+    busiest = payments.dropna().groupBy("user_id").count().orderBy(F.desc("count")).limit(2)
+    predicted, actual = columns(result.join(busiest, "user_id"), "predicted_usd", "future_usd")
+    assert predicted == pytest.approx(actual, rel=0.3)
+
+
 def test_lifetime_values_foresee_a_held_out_quarter(spark, sample_dir):
     data = DataFolder(spark, sample_dir)
     users = lifetime.lifetime_values(data.users, data.payments, date(2026, 3, 31), 91).collect()
@@ -203,7 +282,7 @@ def test_lifetime_values_foresee_a_held_out_quarter(spark, sample_dir):
 
 def test_lifetime_values_of_odd_rows_are_complete_and_ordered(spark, odd_dir):
     result = queries.learn_lifetime_value(spark, odd_dir)
-    paid, rate, active, basket, expected, lower, upper = columns(result, *result.columns[1:])
+    paid, rate, active, basket, expected, lower, upper = columns(result, *result.columns[1:-1])
     assert len(paid) == len(fitting_rows("FROM accounts WHERE reg_date < '2026-07-01'", odd_dir))
     assert np.isfinite([rate, basket, expected, upper]).all()
     assert ((0 <= active) & (active <= 1) & (rate >= 0) & (basket > 0)).all()
