@@ -15,7 +15,7 @@ from cohortcast import Rules, fit, score, workspace
 from cohortcast.audits.queries import fit_rule_impact
 from cohortcast.jobs import hourly, monthly
 from cohortcast.jobs.tables import Outputs
-from cohortcast.operators import joins, ordering, timelines
+from cohortcast.operators import joins, ordering, scoring, timelines
 from cohortcast.operators.payments import counted_payments
 from cohortcast.plans.fitting import fit_coefficients
 from tests.example import HALF_IN_JUNE, JUNE, PAYMENTS, REVISIONS, RULES, RUN_AT, SCORES, USERS
@@ -86,7 +86,8 @@ def test_counted_payments_are_fitted_without_a_shuffle_by_id(make):
     assert "payment_id" not in plan_of(fitted)
 
 
-def test_revisions_of_one_account_are_shrunk_before_they_are_gathered(spark, make):
+def test_revisions_of_one_account_are_shrunk_before_they_are_gathered(spark, make, monkeypatch):
+    monkeypatch.setattr(scoring, "checkpoint", lambda rows: rows)
     revisions = spark.range(N_ROWS).selectExpr(
         "'ann' AS user_id", "double(id) AS forecast_1m_usd", "timestamp_ntz'2026-06-01' AS calc_dt"
     )
