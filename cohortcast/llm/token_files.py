@@ -52,7 +52,9 @@ def write_token_files(
     tokenizer = share_tokenizer(spark, tokenizer_path)
     write = partial(_write, _shard_folder(spark, folder), tokenizer, end_id, layout, shard_ids)
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    in_order = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    # The start of the text lets the many rows of one id be split, and keeps the range bounds small.
+    ranged = texts.repartitionByRange("doc_id", F.substring("text", 1, 32))
+    in_order = ranged.sortWithinPartitions("doc_id", "text")
     with Scratch() as scratch:
         shards = scratch.keep(in_order.mapInArrow(write, SHARDS))
         end = F.sum("n_ids").over(Window.orderBy("file"))
