@@ -26,6 +26,7 @@ from cohortcast.schemas import COUNT, schema
 from cohortcast.workspace import scratch_folder
 
 CAPACITY = 1024
+SLACK_ALLOWANCES = (0, 1, 2, 4, 8)
 SLOTS = schema(
     length=COUNT,
     first_position=COUNT,
@@ -104,16 +105,23 @@ def assemble(packed: DataFrame) -> DataFrame:
     )
 
 
-def least_slack_plan(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[Counter, int]]:
+def least_slack_plan(counts: Mapping[int, int], capacity: int) -> list[tuple[Counter, int]]:
     """Combinations of lengths that use up `counts`, each with the number of sequences it fills.
 
-    A combination stays the best one until one of its lengths runs short, so it is found once and
-    removed as often as it is available.
+    Filling the first sequences to the last token can use up the short pieces that later ones
+    need. So plans that settle for a little slack are made too, and one wins if it is shorter.
     """
+    plans = (list(_plan(counts, capacity, allowance)) for allowance in SLACK_ALLOWANCES)
+    return min(plans, key=lambda plan: sum(repeats for _, repeats in plan))
+
+
+def _plan(counts: Mapping[int, int], capacity: int, allowance: int) -> Iterator[tuple]:
+    """A combination stays the best until one of its lengths runs short, so it is found once."""
     left = dict(sorted(counts.items()))
     while left:
         longest = next(reversed(left))
-        combination = fullest_combination(left | {longest: left[longest] - 1}, capacity - longest)
+        others = left | {longest: left[longest] - 1}
+        combination = fullest_combination(others, capacity - longest, allowance)
         combination[longest] += 1
         repeats = min(left[length] // n for length, n in combination.items())
         for length, n in combination.items():
@@ -123,8 +131,8 @@ def least_slack_plan(counts: Mapping[int, int], capacity: int) -> Iterator[tuple
         yield combination, repeats
 
 
-def fullest_combination(counts: Mapping[int, int], room: int) -> Counter:
-    """The available lengths whose sum comes closest to `room` without passing it.
+def fullest_combination(counts: Mapping[int, int], room: int, allowance: int = 0) -> Counter:
+    """The available lengths whose sum comes closest to `room`, or within `allowance`, from below.
 
     Bit `s` of `reachable` tells whether some choice sums to `s`. Long pieces are tried first,
     since short ones are needed to fill later gaps, and equal ones in bundles of 1, 2, 4 and so on.
@@ -132,7 +140,7 @@ def fullest_combination(counts: Mapping[int, int], room: int) -> Counter:
     reachable, within_room, steps = 1, (2 << room) - 1, []
     for length in sorted(counts, reverse=True):
         usable, bundle = min(counts[length], room // length), 1
-        while usable and not reachable >> room:
+        while usable and not reachable >> max(1, room - allowance):
             bundle = min(bundle, usable)
             steps.append((length, bundle, reachable))
             reachable |= (reachable << length * bundle) & within_room
