@@ -159,10 +159,11 @@ class Table:
         with self._changing(notes) as version:
             parts, ending = version.parts, f"-of-{self.spec.n_buckets}"
             replaced = [label for label in parts if label in labels or not label.endswith(ending)]
-            stored = self._scan([parts.pop(label) for label in replaced])
-            others = join_null_safe(stored, keys, keys.columns, "left_anti")
-            fresh = conform(rows, self.spec.schema, self.spec.defaults)
-            written = self._partitions(self._store_checked(others.union(fresh)))
+            rows = conform(rows, self.spec.schema, self.spec.defaults)
+            if replaced:
+                stored = self._scan([parts.pop(label) for label in replaced])
+                rows = join_null_safe(stored, keys, keys.columns, "left_anti").union(rows)
+            written = self._partitions(self._store_checked(rows))
             if strays := sorted(written.keys() & parts.keys()):
                 raise ValueError(f"rows for keys that are not being replaced, in {strays}")
             version.parts |= written
