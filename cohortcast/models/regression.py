@@ -100,6 +100,8 @@ def with_prediction(
         StringIndexer(inputCols=values, outputCols=indexes, handleInvalid="keep"),
         OneHotEncoder(inputCols=indexes, outputCols=flags),
         VectorAssembler(inputCols=[*signals, *flags], outputCol="features"),
-        GeneralizedLinearRegression(family=family, weightCol="weight", regParam=RIDGE, tol=0.01),
+        GeneralizedLinearRegression(
+            family=family, weightCol="weight", regParam=RIDGE, tol=0.01, maxIter=200
+        ),
     ]
     return Pipeline(stages=stages).fit(training).transform(flattened(users))

@@ -27,6 +27,10 @@ from cohortcast.periods import month_of, shift_month
 from cohortcast.rules import LIMITS, RULES, Limits, Rules
 from cohortcast.workspace import checkpoint
 
+# Spark starts a Poisson fit from this value wherever a label is 0. Labels are scaled to have it
+# as their mean, since the fit overshoots from a start that lies far too low.
+POISSON_START = 0.1
+
 
 def _with_expected_usd(users: DataFrame, training: DataFrame, rules: Rules) -> DataFrame:
     """Add `expected_usd` to `users`, learned from the `future_usd` of `training`.
@@ -34,9 +38,12 @@ def _with_expected_usd(users: DataFrame, training: DataFrame, rules: Rules) -> D
     A Poisson regression predicts a multiple of what a user has spent, which makes it a ratio of
     sums like the coefficients: every dollar weighs the same, whoever paid it.
     """
-    targets = {"label": F.greatest("future_usd", F.lit(0)) / exposure(), "weight": exposure()}
+    future = F.greatest("future_usd", F.lit(0))
+    overall = training.agg(ratio(F.sum(future), F.sum(exposure()))).first()[0]
+    base = exposure() * (overall or 1.0) / POISSON_START
+    targets = {"label": future / base, "weight": exposure()}
     predicted = with_prediction(users, training.withColumns(targets), "poisson", rules)
-    return predicted.withColumn("expected_usd", F.col("prediction") * exposure())
+    return predicted.withColumn("expected_usd", F.col("prediction") * base)
 
 
 def _at_age(
