@@ -7,7 +7,8 @@ and a pair is verified on its whole sets only if it has as many matches as its l
 
 A document's set holds its distinct shingles, with A to Z in lower case, as 64-bit hashes. A text
 with fewer words than a shingle has one shingle, and a null text or one without words has none
-and links with nothing. Ids are read as `one_per_id` says, and other columns are ignored.
+and links with nothing. Texts of any length count whole. A row without an id is left out, and of
+rows with one id the greatest text counts. Other columns are ignored; no rows give no rows.
 """
 
 from collections.abc import Iterator

@@ -1,7 +1,8 @@
 """Mixing sources to target weights, without repeating any source more than a set number of times.
 
 Everything here is Spark expressions. Sizes are words, and a null text has none. A null source is
-a source of its own. Ids are read as `one_per_id` says, and other columns play no part.
+a source of its own. Texts of any length are taken whole. A row without an id is left out, and of
+rows with one id the greatest text counts. Other columns play no part; no rows give no rows.
 """
 
 from collections.abc import Sequence

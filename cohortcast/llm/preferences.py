@@ -74,7 +74,8 @@ def format_preferences(
     Turns go by `turn`, null last, then by role and text. A repeated row counts once, a null text
     is empty, and a row without a `conv_id` is left out. A conversation with more than
     `turns_per_row` turns comes as several rows, to be read in the order of their `part`, so that
-    no task holds all of it. Any other is the one row of part 0.
+    no task holds all of it. Any other is the one row of part 0. No text is cut, and empty tables
+    give no rows.
     """
     turn = F.struct(
         F.isnull("turn").alias("unnumbered"),

@@ -6,8 +6,9 @@ Bonferroni correction over all strata, rules and cutoffs (Angelopoulos and other
 test", 2021). As all bounds then hold at once, any choice whose bounds add up to no more than the
 allowed risk is safe. Everything here is Spark expressions.
 
-A null text has no words. A null stratum is one of its own. Ids are read as `one_per_id` says,
-and other columns play no part.
+Texts of any length count whole; a null or empty one has no words, and fails. A null stratum is one
+of its own. A row without an id is left out, and of rows with one id the greatest text counts.
+Other columns play no part; no rows give no rows.
 """
 
 from collections.abc import Mapping

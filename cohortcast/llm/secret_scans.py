@@ -73,7 +73,8 @@ class Ledger:
     """The scans recorded under `path`. It takes one writer at a time.
 
     Both methods take a table with one row per version of a path or document, and its `text`. A
-    null text is empty, and a repeated row is just another version with the same blob.
+    text of any length is scanned whole, and a null one is empty. A repeated row is just another
+    version with the same blob. Other columns, null or not, pass through; no rows give no rows.
     """
 
     def __init__(self, spark: SparkSession, path: str, rules: Sequence[Rule] = RULES):

@@ -73,8 +73,9 @@ def judge_urls(
     The host follows the first `://`, with A to Z in lower case. With `bare_hosts` it loses its
     credentials, port and final dot, none of which should get a page past a rule. Without a
     fitting rule, `rule` is null and the verdict is `default`; so it is for a null url or one
-    without `://`, whose host and path are empty. Each row is judged on its own, with no shuffle,
-    and columns named like the four results are replaced.
+    without `://`, whose host and path are empty. Each row, repeated or not, is judged on its own
+    whole url, with no shuffle. Columns named like the four results are replaced, and no rows
+    give no rows.
     """
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"the default verdict is {ALLOW} or {BLOCK}, not {default}")

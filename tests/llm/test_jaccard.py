@@ -82,6 +82,23 @@ def test_pairs_and_membership_hold_every_link(spark, texts, rule):
         assert row.n_links == sum(doc_id in link for link in links)
 
 
+def test_a_crowd_with_outliers_is_not_expanded_into_its_pairs(spark, monkeypatch):
+    draw, base, crowd = random.Random(3), prose("crowd", 150), []
+    for doc_id in range(1500):
+        edited = dict.fromkeys(draw.sample(range(150), doc_id % 9), f"edit{doc_id}")
+        crowd.append((doc_id, " ".join(edited.get(at, word) for at, word in enumerate(base))))
+    verified, n_matches = jaccard._PrefixIndex._verified, []
+
+    def counting(index, matches):
+        n_matches.append(matches.count())
+        return verified(index, matches)
+
+    monkeypatch.setattr(jaccard._PrefixIndex, "_verified", counting)
+    groups = jaccard.near_duplicate_groups(documents(spark, crowd))
+    assert groups.where("doc_id % 9 <= 4 AND component_id > 0").isEmpty()
+    assert sum(n_matches) < 40 * len(crowd)
+
+
 def test_a_prefix_grows_over_rare_shingles_and_stops_before_common_ones(spark):
     holders = {1: [3] * 100, 2: [3] * 26 + [9000] * 74, 3: [3] * 28 + [9000] * 72, 4: [3] * 74}
     rows = [(key, 100, i, n) for key, counts in holders.items() for i, n in enumerate(counts)]
