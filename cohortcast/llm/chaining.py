@@ -1,7 +1,7 @@
 """Chaining and aligning the seed matches of one pair of documents."""
 
 from bisect import bisect_right
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import islice
 from typing import NamedTuple
 
@@ -17,6 +17,16 @@ class Run(NamedTuple):
     source_start: int
     length: int
 
+    @property
+    def end(self) -> int:
+        """The first word after the run in the document."""
+        return self.start + self.length
+
+    @property
+    def source_end(self) -> int:
+        """The first word after the run in the source."""
+        return self.source_start + self.length
+
 
 class Alignment(NamedTuple):
     """Two spans of words, and the insertions, deletions and substitutions between them."""
@@ -54,6 +64,24 @@ class PrefixMaximum:
         return best
 
 
+def without_echoes(runs: Iterable[Run], min_words: int) -> list[Run]:
+    """`runs`, less those whose words other runs of `min_words` or more already cover.
+
+    Periodic text matches itself at every shift, and each would be aligned and reported.
+    """
+    short, long = [], []
+    for run in sorted(runs, key=lambda run: (run.start, -run.length, run.source_start)):
+        if long and run.end <= long[-1].end:
+            continue
+        if run.length < min_words:
+            short.append(run)
+        elif len(long) > 1 and run.start <= long[-2].end:
+            long[-1] = run
+        else:
+            long.append(run)
+    return short + long
+
+
 def collinear_chains(runs: Sequence[Run], gap_cost: float) -> Iterator[list[Run]]:
     """`runs` dealt into chains that advance in both documents, the best chain first.
 
@@ -62,14 +90,14 @@ def collinear_chains(runs: Sequence[Run], gap_cost: float) -> Iterator[list[Run]
     runs in a Fenwick tree by their end in the source, and find a run's best predecessor there.
     """
     runs = sorted(runs)
-    source_ends = sorted({run.source_start + run.length for run in runs})
-    unfinished = sorted(((run.start + run.length, n) for n, run in enumerate(runs)), reverse=True)
+    source_ends = sorted({run.source_end for run in runs})
+    unfinished = sorted(((run.end, n) for n, run in enumerate(runs)), reverse=True)
     finished = PrefixMaximum(len(source_ends), (0.0, -1))
     scores, predecessors = [], []
     for run in runs:
         while unfinished[-1][0] <= run.start:
             end, n = unfinished.pop()
-            source_end = runs[n].source_start + runs[n].length
+            source_end = runs[n].source_end
             worth = scores[n] + gap_cost * (end + source_end)
             finished.put(bisect_right(source_ends, source_end), (worth, n))
         worth, n = finished.up_to(bisect_right(source_ends, run.source_start))

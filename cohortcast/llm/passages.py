@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cohortcast.llm.batches import Ragged, ranges, text_slices
-from cohortcast.llm.chaining import Run, align, collinear_chains
+from cohortcast.llm.chaining import Run, align, collinear_chains, without_echoes
 from cohortcast.llm.hashing import hash_words
 from cohortcast.llm.scratch import Scratch
 from cohortcast.llm.seeds import seed_runs
@@ -92,7 +92,9 @@ def find_passages(documents: DataFrame, matching: Matching = FUZZY) -> DataFrame
             .withColumn("chain", F.monotonically_increasing_id())
         )
         with_words = chains.join(_excerpts(chains, texts, matching.min_words), "chain")
-        found = with_words.mapInArrow(partial(_align, matching), from_arrow_schema(PASSAGES))
+        found = scratch.keep(
+            with_words.mapInArrow(partial(_align, matching), from_arrow_schema(PASSAGES))
+        )
         widest_first = Window.partitionBy("doc_id").orderBy(
             "start_word", F.desc("end_word"), "n_edits", *list(SPANS)[3:]
         )
@@ -157,11 +159,11 @@ def _chain(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
     for batch in batches:
         rows = []
         for pair in batch.to_pylist():
-            for runs in collinear_chains([Run(*run) for run in pair["runs"]], matching.gap_cost):
+            matches = without_echoes(map(Run._make, pair["runs"]), matching.min_words)
+            for runs in collinear_chains(matches, matching.gap_cost):
                 if sum(run.length for run in runs) >= matching.min_seeded_words:
-                    first, last = runs[0], runs[-1]
-                    here = pair["doc_id"], first.start, last.start + last.length
-                    there = pair["source_id"], first.source_start, last.source_start + last.length
+                    here = pair["doc_id"], runs[0].start, runs[-1].end
+                    there = pair["source_id"], runs[0].source_start, runs[-1].source_end
                     rows.append((*here, *there, runs))
         yield _batch(rows, CHAINS)
 
