@@ -47,7 +47,7 @@ def search(
     queries: DataFrame,
     k: int,
     relaxation: float = 1.0,
-    block_numbers: int = 1 << 16,
+    block_numbers: int = 1 << 19,
 ) -> DataFrame:
     """Each `query_id` with its `k` best `vec_id`s by `score`, and their `rank` from 1.
 
