@@ -1,11 +1,14 @@
 """Counting, over the whole corpus, the shingles that each document shares with no other.
 
 Nearly all shingles occur once, so this is the one step of the Jaccard join that moves them all.
-They travel as 32-bit hashes, packed into one row per bucket and slice of text.
+They travel as packed hashes, one row per bucket and slice. A slice that was dealt straight into
+millions of buckets would give a row per shingle, so a large corpus is dealt in several passes,
+each of which splits the piles of the one before.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,47 +21,79 @@ from cohortcast.llm.scratch import Scratch
 
 TEXT_BYTES_PER_BUCKET = 8 << 20
 MIN_BUCKETS = 128
+# One pass serves 32 GB of text, and two serve 128 TB.
+PILES_PER_PASS = 4096
+PILES = "pile long, single binary, holders binary, repeated binary"
 
 
 def count_own_shingles(texts: DataFrame, width: int, scratch: Scratch) -> DataFrame:
     """Each `doc_id` that has unshared shingles, with `n_own`, a close lower bound on their number.
 
     The buckets grow in number with the corpus, so each fits one task. A shingle that repeats
-    within a slice is sent once and without its holders, so a common one fills no bucket.
+    within a slice is sent once and without its holders, so a common one fills no bucket. The
+    result does not depend on the number of passes.
     """
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_buckets = max(MIN_BUCKETS, n_bytes // TEXT_BYTES_PER_BUCKET)
-    dealt = texts.mapInArrow(
-        partial(_deal, width, n_buckets),
-        "bucket long, single binary, holders binary, repeated binary",
-    )
-    counts = dealt.groupBy("bucket").applyInArrow(_count_in_bucket, "doc_id long, n_own long")
+    first, *later = _passes(max(MIN_BUCKETS, n_bytes // TEXT_BYTES_PER_BUCKET))
+    dealt = texts.mapInArrow(partial(_deal_texts, first, width), PILES)
+    for finer in later:
+        # Any part of a pile can be dealt on its own, so Spark is free to split a large one.
+        gathered = dealt.hint("rebalance", "pile").sortWithinPartitions("pile")
+        dealt = gathered.mapInArrow(partial(_deal_piles, finer), PILES)
+    counts = dealt.groupBy("pile").applyInArrow(_count_in_bucket, "doc_id long, n_own long")
     return scratch.keep(counts.groupBy("doc_id").agg(F.sum("n_own").alias("n_own")))
 
 
-def _deal(
-    width: int, n_buckets: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """The high half of a shingle's hash picks its bucket, and the low half stands for it there."""
-    for batch in text_slices(batches):
-        sets = shingle_sets(batch["text"], width)
-        is_first, is_single = _occurrences(sets.values)
-        buckets = (sets.values >> 32) % n_buckets
-        order = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
-        edges = np.flatnonzero(np.diff(buckets[order], prepend=-1, append=n_buckets))
+class _Pass(NamedTuple):
+    """Deals shingles into piles of `span` buckets each; in the last pass, a pile is a bucket."""
+
+    n_buckets: int
+    span: int
+
+    def deal(self, hashes: np.ndarray, holders: np.ndarray) -> pa.RecordBatch:
+        """`PILES` for `hashes`, of which those beyond the `holders` are known to repeat.
+
+        The high half of a hash picks its bucket, and the low half stands for it there.
+        """
+        is_first, is_single = _occurrences(hashes)
+        is_single[len(holders) :] = False
+        piles = (hashes >> 32) % self.n_buckets // self.span
+        order = np.argsort(piles.astype(np.min_scalar_type(self.n_buckets)), kind="stable")
+        edges = np.flatnonzero(np.diff(piles[order], prepend=-1, append=self.n_buckets))
         single = Ragged(order, edges).where(is_single[order])
         repeated = Ragged(order, edges).where((is_first & ~is_single)[order])
-        holders = np.repeat(batch["doc_id"].to_numpy(), sets.lengths)
-        yield pa.record_batch(
+        hash_type = "<i4" if self.span == 1 else "<i8"
+        return pa.record_batch(
             {
-                "bucket": buckets[order[edges[:-1]]],
-                "single": Ragged(sets.values[single.values], single.offsets).as_binary("<i4"),
+                "pile": piles[order[edges[:-1]]],
+                "single": Ragged(hashes[single.values], single.offsets).as_binary(hash_type),
                 "holders": Ragged(holders[single.values], single.offsets).as_binary("<i8"),
-                "repeated": Ragged(sets.values[repeated.values], repeated.offsets).as_binary("<i4"),
+                "repeated": Ragged(hashes[repeated.values], repeated.offsets).as_binary(hash_type),
             }
         )
 
 
+def _passes(n_buckets: int) -> list[_Pass]:
+    passes = [_Pass(n_buckets, 1)]
+    while (span := passes[0].span * PILES_PER_PASS) < n_buckets:
+        passes.insert(0, _Pass(n_buckets, span))
+    return passes
+
+
+def _deal_texts(
+    first: _Pass, width: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches):
+        sets = shingle_sets(batch["text"], width)
+        yield first.deal(sets.values, np.repeat(batch["doc_id"].to_numpy(), sets.lengths))
+
+
+def _deal_piles(finer: _Pass, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        hashes = np.concatenate([_numbers(batch[name], "<i8") for name in ("single", "repeated")])
+        yield finer.deal(hashes, _numbers(batch["holders"], "<i8"))
+
+
 def _count_in_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     singles, holders, repeated = [], [], np.zeros(0, "<i4")
     for batch in batches:

@@ -1,12 +1,13 @@
 """The Jaccard join against a comparison of all pairs."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
 import pytest
 
-from cohortcast.llm import jaccard
+from cohortcast.llm import jaccard, own_shingles
 from cohortcast.llm.components import components
 from cohortcast.llm.scratch import Scratch
 from tests.llm.corpus import ODD_TEXTS, documents, lower_words, prose
@@ -107,6 +108,20 @@ def test_a_prefix_grows_over_rare_shingles_and_stops_before_common_ones(spark):
     assert dict(chosen["set_id", "n_matches"].collect()) == {1: jaccard.MAX_MATCHES, 2: 1, 3: 3}
 
 
+@pytest.mark.parametrize(("piles_per_pass", "n_passes"), [(4096, 1), (12, 2), (6, 3)])
+def test_own_shingles_are_counted_alike_in_any_number_of_passes(
+    spark, texts, monkeypatch, piles_per_pass, n_passes
+):
+    monkeypatch.setattr(own_shingles, "PILES_PER_PASS", piles_per_pass)
+    assert len(own_shingles._passes(own_shingles.MIN_BUCKETS)) == n_passes
+    sets = {doc_id: shingles(text, 5) for doc_id, text in texts.items()}
+    holders = Counter(shingle for held in sets.values() for shingle in held)
+    expected = Counter(doc_id for doc_id, held in sets.items() for one in held if holders[one] == 1)
+    given = documents(spark, texts.items()).fillna("", "text").repartition(5, "doc_id")
+    with Scratch() as scratch:
+        assert dict(own_shingles.count_own_shingles(given, 5, scratch).collect()) == expected
+
+
 def test_an_empty_table_stays_empty(spark):
     kept = jaccard.drop_near_duplicates(documents(spark, [], CLASHING))
     assert kept.columns == ["doc_id", "text", *CLASHING]
