@@ -222,12 +222,15 @@ def refresh_sound(
 def refresh_changed(
     spark: SparkSession, data_dir: str, tables_dir: str, rules: Rules = RULES
 ) -> DataFrame:
-    """Update the ungated table `scores` from the log's new files only, and list the changes."""
+    """Update the ungated table `scores` from new log files and loads only; list the changes."""
     _, users, history = _scoring_inputs(spark, data_dir, tables_dir)
     target = Table(spark, f"{tables_dir}/scores", schemas.SCORE_TABLE)
     winners = Table(spark, f"{tables_dir}/scored_revisions", incremental.WINNER_TABLE)
     log = f"{data_dir}/forecast_1m.parquet"
-    return incremental.refresh_changed(log, users, history, target, winners, rules=rules)
+    delivered = merges.feed_store(spark, f"{tables_dir}/deliveries", "forecast_1m")
+    return incremental.refresh_changed(
+        log, users, history, target, winners, rules=rules, delivered=delivered
+    )
 
 
 def close(

@@ -76,6 +76,7 @@ class FeedStore:
         malformed = extended(LINES, reject_reason=TEXT, load_no=COUNT)
         self.quarantine = Log(spark, f"{folder}/quarantine", malformed)
         self.ledger = Log(spark, f"{folder}/ledger", LEDGER_ENTRIES)
+        self._note = f"loads_merged_from {self.folder}"
 
     def n_loads(self) -> int:
         """How many loads are complete."""
@@ -164,5 +165,12 @@ class FeedStore:
 
     def unmerged(self, target: Table) -> tuple[DataFrame, dict]:
         """The accepted rows that `target` has not taken in, and the note to store once it has."""
-        note = f"loads_merged_from {self.folder}"
-        return self._standing(self.accepted, target.notes().get(note, 0)), {note: self.n_loads()}
+        n_merged = target.notes().get(self._note, 0)
+        return self._standing(self.accepted, n_merged), {self._note: self.n_loads()}
+
+    def withdrawn(self, target: Table) -> DataFrame:
+        """The rows of the loads that `target` has taken in, whose files were resent since."""
+        n_merged = target.notes().get(self._note, 0)
+        resends = self.ledger.read(range(n_merged, self.n_loads())).where("is_resend")
+        rows, files = self.accepted.read(range(n_merged)), resends.select("file_name").distinct()
+        return join_lookup(rows, files, ["file_name"], spread_by=rows.columns[0])

@@ -9,6 +9,7 @@ from pyspark.sql.types import BooleanType
 from cohortcast.frames import conform, from_values, stack
 from cohortcast.functions.times import wall_clock
 from cohortcast.jobs.alerts import Run
+from cohortcast.jobs.imports import FeedStore
 from cohortcast.operators.changes import changed_rows
 from cohortcast.operators.revisions import current_revisions
 from cohortcast.operators.scoring import score
@@ -32,19 +33,23 @@ def refresh_changed(
     winners: Table,
     until: datetime | None = None,
     rules: Rules = RULES,
+    delivered: FeedStore | None = None,
 ) -> DataFrame:
     """Take in what has arrived in the Parquet log and upsert the users whose forecast moved.
 
     Progress is kept by file, not by time, and a new revision is held against the user's row in
     `winners`, so it counts however late it comes. A user whom no account or segment serves yet
     is tried again by every run. With `until`, revisions from that time on and those without a
-    time wait for a later run. `winners` is written last, so a stopped run is simply repeated.
+    time wait for a later run. Progress is noted last, so a stopped run is simply repeated.
+
+    The revisions loaded into `delivered` count as part of the log. Where a resent file has taken
+    some back, their users are decided anew from all that stands; one without any keeps their row.
 
     Returns the changes: `user_id`, `outcome`, and the `old_` and `new_` forecast and projection.
     """
     run = Run("incremental_refresh")
     with run.step("score"):
-        arrived, progress = _not_taken_in(target.spark, str(log_path), winners.notes(), until)
+        arrived, progress = _not_taken_in(str(log_path), delivered, winners, until)
         stored = winners.read()
         contenders = stack([arrived.dropna(subset=KEY), stored.where(~F.col("is_scored"))])
         with frozen(current_revisions(contenders)) as fresh:
@@ -70,26 +75,45 @@ def refresh_changed(
 
 
 def _not_taken_in(
-    spark: SparkSession, log_path: str, progress: dict, until: datetime | None
+    log_path: str, delivered: FeedStore | None, winners: Table, until: datetime | None
 ) -> tuple[DataFrame, dict]:
-    """The revisions that earlier runs have left, and the progress to note once they are in.
+    """The revisions that earlier runs have left, and the progress to note once they are in."""
+    earlier = winners.notes()
+    revisions, known, files = _new_and_known(winners.spark, log_path, earlier.get("files", {}))
+    progress = {"files": files, "waiting_from": until and until.isoformat()}
+    if delivered and delivered.n_loads():
+        loaded, note = delivered.unmerged(winners)
+        known, progress = known.union(delivered.records()), progress | note
+        revisions = revisions.union(loaded.select(REVISIONS.names))
+        reopened = checkpoint(delivered.withdrawn(winners).select(KEY).dropna().distinct())
+        if not reopened.isEmpty():
+            winners.replace_keys(reopened, from_values(winners.spark, [], WINNER_TABLE.schema))
+            revisions = revisions.union(known.join(reopened, KEY, "left_semi"))
+
+    calc_dt = F.col("calc_dt")
+    if mark := earlier.get("waiting_from"):
+        waited = calc_dt.isNull() | (calc_dt >= wall_clock(datetime.fromisoformat(mark)))
+        revisions = revisions.union(known.where(waited))
+    if until:
+        revisions = revisions.where(calc_dt < wall_clock(until))
+    return revisions, progress
+
+
+def _new_and_known(
+    spark: SparkSession, log_path: str, taken_in: dict[str, str]
+) -> tuple[DataFrame, DataFrame, dict[str, str]]:
+    """The revisions in the log's new files, those in the files `taken_in`, and all files.
 
     A file whose size or modification time has changed counts as new.
     """
     listing = spark.read.load(log_path, "binaryFile", recursiveFileLookup=True)
     stamp = F.concat_ws("@", "length", F.unix_millis("modificationTime"))
     files = dict(listing.select("path", stamp).collect())
-    known = {path for path, _ in files.items() & progress.get("files", {}).items()}
+    known = {path for path, _ in files.items() & taken_in.items()}
 
     def read(paths: set[str]) -> DataFrame:
         if not paths:
             return from_values(spark, [], REVISIONS)
         return conform(spark.read.parquet(*paths), REVISIONS)
 
-    calc_dt, revisions = F.col("calc_dt"), read(files.keys() - known)
-    if mark := progress.get("waiting_from"):
-        waited = calc_dt.isNull() | (calc_dt >= wall_clock(datetime.fromisoformat(mark)))
-        revisions = revisions.union(read(known).where(waited))
-    if until:
-        revisions = revisions.where(calc_dt < wall_clock(until))
-    return revisions, {"files": files, "waiting_from": until and until.isoformat()}
+    return read(files.keys() - known), read(known), files

@@ -12,7 +12,7 @@ import pytest
 from cohortcast import cli
 from cohortcast.catalog import named_queries
 from cohortcast.jobs import alerts
-from cohortcast.sources.folder import DataFolder
+from cohortcast.sources.folder import DataFolder, read_table
 from tests.example import HALF_IN_JUNE, PAYMENTS, REVISIONS, SCORES, USERS
 from tests.rows import values
 
@@ -125,6 +125,20 @@ def test_job_commands_show_and_store_their_result(
     assert any(tmp_path.glob(written))
 
 
+def test_incremental_scores_follow_loaded_revisions_and_their_resend(spark, job, seeded, tmp_path):
+    (tmp_path / "files").mkdir()
+    load = f"load --feed forecast_1m --files-dir {tmp_path}/files --tables-dir {tmp_path}"
+
+    def forecasts_after(lines):
+        (tmp_path / "files" / "1.csv").write_text(lines)
+        assert cli.main(load.split()) == job("refresh-changed") == 0
+        return dict(values(read_table(spark, f"{tmp_path}/scores"), "user_id", "forecast_1m_usd"))
+
+    sent = "new1,500,2026-06-04\nnew2,600,2026-06-05\nnew3,700,2026-06-01\n"
+    assert forecasts_after(sent) == {"new1": 500.0, "new2": 600.0, "new3": 8.2}
+    assert forecasts_after("new2,60,2026-06-04\n") == {"new1": 40.0, "new2": 60.0, "new3": 8.2}
+
+
 def test_delivered_files_are_scored_and_can_then_be_merged(spark, job, tmp_path, capsys):
     delivery = {
         "users": "new4,US,25-34,M,2026-06-04\ndeliberately broken\n",
