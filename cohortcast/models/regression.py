@@ -1,13 +1,17 @@
 """Regression on what is known about a user at a cutoff: attributes, and the payments until then."""
 
 import math
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortcast.operators.cube import by_attribute
+from cohortcast.operators.joins import join_lookup
 from cohortcast.rules import RULES, Rules
 from cohortcast.workspace import checkpoint
 
@@ -20,6 +24,25 @@ HALFWAY_DAYS = 3
 # As do this many charges, which only an account that buys in bulk reaches.
 HALFWAY_CHARGES = 100
 RIDGE = 0.001
+# The solver's matrix grows with the square of the attribute values that it fits together.
+JOINT_VALUES = 1000
+NEWTON_STEPS = 4
+
+
+class Family(NamedTuple):
+    """The variance of a label with a given mean, and that mean under a multiplicative effect."""
+
+    variance: Callable[[Column], Column]
+    scaled: Callable[[Column, Column], Column]
+
+
+FAMILIES = {
+    "poisson": Family(lambda mean: mean, lambda mean, factor: mean * factor),
+    "binomial": Family(
+        lambda mean: mean * (1 - mean),
+        lambda mean, factor: mean * factor / (1 - mean + mean * factor),
+    ),
+}
 
 
 def activity(days_ago: Column, lookback_days: int) -> dict[str, Column]:
@@ -77,12 +100,18 @@ def with_signals(users: DataFrame, **more: Column) -> DataFrame:
 
 
 def with_prediction(
-    users: DataFrame, training: DataFrame, family: str, rules: Rules = RULES
+    users: DataFrame,
+    training: DataFrame,
+    family: str,
+    rules: Rules = RULES,
+    joint_values: int = JOINT_VALUES,
 ) -> DataFrame:
     """Add the `prediction` of a generalised linear model of `family`; 0 without training users.
 
-    `training` has `signals`, a `label` and a `weight`. Each attribute value that it holds, null
-    included, gets a coefficient of its own, and one that it lacks gets none.
+    `training` has a `user_id`, `signals`, a `label` and a `weight`. Each attribute value that it
+    holds, null included, gets a coefficient of its own, and one that it lacks gets none. The
+    weightiest of each attribute, `joint_values` in all, are fitted together with the signals.
+    Any others are fitted on what that leaves unexplained, so their number has no limit.
     """
     values, indexes, flags = (
         [f"{name}_{stage}" for name in rules.attributes] for stage in ("value", "index", "flag")
@@ -93,15 +122,68 @@ def with_prediction(
         return rows.select("*", "signals.*").withColumns(dict(zip(values, as_text, strict=True)))
 
     signals = training.schema["signals"].dataType.names
-    training = checkpoint(flattened(training).select(*signals, *values, "label", "weight"))
-    if training.isEmpty():
+    training = flattened(training).select("user_id", *signals, *values, "label", "weight")
+    training = checkpoint(training)
+    n_each = max(1, joint_values // len(values))
+    leading = _weightiest(training, values, n_each + 1)
+    if not any(leading):
         return users.withColumn("prediction", F.lit(0.0))
+    indexed = list(zip(values, indexes, leading, strict=True))
     stages = [
-        StringIndexer(inputCols=values, outputCols=indexes, handleInvalid="keep"),
+        *[
+            StringIndexerModel.from_labels(own[:n_each], value, index, handleInvalid="keep")
+            for value, index, own in indexed
+        ],
         OneHotEncoder(inputCols=indexes, outputCols=flags),
         VectorAssembler(inputCols=[*signals, *flags], outputCol="features"),
         GeneralizedLinearRegression(
             family=family, weightCol="weight", regParam=RIDGE, tol=0.01, maxIter=200
         ),
     ]
-    return Pipeline(stages=stages).fit(training).transform(flattened(users))
+    model = Pipeline(stages=stages).fit(training)
+    training, users = model.transform(training), model.transform(flattened(users))
+    for value, index, own in indexed:
+        if len(own) > n_each:
+            effects = _effects(training, value, F.col(index) == n_each, FAMILIES[family])
+            training = _with_effects(training, effects, FAMILIES[family]).drop("effect")
+            users = _with_effects(users, effects, FAMILIES[family]).drop("effect")
+    return users
+
+
+def _weightiest(training: DataFrame, columns: list[str], n_values: int) -> list[list[str]]:
+    """For each of `columns`, the `n_values` that hold the most weight, in that order."""
+    order = Window.partitionBy("attribute_name").orderBy(F.desc("weight"), "attribute_value")
+    ranked = (
+        by_attribute(training, ["weight"], columns)
+        .groupBy("attribute_name", "attribute_value")
+        .agg(F.sum(F.rint(F.col("weight") * 1e6)).alias("weight"))
+        .select(F.row_number().over(order).alias("rank"), "attribute_name", "attribute_value")
+        .where(F.col("rank") <= n_values)
+    )
+    found = sorted(ranked.collect())
+    return [[value for _, name, value in found if name == column] for column in columns]
+
+
+def _effects(fitted: DataFrame, column: str, is_left_over: Column, family: Family) -> DataFrame:
+    """The `effect` of each value of `column` that the joint fit left over, under the same ridge.
+
+    No two values share a row, so one aggregate takes a Newton step for all of them. A step is at
+    most 1 long, which keeps one large label from overshooting.
+    """
+    weight, mean, effect = F.col("weight"), F.col("prediction"), F.col("effect")
+    curvature = F.sum(weight * family.variance(mean))
+    ridge = RIDGE * fitted.agg(curvature).first()[0]
+    slope = F.sum(weight * (F.col("label") - mean)) - ridge * effect
+    step = F.zeroifnull(F.try_divide(slope, F.greatest(curvature + ridge, F.abs(slope))))
+    rows = checkpoint(fitted.where(is_left_over).select("user_id", column, "label", weight, mean))
+    effects = rows.select(column, F.lit(0.0).alias("effect")).distinct()
+    for _ in range(NEWTON_STEPS):
+        by_value = _with_effects(rows, effects, family).groupBy(column, "effect")
+        effects = by_value.agg(effect + step).drop("effect").toDF(column, "effect")
+    return checkpoint(effects)
+
+
+def _with_effects(rows: DataFrame, effects: DataFrame, family: Family) -> DataFrame:
+    """`rows` with the `effect` of their value, 0 if it has none, applied to their `prediction`."""
+    rows = join_lookup(rows, effects, effects.columns[:1], "left").fillna(0.0, "effect")
+    return rows.withColumn("prediction", family.scaled(F.col("prediction"), F.exp("effect")))

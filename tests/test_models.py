@@ -233,6 +233,7 @@ def test_the_pool_backtest_ties_to_the_fixed_one_and_to_its_cohorts(spark, sampl
 
 def test_every_attribute_value_gets_a_coefficient_of_its_own(spark):
     users = spark.range(300).selectExpr(
+        "id AS user_id",
         "nullif(string(id), '7') AS country",
         "'' AS age_group",
         "'' AS gender",
@@ -245,6 +246,37 @@ def test_every_attribute_value_gets_a_coefficient_of_its_own(spark):
     assert len(by_label) == 17 and (np.diff(by_label, axis=0) > 0).all()
 
 
+def users_in_countries(spark, n_countries):
+    """Four users per country, of whom the country's number modulo five have the label 1."""
+    return spark.range(4 * n_countries).selectExpr(
+        "id AS user_id",
+        "string(id DIV 4) AS country",
+        "'' AS age_group",
+        "'' AS gender",
+        "struct(0.5D AS habit) AS signals",
+        "double(id % 4 < id DIV 4 % 5) AS label",
+        "1.0D AS weight",
+    )
+
+
+@pytest.mark.parametrize("family", regression.FAMILIES)
+def test_values_outside_the_joint_fit_get_nearly_the_same_coefficients(spark, family):
+    users = users_in_countries(spark, 200)
+    joint, apart = (
+        regression.with_prediction(users, users, family, joint_values=n)["user_id", "prediction"]
+        for n in (600, 30)
+    )
+    assert dict(apart.collect()) == pytest.approx(dict(joint.collect()), abs=0.04)
+
+
+def test_there_may_be_more_attribute_values_than_the_solver_takes(spark):
+    users = users_in_countries(spark, 5000)
+    found = regression.with_prediction(users, users, "binomial")
+    spans = found.groupBy(F.expr("user_id DIV 4 % 5")).agg(F.min("prediction"), F.max("prediction"))
+    _, lowest, highest = np.array(sorted(spans.collect())).T
+    assert found.count() == 20_000 and (highest[:-1] < lowest[1:]).all()
+
+
 def test_a_large_steady_account_is_expected_to_go_on(spark, make, sample_dir):
     data = DataFolder(spark, sample_dir)
     # The account is made up: it pays 25 USD every hour, for longer than the tables reach.
