@@ -1,8 +1,9 @@
 """Nearest neighbours by inner product, from one vantage-point tree per shard of the vectors.
 
 Tables have a `vec_id` and an `embedding`. A vector that is null, empty or zero, or that holds a
-null or non-finite number, takes no part. Vectors meet only those of their own length. Ids are
-read as `one_per_id` says, and other columns are ignored.
+null or non-finite number, takes no part. Nor does one whose inner product with itself is beyond
+the range of a double, which cannot happen with 32-bit numbers. Vectors meet only those of their
+own length. Ids are read as `one_per_id` says, other columns are ignored, and no rows give no rows.
 """
 
 from collections.abc import Iterator
