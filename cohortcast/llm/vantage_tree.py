@@ -56,6 +56,9 @@ class Search:
 
     A subtree is skipped if the triangle inequality puts all of it further from the query than
     the k-th best so far, divided by `relaxation`. With 1 the search is exact.
+
+    Short vectors are far from every query, whatever their direction. That offset is not relaxed:
+    both squared distances count from the least that the subtree's longest vector could have.
     """
 
     def __init__(
@@ -65,7 +68,9 @@ class Search:
         self._k, self._relaxation = k, relaxation
         lengths = np.linalg.norm(queries, axis=1)
         self._directions = np.column_stack([queries / lengths[:, None], np.zeros(len(queries))])
-        self._best_possible = lengths * np.linalg.norm(tree.vectors, axis=1).max()
+        norms = np.linalg.norm(tree.vectors, axis=1)
+        self._best_possible = lengths * norms.max()
+        self._offsets = 2 - 2 * norms / norms.max()
         self._home = np.zeros(len(queries), int)
         self.scores = np.full((len(queries), k), -np.inf)
         self.ids = np.full((len(queries), k), NO_ID)
@@ -88,10 +93,12 @@ class Search:
         if 2 * node >= len(self._tree.nodes):
             self._scan(rows, who[self._home[who] != node])
         elif len(who):
-            bounds = (self._least_distances(node, who) - DISTANCE_SLACK) * self._relaxation
+            bounds = np.maximum(0, self._least_distances(node, who) - DISTANCE_SLACK) ** 2
             for child, half in _halves(node, rows.start, rows.stop):
                 cosines = np.minimum(1, self.scores[who, -1] / self._best_possible[who])
-                self._visit(child, half, who[bounds[child % 2] <= np.sqrt(2 - 2 * cosines)])
+                excess = np.maximum(0, bounds[child % 2] - self._offsets[half].min())
+                relaxed = bounds[child % 2] + excess * (self._relaxation**2 - 1)
+                self._visit(child, half, who[relaxed <= 2 - 2 * cosines])
 
     def _least_distances(self, node: int, who: np.ndarray) -> np.ndarray:
         """For both children of `node`, how near to each query any of their rows can be."""

@@ -51,6 +51,21 @@ def test_the_production_search_finds_nine_in_ten_true_neighbours(spark, sample_d
     assert neighbours.recall(queries.nearest_neighbours(spark, sample_dir), exact) >= 0.9
 
 
+@pytest.mark.parametrize("stretched", [[2], [3], [100, 10, 3], np.geomspace(0.2, 5, 4000)])
+def test_the_production_search_keeps_its_recall_beside_longer_vectors(spark, tmp_path, stretched):
+    vectors = np.random.default_rng(2).normal(size=(4000, 64)).astype(np.float32)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[: len(stretched)] *= np.float32(stretched)[:, None]
+    ids = np.arange(len(vectors))
+    pq.write_table(pa.table([ids, list(vectors)], SCHEMA.names), tmp_path / "embeddings.parquet")
+    scores = np.where(ids[::20, None] != ids, vectors[::20].astype(float) @ vectors.T, -np.inf)
+    best = np.argsort(-scores)[:, :20]
+    exact = {(query_id, vec_id) for query_id, own in zip(ids[::20], best) for vec_id in own}
+    found = queries.nearest_neighbours(spark, str(tmp_path))["query_id", "vec_id"].collect()
+    recall = len(exact.intersection(found)) / len(exact)
+    assert recall >= 0.99
+
+
 def test_a_larger_factor_compares_fewer_vectors_and_keeps_its_bound():
     vectors = np.random.default_rng(1).normal(size=(6000, 5))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
