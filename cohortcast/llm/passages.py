@@ -1,7 +1,9 @@
 """Finding and removing passages that repeat across documents, exactly or with small edits.
 
 The method is that of read mappers (Li, "Minimap2", 2018), on words: join shared k-mer seeds,
-chain the matches of each two documents that lie in the same order, and align the chains.
+chain the matches of each two documents that lie in the same order, and align the chains. A quick
+pass tries the first holder of each seed. That one may hold only a scrap of a passage, so a second
+pass tries all earlier holders for the words that are left.
 
 Words are compared with A to Z in lower case. A null text has none. Repeats within one document
 are left alone. Ids are read as `one_per_id` says, and other columns play no part.
@@ -23,7 +25,7 @@ from cohortcast.llm.batches import Ragged, ranges, text_slices
 from cohortcast.llm.chaining import Run, align, collinear_chains, without_echoes
 from cohortcast.llm.hashing import hash_words
 from cohortcast.llm.scratch import Scratch
-from cohortcast.llm.seeds import seed_runs
+from cohortcast.llm.seeds import remaining_runs, seed_runs
 from cohortcast.llm.text import WORD, one_per_id, whole_text
 from cohortcast.operators.joins import heavy_keys, join_salted
 from cohortcast.workspace import checkpoint
@@ -78,23 +80,11 @@ def find_passages(documents: DataFrame, matching: Matching = FUZZY) -> DataFrame
     """
     texts = one_per_id(documents.select("doc_id", "text"))
     texts = texts.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    start, length = F.col("start"), F.col("end") - F.col("start")
     with Scratch() as scratch:
-        chains = scratch.keep(
-            seed_runs(texts, matching.k, matching.min_words, scratch)
-            .groupBy("doc_id", "source_id")
-            .agg(
-                F.collect_list(F.array(start, start + F.col("shift"), length)).alias("runs"),
-                F.sum(length).alias("n_seeded"),
-            )
-            .where(F.col("n_seeded") >= matching.min_seeded_words)
-            .mapInArrow(partial(_chain, matching), from_arrow_schema(CHAINS))
-            .withColumn("chain", F.monotonically_increasing_id())
-        )
-        with_words = chains.join(_excerpts(chains, texts, matching.min_words), "chain")
-        found = scratch.keep(
-            with_words.mapInArrow(partial(_align, matching), from_arrow_schema(PASSAGES))
-        )
+        runs = seed_runs(texts, matching.k, matching.min_words, scratch)
+        found = _passages_along(runs, texts, matching, scratch)
+        runs = remaining_runs(texts, found, matching.k, matching.min_words)
+        found = found.union(_passages_along(runs, texts, matching, scratch))
         widest_first = Window.partitionBy("doc_id").orderBy(
             "start_word", F.desc("end_word"), "n_edits", *list(SPANS)[3:]
         )
@@ -118,6 +108,27 @@ def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
     return marked.select(cleaned.alias("row")).select("row.*")
 
 
+def _passages_along(
+    runs: DataFrame, texts: DataFrame, matching: Matching, scratch: Scratch
+) -> DataFrame:
+    """The stored `PASSAGES` that come of chaining and aligning `runs`."""
+    start, length = F.col("start"), F.col("end") - F.col("start")
+    chains = scratch.keep(
+        runs.groupBy("doc_id", "source_id")
+        .agg(
+            F.collect_list(F.array(start, start + F.col("shift"), length)).alias("runs"),
+            F.sum(length).alias("n_seeded"),
+        )
+        .where(F.col("n_seeded") >= matching.min_seeded_words)
+        .mapInArrow(partial(_chain, matching), from_arrow_schema(CHAINS))
+        .withColumn("chain", F.monotonically_increasing_id())
+    )
+    with_words = chains.join(_excerpts(chains, texts, matching.min_words), "chain")
+    return scratch.keep(
+        with_words.mapInArrow(partial(_align, matching), from_arrow_schema(PASSAGES))
+    )
+
+
 def _excerpts(chains: DataFrame, texts: DataFrame, margin: int) -> DataFrame:
     """For each `chain`, the hashed `words` and `source_words` around it, and where they begin.
 

@@ -1,7 +1,8 @@
 """Joining the word k-mers that documents share into runs of equal words.
 
-An occurrence of a k-mer is matched with its first occurrence in the corpus, never with all
-others, so a passage in a million documents gives a million matches.
+`seed_runs` matches a k-mer with its first occurrence in the corpus, so a passage in a million
+documents gives a million matches. `remaining_runs` matches the words that this leaves outside all
+passages with every earlier occurrence, which is quadratic in the holders of a common phrase.
 """
 
 from collections.abc import Iterator
@@ -17,9 +18,11 @@ from cohortcast.llm.batches import Ragged, ranges, text_slices
 from cohortcast.llm.hashing import hash_spans, hash_words
 from cohortcast.llm.scratch import Scratch
 from cohortcast.llm.skew import heavy_among
-from cohortcast.operators.joins import join_salted
+from cohortcast.operators.joins import heavy_keys, join_salted
+from cohortcast.workspace import checkpoint
 
 SEEDS = "seed long, doc_id long, start int, is_first boolean"
+KMERS = "seed long, doc_id long, start int"
 MATCH = ["doc_id", "source_id", "shift", "start", "end"]
 
 
@@ -55,6 +58,27 @@ def seed_runs(texts: DataFrame, k: int, min_words: int, scratch: Scratch) -> Dat
     return _runs(_with_island(both, "run", *MATCH[:3])).distinct()
 
 
+def remaining_runs(texts: DataFrame, passages: DataFrame, k: int, min_words: int) -> DataFrame:
+    """Runs as from `seed_runs`, of each k-mer outside `passages` with all its earlier holders."""
+    matches = _matched_with_all(texts, passages, k, min_words)
+    return _runs(_with_island(matches, "run", *MATCH[:3]))
+
+
+def _matched_with_all(texts: DataFrame, passages: DataFrame, k: int, min_words: int) -> DataFrame:
+    spans = F.collect_list(F.struct("start_word", "end_word")).alias("spans")
+    marked = texts.join(passages.groupBy("doc_id").agg(spans), "doc_id", "left")
+    asking = marked.mapInArrow(partial(_kmers, k, min_words), KMERS)
+    holders = texts.mapInArrow(partial(_kmers, k, min_words), KMERS)
+    holders = holders.toDF("seed", "source_id", "source_start")
+    heavy = F.broadcast(checkpoint(heavy_keys(asking, ["seed"])))
+    return (
+        join_salted(asking, holders, heavy, "inner", "doc_id")
+        .where(F.col("source_id") < F.col("doc_id"))
+        .withColumns({"shift": F.col("source_start") - F.col("start"), "end": F.col("start") + k})
+        .select(MATCH)
+    )
+
+
 def _matched_with_first(seeds: DataFrame, k: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """Each occurrence of a seed that several documents hold, and the heavy ones of those seeds."""
     firsts = scratch.keep(
@@ -121,6 +145,29 @@ def _windows(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
         yield _seed_rows(batch, words, places, hash_spans(words.values, places, width))
 
 
+def _kmers(k: int, min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All k-mers of the texts; if these come with `spans`, those that lie within none of them."""
+    for batch in text_slices(batches):
+        words = hash_words(batch["text"])
+        counts = (words.lengths - k + 1) * (words.lengths >= min_words)
+        places = ranges(words.offsets[:-1], counts)
+        if "spans" in batch.schema.names:
+            start, end = (bound.to_numpy() for bound in batch["spans"].flatten().flatten())
+            n_spans = pc.list_value_length(batch["spans"]).fill_null(0)
+            origin = np.repeat(words.offsets[:-1], n_spans)
+            is_open = np.ones(len(words.values), bool)
+            is_open[ranges(origin + start, end - start - k + 1).values] = False
+            places = places.where(is_open[places.values])
+        row = np.repeat(np.arange(len(batch)), places.lengths)
+        yield pa.record_batch(
+            {
+                "seed": hash_spans(words.values, places.values, k),
+                "doc_id": batch["doc_id"].take(row),
+                "start": (places.values - words.offsets[row]).astype(np.int32),
+            }
+        )
+
+
 def _seed_rows(
     batch: pa.RecordBatch, words: Ragged, places: np.ndarray, hashes: np.ndarray
 ) -> pa.RecordBatch:

@@ -12,6 +12,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, lower_words, prose
 
 CLASHING = ("start", "seed", "spans", "row", "source_doc_id")
 PASSAGE, SHADOWED, HUGE = prose("passage", 120), prose("shadowed", 60), prose("huge", 50_000)
+SCRAPPED = prose("scrapped", 60)
 
 
 def levenshtein(a, b):
@@ -43,6 +44,10 @@ def texts():
         11: SHADOWED[20:],
         12: SHADOWED,
         13: SHADOWED,
+        14: SCRAPPED[:40],
+        15: SCRAPPED[20:],
+        16: SCRAPPED,
+        17: [*SCRAPPED[:30], "x", *SCRAPPED[31:]],
         20: prose("twice", 80) * 2,
         21: ["la", "di", "da"] * 70,
         22: ["la", "di", "da"] * 90,
@@ -86,6 +91,11 @@ def test_a_repeat_is_found_although_its_seeds_first_occur_in_scraps(found):
     assert found[13] == [(30, 90, 12, 30, 90, 0)]
 
 
+def test_an_edited_repeat_is_found_although_its_seeds_first_occur_in_scraps(found):
+    assert found[17] == [(30, 90, 16, 30, 90, 1)]
+    assert not any(found[doc_id] for doc_id in [14, 15, 16])
+
+
 def test_periodic_text_is_covered_without_a_passage_for_every_shift(found):
     covered = {place for start, end, *_ in found[22] for place in range(start, end)}
     assert covered == set(range(30, 300)) and len(found[22]) <= 6
