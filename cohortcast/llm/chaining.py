@@ -3,11 +3,15 @@
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import islice
+from math import ceil
 from typing import NamedTuple
 
+import numpy as np
+
 # An extension gives up after this many edits in a row that do not raise its score.
 FRUITLESS_EDITS = 4
 MAX_GAP_EDITS = 24
+ROUNDING_SLACK = 1e-9
 
 
 class Run(NamedTuple):
@@ -149,6 +153,49 @@ def align(
         )
 
 
+def allowed_edits(min_words: int, min_identity: float) -> dict[int, int]:
+    """The most edits in a repeat, by the length of its longer span.
+
+    Every repeat holds one of these lengths: a longer one can be cut into two with `min_words`
+    equal words each, and one of those is as close as the whole.
+    """
+    lengths = range(min_words, ceil(2 * min_words / min_identity) + 1)
+    return {length: int(length * (1 - min_identity) + ROUNDING_SLACK) for length in lengths}
+
+
+def repeat_through(
+    run: Run, words: Sequence, source: Sequence, min_words: int, min_identity: float, reach: int
+) -> Alignment | None:
+    """The best repeat through `run` that ends within `reach` words of it, if there is any.
+
+    Unlike `align` it never gives up early: all pairs of equal words are tried as its two ends.
+    """
+    words, source = np.asarray(words), np.asarray(source)
+    first, source_first = max(run.start - reach, 0), max(run.source_start - reach, 0)
+    words, source = words[: run.end + reach], source[: run.source_end + reach]
+    # Most runs fail here: no span around them has enough of the source's words, in any order.
+    is_shared = (words[first:, None] == source[source_first:]).any(axis=1)
+    surplus = np.append(0, np.cumsum(is_shared - min_identity + ROUNDING_SLACK))
+    ends = np.arange(max(min_words, run.end - first), len(surplus))
+    starts = np.minimum(ends - min_words, run.start - first)
+    if not (surplus[ends] >= np.minimum.accumulate(surplus)[starts]).any():
+        return None
+
+    max_edits = ceil(reach * (1 - min_identity))
+    before = words[first : run.start][::-1], source[source_first : run.source_start][::-1]
+    back = _equal_ends(*before, max_edits)
+    on = _equal_ends(words[run.end :], source[run.source_end :], max_edits)
+    here, there, n_edits = back[:, :, None] + on[:, None, :]
+    shorter, longer = np.minimum(here, there) + run.length, np.maximum(here, there) + run.length
+    is_repeat = (shorter >= min_words) & (1 - n_edits / longer + ROUNDING_SLACK >= min_identity)
+    if not is_repeat.any():
+        return None
+    a, b = divmod(np.where(is_repeat, shorter - 2 * n_edits, -np.inf).argmax(), on.shape[1])
+    span = run.start - back[0, a], run.end + on[0, b]
+    source_span = run.source_start - back[1, a], run.source_end + on[1, b]
+    return Alignment(*map(int, (*span, *source_span, n_edits[a, b])))
+
+
 def edit_distance(words: Sequence, source: Sequence) -> int | None:
     """The fewest edits that turn one list into the other; None if over `MAX_GAP_EDITS`."""
     for n_edits, front in enumerate(islice(_wavefronts(words, source), MAX_GAP_EDITS + 1)):
@@ -157,6 +204,24 @@ def edit_distance(words: Sequence, source: Sequence) -> int | None:
     return None
 
 
+def _equal_ends(words: np.ndarray, source: np.ndarray, max_edits: int) -> np.ndarray:
+    """Three rows: the lengths and edits of beginnings that are empty or end in equal words.
+
+    Of those with the same edits and the same difference in length, only the longest is listed.
+    """
+    equal = words[:, None] == source
+    # Each cell holds its edits less its column, which makes insertions a running minimum.
+    table = np.zeros((len(words) + 1, len(source) + 1), int)
+    table[:, 0] = np.arange(len(table))
+    for above, row, is_equal in zip(table[:-1], table[1:], equal, strict=True):
+        np.minimum(above[1:] + 1, above[:-1] - is_equal, out=row[1:])
+        np.minimum.accumulate(row, out=row)
+    here, there = (np.append(places[::-1] + 1, 0) for places in np.nonzero(equal))
+    ends = np.array([here, there, table[here, there] + there])
+    ends = ends[:, ends[2] <= max_edits]
+    return ends[:, np.unique((ends[1] - ends[0]) * (max_edits + 1) + ends[2], return_index=True)[1]]
+
+
 def _extension(words: Sequence, source: Sequence, min_identity: float) -> Alignment:
     """The beginnings of both lists that are furthest ahead of their allowance of edits."""
     best, best_score = Alignment(0, 0, 0, 0, 0), 0.0

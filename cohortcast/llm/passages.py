@@ -2,17 +2,17 @@
 
 The method is that of read mappers (Li, "Minimap2", 2018), on words: join shared k-mer seeds,
 chain the matches of each two documents that lie in the same order, and align the chains. A quick
-pass tries the first holder of each seed. That one may hold only a scrap of a passage, so a second
-pass tries all earlier holders for the words that are left.
+pass tries the first holder of a few long seeds. Edits may spoil those, and that holder may have
+only a scrap, so a second pass tries all earlier holders of all short seeds in the words left.
 
 Words are compared with A to Z in lower case. A null text has none. Repeats within one document
 are left alone. Ids are read as `one_per_id` says, and other columns play no part.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import count
 
 import numpy as np
@@ -22,7 +22,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cohortcast.llm.batches import Ragged, ranges, text_slices
-from cohortcast.llm.chaining import Run, align, collinear_chains, without_echoes
+from cohortcast.llm.chaining import (
+    Alignment,
+    Run,
+    align,
+    allowed_edits,
+    collinear_chains,
+    repeat_through,
+    without_echoes,
+)
 from cohortcast.llm.hashing import hash_words
 from cohortcast.llm.scratch import Scratch
 from cohortcast.llm.seeds import remaining_runs, seed_runs
@@ -51,20 +59,26 @@ class Matching:
     Attributes:
         min_words: The fewest words of a passage, in both documents.
         min_identity: The least value of one minus the edits per word.
-        k: Words in a seed. Any `2k - 1` equal words in a row share one.
-        min_seeded_words: A chain is aligned if its seeds cover this many words.
+        k: Words in a seed of the quick pass. Any `2k - 1` equal words in a row share one. The
+            seeds of the second pass follow from `min_words` and `min_identity`.
         gap_cost: What a chain pays for a skipped word, where a matched word earns 1.
     """
 
     min_words: int = 50
     min_identity: float = 0.8
     k: int = 8
-    min_seeded_words: int = 12
     gap_cost: float = 0.1
 
     def __post_init__(self) -> None:
-        if not 0 < max(2 * self.k - 1, self.min_seeded_words) <= self.min_words or self.k < 1:
-            raise ValueError("min_words must hold min_seeded_words, and 2k - 1 words with k > 0")
+        if not 0 < 2 * self.k - 1 <= self.min_words:
+            raise ValueError("min_words must hold 2k - 1 words with k > 0")
+        if not 0 < self.min_identity <= 1:
+            raise ValueError("min_identity is above 0 and at most 1")
+
+    @cached_property
+    def reach(self) -> int:
+        """Every repeat holds one of at most this many words."""
+        return max(allowed_edits(self.min_words, self.min_identity))
 
 
 FUZZY = Matching()
@@ -77,14 +91,17 @@ def find_passages(documents: DataFrame, matching: Matching = FUZZY) -> DataFrame
     are. Every exact repeat of `min_words` words is covered, if need be but for less than `k`
     words at either end. A passage that lies within another is left out, and of equal ones the
     closest stays, then that with the least source.
+
+    A repeat begins and ends with equal words. None remains among the words outside the passages,
+    however its edits are spread.
     """
     texts = one_per_id(documents.select("doc_id", "text"))
     texts = texts.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     with Scratch() as scratch:
         runs = seed_runs(texts, matching.k, matching.min_words, scratch)
-        found = _passages_along(runs, texts, matching, scratch)
-        runs = remaining_runs(texts, found, matching.k, matching.min_words)
-        found = found.union(_passages_along(runs, texts, matching, scratch))
+        found = _passages_along(runs, texts, matching, scratch, thorough=False)
+        runs = remaining_runs(texts, found, matching.min_words, matching.min_identity)
+        found = found.union(_passages_along(runs, texts, matching, scratch, thorough=True))
         widest_first = Window.partitionBy("doc_id").orderBy(
             "start_word", F.desc("end_word"), "n_edits", *list(SPANS)[3:]
         )
@@ -109,23 +126,19 @@ def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
 
 
 def _passages_along(
-    runs: DataFrame, texts: DataFrame, matching: Matching, scratch: Scratch
+    runs: DataFrame, texts: DataFrame, matching: Matching, scratch: Scratch, thorough: bool
 ) -> DataFrame:
     """The stored `PASSAGES` that come of chaining and aligning `runs`."""
     start, length = F.col("start"), F.col("end") - F.col("start")
     chains = scratch.keep(
         runs.groupBy("doc_id", "source_id")
-        .agg(
-            F.collect_list(F.array(start, start + F.col("shift"), length)).alias("runs"),
-            F.sum(length).alias("n_seeded"),
-        )
-        .where(F.col("n_seeded") >= matching.min_seeded_words)
+        .agg(F.collect_list(F.array(start, start + F.col("shift"), length)).alias("runs"))
         .mapInArrow(partial(_chain, matching), from_arrow_schema(CHAINS))
         .withColumn("chain", F.monotonically_increasing_id())
     )
-    with_words = chains.join(_excerpts(chains, texts, matching.min_words), "chain")
+    with_words = chains.join(_excerpts(chains, texts, matching.reach), "chain")
     return scratch.keep(
-        with_words.mapInArrow(partial(_align, matching), from_arrow_schema(PASSAGES))
+        with_words.mapInArrow(partial(_align, matching, thorough), from_arrow_schema(PASSAGES))
     )
 
 
@@ -172,14 +185,15 @@ def _chain(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         for pair in batch.to_pylist():
             matches = without_echoes(map(Run._make, pair["runs"]), matching.min_words)
             for runs in collinear_chains(matches, matching.gap_cost):
-                if sum(run.length for run in runs) >= matching.min_seeded_words:
-                    here = pair["doc_id"], runs[0].start, runs[-1].end
-                    there = pair["source_id"], runs[0].source_start, runs[-1].source_end
-                    rows.append((*here, *there, runs))
+                here = pair["doc_id"], runs[0].start, runs[-1].end
+                there = pair["source_id"], runs[0].source_start, runs[-1].source_end
+                rows.append((*here, *there, runs))
         yield _batch(rows, CHAINS)
 
 
-def _align(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _align(
+    matching: Matching, thorough: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for chain in batch.to_pylist():
@@ -187,15 +201,33 @@ def _align(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             runs = [Run(a - origin, b - source_origin, length) for a, b, length in chain["runs"]]
             excerpts = chain["words"], chain["source_words"]
             words = [memoryview(b"".join(blocks)).cast("I") for blocks in excerpts]
-            for found in align(runs, *words, matching.min_identity):
+            for found in _repeats(runs, *words, matching, thorough):
                 here = origin + found.start, origin + found.end
                 there = source_origin + found.source_start, source_origin + found.source_end
-                if min(here[1] - here[0], there[1] - there[0]) >= matching.min_words:
-                    spans = chain["doc_id"], *here, chain["source_doc_id"], *there
-                    rows.append((*spans, found.n_edits, found.identity))
+                spans = chain["doc_id"], *here, chain["source_doc_id"], *there
+                rows.append((*spans, found.n_edits, found.identity))
         yield _batch(rows, PASSAGES)
 
 
+def _repeats(
+    chain: Sequence[Run], words: Sequence, source: Sequence, matching: Matching, thorough: bool
+) -> list[Alignment]:
+    """The long enough stretches along `chain`; if `thorough`, also any through its other runs."""
+    limits = matching.min_words, matching.min_identity, matching.reach
+    repeats = [
+        found
+        for found in align(chain, words, source, matching.min_identity)
+        if min(found.end - found.start, found.source_end - found.source_start) >= matching.min_words
+    ]
+    if not thorough:
+        return repeats
+    for run in chain:
+        is_covered = any(found.start <= run.start and run.end <= found.end for found in repeats)
+        if not is_covered and (found := repeat_through(run, words, source, *limits)):
+            repeats.append(found)
+    return repeats
+
+
 def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortcast.llm.batches import Ragged, ranges, text_slices
+from cohortcast.llm.chaining import allowed_edits
 from cohortcast.llm.hashing import hash_spans, hash_words
 from cohortcast.llm.scratch import Scratch
 from cohortcast.llm.skew import heavy_among
@@ -58,10 +59,30 @@ def seed_runs(texts: DataFrame, k: int, min_words: int, scratch: Scratch) -> Dat
     return _runs(_with_island(both, "run", *MATCH[:3])).distinct()
 
 
-def remaining_runs(texts: DataFrame, passages: DataFrame, k: int, min_words: int) -> DataFrame:
-    """Runs as from `seed_runs`, of each k-mer outside `passages` with all its earlier holders."""
-    matches = _matched_with_all(texts, passages, k, min_words)
-    return _runs(_with_island(matches, "run", *MATCH[:3]))
+def remaining_runs(
+    texts: DataFrame, passages: DataFrame, min_words: int, min_identity: float
+) -> DataFrame:
+    """Runs as from `seed_runs`, of which one at least lies in every repeat outside `passages`.
+
+    Each k-mer there meets all its earlier holders. An edit spoils at most `k` k-mers (Ukkonen,
+    1992), so `k` is the greatest at which every repeat keeps some. A match stays if enough others
+    follow it closely, at a like shift, for it to be the first of those.
+    """
+    allowed = allowed_edits(min_words, min_identity)
+
+    def n_kept(k: int) -> int:
+        return min(length - k + 1 - k * n_edits for length, n_edits in allowed.items())
+
+    k = max(k for k in range(1, min_words + 1) if n_kept(k) > 0)
+    matches = _matched_with_all(texts, passages, k, min_words).repartition(*MATCH[:2])
+    band = F.floor(F.col("shift") / (max(allowed.values()) + 1))
+    along = Window.partitionBy(*MATCH[:2], "band").orderBy("start", "shift")
+    leading = (
+        matches.withColumn("band", F.explode(F.array(band, band + 1)))
+        .withColumn("reach", F.lead("end", n_kept(k) - 1).over(along))
+        .where(F.col("reach") - F.col("start") <= max(allowed))
+    )
+    return _runs(_with_island(leading.select(MATCH).distinct(), "run", *MATCH[:3]))
 
 
 def _matched_with_all(texts: DataFrame, passages: DataFrame, k: int, min_words: int) -> DataFrame:

@@ -1,6 +1,7 @@
 """Repeated passages against a search of all windows, and their parts against plain tables."""
 
 import random
+from itertools import product
 
 import pytest
 from hypothesis import given
@@ -13,6 +14,10 @@ from tests.llm.corpus import ODD_TEXTS, documents, lower_words, prose
 CLASHING = ("start", "seed", "spans", "row", "source_doc_id")
 PASSAGE, SHADOWED, HUGE = prose("passage", 120), prose("shadowed", 60), prose("huge", 50_000)
 SCRAPPED = prose("scrapped", 60)
+# Each of these ids holds an edited copy of the one before it; the first by length and edit spacing.
+SPACINGS = [(60, 10), (100, 10), (200, 9), (404, 8), (64, 6), (54, 5)] * 5
+EVENLY_EDITED = {2001 + 2 * n: spacing for n, spacing in enumerate(SPACINGS)}
+RANDOMLY_EDITED = range(3001, 3300, 2)
 
 
 def levenshtein(a, b):
@@ -24,6 +29,35 @@ def levenshtein(a, b):
     return row[-1]
 
 
+def holds_repeat(a, b):
+    """Whether any two spans with equal ends have 50 words each and an identity of 0.8."""
+    for start, source_start in product(range(len(a) - 49), range(len(b) - 49)):
+        if a[start] == b[source_start]:
+            row = list(range(len(b) - source_start + 1))
+            for i, x in enumerate(a[start:], 1):
+                above, row = row, [i]
+                for j, y in enumerate(b[source_start:], 1):
+                    row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (x != y)))
+                    if x == y and min(i, j) >= 50 and 5 * row[j] <= max(i, j):
+                        return True
+    return False
+
+
+def edited_pairs():
+    # The words and their edits are made up for the test.
+    bodies, draw = {}, random.Random(0)
+    for doc_id, (length, every) in EVENLY_EDITED.items():
+        bodies[doc_id - 1], bodies[doc_id] = prose(doc_id, length), prose(doc_id, length)
+        for place in range(4, length, every):
+            bodies[doc_id][place] = "x"
+    for doc_id in RANDOMLY_EDITED:
+        bodies[doc_id - 1], bodies[doc_id] = prose(doc_id, 60), prose(doc_id, 60)
+        for place in sorted(draw.sample(range(60), draw.randint(10, 16)), reverse=True):
+            edit = draw.choice([[], ["x"], ["x", bodies[doc_id][place]]])
+            bodies[doc_id][place : place + 1] = edit
+    return bodies
+
+
 def within(doc_id, words):
     return " ".join([*prose((doc_id, "head"), 30), *words, *prose((doc_id, "tail"), 30)])
 
@@ -54,6 +88,7 @@ def texts():
         30: HUGE,
         31: HUGE[700:45_000],
     } | {doc_id: PASSAGE[20:100] for doc_id in range(1000, 1150)}
+    bodies |= edited_pairs()
     odd = dict(enumerate(ODD_TEXTS * 2, 100))
     return {doc_id: within(doc_id, words) for doc_id, words in bodies.items()} | odd
 
@@ -96,6 +131,25 @@ def test_an_edited_repeat_is_found_although_its_seeds_first_occur_in_scraps(foun
     assert not any(found[doc_id] for doc_id in [14, 15, 16])
 
 
+def test_evenly_spread_edits_hide_no_repeat(found):
+    for doc_id, (length, _) in EVENLY_EDITED.items():
+        covered = {place for start, end, *_ in found[doc_id] for place in range(start, end)}
+        assert covered.issuperset(range(35, 25 + length))
+
+
+def test_repeats_near_the_least_identity_are_those_of_aligning_all_spans(texts, found):
+    bodies = edited_pairs()
+    expected = {n for n in RANDOMLY_EDITED if holds_repeat(bodies[n], bodies[n - 1])}
+    assert 0 < len(expected) < len(RANDOMLY_EDITED)
+    reported = {n for n in RANDOMLY_EDITED if found[n]}
+    assert reported == expected, f"{len(reported)} reported, {len(expected)} expected"
+    for doc_id in expected:
+        for start, end, source_id, source_start, source_end, n_edits in found[doc_id]:
+            here = lower_words(texts[doc_id])[start:end]
+            there = lower_words(texts[source_id])[source_start:source_end]
+            assert levenshtein(here, there) <= n_edits <= max(len(here), len(there)) / 5
+
+
 def test_periodic_text_is_covered_without_a_passage_for_every_shift(found):
     covered = {place for start, end, *_ in found[22] for place in range(start, end)}
     assert covered == set(range(30, 300)) and len(found[22]) <= 6
