@@ -74,8 +74,8 @@ def format_preferences(
     Turns go by `turn`, null last, then by role and text. A repeated row counts once, a null text
     is empty, and a row without a `conv_id` is left out. A conversation with more than
     `turns_per_row` turns comes as several rows, to be read in the order of their `part`, so that
-    no task holds all of it. Any other is the one row of part 0. No text is cut, and empty tables
-    give no rows.
+    no task holds all of it; each has the `is_pair` of the whole conversation. Any other is the
+    one row of part 0. No text is cut, and empty tables give no rows.
     """
     turn = F.struct(
         F.isnull("turn").alias("unnumbered"),
@@ -89,12 +89,14 @@ def format_preferences(
         F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("turn")))).alias(side)
         for side in SIDES
     ]
-    parts = _in_parts(turns, turns_per_row).groupBy("conv_id", "part", "has_forked").agg(*lists)
+    placed = _in_parts(turns, turns_per_row, template.trained_roles)
+    parts = placed.groupBy("conv_id", "part", "has_forked", "is_pair").agg(*lists)
 
     agrees = F.zip_with(*SIDES, lambda a, b: a.role.eqNullSafe(b.role) & a.text.eqNullSafe(b.text))
     n_agreeing = F.array_position(F.array_append(agrees, False), False).cast("int") - 1
     n_common = F.col("n_prompt_turns")
     rests = {side: F.slice(side, n_common + 1, F.size(side)) for side in SIDES}
+    both_masked = F.least(*[F.size(f"{side}_mask") for side in SIDES]) > 0
     return (
         parts.withColumn("n_prompt_turns", F.when(F.col("has_forked"), 0).otherwise(n_agreeing))
         .select(
@@ -104,14 +106,22 @@ def format_preferences(
             template.render(F.slice("chosen", 1, n_common)).alias("prompt"),
             *[template.render(rest).alias(side) for side, rest in rests.items()],
             *[template.mask(rest).alias(f"{side}_mask") for side, rest in rests.items()],
+            "is_pair",
         )
-        .withColumn("is_pair", F.least(*[F.size(f"{side}_mask") for side in SIDES]) > 0)
+        .withColumn("is_pair", F.coalesce("is_pair", both_masked))
     )
 
 
-def _in_parts(turns: DataFrame, turns_per_row: int) -> DataFrame:
-    """`turns` with their `part`, and `has_forked` if the sides differ in an earlier part."""
-    whole = {"part": F.lit(0).cast("long"), "has_forked": F.lit(False)}
+def _in_parts(turns: DataFrame, turns_per_row: int, trained_roles: tuple[str, ...]) -> DataFrame:
+    """`turns` with their `part`, and `has_forked` if the sides differ in an earlier part.
+
+    `is_pair` is decided here for a long conversation, as no one part can tell; else it is null.
+    """
+    whole = {
+        "part": F.lit(0).cast("long"),
+        "has_forked": F.lit(False),
+        "is_pair": F.lit(None).cast("boolean"),
+    }
     sizes = turns.groupBy("conv_id", "side").count().where(F.col("count") > turns_per_row)
     long_ones = checkpoint(sizes.select("conv_id", F.lit(True).alias("is_long")).distinct())
     if long_ones.isEmpty():
@@ -124,11 +134,14 @@ def _in_parts(turns: DataFrame, turns_per_row: int) -> DataFrame:
     ranked = join_lookup(ranked, firsts, ["conv_id", "side"], spread_by="position").withColumn(
         "place", F.col("position") - F.col("first")
     )
+    fork = F.min(F.when(F.col("chosen") != F.col("rejected"), F.col("place")))
+    is_trained = F.col("role").isin(*trained_roles)
+    trains = [F.max(F.when(F.col(side) & is_trained, F.col("place"))) >= fork for side in SIDES]
     forks = (
         ranked.groupBy("conv_id", "place", "turn.role", "turn.text")
-        .count()
+        .agg(*[F.bool_or(F.col("side") == side).alias(side) for side in SIDES])
         .groupBy("conv_id")
-        .agg(F.min(F.when(F.col("count") == 1, F.col("place"))).alias("fork"))
+        .agg(fork.alias("fork"), F.coalesce(trains[0] & trains[1], F.lit(False)).alias("is_pair"))
     )
     part = F.floor(F.col("place") / turns_per_row)
     has_forked = F.coalesce(F.col("fork") < part * turns_per_row, F.lit(False))

@@ -58,11 +58,12 @@ def test_odd_conversations_whole_or_in_parts(spark, turns_per_row):
     given_ids = {row[0] for rows in sides.values() for row in rows}
     assert {row.conv_id for row in found} == given_ids - {None}
     assert any(row.part for row in found) == (turns_per_row == 4)
-    assert all(row.is_pair == bool(row.chosen_mask and row.rejected_mask) for row in found)
     for conv_id in range(80):
         parts = [row for row in found if row.conv_id == conv_id]
         turns = {side: turns_of(rows, conv_id) for side, rows in sides.items()}
         common = [a for a, _ in takewhile(lambda pair: pair[0] == pair[1], zip(*turns.values()))]
+        is_pair = all(any(row[f"{side}_mask"] for row in parts) for side in sides)
+        assert all(row.is_pair == is_pair for row in parts)
         assert sum(row.n_prompt_turns for row in parts) == len(common)
         assert "".join(row.prompt for row in parts) == rendered(common)
         for side in sides:
@@ -73,5 +74,13 @@ def test_odd_conversations_whole_or_in_parts(spark, turns_per_row):
             ]
 
 
+def test_a_filter_on_is_pair_keeps_every_part_of_a_long_pair(spark):
+    asked = [(1, n, "user", f"question {n}") for n in range(1030)]
+    chosen = asked + [(1, n, "assistant", f"answer {n}") for n in range(1030, 2060)]
+    rejected = [*asked, (1, 1030, "assistant", "no")]
+    found = format_preferences(table(spark, TURNS, chosen), table(spark, TURNS, rejected))
+    assert sorted(found["part", "is_pair"].collect()) == [(0, True), (1, True), (2, True)]
+
+
 def test_empty_tables_give_no_pairs(spark):
     assert format_preferences(table(spark, TURNS, []), table(spark, TURNS, [])).isEmpty()
