@@ -36,12 +36,14 @@ class Rule(NamedTuple):
             leftmost and do not overlap.
         group: The group that is the secret. It must end where the match ends.
         min_chars: A match with a shorter secret is dropped.
+        whole_match: Whether the span is all of the match, and not only the secret.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_chars: int = 1
+    whole_match: bool = False
 
     @property
     def version(self) -> str:
@@ -60,13 +62,15 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", r"[0-9a-f]{32,}"),
 )
-RULES = (
-    *BASE_RULES,
+FURTHER_RULES = (
     Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*+([A-Za-z0-9+/=\r\n]+)", 1, 32),
     Rule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]+"),
     Rule("bearer", r"Bearer\x20+([\w.~+/=-]+)", 1, 20),
     Rule("url_password", r"://[^\s/:@]++:([^\s/@]++)(?=@)", 1),
 )
+RULES = (*BASE_RULES, *FURTHER_RULES)
+# A report points at the whole assignment, whereas redaction leaves its name in place.
+REPORT_RULES = (*[rule._replace(whole_match=True) for rule in BASE_RULES], *FURTHER_RULES)
 
 
 class Ledger:
@@ -186,7 +190,7 @@ def _steps(rule: Rule) -> Column:
         lambda match: F.struct(
             F.lit(rule.version).alias("rule_version"),
             (F.length(match.before) + F.length(match.whole)).alias("advance"),
-            F.length(match.secret).alias("n_chars"),
+            F.length(match.whole if rule.whole_match else match.secret).alias("n_chars"),
             (F.length(match.secret) >= rule.min_chars).alias("counts"),
         ),
     )

@@ -23,9 +23,9 @@ TEXTS = [
 ]
 
 
-def plain_spans(text, rules=RULES):
+def plain_spans(text, rules=RULES, whole_match=False):
     found = [
-        (match.start(rule.group), number, match.end())
+        (match.start(0 if whole_match else rule.group), number, match.end())
         for number, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_chars
