@@ -102,7 +102,7 @@ class DailyCohortRevenue(StreamingJob):
             spark,
             f"{folder}/user_days",
             schema(user_id=TEXT, **self.DAY),
-            schema(n_payments=COUNT, **self.PARTS),
+            schema(n_payments=COUNT),
         )
         self.daily = RunningTotals(spark, f"{folder}/daily", schema(**self.DAY), self.FIGURES)
 
@@ -116,7 +116,9 @@ class DailyCohortRevenue(StreamingJob):
             .withColumns(dict(zip(self.PARTS, parts, strict=True)))
         )
         payers = self._user_days.advance(batch_id, increments).where(F.col("n_payments") > 0)
-        self.daily.add(batch_id, signed(payers.withColumn("payers", F.lit(1)), *self.FIGURES.names))
+        # Amounts add up as they come; only the number of payers depends on a user's earlier state.
+        payers = signed(payers.withColumn("payers", F.lit(1)), "payers").drop("n_payments")
+        self.daily.add(batch_id, stack([increments, payers]))
 
 
 class AccountRevenue(StreamingJob):

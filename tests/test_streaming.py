@@ -20,6 +20,8 @@ from tests.example import HALF_IN_JUNE, JUNE, PAYMENTS, REVISIONS, RUN_AT, USERS
 from tests.query_runs import metric_total
 from tests.rows import NAN, values
 
+CROWD = [f"user{number}" for number in range(1000)]
+
 
 class Landing:
     """A folder in which a table's rows arrive, and the stream that watches it."""
@@ -57,6 +59,35 @@ def run(stop_before_commit):
     return run_job
 
 
+@pytest.fixture
+def shuffled_per_payment(spark, make, setting, monkeypatch):
+    """Has all of `CROWD` pay in two batches; gives the rows that the second shuffles for each."""
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    frame, counts = type(spark.range(0)), []
+    writer = frame.write.fget
+
+    def counting_writer(rows):
+        counts.append(metric_total(rows, "Exchange", "shuffleRecordsWritten"))
+        return writer(rows)
+
+    def paid(day):
+        return [(f"{name} {day}", name, "1.00", "completed", day) for name in CROWD]
+
+    def measure(job, beside=None):
+        # This takes the first user's first payment away and gives it to the second.
+        moved = ("user0 2026-01-05", "user1", "1.00", "completed", "2026-01-04")
+        first = make.payments(*paid("2026-01-05"))
+        second = make.payments(*paid("2026-03-01"), moved)
+        if beside is not None:
+            first, second = job.events(first, beside), job.events(second, beside.limit(0))
+        job.process(first, 0)
+        monkeypatch.setattr(frame, "write", property(counting_writer))
+        job.process(second, 1)
+        return sum(counts) / len(CROWD)
+
+    return measure
+
+
 def test_projections_wait_for_a_correction_and_ignore_older_revisions(
     spark, make, revisions, run, tmp_path
 ):
@@ -212,3 +243,13 @@ def test_folding_old_batches_changes_no_answer(spark, make, tmp_path, monkeypatc
         changes = counted.advance(batch_id, event)
     assert values(changes, "pay_date", "sign") == [("2026-06-05", 1), ("2026-06-07", -1)]
     assert sorted(Log(spark, tmp_path, counted.ENTRIES).labels()) == ["2", "3"]
+
+
+def test_daily_revenue_shuffles_a_large_batch_few_times(make, shuffled_per_payment, tmp_path):
+    job = DailyCohortRevenue(lambda: make.similar_users("2026-01-01", *CROWD), tmp_path)
+    assert 0 < shuffled_per_payment(job) < 10
+    assert values(job.daily.read()) == [
+        ("2026-01-04", "2026-01-01", 1, 1, "1.00", "0.00", "0.00"),
+        ("2026-01-05", "2026-01-01", 999, 999, "999.00", "0.00", "0.00"),
+        ("2026-03-01", "2026-01-01", 1000, 1000, "0.00", "1000.00", "0.00"),
+    ]
