@@ -253,3 +253,9 @@ def test_daily_revenue_shuffles_a_large_batch_few_times(make, shuffled_per_payme
         ("2026-01-05", "2026-01-01", 999, 999, "999.00", "0.00", "0.00"),
         ("2026-03-01", "2026-01-01", 1000, 1000, "0.00", "1000.00", "0.00"),
     ]
+
+
+def test_coefficients_shuffle_a_large_batch_few_times(make, shuffled_per_payment, tmp_path):
+    job = LiveCoefficients(lambda: make.similar_users("2026-01-01", *CROWD), [JUNE], tmp_path)
+    assert 0 < shuffled_per_payment(job) < 11
+    assert set(values(job.history.read(), "coeff_1m_to_3m", "buyers")) == {("0.9990", 999)}
