@@ -125,8 +125,8 @@ class AccountRevenue(StreamingJob):
     """Keeps `revenue` per payer from the `events` of two streams, payments and accounts.
 
     Until a payer's account has arrived with a registration time, their amounts are `held_usd`.
-    A batch works out anew only the payers that either stream touches, from their daily totals.
-    An account that is sent with several registration times has the earliest.
+    A small batch works out anew only the payers that either stream touches, from their daily
+    totals. An account that is sent with several registration times has the earliest.
     """
 
     TABLE = TableSpec(
@@ -164,12 +164,13 @@ class AccountRevenue(StreamingJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         paid = net_days(self._payments.advance(batch_id, batch))
         accounts = batch.select("user_id", "reg_date").dropna()
-        news = self._facts.record(batch_id, self._fold(stack([paid, accounts])))
-        touched = news.select("user_id").distinct()
-        payers = (
-            self._facts.earlier(batch_id, touched)
-            .union(news)
-            .withColumn("reg_date", F.min("reg_date").over(Window.partitionBy("user_id")))
+        accounts = accounts.groupBy("user_id").agg(F.min("reg_date").alias("reg_date"))
+        self._facts.record(batch_id, stack([paid, accounts]))
+        self._facts.publish(batch_id, self.revenue, self._payers)
+
+    def _payers(self, facts: DataFrame) -> DataFrame:
+        return (
+            facts.withColumn("reg_date", F.min("reg_date").over(Window.partitionBy("user_id")))
             .withColumn("day_offset", day_offset())
             .groupBy("user_id", "reg_date")
             .agg(
@@ -177,5 +178,5 @@ class AccountRevenue(StreamingJob):
                 *[or_zero(revenue).alias(name) for name, revenue in horizons(self._rules).items()],
                 total_where(F.isnull("reg_date")).alias("held_usd"),
             )
+            .where(F.col("n_payments") > 0)
         )
-        self.revenue.replace_keys(touched, payers.where(F.col("n_payments") > 0))

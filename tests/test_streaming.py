@@ -259,3 +259,13 @@ def test_coefficients_shuffle_a_large_batch_few_times(make, shuffled_per_payment
     job = LiveCoefficients(lambda: make.similar_users("2026-01-01", *CROWD), [JUNE], tmp_path)
     assert 0 < shuffled_per_payment(job) < 11
     assert set(values(job.history.read(), "coeff_1m_to_3m", "buyers")) == {("0.9990", 999)}
+
+
+def test_account_revenue_shuffles_a_large_batch_few_times(make, shuffled_per_payment, tmp_path):
+    job = AccountRevenue(make.spark, tmp_path)
+    assert 0 < shuffled_per_payment(job, make.similar_users("2026-01-01", *CROWD)) < 9
+    assert values(job.revenue.read(), "user_id", "n_payments", "rev_1m", "rev_3m") == [
+        ("user0", 1, "0.00", "1.00"),
+        ("user1", 3, "2.00", "3.00"),
+        *[(name, 2, "1.00", "2.00") for name in sorted(CROWD[2:])],
+    ]
