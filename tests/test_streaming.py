@@ -269,3 +269,11 @@ def test_account_revenue_shuffles_a_large_batch_few_times(make, shuffled_per_pay
         ("user1", 3, "2.00", "3.00"),
         *[(name, 2, "1.00", "2.00") for name in sorted(CROWD[2:])],
     ]
+
+
+def test_overruns_shuffle_a_large_batch_few_times(make, shuffled_per_payment, tmp_path):
+    job = ForecastOverruns(lambda: make.similar_users("2026-01-01", *CROWD), tmp_path)
+    forecasts = make.revisions(*[(name, 0.5, "2026-01-02") for name in CROWD])
+    assert 0 < shuffled_per_payment(job, forecasts) < 12
+    flagged = [("user1", "2.00"), *[(name, "1.00") for name in sorted(CROWD[2:])]]
+    assert values(job.flags.read(), "user_id", "paid_1m_usd") == flagged
