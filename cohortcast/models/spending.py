@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortcast.frames import dealt_by
 from cohortcast.functions.money import or_zero, ratio, total_where
 from cohortcast.functions.times import day_offset, in_horizon
 from cohortcast.models.regression import (
@@ -46,6 +47,12 @@ def _with_expected_usd(users: DataFrame, training: DataFrame, rules: Rules) -> D
     return predicted.withColumn("expected_usd", F.col("prediction") * base)
 
 
+def _cohort(users: DataFrame, payments: DataFrame, before: date, rules: Rules) -> DataFrame:
+    """The users registered before `before`, dealt to enough tasks to meet their `payments`."""
+    cohort = essentials(registered(users, before=before), rules.attributes)
+    return dealt_by(cohort, ["user_id"], users.count() + payments.count())
+
+
 def _at_age(
     users: DataFrame,
     payments: DataFrame,
@@ -57,7 +64,7 @@ def _at_age(
     """The users registered before `before` as they were on their `cutoff_day`, with `outcomes`."""
     measures = activity(cutoff_day - F.col("day_offset"), cutoff_day + 1) | outcomes
     counted = horizon_payments(payments, None, before, rules)
-    cohort = essentials(registered(users, before=before), rules.attributes)
+    cohort = _cohort(users, payments, before, rules)
     return with_signals(checkpoint(per_user(cohort, counted, measures, how="left")))
 
 
@@ -156,7 +163,7 @@ def next_period_revenue(
         "now": _snapshot(start, n_months),
     }
     counted = counted_payments(payments, rules, before=shift_month(start, n_months))
-    cohort = essentials(registered(users, before=start), rules.attributes)
+    cohort = _cohort(users, payments, start, rules)
     both = checkpoint(per_user(cohort, counted, snapshots, how="left"))
 
     def as_of(name: str) -> DataFrame:

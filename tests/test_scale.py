@@ -11,10 +11,11 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from cohortcast import Rules, fit, score, workspace
+from cohortcast import Rules, fit, frames, score, workspace
 from cohortcast.audits.queries import fit_rule_impact
 from cohortcast.jobs import hourly, monthly
 from cohortcast.jobs.tables import Outputs
+from cohortcast.models import spending
 from cohortcast.operators import joins, ordering, scoring, timelines
 from cohortcast.operators.payments import counted_payments
 from cohortcast.plans.fitting import fit_coefficients
@@ -95,6 +96,16 @@ def test_revisions_of_one_account_are_shrunk_before_they_are_gathered(spark, mak
     assert 0 < shuffled_rows(score(revisions, users, history)) < 100
 
 
+def test_more_payments_are_summed_for_a_model_in_more_tasks(spark, make, monkeypatch):
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", 100, raising=False)
+    users = make.similar_users("2026-01-01", *map(str, range(200)))
+    events = [(f"p{n}", str(n % 200), "1.00", "completed", "2026-01-02") for n in range(4000)]
+    for n_payments, n_tasks in [(1000, 12), (4000, 42)]:
+        seen = spending._at_age(users, make.payments(*events[:n_payments]), JUNE, 30, {}, RULES)
+        assert seen.rdd.getNumPartitions() == n_tasks
+        assert values(seen, "seen_usd") == [(n_payments / 200,)] * 200
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_lookup_that_is_too_large_is_joined_with_salt(spark, setting, monkeypatch, how):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
