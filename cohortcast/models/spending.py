@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.frames import dealt_by
+from cohortcast.frames import dealt_by, outgrows_cores
 from cohortcast.functions.money import or_zero, ratio, total_where
 from cohortcast.functions.times import day_offset, in_horizon
 from cohortcast.models.regression import (
@@ -50,7 +50,8 @@ def _with_expected_usd(users: DataFrame, training: DataFrame, rules: Rules) -> D
 def _cohort(users: DataFrame, payments: DataFrame, before: date, rules: Rules) -> DataFrame:
     """The users registered before `before`, dealt to enough tasks to meet their `payments`."""
     cohort = essentials(registered(users, before=before), rules.attributes)
-    return dealt_by(cohort, ["user_id"], users.count() + payments.count())
+    n_rows = users.count() + payments.count()
+    return dealt_by(cohort, ["user_id"], n_rows) if outgrows_cores(cohort, n_rows) else cohort
 
 
 def _at_age(
