@@ -1,6 +1,7 @@
 """Repeated passages against a search of all windows, and their parts against plain tables."""
 
 import random
+from collections import defaultdict
 from itertools import product
 
 import pytest
@@ -9,7 +10,10 @@ from hypothesis import strategies as st
 
 from cohortcast.llm import chaining
 from cohortcast.llm.passages import FUZZY, find_passages, remove_passages
+from cohortcast.llm.seeds import remaining_runs
+from cohortcast.llm.shared_kmers import shared_starts
 from tests.llm.corpus import ODD_TEXTS, documents, lower_words, prose
+from tests.query_runs import metric_total
 
 CLASHING = ("start", "seed", "spans", "row", "source_doc_id")
 PASSAGE, SHADOWED, HUGE = prose("passage", 120), prose("shadowed", 60), prose("huge", 50_000)
@@ -178,6 +182,38 @@ def test_removal_takes_out_just_the_passages(corpus, passages, texts):
     assert all(left[doc_id] == texts[doc_id] for doc_id in [1, 4, *range(100, 116)])
 
 
+def test_the_second_pass_shuffles_no_row_per_unshared_word(spark, setting, monkeypatch):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    unrelated = [(doc_id, " ".join(prose(doc_id, 5000))) for doc_id in range(10, 30)]
+    # The edits are made up for the test; they leave the quick pass no seed.
+    edited = ["x" if place % 6 == 4 else word for place, word in enumerate(PASSAGE[:64])]
+    corpus = documents(spark, [*unrelated, (1, within(1, PASSAGE)), (2, within(2, edited))])
+    writer, counts = type(corpus).write.fget, []
+
+    def counting_writer(rows):
+        counts.append(metric_total(rows, "Exchange", "shuffleRecordsWritten"))
+        return writer(rows)
+
+    def counted_second_pass(*arguments):
+        monkeypatch.setattr(type(corpus), "write", property(counting_writer))
+        return remaining_runs(*arguments)
+
+    monkeypatch.setattr("cohortcast.llm.passages.remaining_runs", counted_second_pass)
+    assert find_passages(corpus).collect() == [(2, 30, 94, 1, 30, 94, 10, 54 / 64)]
+    assert 0 < sum(counts) < 10_000
+
+
+def test_shared_starts_are_those_of_counting_all_kmers(spark, texts):
+    places = defaultdict(list)
+    for doc_id, text in texts.items():
+        if len(words := lower_words(text)) >= 50:
+            for start in range(len(words) - 3):
+                places[tuple(words[start : start + 4])].append((doc_id, start))
+    rows = shared_starts(documents(spark, texts.items()).fillna(""), 4, 50).collect()
+    expected = sorted(place for own in places.values() if len(own) > 1 for place in own)
+    assert sorted((doc_id, start) for doc_id, starts in rows for start in starts) == expected
+
+
 def test_an_empty_table_has_no_passages(spark):
     assert find_passages(documents(spark, [])).isEmpty()
 
