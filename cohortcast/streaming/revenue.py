@@ -71,11 +71,12 @@ class LiveCoefficients(StreamingJob):
         self.history = Table(spark, f"{folder}/coefficients", HISTORY_TABLE)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        first_month, three_months = map(in_horizon, (self._rules.base_day, self._rules.target_day))
+        amount = F.col("amount")
         increments = (
             self._days.advance(batch_id, batch)
-            .groupBy("user_id", "reg_month", *self._rules.attributes)
-            .agg(*[revenue.alias(name) for name, revenue in horizons(self._rules).items()])
-            .dropna(subset="rev_3m")
+            .where(three_months & amount.isNotNull())
+            .withColumns({"rev_1m": F.when(first_month, amount), "rev_3m": amount})
         )
         buyers = self._revenue.advance(batch_id, increments).where(is_buyer())
         self._cells.add(batch_id, signed(buyers.withColumn("buyers", F.lit(1)), *TOTALS))

@@ -261,6 +261,37 @@ def test_coefficients_shuffle_a_large_batch_few_times(make, shuffled_per_payment
     assert set(values(job.history.read(), "coeff_1m_to_3m", "buyers")) == {("0.9990", 999)}
 
 
+def test_coefficients_shuffle_a_payment_once_in_each_step(make, shuffled_per_payment, tmp_path):
+    job = LiveCoefficients(lambda: make.similar_users("2026-01-01", *CROWD), [JUNE], tmp_path)
+    assert 0 < shuffled_per_payment(job) < 9
+
+
+@pytest.mark.parametrize("min_busy_share", [0.01, 0.5])
+def test_a_busy_account_is_netted_before_it_is_dealt(make, tmp_path, monkeypatch, min_busy_share):
+    monkeypatch.setattr(state, "BUSY_PAYMENTS", 20)
+    monkeypatch.setattr(state, "MIN_BUSY_SHARE", min_busy_share)
+    dealt = []
+    monkeypatch.setattr(state, "dealt_by", lambda rows, *_: dealt.append(rows.count()) or rows)
+    payers = ["busy"] * 200 + CROWD[:50] + [None]
+    paid = [(str(n), name, "1.00", "completed", "2026-01-05") for n, name in enumerate(payers)]
+    days = state.AccountDays(lambda: make.similar_users("2026-01-01", "busy", *CROWD), tmp_path)
+    assert values(days.advance(0, make.payments(*paid)), "user_id", "n_payments", "amount") == [
+        ("busy", 200, "200.00"),
+        *[(name, 1, "1.00") for name in sorted(CROWD[:50])],
+    ]
+    assert dealt == [51]
+
+
+def test_user_sums_survive_folding_and_repeated_batches(spark, make, tmp_path, monkeypatch):
+    monkeypatch.setattr(state, "BATCHES_BEFORE_FOLDING", 2)
+    key, count = schemas.schema(user_id=schemas.TEXT), {"n": schemas.COUNT}
+    sums = state.UserSums(spark, tmp_path, key, schemas.schema(**count))
+    for batch_id, n in [(0, 1), (1, None), (2, 2), (3, 4), (3, 4)]:
+        increments = make.frame(schemas.extended(key, **count), ("ann", n), ("ann", n))
+        changes = sums.advance(batch_id, increments)
+    assert set(values(changes, "sign", "n")) == {(-1, 6), (1, 14)}
+
+
 def test_account_revenue_shuffles_a_large_batch_few_times(make, shuffled_per_payment, tmp_path):
     job = AccountRevenue(make.spark, tmp_path)
     assert 0 < shuffled_per_payment(job, make.similar_users("2026-01-01", *CROWD)) < 9
