@@ -3,15 +3,20 @@
 import random
 from collections import defaultdict
 from itertools import product
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from cohortcast.llm import chaining
+from cohortcast.llm.batches import ranges
+from cohortcast.llm.hashing import hash_words
 from cohortcast.llm.passages import FUZZY, find_passages, remove_passages
-from cohortcast.llm.seeds import remaining_runs
-from cohortcast.llm.shared_kmers import shared_starts
+from cohortcast.llm.scratch import Scratch
+from cohortcast.llm.seeds import remaining_runs, seed_runs
+from cohortcast.llm.shared_kmers import repeated_seeds, shared_starts
 from tests.llm.corpus import ODD_TEXTS, documents, lower_words, prose
 from tests.query_runs import metric_total
 
@@ -237,6 +242,55 @@ def test_a_word_said_over_and_over_shuffles_no_row_per_match(spark, second_pass_
     assert 0 < sum(second_pass_rows) < 10_000
 
 
+@pytest.fixture
+def stored_seeds(monkeypatch):
+    """Gains the number of rows and the files of each table of seeds that is stored."""
+    keep, tables = Scratch.keep, []
+
+    def recording_keep(scratch, rows):
+        kept = keep(scratch, rows)
+        if "seed" in kept.columns:
+            tables.append((kept.count(), [Path(urlsplit(uri).path) for uri in kept.inputFiles()]))
+        return kept
+
+    monkeypatch.setattr(Scratch, "keep", recording_keep)
+    return tables
+
+
+def test_seeds_that_occur_once_are_not_stored(spark, stored_seeds):
+    unrelated = [(doc_id, " ".join(prose(doc_id, 5000))) for doc_id in range(10, 30)]
+    corpus = documents(spark, [*unrelated, (1, within(1, PASSAGE)), (2, within(2, PASSAGE))])
+    with Scratch() as scratch:
+        assert [run[:3] for run in seed_runs(corpus, 8, 50, scratch).collect()] == [(2, 1, 0)]
+    assert 0 < max(n_rows for n_rows, _ in stored_seeds) < 2 * len(PASSAGE)
+
+
+def test_the_first_pass_frees_its_seeds_before_the_second(spark, stored_seeds, monkeypatch):
+    still_there = []
+
+    def watched_second_pass(*arguments):
+        still_there.extend(path.exists() for _, paths in stored_seeds for path in paths)
+        return remaining_runs(*arguments)
+
+    monkeypatch.setattr("cohortcast.llm.passages.remaining_runs", watched_second_pass)
+    corpus = documents(spark, [(n, within(n, PASSAGE)) for n in (1, 2)])
+    assert find_passages(corpus).collect() == [(2, 30, 150, 1, 30, 150, 0, 1.0)]
+    assert still_there and not any(still_there)
+
+
+def test_a_seed_that_fills_one_slice_meets_its_single_place_in_another(spark):
+    # The stuttering texts are made up for the test.
+    texts = documents(spark, [(1, "la")]).union(documents(spark, [(2, "la " * 2000)]))
+
+    def seeds_of(batch):
+        words = hash_words(batch["text"])
+        holders = batch["doc_id"].to_numpy().repeat(words.lengths)
+        return words.values.view("i8"), holders, ranges(0, words.lengths).values
+
+    places = sorted(row[1:] for row in repeated_seeds(texts, seeds_of).collect())
+    assert places == [(1, 0, True), *[(2, start, start == 0) for start in range(2000)]]
+
+
 def test_shared_starts_are_those_of_counting_all_kmers(spark, texts):
     places = defaultdict(list)
     for doc_id, text in texts.items():
