@@ -6,13 +6,14 @@ from itertools import product
 from pathlib import Path
 from urllib.parse import urlsplit
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from cohortcast.llm import chaining
 from cohortcast.llm.batches import ranges
-from cohortcast.llm.hashing import hash_words
+from cohortcast.llm.hashing import hash_words, word_keys
 from cohortcast.llm.passages import FUZZY, find_passages, remove_passages
 from cohortcast.llm.scratch import Scratch
 from cohortcast.llm.seeds import remaining_runs, seed_runs
@@ -242,6 +243,31 @@ def test_a_word_said_over_and_over_shuffles_no_row_per_match(spark, second_pass_
     assert 0 < sum(second_pass_rows) < 10_000
 
 
+def test_a_crowd_of_edited_copies_shuffles_no_row_per_pair_and_kmer(spark, second_pass_rows):
+    # The edits are made up for the test; they leave the quick pass no seed.
+    form = prose("form", 400)
+    bodies = [[f"x{n}" if at % 7 == 6 else word for at, word in enumerate(form)] for n in range(20)]
+    rows = find_passages(documents(spark, enumerate(map(" ".join, bodies)))).collect()
+    assert sorted(row[:7] for row in rows) == [(n, 0, 398, 0, 0, 398, 56) for n in range(1, 20)]
+    assert 0 < sum(second_pass_rows) < 10_000
+
+
+def test_word_keys_are_equal_just_for_equal_words():
+    # The garbled texts are made up for the test.
+    draw, letters = random.Random(0), "aaaaaaaaAAb\0é\x08\t\r\x0e !"
+    texts = [*ODD_TEXTS, *("".join(draw.choices(letters, k=length)) for length in range(300))]
+    texts.append(" ".join("a" * length + end for length in range(20) for end in "aAb\0"))
+    rows, words = word_keys(pa.array(["cut off", *texts])[1:]), list(map(lower_words, texts))
+    assert rows.lengths.tolist() == list(map(len, words))
+    keys, words = rows.values.tolist(), sum(words, [])
+    assert len(set(keys)) == len(set(words)) == len(set(zip(keys, words)))
+
+
+@pytest.mark.parametrize("texts", [[], [None], [""], [" \n", None]])
+def test_texts_without_words_have_no_keys(texts):
+    assert word_keys(pa.array(texts, pa.string())).lengths.tolist() == [0] * len(texts)
+
+
 @pytest.fixture
 def stored_seeds(monkeypatch):
     """Gains the number of rows and the files of each table of seeds that is stored."""
